@@ -44,7 +44,7 @@ def has_bom(content: Column) -> Column:
     return F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
 
 
-def is_utf8(content: Column, sample_bytes: int | None = None) -> Column:
+def is_utf8(content: Column, sample_bytes: Column | int | None = None) -> Column:
     """Whether the bytes, or their first ``sample_bytes``, are valid UTF-8.
 
     A character that the end of the sample cuts in two does not count against UTF-8.
@@ -67,9 +67,24 @@ def fallback_chain(declared: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys((declared, UTF_8, LATIN_1)))
 
 
+def fits(content: Column, charset: str) -> Column:
+    """Whether every byte is valid in the charset."""
+    codec = codecs.lookup(charset).name
+    if codec == UTF_8:
+        return is_utf8(content)
+    if codec in _UTF_16:
+        return byte_characters(content).rlike(_UTF_16[codec][1])
+    unassigned = "".join(
+        rf"\x{byte:02x}" for byte, char in enumerate(_code_page(charset)) if char == _REPLACEMENT
+    )
+    if not unassigned:
+        return content.isNotNull()
+    return ~byte_characters(content).rlike(f"[{unassigned}]")
+
+
 def first_fitting_charset(content: Column, charsets: tuple[str, ...]) -> Column:
     """The first of the charsets in which every byte is valid."""
-    return F.coalesce(*(F.when(_fits(content, charset), charset) for charset in charsets))
+    return F.coalesce(*(F.when(fits(content, charset), charset) for charset in charsets))
 
 
 def decode_utf8(content: Column, invalid: InvalidBytes) -> Column:
@@ -106,35 +121,23 @@ def decode_file(
     charset: Column,
     candidates: tuple[str, ...] = (UTF_8, WINDOWS_1252),
     invalid: InvalidBytes = "replace",
+    starts_file: Column | bool = True,
 ) -> Column:
-    """A file's text in its own charset, one of ``candidates``, less UTF-8's byte-order mark."""
-    return F.coalesce(
-        *(F.when(charset == name, _decode(content, name, invalid)) for name in candidates)
-    )
-
+    """A file's bytes as text in its own charset, which is one of ``candidates``.
 
-def _decode(content: Column, charset: str, invalid: InvalidBytes) -> Column:
-    codec = codecs.lookup(charset).name
-    if codec == UTF_8:
-        first_byte = F.when(has_bom(content), len(codecs.BOM_UTF8) + 1).otherwise(1)
-        return decode_utf8(F.substr(content, first_byte), invalid)
-    if codec in _UTF_16:
-        return F.decode(content, _UTF_16[codec][0])
-    return decode_single_byte(content, charset, invalid)
+    UTF-8's byte-order mark is left out if the bytes are those at the start of the file.
+    """
 
+    def decode(name: str) -> Column:
+        codec = codecs.lookup(name).name
+        if codec == UTF_8:
+            skipped = F.when(has_bom(content) & starts_file, len(codecs.BOM_UTF8)).otherwise(0)
+            return decode_utf8(F.substr(content, skipped + 1), invalid)
+        if codec in _UTF_16:
+            return F.decode(content, _UTF_16[codec][0])
+        return decode_single_byte(content, name, invalid)
 
-def _fits(content: Column, charset: str) -> Column:
-    codec = codecs.lookup(charset).name
-    if codec == UTF_8:
-        return is_utf8(content)
-    if codec in _UTF_16:
-        return byte_characters(content).rlike(_UTF_16[codec][1])
-    unassigned = "".join(
-        rf"\x{byte:02x}" for byte, char in enumerate(_code_page(charset)) if char == _REPLACEMENT
-    )
-    if not unassigned:
-        return content.isNotNull()
-    return ~byte_characters(content).rlike(f"[{unassigned}]")
+    return F.coalesce(*(F.when(charset == name, decode(name)) for name in candidates))
 
 
 @cache

@@ -21,7 +21,7 @@ _AT_FIELD_END = r"(?![^,\r\n])"
 _AT_RECORD_END = r"(?![^\r\n])"
 
 # Every character that Unicode text processing may take for the end of a line.
-_ANY_LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c-\x1e\x85\x{2028}\x{2029}]"
+_LINE_BREAKS = r"\n\r\x0b\x0c\x1c-\x1e\x85\x{2028}\x{2029}"
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,11 @@ class CsvSyntax:
         """Whether the quoting of one or more records is broken, as by a quote that never closes."""
         return self.has_markup(text) & ~text.rlike(rf"(?s)\A{self._sound_text}\z")
 
+    def is_overlong(self, record: Column, width: Column) -> Column:
+        """Whether a record has more than ``width`` fields. A broken one has no number of fields."""
+        has_enough_commas = cut_line(record, width) != record
+        return has_enough_commas & (F.size(self.fields(record)) > width) & ~self.is_broken(record)
+
     def has_markup(self, text: Column) -> Column:
         """A cheap test that spares plain text the regular expressions."""
         has_quote = text.contains('"')
@@ -131,9 +136,17 @@ def cut_line(line: Column, pieces: Column) -> Column:
     return F.coalesce(F.call_function("substring_index", line, F.lit(","), pieces), line)
 
 
-def split_lines(text: Column) -> Column:
-    """The text's lines, split at every Unicode line break, ignoring quotes."""
-    return F.split(text, _ANY_LINE_BREAK)
+def cut_lines(text: Column, pieces: Column) -> Column:
+    """``cut_line`` on each line of a text. Every Unicode line break counts, and becomes LF."""
+    lines = F.split(text, rf"[{_LINE_BREAKS}](?:(?<=\r)\n)?")
+    cut = F.transform(lines, lambda line: cut_line(line, pieces))
+    # If only the lambda used ``pieces``, Spark would move it there and compute it for every line.
+    return F.array_join(F.when(pieces.isNull(), lines).otherwise(cut), "\n")
+
+
+def first_line(text: Column) -> Column:
+    """The text up to its first Unicode line break."""
+    return F.regexp_extract(text, rf"\A[^{_LINE_BREAKS}]*+", 0)
 
 
 def csv_record(schema: StructType) -> Column:

@@ -10,7 +10,7 @@ infinite or too large, is an *integer fault* and fails its file.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringledger.functions.text import WHITE_SPACE_CLASS, trimmed
+from ringledger.functions.text import WHITE_SPACE, WHITE_SPACE_CLASS
 
 
 def _padded(pattern: str) -> str:
@@ -36,19 +36,16 @@ def exact_integer(cell: Column) -> Column:
 
     A number equals the integer nearest to it exactly when both have the same significant digits.
     """
-    number = trimmed(cell)
+    number = F.btrim(cell, F.lit(WHITE_SPACE))
     edges = F.lit("+-0")
     digits = F.btrim(F.regexp_replace(number, r"\.|[eE].*", ""), edges)
     nearest = number.try_cast("decimal(38,0)").try_cast("bigint")
     # Rounding 1e-999999999 as a decimal would take minutes, so the magnitude is checked first.
     may_fit = F.abs(number.cast("double")).between(1, 1e19)
     is_exact = may_fit & (digits == F.btrim(nearest.cast("string"), edges))
-    value = F.when(is_plain(cell), cell.cast("bigint")).when(
+    return F.when(is_plain(cell), cell.cast("bigint")).when(
         cell.rlike(_NUMBER), F.when(digits == "", 0).when(is_exact, nearest)
     )
-    # Spark compiles a repeated expression into a method of its own. Inlined, six of these exceed
-    # the method size that the JVM still optimises, and cleaning runs at half its speed.
-    return F.greatest(value, value)
 
 
 def is_integer_fault(cell: Column, value: Column) -> Column:

@@ -47,8 +47,13 @@ _CAPITALS = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVI
 
 
 def trimmed(cell: Column) -> Column:
-    """The cell without white space at either end. Spark's plain ``trim`` removes spaces only."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    """The cell without white space at either end. Spark's plain ``trim`` removes spaces only.
+
+    Searching the list of white space is slow, so cells with visible ASCII at both ends skip it.
+    """
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    is_bare = cell.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def null_if_marker(cell: Column, markers: Sequence[str]) -> Column:
@@ -58,7 +63,7 @@ def null_if_marker(cell: Column, markers: Sequence[str]) -> Column:
 
 def clean_text(cell: Column, markers: Sequence[str] = LOCAL_NULL_MARKERS) -> Column:
     """The trimmed cell; null for markers and blanks. Markers go first, so ``' NA'`` is text."""
-    return F.nullif(trimmed(null_if_marker(cell, markers)), F.lit(""))
+    return F.nullif(F.when(~cell.isin(*markers), trimmed(cell)), F.lit(""))
 
 
 def phone_digits(cell: Column) -> Column:

@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.charsets import UTF_8
 from ringledger.functions.dates import since_year_one
 from ringledger.functions.paths import file_name, is_csv
 from ringledger.jobs.loading import load_files, stage_rows, store, store_rows
@@ -22,10 +23,10 @@ from ringledger.operators.skew import lookup
 from ringledger.operators.validation import check_rows, judge_files
 from ringledger.schema import COMMENT_COLUMN, EXPECTED_COLUMNS
 from ringledger.sinks.warehouse import Warehouse, new_load_id
-from ringledger.sources.bulk_files import read_bulk_rows
-from ringledger.sources.csv_files import read_rows
+from ringledger.sources.bulk_files import read_lines
 from ringledger.sources.dialects import BY_CHANNEL, LOCAL, REMOTE, AnyDialect
-from ringledger.sources.landing import FolderZone, LandingZone
+from ringledger.sources.folders import FolderZone
+from ringledger.sources.landing import LandingZone
 from ringledger.storage import materialize, new_work_folder, read_parquet, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -46,9 +47,11 @@ def ingest_paths(
     dialect: AnyDialect = LOCAL,
 ) -> DataFrame:
     """Load each target: the CSV files directly in a folder, or one file of any suffix."""
-    targets = _with_folder_contents(_as_table(warehouse.spark, requests), zone)
-    path = F.when(F.isnull("folder"), F.col("target")).when(is_csv("path"), F.col("path"))
-    attempts = targets.select("request_id", path.alias("path")).dropna()
+    requests = _as_table(warehouse.spark, requests)
+    listing = _list_targets(requests, zone)
+    in_folders = listing.where(is_csv("path")).join(requests, "target").select("request_id", "path")
+    single = requests.join(listing.select("target").distinct(), "target", "left_anti")
+    attempts = in_folders.union(single.select("request_id", "target"))
     return _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
 
 
@@ -65,8 +68,9 @@ def ingest_month_folders(
     requests = _as_table(warehouse.spark, requests)
     name = file_name("path")
     attempts = (
-        _with_folder_contents(requests, zone)
+        _list_targets(requests, zone)
         .where(name.endswith(".csv") & ~name.startswith("."))
+        .join(requests, "target")
         .select("request_id", "path")
     )
     outcomes = _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
@@ -81,8 +85,8 @@ def ingest_remote_paths(
     warehouse: Warehouse, requests: Requests, zone: LandingZone = REAL_FOLDERS
 ) -> DataFrame:
     """Load each target as one file in the remote dialect, which cuts lines at the comment."""
-    attempts = _as_table(warehouse.spark, requests).withColumnRenamed("target", "path")
-    return _absent_is_error(load_files(warehouse, _by_request(attempts), zone, REMOTE))
+    attempts = by_target(warehouse.spark, requests)
+    return _absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
 
 
 def ingest_uploads(
@@ -115,7 +119,7 @@ def ingest_local_yesterday(
     warehouse: Warehouse, feeds: DataFrame, run_date: date, zone: LandingZone = REAL_FOLDERS
 ) -> DataFrame:
     """Load each local feed's file of the day before; ``not_found`` whenever it isn't there."""
-    outcomes = load_files(warehouse, _yesterday(feeds, "local", run_date), zone, LOCAL)
+    outcomes = load_files(warehouse, due_yesterday(feeds, "local", run_date), zone, LOCAL)
     is_skipped = F.col("status") == "skipped"
     present = zone.locate(outcomes.where(is_skipped)).withColumn("is_present", F.lit(True))
     status = F.when(is_skipped & F.isnull("is_present"), "not_found").otherwise(F.col("status"))
@@ -126,7 +130,7 @@ def ingest_remote_yesterday(
     warehouse: Warehouse, feeds: DataFrame, run_date: date, zone: LandingZone = REAL_FOLDERS
 ) -> DataFrame:
     """Load each remote feed's file of the day before. Failed ones stay open for the next run."""
-    attempts = _yesterday(feeds, "remote", run_date)
+    attempts = due_yesterday(feeds, "remote", run_date)
     return _absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
 
 
@@ -194,11 +198,12 @@ def ingest_staged_calls(warehouse: Warehouse, raw_calls: DataFrame) -> DataFrame
 
 
 def ingest_bulk_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load very large files from their lines (see ``read_lines``), each whole or not at all."""
+    """Load very large files from a table of their lines, each whole or not at all."""
 
     def read(pending: DataFrame, scratch: str) -> DataFrame:
         wanted = lookup(lines, pending.select("file_name"), "file_name", "left_semi", ["line_id"])
-        return stage_rows(read_bulk_rows(wanted, scratch), LOCAL, scratch)
+        files = pending.select("path", F.lit(UTF_8).alias("encoding"))
+        return stage_rows(read_lines(wanted, files, LOCAL, scratch), LOCAL, scratch)
 
     return store(warehouse, _one_attempt_per_name(lines), read).commit()
 
@@ -219,7 +224,7 @@ def reload_redelivered(
     rows_before = F.coalesce("count", F.lit(0))
     with scratch_folder(warehouse.spark) as scratch:
         latest = materialize(_latest_redeliveries(files, warehouse.ledger()), f"{scratch}/latest")
-        rows = stage_rows(read_rows(zone.fetch(latest), dialect), dialect, scratch)
+        rows = stage_rows(zone.fetch(latest, scratch).rows(dialect, scratch), dialect, scratch)
         stored = warehouse.calls().groupBy(F.col("ingest_file").alias("file_name")).count()
         outcomes = materialize(
             latest.join(judge_files(rows), "path", "left")
@@ -245,6 +250,11 @@ def list_tree(spark: SparkSession, folder: str, channel: str = "local") -> DataF
     return files.select("path", F.lit(channel).alias("channel"), "modified_at")
 
 
+def by_target(spark: SparkSession, requests: Requests) -> DataFrame:
+    """Attempts at requests' targets, each as one file, in the order of serving."""
+    return _by_request(_as_table(spark, requests).withColumnRenamed("target", "path"))
+
+
 def by_arrival(files: DataFrame) -> DataFrame:
     """Attempts at a listing's files in the order in which they came."""
     return files.drop("content").withColumn("turn", F.struct("modified_at", "path"))
@@ -262,7 +272,8 @@ def by_day(feeds: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _yesterday(feeds: DataFrame, channel: str, run_date: date) -> DataFrame:
+def due_yesterday(feeds: DataFrame, channel: str, run_date: date) -> DataFrame:
+    """Attempts at the files that one channel's feeds owe for the day before."""
     day = run_date - timedelta(days=1)
     return by_day(feeds.where(F.col("channel") == channel), day, day)
 
@@ -283,10 +294,13 @@ def _as_table(spark: SparkSession, requests: Requests) -> DataFrame:
     return requests.select("request_id", "target")
 
 
-def _with_folder_contents(requests: DataFrame, zone: LandingZone) -> DataFrame:
-    """Each request with every ``path`` in its target; ``folder`` is null if that is no folder."""
+def _list_targets(requests: DataFrame, zone: LandingZone) -> DataFrame:
+    """Every ``path`` in each ``target`` that is a folder.
+
+    Join it with an inner join, in which adaptive execution can split a crowded folder's files.
+    """
     listing = zone.list_folders(requests.select(F.col("target").alias("folder")))
-    return requests.join(listing, F.col("target") == F.col("folder"), "left")
+    return listing.withColumnRenamed("folder", "target")
 
 
 def _absent_is_error(outcomes: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from ringledger.operators.skew import lookup
 from ringledger.operators.validation import check_rows, judge_files, settle_attempts
 from ringledger.schema import CALL_COLUMNS, CALL_IDENTITY
 from ringledger.sinks.warehouse import Warehouse, new_load_id
-from ringledger.sources.csv_files import read_rows
 from ringledger.sources.dialects import AnyDialect
 from ringledger.sources.landing import LandingZone
 from ringledger.storage import materialize, scratch_folder
@@ -41,6 +40,7 @@ class StoredLoad:
         """Enter the loaded names in the ledger and return the outcomes. May be repeated."""
         loaded = self.outcomes.where(F.col("status") == "success")
         self.warehouse.enter(loaded, datetime.now(UTC), self.load_id)
+        self.warehouse.mark(self.load_id, "entered")
         return self.outcomes
 
 
@@ -57,10 +57,10 @@ def store_files(
     """``load_files`` without its last step."""
 
     def read(pending: DataFrame, scratch: str) -> DataFrame:
-        return stage_rows(read_rows(zone.fetch(pending), dialect), dialect, scratch)
+        return stage_rows(zone.fetch(pending, scratch).rows(dialect, scratch), dialect, scratch)
 
     load = store(warehouse, attempts.withColumn("file_name", file_name("path")), read)
-    if "drop" in dialect.overlong_policies:
+    if any(one.overlong == "drop" for one in dialect.variants):
         _warn_of_dropped_rows(load.outcomes)
     return load
 
@@ -71,13 +71,25 @@ def store(warehouse: Warehouse, attempts: DataFrame, read: RowReader) -> StoredL
     with scratch_folder(warehouse.spark) as scratch:
         attempts = materialize(_mark_loaded(attempts, warehouse), f"{scratch}/attempts")
         rows = read(attempts.where(~F.col("in_ledger")), scratch)
-        verdicts = judge_files(rows, "encoding", "dropped_rows")
-        outcomes = materialize(settle_attempts(attempts, verdicts))
+        verdicts = materialize(judge_files(rows, "encoding"), f"{scratch}/verdicts")
+        outcomes = warehouse.append_outcomes(settle_attempts(attempts, verdicts), load_id)
         store_rows(warehouse, rows, outcomes.where(F.col("status") == "success"), load_id)
+    warehouse.mark(load_id, "stored")
     logger.info("stored load %s in %s", load_id, warehouse.root)
     return StoredLoad(warehouse, load_id, outcomes)
 
 
+def resume(warehouse: Warehouse) -> list[str]:
+    """Finish the loads that stopped between storing and entering; returns their ids.
+
+    Running their jobs again is just as safe, but would read all their files once more.
+    """
+    load_ids = warehouse.stopped_loads()
+    for load_id in load_ids:
+        StoredLoad(warehouse, load_id, warehouse.outcomes(load_id)).commit()
+    return load_ids
+
+
 def stage_rows(rows: DataFrame, dialect: AnyDialect, scratch: str) -> DataFrame:
     """Clean files' rows and write them to a scratch table.
 
@@ -85,7 +97,7 @@ def stage_rows(rows: DataFrame, dialect: AnyDialect, scratch: str) -> DataFrame:
     file once, and what is stored is what was validated even if the file changes meanwhile.
     """
     columns = ["path", "encoding", "dropped_rows", "header_fault", "row_no", "is_broken"]
-    if "quarantine" in dialect.overlong_policies:
+    if any(one.overlong == "quarantine" for one in dialect.variants):
         applies = dialect.column(lambda one: F.lit(one.overlong == "quarantine"))
         is_overlong = F.array_size("fields") > F.col("header_width")
         columns.append(F.when(applies & is_overlong, F.array_join("fields", ",")).alias("line"))

@@ -63,16 +63,15 @@ def null_markers_by_dialect(raw_calls: DataFrame) -> DataFrame:
 
 def cleaning_losses(raw_calls: DataFrame) -> DataFrame:
     """Per file and typed column: cells that are missing, kept, or delivered but lost to null."""
-    delivered = F.struct(*(clean_text(F.col(name)).alias(name) for name in _TYPED_AS))
-    raw = raw_calls.select("file_name", *_TYPED_AS, delivered.alias("delivered"))
-    lost = {
-        name: F.when(F.isnull(typed), F.col("delivered")[name]) for name, typed in _TYPED_AS.items()
-    }
+    raw = raw_calls.select("file_name", *_TYPED_AS, F.struct(*_TYPED_AS).alias("delivered"))
+    untyped = (F.when(F.isnull(typed), F.col("delivered")[name]) for name, typed in _TYPED_AS.items())
+    lost = F.transform(F.array(*untyped), lambda cell: clean_text(cell))
     # Grouping by the lost cells first keeps the pass over all rows in a hash aggregate; the
     # minimum of a text column would make Spark sort them.
     alike = (
         clean(raw, keep=["file_name"])
-        .groupBy("file_name", *(cell.alias(f"lost_{name}") for name, cell in lost.items()))
+        .withColumn("lost", lost)
+        .groupBy("file_name", "lost")
         .agg(
             F.count("*").alias("rows"),
             *(F.count(typed).alias(f"kept_{name}") for name, typed in _TYPED_AS.items()),
@@ -83,14 +82,15 @@ def cleaning_losses(raw_calls: DataFrame) -> DataFrame:
 
 
 def _loss(name: str) -> Column:
+    lost_cell = F.col("lost")[list(_TYPED_AS).index(name)]
     kept = F.sum(f"kept_{name}")
-    lost = F.sum(F.when(F.isnull(f"lost_{name}"), 0).otherwise(F.col("rows")))
+    lost = F.sum(F.when(lost_cell.isNull(), 0).otherwise(F.col("rows")))
     return F.struct(
         F.lit(name).alias("column_name"),
         (F.sum("rows") - kept - lost).alias("missing_count"),
         kept.alias("kept_count"),
         lost.alias("lost_count"),
-        F.min(f"lost_{name}").alias("lost_example"),
+        F.min(lost_cell).alias("lost_example"),
     )
 
 

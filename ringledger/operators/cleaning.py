@@ -3,8 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import cache, reduce
-from operator import add
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from ringledger.functions.integers import exact_integer, is_integer_fault
 from ringledger.functions.text import LOCAL_NULL_MARKERS, clean_text, phone_digits
 from ringledger.schema import CALL_COLUMNS, INTEGER_COLUMNS
 
-_RAW_INTEGERS = "_raw_integers"
+_INTEGERS = "_integers"
+_FAULTS = "_faults"
 
 
 class ColumnMismatch(ValueError):
@@ -43,29 +43,12 @@ def clean(
     ``semaine``, ``datetime_appel`` and ``numero_telephone_clean`` are derived if the frame has
     the columns that they come from.
     """
-    cells = [
-        field.name
-        for field in raw.schema
-        if isinstance(field.dataType, StringType) and field.name not in keep
-    ]
-    typed = raw.withColumns({name: _typed_cell(name, markers) for name in cells})
-
-    derived = {}
-    if "date_appel" in cells:
-        day = F.col("date_appel")
-        derived["date_appel"] = day.cast("timestamp_ntz")
-        derived["semaine"] = F.weekofyear(day)
-        if "heure_appel" in cells:
-            derived["datetime_appel"] = at_time_of_day(day, F.col("heure_appel"))
-    if "numero_telephone" in cells:
-        derived["numero_telephone_clean"] = phone_digits(F.col("numero_telephone"))
-    return typed.withColumns(derived)
+    return _clean(raw, keep, markers).drop(_FAULTS)
 
 
 def clean_and_count_faults(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``clean`` rows that have all six integer columns, and add each row's ``fault_count``."""
-    cleaned = clean(raw.withColumn(_RAW_INTEGERS, F.struct(*INTEGER_COLUMNS)), keep)
-    return cleaned.withColumn("fault_count", _fault_count()).drop(_RAW_INTEGERS)
+    """``clean``, and add the number of each row's integer faults as ``fault_count``."""
+    return _clean(raw, keep, LOCAL_NULL_MARKERS).withColumnRenamed(_FAULTS, "fault_count")
 
 
 def to_calls(raw_calls: DataFrame, *carried: str) -> DataFrame:
@@ -86,17 +69,43 @@ def align_by_name(rows: DataFrame, table: StructType) -> DataFrame:
     return rows.withColumns(absent).to(table)
 
 
+def _clean(raw: DataFrame, keep: Sequence[str], markers: tuple[str, ...]) -> DataFrame:
+    cells = tuple(
+        field.name
+        for field in raw.schema
+        if isinstance(field.dataType, StringType) and field.name not in keep
+    )
+    typed = raw.withColumns(_readings(cells, markers)).withColumns(_typed_columns(cells))
+    if "date_appel" in cells:
+        day = F.col("date_appel")
+        derived = {"date_appel": day.cast("timestamp_ntz"), "semaine": F.weekofyear(day)}
+        if "heure_appel" in cells:
+            derived["datetime_appel"] = at_time_of_day(day, F.col("heure_appel"))
+        typed = typed.withColumns(derived)
+    return typed.drop(_INTEGERS)
+
+
 @cache
-def _typed_cell(name: str, markers: tuple[str, ...]) -> Column:
-    if name in INTEGER_COLUMNS:
-        return exact_integer(F.col(name))
-    text = clean_text(F.col(name), markers)
-    return parse_date(text) if name == "date_appel" else text
+def _readings(cells: tuple[str, ...], markers: tuple[str, ...]) -> dict[str, Column]:
+    """Each text cell cleaned, and the values of all integer cells as one array.
+
+    One lambda reads them all. A copy of it per column would make Spark generate a method too long
+    for the JVM to compile, and loads would run at half their speed.
+    """
+    integers = [name for name in cells if name in INTEGER_COLUMNS]
+    readings = {name: clean_text(F.col(name), markers) for name in cells if name not in integers}
+    readings[_INTEGERS] = F.transform(F.array(*integers).cast("array<string>"), exact_integer)
+    return readings
 
 
 @cache
-def _fault_count() -> Column:
-    raw = F.col(_RAW_INTEGERS)
-    return reduce(
-        add, (is_integer_fault(raw[name], F.col(name)).cast("int") for name in INTEGER_COLUMNS)
-    )
+def _typed_columns(cells: tuple[str, ...]) -> dict[str, Column]:
+    integers = [name for name in cells if name in INTEGER_COLUMNS]
+    typed = {name: F.col(_INTEGERS)[index] for index, name in enumerate(integers)}
+    faults = (is_integer_fault(F.col(name), typed[name]).cast("int") for name in integers)
+    typed[_FAULTS] = sum(faults, F.lit(0))
+    if "date_appel" in cells:
+        typed["date_appel"] = parse_date(F.col("date_appel"))
+    if "numero_telephone" in cells:
+        typed["numero_telephone_clean"] = phone_digits(F.col("numero_telephone"))
+    return typed

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.components import connected_components
-from ringledger.operators.skew import lookup
+from ringledger.operators.skew import lookup, with_group_min
 from ringledger.schema import CALL_IDENTITY
-from ringledger.storage import materialize, scratch_folder
+from ringledger.storage import materialize, new_work_folder, scratch_folder
 
 
 def duplicate_calls(calls: DataFrame) -> DataFrame:
     """Each call with several rows: its ``copies``, ``file_count`` and ``first_file``."""
-    per_file = calls.groupBy(*CALL_IDENTITY, "ingest_file").count()
+    candidates = _likely_copies(calls, new_work_folder(calls.sparkSession, "copies"))
+    per_file = candidates.groupBy(*CALL_IDENTITY, "ingest_file").count()
     return (
         per_file.groupBy(*CALL_IDENTITY)
         .agg(
@@ -29,17 +30,13 @@ def overlapping_file_groups(calls: DataFrame) -> DataFrame:
     Only calls with a time and a caller link files; others could be equal by chance. The files of
     one call are each linked to the first of them, which takes one edge per file, not per pair.
     """
-    identified = calls.dropna(subset=["datetime_appel", "numero_telephone_clean"]).select(
-        F.struct(*CALL_IDENTITY).alias("call"), "ingest_file"
-    )
-    shared = (
-        identified.groupBy("call")
-        .agg(F.min("ingest_file").alias("first_file"), F.max("ingest_file").alias("last_file"))
-        .where(F.col("first_file") != F.col("last_file"))
-        .drop("last_file")
-    )
+    identified = calls.dropna(subset=["datetime_appel", "numero_telephone_clean"])
     with scratch_folder(calls.sparkSession) as scratch:
-        links = lookup(identified, materialize(shared, f"{scratch}/shared"), "call")
+        candidates = _likely_copies(identified, scratch).select(
+            F.struct(*CALL_IDENTITY).alias("call"), "ingest_file"
+        )
+        candidates = materialize(candidates.distinct(), f"{scratch}/candidates")
+        links = with_group_min(candidates, "call", F.col("ingest_file"), "first_file", "ingest_file")
         members = connected_components(links.select("ingest_file", "first_file"))
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
@@ -55,3 +52,16 @@ def overlapping_file_groups(calls: DataFrame) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def _likely_copies(calls: DataFrame, work_folder: str) -> DataFrame:
+    """The rows whose call has a hash that occurs again: all copies, and a few rows by chance.
+
+    Few calls are stored twice, so counting hashes spares most rows the wide shuffles.
+    """
+    hashed = calls.withColumn("hash", F.xxhash64(*CALL_IDENTITY))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    repeated = materialize(repeated, f"{work_folder}/hashes")
+    # Copies in one file are alike in every column, so only their place can spread them.
+    placed = hashed.withColumn("place", F.spark_partition_id())
+    return lookup(placed, repeated, "hash", "left_semi", ["place"]).drop("hash", "place")

@@ -6,7 +6,7 @@ Whether a line starts a record depends on all lines before it. To avoid reading
 each line is first turned into a *step*: where it leaves a reader, for every quoting state that the
 reader might be in. Steps compose, so runs of lines are summed up in parallel, then runs of runs,
 until one group spans the file; the true state is then handed back down (a parallel prefix scan).
-No group ever has more than 257 members, and the text is shuffled once.
+A group holds at most 256 lines or 4,096 runs, however long the file is.
 """
 
 from math import ceil
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.csv_syntax import CsvSyntax, cut_line, pieces_before_comment
 from ringledger.operators.skew import lookup
-from ringledger.storage import materialize
+from ringledger.storage import materialize, new_work_folder
 
 # A reader's cursor is one number: records ended so far * _RECORD + its state.
 _BETWEEN_RECORDS, _IN_QUOTES, _AFTER_BACKSLASH = _STATES = (0, 1, 2)
 _RECORD = 4
 
-_GROUP_BITS = 8
+# Lines, and runs of lines, share a group if their positions differ only in these last bits.
+_LINE_BITS = 8
+_RUN_BITS = 12
 
 
 def cut_lines_at_comment(lines: DataFrame) -> DataFrame:
@@ -60,22 +62,27 @@ def syntax_step(line: Column, syntax: CsvSyntax) -> Column:
     )
 
 
-def number_records(lines: DataFrame, step: Column) -> DataFrame:
-    """Add ``record_no`` (from 1), ``starts_record``, ``ends_record`` and ``file_is_closed``."""
-    spans = lines.groupBy("file_name").agg(
-        (F.max("line_id").cast("decimal(20,0)") - F.min("line_id")).alias("span")
-    )
-    widest = int(spans.agg(F.max("span")).first()[0] or 0)
-    levels = ceil(widest.bit_length() / _GROUP_BITS)
+def count_step(records: Column) -> Column:
+    """The step of a line that is known to hold that many whole records."""
+    return F.array(records.cast("bigint") * _RECORD)
+
+
+def number_records(lines: DataFrame, step: Column, work_folder: str) -> DataFrame:
+    """Add ``record_no`` (from 1), ``starts_record``, ``ends_record`` and ``file_is_closed``.
+
+    The result reads a small table that this writes under the work folder.
+    """
+    items = lines.withColumn("step", step).withColumnRenamed("line_id", "position")
+    runs = _summed_up(_grouped(items.select("file_name", "position", "step"), _LINE_BITS))
+    runs = materialize(runs, f"{work_folder}/steps")
+    spans = runs.groupBy("file_name").agg((F.max("position") - F.min("position")).alias("span"))
+    widest = spans.agg(F.max("span")).first()[0] or 0
+    cursors = _with_cursors(runs, levels=ceil(widest.bit_length() / _RUN_BITS))
 
-    items = lines.select(
-        "file_name", F.col("line_id").alias("position"), step.alias("step"), "line"
-    )
     before = F.col("before")
-    return _with_cursors(items, levels).select(
-        "file_name",
-        F.col("position").alias("line_id"),
-        "line",
+    placed = _handed_down(cursors, _grouped(items, _LINE_BITS))
+    return placed.withColumnRenamed("position", "line_id").select(
+        *lines.columns,
         (F.call_function("div", before, F.lit(_RECORD)) + 1).alias("record_no"),
         _is_between_records(before).alias("starts_record"),
         _is_between_records(_advance(before, F.col("step"))).alias("ends_record"),
@@ -110,35 +117,44 @@ def join_lines(numbered_lines: DataFrame) -> DataFrame:
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Join lines into records by counting quotes; lines left over form an unclosed last record."""
-    return join_lines(number_records(lines, quote_count_step(F.col("line"))))
+    work_folder = new_work_folder(lines.sparkSession, "records")
+    return join_lines(number_records(lines, quote_count_step(F.col("line")), work_folder))
 
 
-def _with_cursors(items: DataFrame, levels: int) -> DataFrame:
-    """Add the cursor ``before`` each item, and the one ``at_end`` of its file."""
-    group = F.shiftright("position", _GROUP_BITS) if levels > 1 else F.lit(0)
-    member = F.struct(*items.drop("file_name").columns)
-    groups = items.groupBy("file_name", group.alias("group")).agg(
+def _with_cursors(runs: DataFrame, levels: int) -> DataFrame:
+    """Add the cursor ``before`` each run of lines, and the one ``at_end`` of its file."""
+    if levels > 1:
+        groups = _grouped(runs, _RUN_BITS)
+        return _handed_down(_with_cursors(_summed_up(groups), levels - 1), groups)
+    start = F.lit(_BETWEEN_RECORDS).cast("bigint")
+    whole_files = _grouped(runs, bits=None)
+    return _members(whole_files.withColumns({"before": start, "at_end": _after_group(start)}))
+
+
+def _grouped(items: DataFrame, bits: int | None) -> DataFrame:
+    """Neighbouring items, or all of a file, as the ordered ``members`` of a ``group``."""
+    group = F.shiftright("position", bits) if bits else F.lit(0)
+    member = F.struct("position", *items.drop("file_name", "position").columns)
+    return items.groupBy("file_name", group.alias("group")).agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
-    steps = F.col("members.step")
 
-    def after_group(state: int) -> Column:
-        return F.aggregate(steps, F.lit(state).cast("bigint"), _advance)
 
-    if levels > 1:
-        summaries = groups.select(
-            "file_name",
-            F.col("group").alias("position"),
-            F.array(*map(after_group, _STATES)).alias("step"),
-        )
-        cursors = _with_cursors(summaries, levels - 1).withColumnRenamed("position", "group")
-        groups = groups.join(cursors.drop("step"), ["file_name", "group"])
-    else:
-        start = F.lit(_BETWEEN_RECORDS).cast("bigint")
-        groups = groups.withColumns({"before": start, "at_end": after_group(_BETWEEN_RECORDS)})
+def _summed_up(groups: DataFrame) -> DataFrame:
+    """Each group as one item, whose step is those of its members in turn."""
+    step = F.array(*(_after_group(F.lit(state).cast("bigint")) for state in _STATES))
+    return groups.select("file_name", F.col("group").alias("position"), step.alias("step"))
+
+
+def _handed_down(cursors: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups' members with their cursors, given those of the summed-up groups."""
+    of_groups = cursors.select("file_name", F.col("position").alias("group"), "before", "at_end")
+    return _members(groups.join(of_groups, ["file_name", "group"]))
 
+
+def _members(groups: DataFrame) -> DataFrame:
     trail = F.aggregate(
-        F.slice(steps, 1, F.size("members") - 1),
+        F.slice("members.step", 1, F.size("members") - 1),
         F.array("before"),
         lambda seen, step: F.array_append(seen, _advance(F.element_at(seen, -1), step)),
     )
@@ -148,6 +164,10 @@ def _with_cursors(items: DataFrame, levels: int) -> DataFrame:
     )
 
 
+def _after_group(cursor: Column) -> Column:
+    return F.aggregate("members.step", cursor, _advance)
+
+
 def _advance(cursor: Column, step: Column) -> Column:
     state = cursor % _RECORD
     return cursor - state + F.get(step, state.cast("int"))

@@ -24,7 +24,8 @@ def lookup(
 
     The facts are measured first, so pass a stored table. Small ones are broadcast and the rows
     stay where they are. Otherwise the rows of hot keys are dealt out by a hash of ``spread_by``
-    (all columns by default), and only those keys' facts are copied to meet them.
+    (all columns by default), and only those keys' facts are copied to meet them. So it is too if
+    the session has turned broadcast joins off.
     """
     if _fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
@@ -55,7 +56,9 @@ def with_group_min(
 
 
 def _fits_broadcast(facts: DataFrame) -> bool:
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    settings = facts.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     text_bytes = F.octet_length(F.struct(*facts.columns).cast("string"))
     size = facts.agg(F.sum(text_bytes + _BYTES_PER_VALUE * len(facts.columns))).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

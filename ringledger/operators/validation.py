@@ -24,7 +24,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
 
 
 def judge_files(checked_rows: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per ``path``, with its ``verdict``, ``row_count`` and ``fault_count``.
+    """One row per ``path``: ``verdict``, ``row_count``, ``fault_count`` and ``dropped_rows``.
 
     ``file_columns`` are the same in all rows of a file and are passed on.
     """
@@ -32,10 +32,9 @@ def judge_files(checked_rows: DataFrame, *file_columns: str) -> DataFrame:
         F.count("row_no").alias("row_count"),
         F.bool_or("is_broken").alias("is_broken"),
         F.sum("fault_count").alias("fault_count"),
+        F.sum("dropped_rows").alias("dropped_rows"),
     )
-    return totals.select(
-        "path", *file_columns, verdict().alias("verdict"), "row_count", "fault_count"
-    )
+    return totals.withColumn("verdict", verdict()).drop("header_fault", "is_broken")
 
 
 def verdict() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.jobs import export, ingest
-from ringledger.jobs.loading import store_files
+from ringledger.jobs.loading import resume, store_files
 from ringledger.plans.defaults import (
     FIRST_OPEN_DAY,
     LAST_OPEN_DAY,
@@ -18,7 +18,7 @@ from ringledger.plans.defaults import (
 from ringledger.sinks.warehouse import Warehouse
 from ringledger.sources.dialects import BY_CHANNEL, LOCAL_WITH_COMMENTS, QUARANTINING
 from ringledger.sources.landing import TableZone
-from ringledger.sources.tables import read_table, read_table_on_all_cores
+from ringledger.sources.tables import read_table
 
 
 def ingest_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_staged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows that are split into cells already, and report each file's outcome."""
-    raw_calls = read_table_on_all_cores(spark, data_dir, "raw_calls")
+    raw_calls = read_table(spark, data_dir, "raw_calls")
     outcomes = ingest.ingest_staged_calls(new_warehouse(spark, data_dir), raw_calls)
     return outcomes.select("file_name", "status", "row_count", "fault_count")
 
@@ -119,14 +119,16 @@ def ingest_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: abandon a load before its ledger entries, then run it again.
+    """A recovery drill: stop a load before its ledger entries, then start again.
 
-    The second run knows only the warehouse's folder. Returns the call table as readers see it.
+    The second run knows only the warehouse's folder. It finishes the stopped load and looks for
+    anything still pending. Returns the call table as readers see it.
     """
     stopped, files = new_warehouse(spark, data_dir), _landing(spark, data_dir)
     store_files(stopped, ingest.csv_files_by_path(files), TableZone(files), BY_CHANNEL)
 
     reopened = Warehouse(spark, stopped.root)
+    resume(reopened)
     ingest.ingest_pending(reopened, files, TableZone(files))
     return reopened.committed_calls()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.operators import cell_audits, reports
 from ringledger.operators.cleaning import to_calls
-from ringledger.sources.tables import read_table, read_table_on_all_cores
+from ringledger.sources.tables import read_table
 
 
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def daily_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_on_all_cores(spark, data_dir, "raw_calls")
+    return read_table(spark, data_dir, "raw_calls")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.dates import since_year_one
 from ringledger.plans.defaults import new_warehouse
 from ringledger.sinks.warehouse import Warehouse
-from ringledger.sources.tables import read_table, read_table_on_all_cores
+from ringledger.sources.tables import read_table
 from ringledger.storage import new_work_folder, scratch_folder
 from ringledger.streaming.calls import CallCleaning, DailyExports
 from ringledger.streaming.files import FileIngest
@@ -83,5 +83,5 @@ def _arrivals(spark: SparkSession, data_dir: str, inbox: str, waves: int) -> Rep
 
 
 def _raw_rows(spark: SparkSession, data_dir: str, inbox: str, waves: int) -> Replay:
-    raw_calls = read_table_on_all_cores(spark, data_dir, "raw_calls")
+    raw_calls = read_table(spark, data_dir, "raw_calls")
     return Replay(raw_calls, F.col("row_id"), inbox, waves)

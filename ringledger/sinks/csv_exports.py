@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 # Marks a folder as an export, which the next export of its name may replace.
 _MARKER = "_EXPORT"
 
+# Where Spark keeps the part files of a job that has not finished.
+_UNFINISHED = "_temporary"
+
 _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -52,14 +55,18 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def is_export(spark: SparkSession, path: str) -> bool:
-    return Location(spark, f"{path}/{_MARKER}").exists()
+    """Whether the path is an export, or nothing but what one that was killed left behind."""
+    if Location(spark, f"{path}/{_MARKER}").exists():
+        return True
+    is_unfinished = Location(spark, f"{path}/{_UNFINISHED}").exists()
+    return is_unfinished and Location(spark, path).names() == [_UNFINISHED]
 
 
 def write_export(rows: DataFrame, path: str) -> str:
     """Write one export, with its header even if there are no rows; returns its absolute path."""
     spark = rows.sparkSession
     target = Location(spark, path)
-    if target.exists() and not is_export(spark, path):
+    if not is_export(spark, path) and target.names():
         raise FileExistsError(f"{path} exists and is not an earlier export")
     _writer(rows).csv(path, mode="overwrite")
     Location(spark, f"{path}/{_MARKER}").create()
@@ -71,11 +78,9 @@ def write_exports(rows: DataFrame, folder: str, subfolders: Sequence[str] = ())
     """Write many exports in one job: each row goes to ``<folder>/export_name=<its export_name>``.
 
     Exports that get no rows are left alone. With ``subfolders``, the same holds for each part of
-    an export that those columns name. The rebalance gives a small export one file and splits a
-    large one among tasks.
+    an export that those columns name. Every task writes a file for each export that it has rows of.
     """
-    balanced = rows.hint("rebalance", "export_name")
-    _by_name(_writer(balanced), subfolders).csv(folder)
+    _by_name(_writer(rows), subfolders).csv(folder)
 
 
 def write_empty_exports(names: DataFrame, columns: Sequence[str], folder: str) -> None:

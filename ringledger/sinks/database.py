@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.operators.cleaning import ColumnMismatch
+from ringledger.storage import materialize, scratch_folder
 
 URL_SETTING = "spark.ringledger.jdbc.url"
 
@@ -42,14 +43,11 @@ class Database:
         """Create an empty table with a frame's columns, in the types that Spark picks for them."""
         self._write(like.limit(0), table, "errorifexists")
 
-    def append(self, rows: DataFrame, table: str, key: str) -> None:
+    def append(self, rows: DataFrame, table: str, key: str | None = None) -> None:
         """Append rows by column name, exactly once and in one transaction.
 
         Columns that are not sent take the table's default, and one that the table lacks is refused
-        before anything is written. ``key`` names a unique column, which is not sent.
-
-        Executors fill a staging table in parallel. One that is lost just after its commit has its
-        task run again, so the copies are removed by key before the rows move to their table.
+        before anything is written. ``key`` may name a unique column, which is not sent.
         """
         sent = [name for name in rows.columns if name != key]
         stored = {name.lower(): name for name in self._read(table).columns}
@@ -57,13 +55,10 @@ class Database:
         if unknown:
             raise ColumnMismatch(f"{table} has no column named {unknown}")
 
-        # Unlike uuid(), this differs between two runs of a task.
-        copy_id = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
-        values = [f"value_{number}" for number in range(len(sent))]
-        staged = rows.select(key, F.xxhash64(copy_id), *sent).toDF("row_key", "copy_id", *values)
-        with self.scratch_table(staged) as staging:
-            self._write(staged, staging, "append")
-            self._publish(staging, values, table, [stored[name.lower()] for name in sent])
+        with self._staged(rows, key) as query, self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            names = (quote + stored[name.lower()].replace(quote, quote * 2) + quote for name in sent)
+            connection.createStatement().execute(f"INSERT INTO {table} ({', '.join(names)}) {query}")
 
     def read(self, table: str, split_by: str = "duree_appel") -> DataFrame:
         """A whole table or view, read in parallel by the remainders of an integer column."""
@@ -91,30 +86,56 @@ class Database:
     @contextmanager
     def scratch_table(self, like: DataFrame) -> Iterator[str]:
         """A new, empty table with a frame's columns that is dropped at the end of the block."""
-        table = f"ringledger_{uuid.uuid4().hex[:16]}"
+        table = _new_name()
         self.create_table(table, like)
         try:
             yield table
         finally:
             self.execute(f"DROP TABLE {table}")
 
-    def _publish(self, staging: str, values: list[str], table: str, columns: list[str]) -> None:
-        source = staging
+    @contextmanager
+    def scratch_view(self, rows: DataFrame) -> Iterator[str]:
+        """A new view that shows the rows, and is dropped at the end of the block."""
+        view = _new_name()
+        with self._staged(rows) as query:
+            self.execute(f"CREATE VIEW {view} ({', '.join(map(_checked, rows.columns))}) AS {query}")
+            try:
+                yield view
+            finally:
+                self.execute(f"DROP VIEW {view}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: str | None = None) -> Iterator[str]:
+        """Have the executors fill a scratch table; gives a query that returns each row once.
+
+        An executor that is lost just after its commit has its task run again. So every row is sent
+        with a key, and with a mark that differs between runs, by which one copy can be chosen.
+        """
+        sent = [name for name in rows.columns if name != key]
+        values = [f"value_{number}" for number in range(len(sent))]
+        # Unlike uuid(), this differs between two runs of a task.
+        copy_id = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        with scratch_folder(self.spark) as scratch:
+            if key is None:
+                key = "_row_key"
+                numbered = rows.withColumn(key, F.monotonically_increasing_id())
+                rows = materialize(numbered, f"{scratch}/numbered")
+            staged = rows.select(key, copy_id, *sent).toDF("row_key", "copy_id", *values)
+            with self.scratch_table(staged) as table:
+                self._write(staged, table, "append")
+                query = f"SELECT {', '.join(values)} FROM {table}"
+                if self._count(table) > rows.count():
+                    query += (
+                        f" JOIN (SELECT row_key AS kept_key, MIN(copy_id) AS kept_id FROM {table}"
+                        " GROUP BY row_key) kept ON row_key = kept_key AND copy_id = kept_id"
+                    )
+                yield query
+
+    def _count(self, table: str) -> int:
         with self._connection() as connection:
-            statement = connection.createStatement()
-            copies = statement.executeQuery(
-                f"SELECT COUNT(*) - COUNT(DISTINCT row_key) FROM {staging}"
-            )
-            if copies.next() and copies.getLong(1):
-                source += (
-                    f" JOIN (SELECT row_key AS kept_key, MIN(copy_id) AS kept_id FROM {staging}"
-                    " GROUP BY row_key) kept ON row_key = kept_key AND copy_id = kept_id"
-                )
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            names = ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
-            statement.execute(
-                f"INSERT INTO {table} ({names}) SELECT {', '.join(values)} FROM {source}"
-            )
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
 
     def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(
@@ -167,6 +188,10 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
                 Database(spark, f"jdbc:derby:{folder}/calls;shutdown=true").execute("")
 
 
+def _new_name() -> str:
+    return f"ringledger_{uuid.uuid4().hex[:16]}"
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", name):
         raise ValueError(f"not a plain SQL name: {name!r}")

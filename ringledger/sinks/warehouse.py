@@ -2,6 +2,8 @@
 
     <root>/calls/load_id=<id>/        the rows of one load, of any number of files
     <root>/quarantine/load_id=<id>/   its over-long lines
+    <root>/outcomes/load_id=<id>/     what became of each file that it tried
+    <root>/progress/<id>.<step>       empty files that mark a load as stored and as entered
     <root>/ledger/                    file name, import id, time and load id
 
 Everything is append-only. A load stores its rows first and enters its names last, and a row counts
@@ -13,6 +15,7 @@ its cost depends on the delivery, not on the size of the table.
 import json
 import uuid
 from datetime import UTC, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from ringledger.operators.cleaning import align_by_name
 from ringledger.operators.skew import lookup
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, LEDGER_SCHEMA
 from ringledger.sinks.csv_exports import read_csv, write_csv
-from ringledger.storage import Location, empty_table, read_parquet
+from ringledger.storage import Location, empty_table, materialize, read_parquet
 
 _ADOPTED = "adopted.json"
 
@@ -37,6 +40,15 @@ _QUARANTINE_SCHEMA = StructType(
 )
 
 
+OUTCOME_SCHEMA = StructType(
+    [
+        *(StructField(name, StringType()) for name in ("path", "file_name", "status")),
+        StructField("row_count", LongType()),
+        *(StructField(name, StringType()) for name in ("encoding", "message")),
+    ]
+)
+
+
 def new_load_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
@@ -97,14 +109,38 @@ class Warehouse:
         entries = _latest(self._own("ledger", LEDGER_SCHEMA))
         return _current(lines, entries, "inner").select(*_QUARANTINE_SCHEMA.names)
 
+    def outcomes(self, load_id: str | None = None) -> DataFrame:
+        """What became of every attempt at a file, in one load or, with its ``load_id``, in all."""
+        if load_id:
+            return read_parquet(self.spark, self._part("outcomes", load_id), OUTCOME_SCHEMA)
+        return self._own("outcomes", OUTCOME_SCHEMA)
+
+    def stopped_loads(self) -> list[str]:
+        """The loads that stored all their rows but did not enter their names, oldest first."""
+        marks = [name.split(".") for name in Location(self.spark, f"{self.root}/progress").names()]
+        entered = {load_id for load_id, step in marks if step == "entered"}
+        return [load_id for load_id, _ in marks if load_id not in entered]
+
+    def mark(self, load_id: str, step: Literal["stored", "entered"]) -> None:
+        mark = Location(self.spark, f"{self.root}/progress/{load_id}.{step}")
+        if not mark.exists():
+            mark.create()
+
+    def append_outcomes(self, outcomes: DataFrame, load_id: str) -> DataFrame:
+        """Log a load's outcomes, and return them as logged, with all their columns."""
+        return materialize(outcomes, self._part("outcomes", load_id))
+
     def append_calls(self, calls: DataFrame, load_id: str) -> None:
-        """Store a load's rows by column name. They count once their files are entered."""
-        align_by_name(calls, CALL_SCHEMA).write.parquet(f"{self.root}/calls/load_id={load_id}")
+        """Store a load's rows by column name. They count once their files are entered.
+
+        Each part file is in date order, so that exports of days and weeks skip most of its pages.
+        """
+        in_order = align_by_name(calls, CALL_SCHEMA).sortWithinPartitions("date_appel")
+        in_order.write.parquet(self._part("calls", load_id))
 
     def append_quarantine(self, lines: DataFrame, load_id: str) -> None:
         """Store a load's over-long lines as UTF-8 CSV, so that their senders can be shown them."""
-        folder = f"{self.root}/quarantine/load_id={load_id}"
-        write_csv(align_by_name(lines, _QUARANTINE_SCHEMA), folder)
+        write_csv(align_by_name(lines, _QUARANTINE_SCHEMA), self._part("quarantine", load_id))
 
     def enter(self, names: DataFrame, imported_at: datetime, load_id: str | None = None) -> None:
         """Enter each ``file_name`` that the ledger lacks, once, creating the ledger if missing.
@@ -128,6 +164,9 @@ class Warehouse:
         rows = entries.select(*LEDGER_SCHEMA.names, F.lit(load_id).cast("string").alias("load_id"))
         rows.write.parquet(f"{self.root}/ledger", mode="append")
 
+    def _part(self, table: str, load_id: str) -> str:
+        return f"{self.root}/{table}/load_id={load_id}"
+
     def _own(self, table: str, schema: StructType) -> DataFrame:
         folder = f"{self.root}/{table}"
         if Location(self.spark, folder).exists():

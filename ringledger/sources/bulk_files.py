@@ -1,71 +1,91 @@
-"""Read CSV files of any size as lines, so that many tasks share each file."""
+"""Read CSV files of any size from their lines, so that many tasks share each file.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines end at LF only, so a CR stays in its line and joining the lines restores the text. Both
+readers give the columns of ``csv_files.read_rows``, from tables that they write to a work folder.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.charsets import UTF_8, WINDOWS_1252, decode_single_byte, is_utf8
-from ringledger.operators.records import join_lines, number_records, syntax_step
+from ringledger.functions.csv_syntax import cut_lines, first_line, pieces_before_comment
+from ringledger.operators.records import count_step, join_lines, number_records, syntax_step
 from ringledger.operators.skew import lookup
 from ringledger.sources.csv_files import LAYOUT_COLUMNS, with_cells, with_layout
-from ringledger.sources.dialects import LOCAL
-from ringledger.storage import literal_path, materialize
-
+from ringledger.sources.dialects import Dialect
+from ringledger.storage import materialize
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id``, ``file_name`` and decoded ``line`` of a file, or of the files in a folder.
 
-    Lines end at LF only, so a CR stays in its line and joining the lines restores the text.
-    """
-    # Rows are counted from 0 in each task, and a task has fewer rows than twice a split's bytes.
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    name_in_uri = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    content = F.col("content")
-    raw_lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        (F.col("_metadata.file_block_start") * 2 + row_in_task).alias("line_id"),
-        F.url_decode(name_in_uri).alias("file_name"),
-        F.col("value").cast("binary").alias("content"),
+def read_raw_lines(raw_lines: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    """The rows of files whose lines are still bytes, as a landing zone fetches them."""
+    if any("\n".encode(name) != b"\n" for name in dialect.encodings):
+        raise ValueError(f"a file in {dialect.declared_charset} cannot be split into lines")
+    content, offset = F.col("content"), F.col("offset")
+    all_lines_suit = (
+        F.when(F.bool_and(content.isNotNull() & dialect.suits(name, content, offset)), name)
+        for name in dialect.encodings
     )
-    charsets = raw_lines.groupBy("file_name").agg(F.bool_and(is_utf8(content)).alias("is_utf8"))
-    line = F.when(F.col("is_utf8"), content.cast("string")).otherwise(
-        decode_single_byte(content, WINDOWS_1252, "replace")
+    encodings = raw_lines.groupBy("path").agg(F.coalesce(*all_lines_suit).alias("encoding"))
+
+    text = dialect.decode(F.col("encoding"), content, offset)
+    files = encodings.join(raw_lines.where(offset == 0), "path").select(
+        "path", "encoding", pieces_before_comment(first_line(text)).alias("pieces")
     )
-    return lookup(raw_lines, materialize(charsets), "file_name", spread_by=["line_id"]).select(
-        "line_id", "file_name", line.alias("line")
+    files = materialize(files, f"{work_folder}/files")
+
+    if dialect.comments == "cut":
+        text = cut_lines(text, F.col("pieces"))
+    line = F.regexp_replace(F.coalesce(text, F.lit("")), r"\n\z", "")
+    lines = lookup(raw_lines, files, "path", spread_by=["line_id"]).select(
+        F.col("path").alias("file_name"), "line_id", line.alias("line")
     )
+    return read_lines(lines, files.select("path", "encoding"), dialect, work_folder)
 
 
-def read_bulk_rows(lines: DataFrame, work_folder: str) -> DataFrame:
-    """What ``csv_files.read_rows`` gives in the local dialect, from lines instead of bytes.
+def read_lines(lines: DataFrame, files: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    """The rows of files whose lines are text: ``file_name``, ``line_id`` and ``line``.
 
-    ``path`` is the file's name. ``row_no`` rises within a file but has gaps, and is shared by rows
-    that only a CR separates. Tables are written under ``work_folder``, which the result reads.
+    ``files`` has each ``file_name`` as ``path``, with its ``encoding``. Unless the dialect
+    quarantines rows, which are reported by their number, ``row_no`` only rises within a file.
     """
-    numbered = number_records(lines, syntax_step(F.col("line"), LOCAL.syntax))
-    # One open quote would make the rest of a file a single record. First lines show the fault too.
-    needed = numbered.where(F.col("file_is_closed") | F.col("starts_record"))
-    split_at_cr = F.posexplode_outer(LOCAL.syntax.records(F.col("record")))
-    records = join_lines(needed).select(
-        F.col("file_name").alias("path"), "record_no", split_at_cr.alias("part", "record")
-    )
-    records = materialize(records, f"{work_folder}/records")
+    records = materialize(_records(lines, dialect, work_folder), f"{work_folder}/records")
 
     record = F.col("record")
     place = F.when(record.isNotNull(), F.struct("record_no", "part"))
     headers = records.groupBy("path").agg(
-        F.min(place).alias("header_place"),
-        F.min_by(record, place).alias("header"),
-        F.lit(UTF_8).alias("encoding"),
+        F.min(place).alias("header_place"), F.min_by(record, place).alias("header")
     )
-    layouts = with_layout(headers, LOCAL).select("path", "header_place", "encoding", *LAYOUT_COLUMNS)
+    layouts = with_layout(headers.join(files, "path"), dialect)
+    layouts = layouts.select("path", "header_place", "encoding", *LAYOUT_COLUMNS)
     layouts = materialize(layouts, f"{work_folder}/layouts")
 
     is_row = place > F.col("header_place")
+    is_dropped = F.lit(False)
+    if dialect.overlong == "drop":
+        is_dropped = is_row & dialect.syntax.is_overlong(record, F.col("header_width"))
     rows = lookup(records, layouts, "path", spread_by=["record_no"]).select(
         "path",
         "encoding",
-        F.lit(0).alias("dropped_rows"),
         *LAYOUT_COLUMNS,
-        F.when(is_row, F.col("record_no")).alias("row_no"),
-        F.when(is_row, record).alias("record"),
+        F.when(is_row & ~is_dropped, F.col("record_no") + F.col("part") - 1).alias("row_no"),
+        F.when(is_row & ~is_dropped, record).alias("record"),
+        F.when(is_dropped, 1).otherwise(0).alias("dropped_rows"),
+    )
+    return with_cells(rows, dialect)
+
+
+def _records(lines: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    """Each file's records, in the order of ``record_no`` and, if only CRs part them, ``part``."""
+    numbered = number_records(lines, syntax_step(F.col("line"), dialect.syntax), work_folder)
+    # One open quote would make the rest of a file a single record. First lines show the fault too.
+    needed = numbered.where(F.col("file_is_closed") | F.col("starts_record"))
+    runs = join_lines(needed).select(
+        "file_name", "record_no", dialect.syntax.records(F.col("record")).alias("records")
+    )
+    if dialect.overlong == "quarantine":
+        runs = materialize(runs.withColumnRenamed("record_no", "line_id"), f"{work_folder}/runs")
+        runs = number_records(runs, count_step(F.size("records")), f"{work_folder}/renumbered")
+    return runs.select(
+        F.col("file_name").alias("path"),
+        "record_no",
+        F.posexplode_outer("records").alias("part", "record"),
     )
-    return with_cells(rows, LOCAL)

@@ -11,8 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions import charsets
-from ringledger.functions.csv_syntax import cut_line, pieces_before_comment, split_lines
+from ringledger.functions.csv_syntax import cut_lines, first_line, pieces_before_comment
 from ringledger.functions.text import column_name, is_comment_header, null_if_marker
 from ringledger.schema import COMMENT_COLUMN, EXPECTED_COLUMNS, RAW_COLUMNS
 from ringledger.sources.dialects import LOCAL, AnyDialect, Dialect
@@ -27,8 +26,9 @@ def read_rows(files: DataFrame, dialect: AnyDialect = LOCAL) -> DataFrame:
     """One row per row of each file, and one with a null ``row_no`` for a file without rows.
 
     Besides the input's columns but ``content``, a row has
-    - of its file: ``encoding``, ``dropped_rows`` and what ``with_layout`` adds;
-    - of its own: ``row_no`` (from 1) and what ``with_cells`` adds.
+    - of its file: ``encoding`` and what ``with_layout`` adds;
+    - of its own: ``row_no`` (from 1) and what ``with_cells`` adds;
+    - ``dropped_rows``, whose sum over a file is the number of over-long rows that were left out.
     """
     return _rows_of(_as_text(files, dialect), dialect)
 
@@ -74,38 +74,42 @@ def with_cells(records: DataFrame, dialect: AnyDialect) -> DataFrame:
     split = records.withColumns(
         {"fields": dialect.column(_fields), "is_broken": dialect.column(_is_broken)}
     )
-    return split.withColumns(_cells(dialect)).drop("record", "positions")
+    cells = {name: F.get("cells", index) for index, name in enumerate(RAW_COLUMNS)}
+    return (
+        split.withColumn("cells", dialect.column(_cells))
+        .withColumns(cells)
+        .drop("record", "positions", "cells")
+    )
 
 
 def _as_text(files: DataFrame, dialect: AnyDialect) -> DataFrame:
     """Replace ``content`` by its ``encoding`` and the ``text`` that is to be parsed."""
-    return (
-        files.withColumn("encoding", dialect.column(_encoding))
-        .withColumn("text", dialect.column(_decoded_text))
-        .withColumn("lines", dialect.column(_lines_to_cut))
-        .withColumn("pieces", pieces_before_comment(F.get("lines", 0)))
-        .withColumn("text", dialect.column(_cut_text))
-        .drop("content", "lines", "pieces")
-    )
+    texts = files.withColumn("encoding", dialect.column(_encoding))
+    texts = texts.withColumn("text", dialect.column(_decoded_text))
+    if any(one.comments == "cut" for one in dialect.variants):
+        texts = texts.withColumn("pieces", pieces_before_comment(first_line(F.col("text"))))
+        texts = texts.withColumn("text", dialect.column(_cut_text))
+    return texts.drop("content", "pieces")
 
 
 def _rows_of(texts: DataFrame, dialect: AnyDialect) -> DataFrame:
-    carried = [name for name in texts.columns if name != "text"]
+    carried = [*(name for name in texts.columns if name != "text"), *LAYOUT_COLUMNS]
     cut_up = texts.withColumn("records", dialect.column(_records))
     laid_out = with_layout(cut_up.withColumn("header", F.get("records", 0)), dialect)
+    index = F.col("index")
     records = (
         laid_out.withColumn("kept", dialect.column(_kept_records))
-        .withColumn("dropped_rows", F.array_size(_after_header()) - F.array_size("kept"))
-        .select(
-            *carried,
-            "dropped_rows",
-            *LAYOUT_COLUMNS,
-            F.posexplode_outer("kept").alias("row_no", "record"),
+        .withColumn("dropped", F.array_size("records") - 1 - F.array_size("kept"))
+        .select(*carried, "dropped", F.posexplode_outer("kept").alias("index", "record"))
+        .withColumns(
+            {
+                "row_no": index.cast("bigint") + 1,
+                "dropped_rows": F.when(index > 0, 0).otherwise(F.greatest("dropped", F.lit(0))),
+                "run": F.floor(index / _ROWS_PER_RUN),
+            }
         )
-        .withColumn("row_no", F.col("row_no").cast("bigint") + 1)
-        .withColumn("run", F.floor(F.col("row_no") / _ROWS_PER_RUN))
         .hint("rebalance", "path", "run")
-        .drop("run")
+        .drop("index", "dropped", "run")
     )
     return with_cells(records, dialect)
 
@@ -115,38 +119,21 @@ def _rows_of(texts: DataFrame, dialect: AnyDialect) -> DataFrame:
 
 @cache
 def _encoding(dialect: Dialect) -> Column:
-    if dialect.declared_charset:
-        return charsets.first_fitting_charset(F.col("content"), _charsets(dialect))
-    return charsets.detect_charset(F.col("content"), dialect.sample_bytes)
-
-
-def _charsets(dialect: Dialect) -> tuple[str, ...]:
-    if dialect.declared_charset:
-        return charsets.fallback_chain(dialect.declared_charset)
-    return charsets.UTF_8, charsets.WINDOWS_1252
-
-
-@cache
-def _decoded_text(dialect: Dialect) -> Column:
-    return charsets.decode_file(
-        F.col("content"), F.col("encoding"), _charsets(dialect), dialect.invalid_bytes
+    content, offset = F.col("content"), F.lit(0)
+    return F.coalesce(
+        *(F.when(dialect.suits(name, content, offset), name) for name in dialect.encodings)
     )
 
 
 @cache
-def _lines_to_cut(dialect: Dialect) -> Column:
-    if dialect.comments == "cut":
-        return split_lines(F.col("text"))
-    return F.lit(None).cast("array<string>")
+def _decoded_text(dialect: Dialect) -> Column:
+    return dialect.decode(F.col("encoding"), F.col("content"), offset=F.lit(0))
 
 
 @cache
 def _cut_text(dialect: Dialect) -> Column:
-    if dialect.comments != "cut":
-        return F.col("text")
-    lines, pieces = F.col("lines"), F.col("pieces")
-    cut = F.transform(lines, lambda line: cut_line(line, pieces))
-    return F.array_join(F.when(pieces.isNull(), lines).otherwise(cut), "\n")
+    text = F.col("text")
+    return cut_lines(text, F.col("pieces")) if dialect.comments == "cut" else text
 
 
 @cache
@@ -185,35 +172,26 @@ def _layout(dialect: AnyDialect) -> dict[str, Column]:
 
 
 def _positions(dialect: Dialect) -> Column:
-    found = {name: F.array_position("names", name) for name in RAW_COLUMNS}
-    if dialect.comments == "drop":
-        # A header such as "Commentaire*" has the comment column's name but is not left out.
-        others = F.zip_with(
-            "header_cells", "names", lambda cell, name: F.when(~is_comment_header(cell), name)
-        )
-        found[COMMENT_COLUMN] = F.array_position(others, COMMENT_COLUMN)
-    return F.transform(F.array(*found.values()), lambda position: position.cast("int") - 1)
+    def position(name: Column) -> Column:
+        found = F.array_position("names", name)
+        if dialect.comments == "drop":
+            # A header such as "Commentaire*" has the comment column's name but is not left out.
+            others = F.zip_with(
+                "header_cells", "names", lambda cell, other: F.when(~is_comment_header(cell), other)
+            )
+            found = F.when(name == COMMENT_COLUMN, F.array_position(others, name)).otherwise(found)
+        return found.cast("int") - 1
 
-
-def _after_header() -> Column:
-    return F.slice("records", 2, F.array_size("records"))
+    return F.transform(F.lit(list(RAW_COLUMNS)), position)
 
 
 @cache
 def _kept_records(dialect: Dialect) -> Column:
+    after_header = F.slice("records", 2, F.array_size("records"))
     if dialect.overlong != "drop":
-        return _after_header()
+        return after_header
     width = F.col("header_width")
-
-    def is_kept(record: Column) -> Column:
-        # Counting commas settles most records. Broken ones stay, because they fail their file.
-        return (
-            (cut_line(record, width) == record)
-            | (F.size(dialect.syntax.fields(record)) <= width)
-            | dialect.syntax.is_broken(record)
-        )
-
-    return F.filter(_after_header(), is_kept)
+    return F.filter(after_header, lambda record: ~dialect.syntax.is_overlong(record, width))
 
 
 @cache
@@ -227,9 +205,7 @@ def _is_broken(dialect: Dialect) -> Column:
 
 
 @cache
-def _cells(dialect: AnyDialect) -> dict[str, Column]:
-    def cell(index: int) -> Column:
-        field = F.get("fields", F.get("positions", index))
-        return dialect.column(lambda one: null_if_marker(field, one.null_markers))
-
-    return {name: cell(index) for index, name in enumerate(RAW_COLUMNS)}
+def _cells(dialect: Dialect) -> Column:
+    return F.transform(
+        "positions", lambda position: null_if_marker(F.get("fields", position), dialect.null_markers)
+    )

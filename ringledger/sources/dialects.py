@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringledger.functions.charsets import InvalidBytes
+from ringledger.functions import charsets
 from ringledger.functions.csv_syntax import BACKSLASH_SYNTAX, LENIENT_SYNTAX, CsvSyntax
 from ringledger.functions.text import LOCAL_NULL_MARKERS, REMOTE_NULL_MARKERS
 
@@ -33,16 +33,40 @@ class Dialect:
     overlong: Literal["truncate", "quarantine", "drop"] = "truncate"
     sample_bytes: int | None = None
     declared_charset: str | None = None
-    invalid_bytes: InvalidBytes = "replace"
+    invalid_bytes: charsets.InvalidBytes = "replace"
 
     @property
-    def overlong_policies(self) -> set[str]:
-        return {self.overlong}
+    def variants(self) -> tuple["Dialect", ...]:
+        return (self,)
 
     def column(self, build: Callable[["Dialect"], Column]) -> Column:
         """One step of reading, built for this dialect."""
         return build(self)
 
+    @property
+    def encodings(self) -> tuple[str, ...]:
+        """The charsets that a file may turn out to have. The last one takes any file."""
+        if self.declared_charset:
+            return charsets.fallback_chain(self.declared_charset)
+        return charsets.UTF_8, charsets.WINDOWS_1252
+
+    def suits(self, encoding: str, content: Column, offset: Column) -> Column:
+        """Whether bytes found at an offset in their file allow it to have that encoding."""
+        if self.declared_charset:
+            return charsets.fits(content, encoding)
+        if encoding != charsets.UTF_8:
+            return content.isNotNull()
+        if self.sample_bytes is None:
+            return charsets.is_utf8(content)
+        rest_of_sample = F.greatest(self.sample_bytes - offset, F.lit(0)).cast("int")
+        return charsets.is_utf8(content, rest_of_sample)
+
+    def decode(self, encoding: Column, content: Column, offset: Column) -> Column:
+        """The text of bytes found at an offset in a file of that encoding."""
+        return charsets.decode_file(
+            content, encoding, self.encodings, self.invalid_bytes, starts_file=offset == 0
+        )
+
 
 @dataclass(frozen=True)
 class DialectByChannel:
@@ -52,8 +76,8 @@ class DialectByChannel:
     otherwise: Dialect
 
     @property
-    def overlong_policies(self) -> set[str]:
-        return {self.remote.overlong, self.otherwise.overlong}
+    def variants(self) -> tuple[Dialect, ...]:
+        return tuple(dict.fromkeys((self.remote, self.otherwise)))
 
     def column(self, build: Callable[[Dialect], Column]) -> Column:
         """One step of reading, built for both dialects and chosen row by row."""
@@ -63,6 +87,12 @@ class DialectByChannel:
 
 AnyDialect = Dialect | DialectByChannel
 
+
+def reads_in(dialect: AnyDialect, variant: Dialect) -> Column:
+    """Whether a row's file is read in that one of the dialect's ``variants``."""
+    return dialect.column(lambda one: F.lit(one == variant))
+
+
 LOCAL = Dialect()
 LOCAL_WITH_COMMENTS = replace(LOCAL, comments="keep", overlong="drop")
 QUARANTINING = replace(LOCAL, comments="keep", overlong="quarantine", sample_bytes=10_000)

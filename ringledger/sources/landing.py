@@ -1,44 +1,60 @@
 """Landing zones: where delivered files wait to be loaded.
 
 Jobs first decide from names and the ledger which files they need, and only then ask for bytes.
-``FolderZone`` answers from real folders and ``TableZone`` from a table of files.
+``TableZone`` answers from a table of files, and ``folders.FolderZone`` from real folders.
 """
 
-import re
-from collections.abc import Iterator
-from functools import cache, partial
+from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.paths import folder_of
+from ringledger.sources.bulk_files import read_raw_lines
+from ringledger.sources.csv_files import read_rows
+from ringledger.sources.dialects import AnyDialect, reads_in
 from ringledger.storage import literal_path
 
-# Fetched files are handed to Spark whenever this many bytes have gathered.
-_BATCH_BYTES = 32 * 1024 * 1024
 
-# Decoded and cut into records, a larger file might not fit the 2 GB that Spark allows a row.
-LARGEST_WHOLE_FILE_BYTES = 256 * 1024 * 1024
+@dataclass(frozen=True)
+class Fetched:
+    """The bytes of some files; null where they cannot be read, as while a sender locks a file.
+
+    ``files`` has ``path``, ``channel`` and the whole ``content``. Files too large for one task
+    are in ``lines`` instead, where ``content`` is one line with its LF, ``offset`` its first
+    byte's place in the file, and ``line_id`` a number that rises from line to line.
+    """
+
+    files: DataFrame
+    lines: DataFrame | None = None
+
+    def rows(self, dialect: AnyDialect, work_folder: str) -> DataFrame:
+        """What ``csv_files.read_rows`` gives, however the files were divided."""
+        rows = read_rows(self.files, dialect)
+        if self.lines is None:
+            return rows
+        for number, one in enumerate(dialect.variants):
+            lines = self.lines.where(reads_in(dialect, one))
+            example = lines.select("channel").first()
+            if example:
+                more = read_raw_lines(lines, one, f"{work_folder}/large-{number}")
+                rows = rows.unionByName(more.withColumn("channel", F.lit(example.channel)))
+        return rows
 
 
 class LandingZone(Protocol):
     def list_folders(self, folders: DataFrame) -> DataFrame:
-        """``folder``, ``path`` and ``modified_at`` of the files directly in each given ``folder``.
+        """``folder``, ``path`` and ``modified_at`` of at least the files in each given ``folder``.
 
-        A folder that exists but holds no file gives one row with a null path.
+        A folder that exists but directly holds no file gives one row with a null path.
         """
 
     def locate(self, paths: DataFrame) -> DataFrame:
         """Each ``path`` of the input at which there is a file, once."""
 
-    def fetch(self, paths: DataFrame) -> DataFrame:
-        """``path``, ``channel`` and ``content`` of each file at a ``path`` of the input, once.
-
-        The content is null if the file cannot be read, for instance while its sender locks it.
-        """
+    def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
+        """Each file at a ``path`` of the input, once. May keep tables in the work folder."""
 
 
 class TableZone:
@@ -48,41 +64,16 @@ class TableZone:
         self._files = files
 
     def list_folders(self, folders: DataFrame) -> DataFrame:
-        listing = self._files.select(folder_of("path").alias("folder"), "path", "modified_at")
-        return listing.join(folders.select("folder").distinct(), "folder", "left_semi")
+        return self._files.select(folder_of("path").alias("folder"), "path", "modified_at")
 
     def locate(self, paths: DataFrame) -> DataFrame:
-        return self.fetch(paths).select("path")
-
-    def fetch(self, paths: DataFrame) -> DataFrame:
-        files = self._files.select("path", "channel", "content")
-        return files.join(paths.select("path").distinct(), "path", "left_semi")
-
-
-class FolderZone:
-    """Real folders, listed and read by the executors: mounted paths or any URI that Arrow opens.
-
-    Spark's ``binaryFile`` source would read every file before a join could spare it, hides names
-    that start with a dot or an underscore, and fails the scan on one locked file.
+        return self._at(paths).select("path")
 
-    A file's channel is that of the request for it, if requests have one, and else ``local``.
-    Modification times are in UTC, like those in the ledger.
-    """
-
-    def list_folders(self, folders: DataFrame, recursive: bool = False) -> DataFrame:
-        wanted = _deal_out(folders.select("folder").distinct())
-        return wanted.mapInArrow(
-            partial(_list_batches, recursive=recursive),
-            "folder string, path string, modified_at timestamp_ntz",
-        )
+    def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
+        return Fetched(self._at(paths).select("path", "channel", "content"))
 
-    def locate(self, paths: DataFrame) -> DataFrame:
-        return _deal_out(paths.select("path").distinct()).mapInArrow(_locate_batches, "path string")
-
-    def fetch(self, paths: DataFrame) -> DataFrame:
-        channel = F.col("channel") if "channel" in paths.columns else F.lit("local")
-        wanted = _deal_out(paths.groupBy("path").agg(F.max(channel).alias("channel")))
-        return wanted.mapInArrow(_fetch_batches, "path string, channel string, content binary")
+    def _at(self, paths: DataFrame) -> DataFrame:
+        return self._files.join(paths.select("path").distinct(), "path", "left_semi")
 
 
 def read_landing_folder(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
@@ -100,83 +91,3 @@ def as_landing_table(binary_files: DataFrame, channel: str) -> DataFrame:
     return binary_files.select(
         "path", F.lit(channel).alias("channel"), in_utc.alias("modified_at"), "content"
     )
-
-
-def _deal_out(names: DataFrame) -> DataFrame:
-    """Names are tiny but stand for much I/O, so Spark must not merge them into few tasks."""
-    spark = names.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    return names.repartition(tasks, names.columns[0])
-
-
-def _list_batches(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {"folder": pa.string(), "path": pa.string(), "modified_at": pa.timestamp("us")}
-    )
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            system, inner_path = _resolve(folder)
-            if system.get_file_info(inner_path).type != fs.FileType.Directory:
-                continue
-            files = [
-                {
-                    "folder": folder,
-                    "path": folder + entry.path.removeprefix(inner_path),
-                    "modified_at": entry.mtime_ns // 1000,
-                }
-                for entry in system.get_file_info(fs.FileSelector(inner_path, recursive=recursive))
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files or [{"folder": folder}], schema)
-
-
-def _locate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array(map(_is_file, batch["path"].to_pylist()), pa.bool_()))
-
-
-def _fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"path": pa.string(), "channel": pa.string(), "content": pa.binary()})
-    files, size = [], 0
-    for batch in _locate_batches(batches):
-        for wanted in batch.to_pylist():
-            content = _read(wanted["path"])
-            files.append({**wanted, "content": content})
-            size += len(content or b"")
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files, schema)
-                files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, schema)
-
-
-def _is_file(path: str) -> bool:
-    system, inner_path = _resolve(path)
-    try:
-        return system.get_file_info(inner_path).is_file
-    except PermissionError:
-        return True
-
-
-def _read(path: str) -> bytes | None:
-    system, inner_path = _resolve(path)
-    try:
-        with system.open_input_file(inner_path) as stream:
-            return stream.read() if stream.size() <= LARGEST_WHOLE_FILE_BYTES else None
-    except OSError:
-        return None
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it, taken literally."""
-    remote = re.fullmatch(r"(?s)((?!file:)[a-z][a-z0-9+]*://[^/]*)(.*)", path)
-    if not remote:
-        return fs.LocalFileSystem(), re.sub(r"\Afile:(//)?", "", path)
-    system, root = _connect(remote[1])
-    return system, root.rstrip("/") + remote[2]
-
-
-@cache
-def _connect(authority: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", authority))

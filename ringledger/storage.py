@@ -29,8 +29,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def names(self) -> list[str]:
+        """The names in a small folder; none if it doesn't exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString().removeprefix("file:")

@@ -12,10 +12,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from ringledger.jobs.export import with_daily_export_name
+from ringledger.jobs.export import write_daily_exports
 from ringledger.operators.cleaning import clean_and_count_faults, to_calls
+from ringledger.operators.slices import reporting_view
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, COMMENT_COLUMN, RAW_CALL_SCHEMA
-from ringledger.sinks.csv_exports import write_exports
 from ringledger.streaming.runner import StreamingJob
 
 _SORTED_ROW_SCHEMA = StructType(
@@ -85,9 +85,9 @@ class DailyExports(StreamingJob):
     def export_batch(self, raw_calls: DataFrame, batch_id: int) -> None:
         calls = to_calls(raw_calls, "received_at").withColumn("batch", F.lit(batch_id)).persist()
         try:
-            dated = with_daily_export_name(calls)
-            rows = dated.select(*CALL_COLUMNS, "export_name", "batch")
-            write_exports(rows, f"{self.folder}/exports", subfolders=["batch"])
+            rows = calls.select(*CALL_COLUMNS, "batch")
+            write_daily_exports(rows, f"{self.folder}/exports", subfolders=["batch"])
+            dated = reporting_view(calls).where(F.isnotnull("call_day"))
             days = dated.groupBy("batch", "call_day").agg(
                 F.count("*").alias("row_count"),
                 F.max("datetime_appel").alias("last_call"),

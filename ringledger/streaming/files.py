@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ringledger.functions.paths import is_csv
 from ringledger.jobs.ingest import by_arrival
 from ringledger.jobs.loading import StoredLoad, store_files
-from ringledger.sinks.warehouse import Warehouse
+from ringledger.sinks.warehouse import OUTCOME_SCHEMA, Warehouse
 from ringledger.sources.dialects import BY_CHANNEL, AnyDialect
-from ringledger.sources.landing import FolderZone, TableZone, as_landing_table
+from ringledger.sources.folders import FolderZone
+from ringledger.sources.landing import TableZone, as_landing_table
 from ringledger.storage import literal_path
 from ringledger.streaming.runner import StreamingJob
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_OUTCOME_SCHEMA = StructType(
-    [
-        *(StructField(name, StringType()) for name in ("path", "file_name", "status")),
-        StructField("row_count", LongType()),
-        *(StructField(name, StringType()) for name in ("encoding", "message", "load_id")),
-    ]
-)
+_OUTCOME_SCHEMA = StructType([*OUTCOME_SCHEMA, StructField("load_id", StringType())])
 
 
 def watch_folder(
