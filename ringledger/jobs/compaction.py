@@ -1,0 +1,19 @@
+"""Fold a warehouse's many loads into one table."""
+
+from pyspark.sql import functions as F
+
+from ringledger.schema import CALL_COLUMNS
+from ringledger.sinks.warehouse import Warehouse
+
+
+def compact(warehouse: Warehouse, new_root: str) -> Warehouse:
+    """Start a new warehouse from the ledger and the rows that readers see, in date order.
+
+    Replaced rows and those of stopped loads stay behind, and each day ends up in few files. The old
+    warehouse is not touched and keeps its outcomes and quarantine. No load may run meanwhile.
+    """
+    calls, ledger = f"{new_root}/base/calls", f"{new_root}/base/ledger"
+    by_date = warehouse.committed_calls().repartitionByRange("date_appel", F.hash(*CALL_COLUMNS))
+    by_date.sortWithinPartitions("date_appel", "ingest_file").write.parquet(calls)
+    warehouse.ledger().write.parquet(ledger)
+    return Warehouse.adopt(warehouse.spark, new_root, calls, ledger)
