@@ -1,5 +1,6 @@
 """Helpers that build inputs and compare results."""
 
+import csv
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ringledger.schema import CALL_COLUMNS
+
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple | dict]) -> DataFrame:
     """A frame of tuples, or of dicts whose missing keys are null."""
@@ -57,6 +60,19 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def exported_agents(folder: str | Path, header: tuple[str, ...] = CALL_COLUMNS) -> list[str]:
+    """The ``agent`` of every row in an export, each of whose part files must have the header."""
+    parts = list(Path(folder).rglob("part-*.csv"))
+    assert parts, f"{folder} holds no CSV file"
+    agents = []
+    for part in parts:
+        with part.open(encoding="utf-8", newline="") as lines:
+            reader = csv.DictReader(lines, strict=True)
+            assert tuple(reader.fieldnames) == header
+            agents += [row["agent"] for row in reader]
+    return sorted(agents)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     spark.conf.set(name, str(value))
