@@ -21,7 +21,7 @@ _AT_FIELD_END = r"(?![^,\r\n])"
 _AT_RECORD_END = r"(?![^\r\n])"
 
 # Every character that Unicode text processing may take for the end of a line.
-_LINE_BREAKS = r"\n\r\x0b\x0c\x1c-\x1e\x85\x{2028}\x{2029}"
+_LINE_BREAKS = r"\n\x0b\x0c\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ def cut_lines(text: Column, pieces: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The text up to its first Unicode line break."""
-    return F.regexp_extract(text, rf"\A[^{_LINE_BREAKS}]*+", 0)
+    return F.regexp_extract(F.substring_index(text, "\n", 1), rf"\A[^{_LINE_BREAKS}]*+", 0)
 
 
 def csv_record(schema: StructType) -> Column:

@@ -86,7 +86,7 @@ def resume(warehouse: Warehouse) -> list[str]:
     """
     load_ids = warehouse.stopped_loads()
     for load_id in load_ids:
-        StoredLoad(warehouse, load_id, warehouse.outcomes(load_id)).commit()
+        StoredLoad(warehouse, load_id, warehouse.outcomes_of(load_id)).commit()
     return load_ids
 
 

@@ -38,9 +38,9 @@ _TYPED_AS = {
 
 def integer_faults(raw_calls: DataFrame) -> DataFrame:
     """Each cell whose fractional, infinite or too large number would fail its file's load."""
-    cell = F.col("raw_value")
+    cell, row = F.col("raw_value"), ["row_id", "file_name"]
     return (
-        raw_calls.unpivot(["row_id", "file_name"], list(INTEGER_COLUMNS), "column_name", "raw_value")
+        raw_calls.unpivot(row, list(INTEGER_COLUMNS), "column_name", "raw_value")
         .where(~is_plain(cell) & is_integer_fault(cell, exact_integer(cell)))
         .select("row_id", "column_name", "file_name", cell, fault_kind(cell).alias("fault"))
     )
@@ -64,7 +64,8 @@ def null_markers_by_dialect(raw_calls: DataFrame) -> DataFrame:
 def cleaning_losses(raw_calls: DataFrame) -> DataFrame:
     """Per file and typed column: cells that are missing, kept, or delivered but lost to null."""
     raw = raw_calls.select("file_name", *_TYPED_AS, F.struct(*_TYPED_AS).alias("delivered"))
-    untyped = (F.when(F.isnull(typed), F.col("delivered")[name]) for name, typed in _TYPED_AS.items())
+    delivered = F.col("delivered")
+    untyped = (F.when(F.isnull(typed), delivered[name]) for name, typed in _TYPED_AS.items())
     lost = F.transform(F.array(*untyped), lambda cell: clean_text(cell))
     # Grouping by the lost cells first keeps the pass over all rows in a hash aggregate; the
     # minimum of a text column would make Spark sort them.
@@ -164,10 +165,11 @@ def phone_spellings(raw_calls: DataFrame) -> DataFrame:
     table reaches the last shuffle as a few partial counts.
     """
     number = "numero_telephone_clean"
+    groupings = [[number, "spelling"], [number, "file_name"]]
     spelled = (
         raw_calls.select("file_name", trimmed(F.col("numero_telephone")).alias("spelling"))
         .withColumn(number, phone_digits(F.col("spelling")))
-        .groupingSets([[number, "spelling"], [number, "file_name"]], number, "spelling", "file_name")
+        .groupingSets(groupings, number, "spelling", "file_name")
         .count()
     )
     calls = F.when(F.isnotnull("spelling"), F.col("count"))

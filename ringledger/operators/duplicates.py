@@ -36,8 +36,8 @@ def overlapping_file_groups(calls: DataFrame) -> DataFrame:
             F.struct(*CALL_IDENTITY).alias("call"), "ingest_file"
         )
         candidates = materialize(candidates.distinct(), f"{scratch}/candidates")
-        links = with_group_min(candidates, "call", F.col("ingest_file"), "first_file", "ingest_file")
-        members = connected_components(links.select("ingest_file", "first_file"))
+        links = with_group_min(candidates, "call", F.col("ingest_file"), "first", "ingest_file")
+        members = connected_components(links.select("ingest_file", "first"))
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("node", F.col("root"))
@@ -62,6 +62,4 @@ def _likely_copies(calls: DataFrame, work_folder: str) -> DataFrame:
     hashed = calls.withColumn("hash", F.xxhash64(*CALL_IDENTITY))
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     repeated = materialize(repeated, f"{work_folder}/hashes")
-    # Copies in one file are alike in every column, so only their place can spread them.
-    placed = hashed.withColumn("place", F.spark_partition_id())
-    return lookup(placed, repeated, "hash", "left_semi", ["place"]).drop("hash", "place")
+    return lookup(hashed, repeated, "hash", "left_semi").drop("hash")

@@ -62,29 +62,42 @@ def decode_error_policies(files: DataFrame) -> DataFrame:
 
 def sanitize_headers(files: DataFrame) -> DataFrame:
     """Each header cell with its column name. Empty cells and exact repeats are numbered first."""
-    cells = F.col("header_cells")
-
-    def describe(cell: Column, position: Column) -> Column:
-        repeats = position - F.size(F.array_remove(F.slice(cells, 1, position), cell))
-        label = (
-            F.when(cell == "", F.concat(F.lit("Unnamed: "), position.cast("string")))
-            .when(repeats > 0, F.concat_ws(".", cell, repeats.cast("string")))
-            .otherwise(cell)
-        )
-        return F.struct(position.alias("position"), cell.alias("raw_name"), label.alias("label"))
+    cell, position, repeats = F.col("raw_name"), F.col("position"), F.col("repeats")
+    label = (
+        F.when(cell == "", F.concat(F.lit("Unnamed: "), position.cast("string")))
+        .when(repeats > 0, F.concat_ws(".", cell, repeats.cast("string")))
+        .otherwise(cell)
+    )
+    return (
+        _with_repeats(read_headers(files))
+        .withColumn("label", label)
+        .select("path", position, cell, column_name(F.col("label")).alias("column_name"))
+        .withColumn("is_comment", is_comment_header(cell))
+        .withColumn("is_known", F.col("column_name").isin(*RAW_COLUMNS))
+    )
+
+
+def _with_repeats(headers: DataFrame) -> DataFrame:
+    """Each header cell's ``raw_name`` and ``position``, and how often it ``repeats`` before that.
 
-    name = column_name(F.col("label"))
+    A file that is no CSV may be one enormous header, so equal cells are found by sorting.
+    """
+
+    def placed(cell: Column, index: Column) -> Column:
+        return F.struct(cell.alias("raw_name"), index.alias("position"))
+
+    def if_last_of_run(cell: Column, index: Column) -> Column:
+        return F.when(~F.equal_null(cell["raw_name"], F.get("cells", index + 1)["raw_name"]), index)
+
+    def count_through_run(end: Column, index: Column) -> Column:
+        return F.sequence(F.lit(0), end - F.zeroifnull(F.get("run_ends", index - 1) + 1))
+
+    repeats = F.flatten(F.transform("run_ends", count_through_run)).alias("repeats")
     return (
-        read_headers(files)
-        .select("path", F.inline(F.transform(cells, describe)))
-        .select(
-            "path",
-            "position",
-            "raw_name",
-            name.alias("column_name"),
-            is_comment_header(F.col("raw_name")).alias("is_comment"),
-            name.isin(*RAW_COLUMNS).alias("is_known"),
-        )
+        headers.withColumn("cells", F.sort_array(F.transform("header_cells", placed)))
+        .withColumn("run_ends", F.array_compact(F.transform("cells", if_last_of_run)))
+        .select("path", F.inline(F.arrays_zip("cells", repeats)))
+        .select("path", "cells.*", "repeats")
     )
 
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.paths import file_name, is_csv
 from ringledger.operators.skew import lookup, with_group_min
+from ringledger.schema import CALL_SPREAD
 from ringledger.storage import materialize
 
 
 def committed_calls(calls: DataFrame, ledger: DataFrame) -> DataFrame:
     """The calls of files whose load has finished, with the time when it did."""
     entries = ledger.select(F.col("file_name").alias("ingest_file"), "imported_at")
-    return lookup(calls, entries, "ingest_file").select(*calls.columns, "imported_at")
+    committed = lookup(calls, entries, "ingest_file", spread_by=CALL_SPREAD)
+    return committed.select(*calls.columns, "imported_at")
 
 
 def reconcile_ledger(calls: DataFrame, ledger: DataFrame, files: DataFrame) -> DataFrame:

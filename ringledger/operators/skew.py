@@ -13,7 +13,7 @@ _BYTES_PER_VALUE = 32
 
 # A key is hot if it holds this share of the rows, so there are 500 hot keys at most.
 _HOT_SHARE = 0.002
-_SALTS = 256
+_FEWEST_SALTS = 256
 _SALT = "_salt"
 
 
@@ -22,19 +22,22 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to the few facts of their key (``inner``, ``left``, semi or anti).
 
-    The facts are measured first, so pass a stored table. Small ones are broadcast and the rows
-    stay where they are. Otherwise the rows of hot keys are dealt out by a hash of ``spread_by``
-    (all columns by default), and only those keys' facts are copied to meet them. So it is too if
-    the session has turned broadcast joins off.
+    The facts are measured first, so pass a stored table. Small ones are broadcast, unless the
+    session has turned broadcast joins off, and the rows stay where they are.
+
+    Otherwise the rows of hot keys are dealt out, and only those keys' facts are copied to meet
+    them. Rows are dealt by a hash of ``spread_by``, or else of all their columns and the partition
+    that they come from. That parts even identical copies, but keeps later filters from the scan.
     """
     if _fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
 
     key_hash = F.xxhash64(key)
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
-    salt_count = F.when(key_hash.isin(hot_hashes), _SALTS).otherwise(1).cast("bigint")
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*(spread_by or rows.columns)), salt_count))
-    copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    salts = F.when(key_hash.isin(hot_hashes), _salt_count(rows)).otherwise(1).cast("bigint")
+    spread = F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts))
+    copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [key, _SALT], how).drop(_SALT)
 
 
@@ -44,9 +47,10 @@ def with_group_min(
     """Add the smallest ``value`` among the rows of each non-null key, as column ``name``.
 
     A window over the key would put a hot key's rows in one task. Here the window sees only one
-    partial minimum per salt, and the rows meet the result by key and salt.
+    partial minimum per salt, and the rows meet the result by key and salt. The salt comes from
+    ``spread_by``, in which the rows of a key must differ.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))))
     minima = (
         salted.groupBy(key, _SALT)
         .agg(F.min(value).alias(name))
@@ -55,6 +59,11 @@ def with_group_min(
     return salted.join(minima, [key, _SALT]).drop(_SALT)
 
 
+def _salt_count(rows: DataFrame) -> int:
+    """Enough for one key to reach every task of a shuffle."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+
+
 def _fits_broadcast(facts: DataFrame) -> bool:
     settings = facts.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.dates import iso_year, parse_padded_day
+from ringledger.operators.skew import lookup
+from ringledger.storage import materialize
 
 FULL_EXPORT_NAME = "all_data.csv"
 
@@ -109,13 +111,14 @@ def match_slots(checked_requests: DataFrame, slots: DataFrame) -> DataFrame:
 
 def stale_exports(requests: DataFrame, calls: DataFrame, ledger: DataFrame) -> DataFrame:
     """The past export requests that would now select rows of files loaded since."""
-    per_file = reporting_view(calls).groupBy(F.col("ingest_file").alias("file_name"), slot()).count()
-    loaded = per_file.join(ledger, "file_name")
-    matches = match_slots(check_requests(requests), per_file.select("slot").distinct())
+    per_file = reporting_view(calls).groupBy(F.col("ingest_file").alias("file_name"), slot())
+    loaded = materialize(per_file.count().join(ledger.drop("import_id"), "file_name"))
+    matches = match_slots(check_requests(requests), loaded.select("slot").distinct())
+    matches = materialize(matches.select("slot", "export_id", "requested_at"))
 
     is_late, rows = F.col("imported_at") > F.col("requested_at"), F.col("count")
     return (
-        loaded.join(matches.select("slot", "export_id", "requested_at"), "slot")
+        lookup(loaded, matches, "slot", spread_by=["file_name"])
         .groupBy("export_id")
         .agg(
             F.sum(F.when(is_late, 0).otherwise(rows)).alias("rows_then"),

@@ -1,7 +1,9 @@
 WITH due AS (
     SELECT feed_id, day::DATE AS day, folder || '/' || day::DATE || file_suffix AS path
     FROM (
-        SELECT *, unnest(generate_series(DATE '2026-12-26', DATE '2027-01-04', INTERVAL 1 DAY)) AS day
+        SELECT
+            *,
+            unnest(generate_series(DATE '2026-12-26', DATE '2027-01-04', INTERVAL 1 DAY)) AS day
         FROM feeds
     )
 ), missed AS (

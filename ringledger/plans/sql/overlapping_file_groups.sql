@@ -4,7 +4,8 @@ WITH RECURSIVE shared AS (
     WHERE datetime_appel IS NOT NULL AND numero_telephone_clean IS NOT NULL
     GROUP BY ALL
 ), links AS (
-    SELECT DISTINCT one, unnest(files) AS other FROM (SELECT unnest(files) AS one, files FROM shared)
+    SELECT DISTINCT one, unnest(files) AS other
+    FROM (SELECT unnest(files) AS one, files FROM shared)
 ), reachable(ingest_file, reached) AS (
     SELECT DISTINCT ingest_file, ingest_file FROM call_logs
     UNION

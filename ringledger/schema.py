@@ -46,6 +46,9 @@ CALL_COLUMNS = tuple(CALL_SCHEMA.names)
 # Two stored rows are the same call when they agree on everything but their file.
 CALL_IDENTITY = tuple(name for name in CALL_COLUMNS if name != "ingest_file")
 
+# Columns in which most calls differ, so that their hash deals out the rows of a large file.
+CALL_SPREAD = ("heure_appel", "duree_appel")
+
 LEDGER_SCHEMA = StructType(
     [
         StructField("import_id", LongType()),

@@ -14,6 +14,7 @@ its cost depends on the delivery, not on the size of the table.
 
 import json
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Literal
 
@@ -24,10 +25,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ringledger.functions.dates import wall_clock
 from ringledger.operators.cleaning import align_by_name
 from ringledger.operators.skew import lookup
-from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, LEDGER_SCHEMA
+from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, CALL_SPREAD, LEDGER_SCHEMA
 from ringledger.sinks.csv_exports import read_csv, write_csv
 from ringledger.storage import Location, empty_table, materialize, read_parquet
 
+Step = Literal["stored", "entered"]
+
 _ADOPTED = "adopted.json"
 
 _QUARANTINE_SCHEMA = StructType(
@@ -107,21 +110,22 @@ class Warehouse:
             return empty_table(self.spark, _QUARANTINE_SCHEMA)
         lines = read_csv(self.spark, folder, _with_load_id(_QUARANTINE_SCHEMA))
         entries = _latest(self._own("ledger", LEDGER_SCHEMA))
-        return _current(lines, entries, "inner").select(*_QUARANTINE_SCHEMA.names)
+        return _current(lines, entries, "inner", ["row_no"]).select(*_QUARANTINE_SCHEMA.names)
+
+    def outcomes(self) -> DataFrame:
+        """What became of every attempt at a file, with its ``load_id``, in all finished loads."""
+        parts = Location(self.spark, f"{self.root}/outcomes").names()
+        unfinished = {part.removeprefix("load_id=") for part in parts} - self._marked("entered")
+        return self._own("outcomes", OUTCOME_SCHEMA).where(~F.col("load_id").isin(unfinished))
 
-    def outcomes(self, load_id: str | None = None) -> DataFrame:
-        """What became of every attempt at a file, in one load or, with its ``load_id``, in all."""
-        if load_id:
-            return read_parquet(self.spark, self._part("outcomes", load_id), OUTCOME_SCHEMA)
-        return self._own("outcomes", OUTCOME_SCHEMA)
+    def outcomes_of(self, load_id: str) -> DataFrame:
+        return read_parquet(self.spark, self._part("outcomes", load_id), OUTCOME_SCHEMA)
 
     def stopped_loads(self) -> list[str]:
         """The loads that stored all their rows but did not enter their names, oldest first."""
-        marks = [name.split(".") for name in Location(self.spark, f"{self.root}/progress").names()]
-        entered = {load_id for load_id, step in marks if step == "entered"}
-        return [load_id for load_id, _ in marks if load_id not in entered]
+        return sorted(self._marked("stored") - self._marked("entered"))
 
-    def mark(self, load_id: str, step: Literal["stored", "entered"]) -> None:
+    def mark(self, load_id: str, step: Step) -> None:
         mark = Location(self.spark, f"{self.root}/progress/{load_id}.{step}")
         if not mark.exists():
             mark.create()
@@ -164,6 +168,10 @@ class Warehouse:
         rows = entries.select(*LEDGER_SCHEMA.names, F.lit(load_id).cast("string").alias("load_id"))
         rows.write.parquet(f"{self.root}/ledger", mode="append")
 
+    def _marked(self, step: Step) -> set[str]:
+        marks = Location(self.spark, f"{self.root}/progress").names()
+        return {mark.removesuffix(f".{step}") for mark in marks if mark.endswith(f".{step}")}
+
     def _part(self, table: str, load_id: str) -> str:
         return f"{self.root}/{table}/load_id={load_id}"
 
@@ -186,7 +194,9 @@ def _latest(entries: DataFrame) -> DataFrame:
     return entries.groupBy("file_name").agg(latest).select("file_name", "latest.*")
 
 
-def _current(rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+def _current(
+    rows: DataFrame, entries: DataFrame, how: str, spread_by: Sequence[str] = CALL_SPREAD
+) -> DataFrame:
     """The rows that belong to the load which their file's entry names; adopted ones have none."""
     loads = entries.select(F.col("file_name").alias("ingest_file"), F.col("load_id").alias("due"))
-    return lookup(rows, loads, "ingest_file", how).where(F.equal_null("load_id", "due"))
+    return lookup(rows, loads, "ingest_file", how, spread_by).where(F.equal_null("load_id", "due"))

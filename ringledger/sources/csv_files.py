@@ -87,7 +87,7 @@ def _as_text(files: DataFrame, dialect: AnyDialect) -> DataFrame:
     texts = files.withColumn("encoding", dialect.column(_encoding))
     texts = texts.withColumn("text", dialect.column(_decoded_text))
     if any(one.comments == "cut" for one in dialect.variants):
-        texts = texts.withColumn("pieces", pieces_before_comment(first_line(F.col("text"))))
+        texts = texts.withColumn("pieces", dialect.column(_pieces))
         texts = texts.withColumn("text", dialect.column(_cut_text))
     return texts.drop("content", "pieces")
 
@@ -130,6 +130,12 @@ def _decoded_text(dialect: Dialect) -> Column:
     return dialect.decode(F.col("encoding"), F.col("content"), offset=F.lit(0))
 
 
+@cache
+def _pieces(dialect: Dialect) -> Column:
+    pieces = pieces_before_comment(first_line(F.col("text")))
+    return F.when(F.lit(dialect.comments == "cut"), pieces)
+
+
 @cache
 def _cut_text(dialect: Dialect) -> Column:
     text = F.col("text")
@@ -206,6 +212,5 @@ def _is_broken(dialect: Dialect) -> Column:
 
 @cache
 def _cells(dialect: Dialect) -> Column:
-    return F.transform(
-        "positions", lambda position: null_if_marker(F.get("fields", position), dialect.null_markers)
-    )
+    markers = dialect.null_markers
+    return F.transform("positions", lambda index: null_if_marker(F.get("fields", index), markers))

@@ -119,7 +119,8 @@ def read_integer(cell: str | None) -> tuple[int | None, str | None]:
 
 
 def read_moment(day: str | None, time: str | None) -> datetime | None:
-    parts = re.fullmatch(r"(?a)(\d{4})-(\d\d?)-(\d\d?)\0(\d\d?):(\d\d?)(?::(\d\d?))?", f"{day}\0{time}")
+    pattern = r"(?a)(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?)(?::(\d\d?))?"
+    parts = re.fullmatch(pattern, f"{day} {time}")
     if not parts or not 1678 <= int(parts[1]) <= 2261:
         return None
     try:

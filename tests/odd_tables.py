@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from ringledger.schema import CALL_IDENTITY, INTEGER_COLUMNS, RAW_COLUMNS
 
-MARKERS = ["", " ", "NA", " NA", "NULL", "null", "#N/A", "　nan\x1f", "​"]
+MARKERS = ["", " ", "NA", " NA", "NULL", "null", "#N/A", "\u3000nan\x1f", "\u200b"]
 DATES = ["2026-12-28", " 2027-1-3\t", "2026-03-29", "2025-12-29", "2026-02-30", "1677-12-31"]
 DATES += ["1678-01-01", "2262-01-01", "02/09/2026", "13/9/2026", "9/13/2026", "2026/9/2", "26-1-1"]
 TIMES = ["02:30:00", "9:5", "23:59:59", "24:00", "1:60", "1:2:3:4", "12:00:00.5", "\xa07:07"]
@@ -57,7 +57,7 @@ CONTENTS = [
 def random_file(random: Random, rows: int = 6) -> bytes:
     """A CSV file with its own columns, spelling, quoting, line ends and charset."""
     columns = random.sample(RAW_COLUMNS, random.randint(2, len(RAW_COLUMNS)))
-    spell = random.choice([str.upper, str.upper, str.title, lambda name: f" {name.replace('_', '-')}"])
+    spell = random.choice([str.upper, str.upper, str.title, _padded_with_hyphens])
     lines = [",".join(map(spell, columns))]
     for _ in range(rows):
         cells = [random.choice(CELLS[name] * 2 + MARKERS) for name in columns]
@@ -94,6 +94,10 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         pq.write_table(pa.concat_tables([table, odd]), target / f"{name}.parquet")
 
 
+def _padded_with_hyphens(name: str) -> str:
+    return " " + name.replace("_", "-")
+
+
 def _quoted(cell: str, random: Random) -> str:
     if not set(cell) & set(',"\r\n') and random.random() < 0.8:
         return cell

@@ -36,8 +36,9 @@ def test_weekly_callers(spark, tables):
 
 def test_weekly_callers_of_every_size(spark):
     sizes = F.when(F.col("id") % 250 == 0, 100_000).otherwise(F.col("id") % 250)
+    day = F.date_from_unix_date(F.col("id").cast("int") * 7)
     calls = spark.range(2000).select(
-        F.date_from_unix_date(F.col("id").cast("int") * 7).cast("timestamp_ntz").alias("date_appel"),
+        day.cast("timestamp_ntz").alias("date_appel"),
         F.col("id").alias("semaine"),
         F.explode(F.sequence(F.lit(1), sizes)).alias("caller"),
     )

@@ -14,8 +14,8 @@ from tests.support import assert_same_rows, frame
 
 
 def all_strings(alphabet, longest):
-    empty = alphabet[0][:0]
-    return [empty.join(one) for size in range(longest + 1) for one in product(alphabet, repeat=size)]
+    empty, sizes = alphabet[0][:0], range(longest + 1)
+    return [empty.join(one) for size in sizes for one in product(alphabet, repeat=size)]
 
 
 def check(spark, values, build, expected, value_type="string"):
@@ -46,7 +46,8 @@ def test_column_names(spark):
 
 def test_integers_and_their_faults(spark):
     cells = all_strings("015.e-+ ", 5) + odd_tables.NUMBERS + odd_tables.FAULTS
-    cells += [f"{2**63 - 1}.4", f"{2**63 - 1}0e-1", str(-(2**63) - 1), "0" * 50 + "7", "1" + "0" * 50]
+    cells += [f"{2**63 - 1}.4", f"{2**63 - 1}0e-1", str(-(2**63) - 1)]
+    cells += ["0" * 50 + "7", "1" + "0" * 50]
     cells += ["1" + "0" * 50 + "e-50", "0." + "0" * 50 + "1e51", "0.99999999999999999999"]
 
     def fault(cell):
@@ -113,12 +114,13 @@ def test_cutting_lines_at_the_comment(spark):
         pieces = csv_syntax.pieces_before_comment(csv_syntax.first_line(value))
         return F.rtrim(csv_syntax.cut_lines(value, pieces), F.lit("\n"))
 
-    texts = all_strings(["COMMENTAIRE", "a", ",", "\r", "\n", " "], 5)
+    texts = all_strings(["COMMENTAIRE", "a", ",", "\r", "\n", "\u2028"], 5)
     check(spark, texts, cut, lambda value: model.cut_at_comment(value).rstrip("\n"))
 
 
 # Made-up damaged text: bytes from each range that UTF-8 tells apart.
-DAMAGED = all_strings([bytes([byte]) for byte in b"a\x01\x80\x90\xbd\xbf\xc2\xe0\xed\xef\xf0\xf4"], 4)
+BYTES = b"a\x01\x80\x90\xbd\xbf\xc2\xe0\xed\xef\xf0\xf4"
+DAMAGED = all_strings([bytes([byte]) for byte in BYTES], 4)
 
 
 @pytest.mark.parametrize("invalid", ["replace", "ignore"])

@@ -1,4 +1,4 @@
-"""Loads from files on disk."""
+"""Loads from files on disk. Their contents, sound or damaged, are made up."""
 
 import os
 from datetime import UTC, datetime, timedelta
@@ -30,7 +30,7 @@ def test_a_folder_loads_once_and_a_mended_file_later(warehouse, tmp_path):
         tmp_path / "in [1]",
         {
             "_a b%20.csv": "Agent,Indice\nNoël,1\nNoël,1\n".encode("cp1252"),
-            "B.CSV": "﻿indice,AGENT\r\n2,Zoé\r\n",
+            "B.CSV": "\ufeffindice,AGENT\r\n2,Zoé\r\n",
             "faulty.csv": "agent,indice\nA,1\nB,1.5\n",
             "notes.txt": "agent\nN\n",
             "deeper.csv/c.csv": "agent\nC\n",
@@ -109,7 +109,8 @@ def test_a_file_that_is_split_among_tasks_reads_as_if_whole(spark, tmp_path, dia
     }
 
     work = str(tmp_path / "work")
-    fetched = FolderZone(split_bytes=8).fetch(frame(spark, "path string, channel string", files), work)
+    paths = frame(spark, "path string, channel string", files)
+    fetched = FolderZone(split_bytes=8).fetch(paths, work)
     rows = materialize(fetched.rows(dialect, work))
 
     verdicts = judge_files(check_rows(rows)).select("path", "verdict")

@@ -45,9 +45,11 @@ def test_a_stopped_load_shows_nothing_until_it_is_resumed(spark, adopted, files)
     stopped = store_files(adopted, ingest.csv_files_by_path(files), TableZone(files), LOCAL)
     reopened = Warehouse(spark, adopted.root)
     assert agents(reopened.committed_calls()) == ["old done"]
+    assert reopened.outcomes().isEmpty()
 
     assert resume(reopened) == [stopped.load_id]
     assert resume(reopened) == []
+    assert_same_rows(reopened.outcomes().select("status"), [("skipped",), ("success",)])
     assert agents(reopened.committed_calls()) == ["new half", "old done"]
     assert agents(reopened.calls()) == ["new half", "old done", "old gone"]
 

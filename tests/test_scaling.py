@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ringledger.jobs import export
 from ringledger.operators.components import connected_components
-from ringledger.operators.file_audits import validate_files
+from ringledger.operators.file_audits import sanitize_headers, validate_files
 from ringledger.operators.records import assemble_records
 from ringledger.operators.skew import BROADCAST_LIMIT_SETTING, lookup
 from ringledger.plans import call_table, deliveries, exports, loads, raw_rows
+from ringledger.plans.defaults import new_warehouse
 from ringledger.plans.sql import statement
-from ringledger.sources.tables import read_table
 from tests.support import assert_same_rows, frame, run_sql, setting, tuples
 
 
@@ -68,8 +68,10 @@ def test_results_do_not_depend_on_broadcasts(spark, data_dir, plan):
         assert_same_rows(plan(spark, data_dir), run_sql(data_dir, statement(plan.__name__)))
 
 
-def test_day_and_week_filters_reach_parquet(spark, data_dir, tmp_path, capsys):
-    calls = read_table(spark, data_dir, "call_logs")
+@pytest.mark.parametrize("broadcast_limit", [0, 10**8])
+def test_day_and_week_filters_reach_parquet(spark, data_dir, tmp_path, capsys, broadcast_limit):
+    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        calls = new_warehouse(spark, data_dir).committed_calls()
     day = export.export_day(calls, date(2026, 12, 27), str(tmp_path)).rows
     weeks = export.export_week_range(calls, "1", "2", str(tmp_path)).rows
 
@@ -78,7 +80,8 @@ def test_day_and_week_filters_reach_parquet(spark, data_dir, tmp_path, capsys):
 
 
 def test_cleaning_needs_no_shuffle_and_reads_only_what_is_used(spark, data_dir, capsys):
-    assert not re.search("Exchange|Python", explained(raw_rows.clean_calls(spark, data_dir), capsys))
+    cleaning = explained(raw_rows.clean_calls(spark, data_dir), capsys)
+    assert not re.search("Exchange|Python", cleaning)
     assert "commentaire" not in explained(raw_rows.daily_call_summary(spark, data_dir), capsys)
 
 
@@ -101,6 +104,15 @@ def test_a_long_file_takes_linear_time(spark):
     assert time.monotonic() - start < 60
 
 
+def test_a_wide_header_takes_about_linear_time(spark):
+    files = frame(spark, "path string, content binary", [("a.csv", b"a,b," * 50_000 + b"a")])
+
+    start = time.monotonic()
+    names = dict(tuples(sanitize_headers(files).select("position", "column_name")))
+    assert [names[position] for position in (0, 1, 2, 100_000)] == ["a", "b", "a1", "a50000"]
+    assert time.monotonic() - start < 60
+
+
 def test_records_span_groups_of_lines_whatever_their_ids(spark):
     random = Random(3)
     ids = {random.getrandbits(bits) * sign for bits in range(64) for sign in (1, -1)}

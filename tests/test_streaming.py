@@ -32,17 +32,16 @@ def test_a_watched_folder_loads_each_name_once(spark, warehouse, tmp_path):
         job.catch_up(watch_folder(spark, str(landing)))
         return job.outcomes().select("file_name", "status")
 
-    write_files(landing, {"x/a 1%.csv": "agent\nA\n", "x/b.csv": "team\nT\n", "x/c.part": "agent\nC"})
+    write_files(landing, {"x/a 1%.csv": "agent\nA\n", "x/b.csv": "team\nT\n"})
+    write_files(landing, {"x/c.part": "agent\nC"})
     run()
     forget_progress(state, 0)
     write_files(landing, {"y/a 1%.csv": "agent\nagain\n", "y/b.csv": "agent\nB\n"})
     long_ago = datetime(2001, 1, 1).timestamp()
     os.utime(landing / "y/b.csv", (long_ago, long_ago))
 
-    assert_same_rows(
-        run(),
-        [("a 1%.csv", "success"), ("b.csv", "error"), ("a 1%.csv", "skipped"), ("b.csv", "success")],
-    )
+    first = [("a 1%.csv", "success"), ("b.csv", "error")]
+    assert_same_rows(run(), [*first, ("a 1%.csv", "skipped"), ("b.csv", "success")])
     assert_same_rows(warehouse.committed_calls().select("agent"), [("A",), ("B",)])
 
 
