@@ -4,13 +4,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import date, timedelta
-from math import ceil
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ringledger.operators.cleaning import ColumnMismatch
 from ringledger.storage import materialize, scratch_folder
@@ -39,49 +40,46 @@ class Database:
         self._options = {**_OPTIONS, **self._properties}
         self._max_connections = max_connections
 
+    def columns(self, table: str) -> list[str]:
+        return _lower_case(self._read(table)).columns
+
     def create_table(self, table: str, like: DataFrame) -> None:
-        """Create an empty table with a frame's columns, in the types that Spark picks for them."""
-        self._write(like.limit(0), table, "errorifexists")
+        """Unless the table exists, create it with a frame's columns, in types that Spark picks."""
+        self._write(like.limit(0), table, "ignore")
 
-    def append(self, rows: DataFrame, table: str, key: str | None = None) -> None:
-        """Append rows by column name, exactly once and in one transaction.
+    def append(self, tables: Mapping[str, DataFrame], key: str | None = None) -> None:
+        """Append rows to each table by column name: exactly once, and all in one transaction.
 
         Columns that are not sent take the table's default, and one that the table lacks is refused
-        before anything is written. ``key`` may name a unique column, which is not sent.
+        before anything is written. ``key`` may name a unique column, which is not sent; without
+        one, the rows are first written down with a number.
         """
-        sent = [name for name in rows.columns if name != key]
-        stored = {name.lower(): name for name in self._read(table).columns}
-        unknown = [name for name in sent if name.lower() not in stored]
-        if unknown:
-            raise ColumnMismatch(f"{table} has no column named {unknown}")
+        sent = {table: rows.drop(key) if key else rows for table, rows in tables.items()}
+        inserts = [self._insert_into(table, rows.columns) for table, rows in sent.items()]
+        with ExitStack() as stack:
+            queries = [stack.enter_context(self._staged(rows, key)) for rows in tables.values()]
+            self.execute(*(f"{insert} {query}" for insert, query in zip(inserts, queries)))
 
-        with self._staged(rows, key) as query, self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            names = (quote + stored[name.lower()].replace(quote, quote * 2) + quote for name in sent)
-            connection.createStatement().execute(f"INSERT INTO {table} ({', '.join(names)}) {query}")
-
-    def read(self, table: str, split_by: str = "duree_appel") -> DataFrame:
-        """A whole table or view, read in parallel by the remainders of an integer column."""
-        parts = min(self._max_connections, self.spark.sparkContext.defaultParallelism)
-        remainder = f"ABS(MOD(COALESCE({_checked(split_by)}, 0), {parts}))"
-        return _lower_case(self._read(table, [f"{remainder} = {part}" for part in range(parts)]))
+    def read(self, table: str) -> DataFrame:
+        """A whole table or view, read in parallel."""
+        return self._read_in_parts(table, "1 = 1")
 
     def read_days(self, view: str, first_day: date, last_day: date) -> DataFrame:
-        """The calls of an inclusive range of days; the database filters, one query per sub-range."""
-        days = (last_day - first_day).days + 1
-        parts = min(self._max_connections, self.spark.sparkContext.defaultParallelism)
-        stride = max(ceil(days / parts), 1)
-        ranges = [
-            f"date_appel >= {{ts '{first_day + timedelta(start)} 00:00:00'}} AND "
-            f"date_appel < {{ts '{first_day + timedelta(min(start + stride, days))} 00:00:00'}}"
-            for start in range(0, days, stride)
-        ]
-        return _lower_case(self._read(view, ranges or ["1 = 0"]))
-
-    def execute(self, statement: str) -> None:
-        """Run one SQL statement that returns no rows."""
+        """The calls of an inclusive range of days, which the database selects."""
+        start, end = (f"{{ts '{day} 00:00:00'}}" for day in (first_day, last_day + timedelta(1)))
+        return self._read_in_parts(view, f"date_appel >= {start} AND date_appel < {end}")
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements that return no rows, as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
     @contextmanager
     def scratch_table(self, like: DataFrame) -> Iterator[str]:
@@ -96,9 +94,9 @@ class Database:
     @contextmanager
     def scratch_view(self, rows: DataFrame) -> Iterator[str]:
         """A new view that shows the rows, and is dropped at the end of the block."""
-        view = _new_name()
+        view, columns = _new_name(), ", ".join(map(_checked, rows.columns))
         with self._staged(rows) as query:
-            self.execute(f"CREATE VIEW {view} ({', '.join(map(_checked, rows.columns))}) AS {query}")
+            self.execute(f"CREATE VIEW {view} ({columns}) AS {query}")
             try:
                 yield view
             finally:
@@ -131,6 +129,33 @@ class Database:
                     )
                 yield query
 
+    def _insert_into(self, table: str, columns: list[str]) -> str:
+        stored = {name.lower(): self._quoted(name) for name in self._read(table).columns}
+        unknown = [name for name in columns if name.lower() not in stored]
+        if unknown:
+            raise ColumnMismatch(f"{table} has no column named {unknown}")
+        return f"INSERT INTO {table} ({', '.join(stored[name.lower()] for name in columns)})"
+
+    def _read_in_parts(self, table: str, condition: str) -> DataFrame:
+        """Rows go to tasks by all their integers; by date, one busy day would fill one task."""
+        parts = min(self._max_connections, self.spark.sparkContext.defaultParallelism)
+        remainders = " + ".join(
+            f"MOD(COALESCE({self._quoted(field.name)}, 0), {parts})"
+            for field in self._read(table).schema
+            if isinstance(field.dataType, IntegralType)
+        )
+        share = f"ABS(MOD({remainders or 0}, {parts}))"
+        predicates = [f"{condition} AND {share} = {part}" for part in range(parts)]
+        return _lower_case(self._read(table, predicates))
+
+    def _quoted(self, name: str) -> str:
+        return self._quote + name.replace(self._quote, self._quote * 2) + self._quote
+
+    @cached_property
+    def _quote(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
     def _count(self, table: str) -> int:
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
@@ -185,7 +210,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         finally:
             # Derby reports a successful shutdown as an exception.
             with suppress(Py4JJavaError):
-                Database(spark, f"jdbc:derby:{folder}/calls;shutdown=true").execute("")
+                Database(spark, f"jdbc:derby:{folder}/calls;shutdown=true").execute()
 
 
 def _new_name() -> str:
