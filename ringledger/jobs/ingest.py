@@ -14,7 +14,6 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.charsets import UTF_8
 from ringledger.functions.dates import since_year_one
 from ringledger.functions.paths import file_name, is_csv
 from ringledger.jobs.loading import load_files, stage_rows, store, store_rows
@@ -202,8 +201,7 @@ def ingest_bulk_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     def read(pending: DataFrame, scratch: str) -> DataFrame:
         wanted = lookup(lines, pending.select("file_name"), "file_name", "left_semi", ["line_id"])
-        files = pending.select("path", F.lit(UTF_8).alias("encoding"))
-        return stage_rows(read_lines(wanted, files, LOCAL, scratch), LOCAL, scratch)
+        return stage_rows(read_lines(wanted, scratch), LOCAL, scratch)
 
     return store(warehouse, _one_attempt_per_name(lines), read).commit()
 

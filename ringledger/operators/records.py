@@ -1,30 +1,24 @@
-"""Work on the physical lines of CSV files that are too large for one task.
+"""Work on CSV files that are too large for one task, as lines or as blocks of lines.
 
-Lines come as ``file_name``, ``line_id`` (rising within a file, gaps allowed) and ``line``.
-
-Whether a line starts a record depends on all lines before it. To avoid reading a file in order,
-each line is first turned into a *step*: where it leaves a reader, for every quoting state that the
-reader might be in. Steps compose, so runs of lines are summed up in parallel, then runs of runs,
-until one group spans the file; the true state is then handed back down (a parallel prefix scan).
-A group holds at most 256 lines or 4,096 runs, however long the file is.
+*Lines* have a ``file_name``, a ``line_id`` that rises within it, with any gaps, and a ``line``.
+*Blocks* have a ``file_name``, a rising ``position`` and ``text``. Either, joined by LF, restore the
+file's text.
 """
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.csv_syntax import CsvSyntax, cut_line, pieces_before_comment
+from ringledger.operators import prefix_scan as scan
+from ringledger.operators.prefix_scan import AFTER_BACKSLASH, BETWEEN_RECORDS, IN_QUOTES, RECORD
 from ringledger.operators.skew import lookup
-from ringledger.storage import materialize, new_work_folder
-
-# A reader's cursor is one number: records ended so far * _RECORD + its state.
-_BETWEEN_RECORDS, _IN_QUOTES, _AFTER_BACKSLASH = _STATES = (0, 1, 2)
-_RECORD = 4
+from ringledger.storage import materialize
 
-# Lines, and runs of lines, share a group if their positions differ only in these last bits.
+# Lines share a group if their ids differ only in these last bits.
 _LINE_BITS = 8
-_RUN_BITS = 12
+
+# Per state, a text that puts a reader into it, in the middle of a record that is not blank.
+_LEAD_INS = ("", '"x', "x")
 
 
 def cut_lines_at_comment(lines: DataFrame) -> DataFrame:
@@ -39,139 +33,135 @@ def cut_lines_at_comment(lines: DataFrame) -> DataFrame:
     )
 
 
-def quote_count_step(line: Column) -> Column:
-    """A line's step if a record ends wherever the count of double quotes is even."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(quotes % 2 == 0, F.lit([_RECORD, _IN_QUOTES])).otherwise(
-        F.lit([_IN_QUOTES, _RECORD])
-    )
-
-
-def syntax_step(line: Column, syntax: CsvSyntax) -> Column:
-    """A line's step under a syntax's full rules; null for a state in which it breaks them."""
-    outcomes = F.map_from_arrays(
-        F.lit(["", '"', "\\"]), F.lit([_RECORD, _IN_QUOTES, _AFTER_BACKSLASH])
-    )
-    # Each prefix puts the reader into one of the states before the line begins.
-    from_each_state = [
-        F.try_element_at(outcomes, syntax.left_open(F.concat(F.lit(prefix), line)))
-        for prefix in ("", '"', "x")
-    ]
-    return F.when(syntax.has_markup(line), F.array(*from_each_state)).otherwise(
-        F.lit([_RECORD, _IN_QUOTES, _RECORD])
-    )
-
-
-def count_step(records: Column) -> Column:
-    """The step of a line that is known to hold that many whole records."""
-    return F.array(records.cast("bigint") * _RECORD)
-
-
-def number_records(lines: DataFrame, step: Column, work_folder: str) -> DataFrame:
-    """Add ``record_no`` (from 1), ``starts_record``, ``ends_record`` and ``file_is_closed``.
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Join lines into records, which end wherever the count of double quotes is even.
 
-    The result reads a small table that this writes under the work folder.
+    Lines left over form an unclosed last record. Records of one line are not shuffled again.
     """
-    items = lines.withColumn("step", step).withColumnRenamed("line_id", "position")
-    runs = _summed_up(_grouped(items.select("file_name", "position", "step"), _LINE_BITS))
-    runs = materialize(runs, f"{work_folder}/steps")
-    spans = runs.groupBy("file_name").agg((F.max("position") - F.min("position")).alias("span"))
-    widest = spans.agg(F.max("span")).first()[0] or 0
-    cursors = _with_cursors(runs, levels=ceil(widest.bit_length() / _RUN_BITS))
-
-    before = F.col("before")
-    placed = _handed_down(cursors, _grouped(items, _LINE_BITS))
-    return placed.withColumnRenamed("position", "line_id").select(
-        *lines.columns,
-        (F.call_function("div", before, F.lit(_RECORD)) + 1).alias("record_no"),
-        _is_between_records(before).alias("starts_record"),
-        _is_between_records(_advance(before, F.col("step"))).alias("ends_record"),
-        _is_between_records(F.col("at_end")).alias("file_is_closed"),
-    )
-
-
-def join_lines(numbered_lines: DataFrame) -> DataFrame:
-    """One row per record, its lines joined by LF. Only records of several lines are shuffled."""
+    numbered = _number_by_quote_count(lines)
     stands_alone = F.col("starts_record") & F.col("ends_record")
-    single = numbered_lines.where(stands_alone).select(
+    single = numbered.where(stands_alone).select(
         "file_name",
         "record_no",
-        F.col("line_id").alias("first_line_id"),
+        F.col("position").alias("first_line_id"),
         F.lit(1).cast("bigint").alias("line_count"),
-        F.col("line").alias("record"),
+        F.col("text").alias("record"),
         F.lit(True).alias("is_closed"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
     spanning = (
-        numbered_lines.where(~stands_alone)
+        numbered.where(~stands_alone)
         .groupBy("file_name", "record_no")
         .agg(
-            F.min("line_id").alias("first_line_id"),
+            F.min("position").alias("first_line_id"),
             F.count("*").alias("line_count"),
-            F.array_join(in_order["line"], "\n").alias("record"),
+            _joined_text().alias("record"),
             F.bool_or("ends_record").alias("is_closed"),
         )
     )
     return single.unionByName(spanning)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records by counting quotes; lines left over form an unclosed last record."""
-    work_folder = new_work_folder(lines.sparkSession, "records")
-    return join_lines(number_records(lines, quote_count_step(F.col("line")), work_folder))
-
-
-def _with_cursors(runs: DataFrame, levels: int) -> DataFrame:
-    """Add the cursor ``before`` each run of lines, and the one ``at_end`` of its file."""
-    if levels > 1:
-        groups = _grouped(runs, _RUN_BITS)
-        return _handed_down(_with_cursors(_summed_up(groups), levels - 1), groups)
-    start = F.lit(_BETWEEN_RECORDS).cast("bigint")
-    whole_files = _grouped(runs, bits=None)
-    return _members(whole_files.withColumns({"before": start, "at_end": _after_group(start)}))
-
-
-def _grouped(items: DataFrame, bits: int | None) -> DataFrame:
-    """Neighbouring items, or all of a file, as the ordered ``members`` of a ``group``."""
-    group = F.shiftright("position", bits) if bits else F.lit(0)
-    member = F.struct("position", *items.drop("file_name", "position").columns)
-    return items.groupBy("file_name", group.alias("group")).agg(
-        F.sort_array(F.collect_list(member)).alias("members")
+def into_blocks(lines: DataFrame) -> DataFrame:
+    """Join neighbouring lines, so that the further steps pay their overhead once for many."""
+    return scan.grouped(_as_items(lines), _LINE_BITS).select(
+        "file_name", "position", F.array_join("members.text", "\n").alias("text")
     )
 
 
-def _summed_up(groups: DataFrame) -> DataFrame:
-    """Each group as one item, whose step is those of its members in turn."""
-    step = F.array(*(_after_group(F.lit(state).cast("bigint")) for state in _STATES))
-    return groups.select("file_name", F.col("group").alias("position"), step.alias("step"))
+def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> DataFrame:
+    """Cut blocks into arrays of whole ``records``, with a ``position`` that rises within a file.
+
+    Most records stay with their block. Only the pieces of those that cross a block's edge are
+    shuffled, to meet under the number of the record. A file with broken quoting has no records to
+    speak of, so each of its blocks becomes a lone open quote.
+    """
+    steps = materialize(_block_steps(blocks, syntax), f"{work_folder}/steps")
+    is_sound = scan.state_of(F.col("at_end")) == BETWEEN_RECORDS
+    before, after, pieces = F.col("before"), F.col("after"), F.col("pieces")
+    lead_in = F.get(F.lit(list(_LEAD_INS)), scan.state_of(before))
+    text = F.when(is_sound, F.concat(lead_in, "text")).otherwise('"')
+    cut_up = blocks.join(scan.with_cursors(steps), ["file_name", "position"]).select(
+        "file_name",
+        (F.col("position") * 2).alias("position"),
+        F.when(is_sound, before).otherwise(0).alias("before"),
+        F.when(is_sound, scan.advance(before, F.col("step"))).otherwise(0).alias("after"),
+        syntax.records(text).alias("pieces"),
+    )
 
+    heads, tails = ((scan.state_of(one) != BETWEEN_RECORDS).cast("int") for one in (before, after))
+    whole_count = F.size(pieces) - heads - tails
+    head = _piece_of_record(before, F.substr(pieces[0], F.length(lead_in) + 1))
+    tail = _piece_of_record(after, F.element_at(pieces, -1))
+    edges = F.array(F.when(heads > 0, head), F.when((tails > 0) & (whole_count >= 0), tail))
+    sorted_out = cut_up.select(
+        "file_name",
+        "position",
+        F.slice(pieces, heads + 1, F.greatest(whole_count, F.lit(0))).alias("records"),
+        F.array_compact(edges).alias("edges"),
+    )
+    sorted_out = materialize(sorted_out, f"{work_folder}/records")
 
-def _handed_down(cursors: DataFrame, groups: DataFrame) -> DataFrame:
-    """The groups' members with their cursors, given those of the summed-up groups."""
-    of_groups = cursors.select("file_name", F.col("position").alias("group"), "before", "at_end")
-    return _members(groups.join(of_groups, ["file_name", "group"]))
+    crossing = (
+        sorted_out.select("file_name", "position", F.inline("edges"))
+        .groupBy("file_name", "record_no")
+        .agg((F.min("position") + 1).alias("position"), _joined_text().alias("text"))
+        .select("file_name", "position", syntax.records(F.col("text")).alias("records"))
+    )
+    return sorted_out.drop("edges").unionByName(crossing)
 
 
-def _members(groups: DataFrame) -> DataFrame:
-    trail = F.aggregate(
-        F.slice("members.step", 1, F.size("members") - 1),
-        F.array("before"),
-        lambda seen, step: F.array_append(seen, _advance(F.element_at(seen, -1), step)),
+def with_records_before(runs: DataFrame, work_folder: str) -> DataFrame:
+    """Add to each array of ``records`` how many ``records_before`` it its file has."""
+    step = F.array(F.size("records").cast("bigint") * RECORD).alias("step")
+    counts = materialize(runs.select("file_name", "position", step), f"{work_folder}/counts")
+    totals = scan.with_cursors(counts).select(
+        "file_name", "position", scan.records_of(F.col("before")).alias("records_before")
     )
-    pairs = F.arrays_zip(F.col("members").alias("member"), trail.alias("before"))
-    return groups.select("file_name", "at_end", F.inline(pairs)).select(
-        "file_name", "member.*", "before", "at_end"
+    return runs.join(totals, ["file_name", "position"])
+
+
+def _number_by_quote_count(lines: DataFrame) -> DataFrame:
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    step = F.when(quotes % 2 == 0, F.lit([RECORD, IN_QUOTES])).otherwise(F.lit([IN_QUOTES, RECORD]))
+    items = _as_items(lines).withColumn("step", step)
+    runs = materialize(scan.summed_up(scan.grouped(items.drop("text"), _LINE_BITS)))
+
+    before = F.col("before")
+    return scan.handed_down(scan.with_cursors(runs), scan.grouped(items, _LINE_BITS)).withColumns(
+        {
+            "record_no": scan.records_of(before) + 1,
+            "starts_record": scan.state_of(before) == BETWEEN_RECORDS,
+            "ends_record": scan.state_of(scan.advance(before, F.col("step"))) == BETWEEN_RECORDS,
+        }
+    )
+
+
+def _block_steps(blocks: DataFrame, syntax: CsvSyntax) -> DataFrame:
+    """These steps count at least one record wherever any ends, which tells crossing ones apart."""
+    by_what_is_open = F.map_from_arrays(
+        F.lit(["", '"', "\\"]), F.lit([RECORD, IN_QUOTES, AFTER_BACKSLASH])
+    )
+
+    def after_block(state: int) -> Column:
+        text = F.concat(F.lit(_LEAD_INS[state]), "text")
+        ended_within = F.when(syntax.first_record(text) == text, 0).otherwise(RECORD)
+        return F.try_element_at(by_what_is_open, syntax.left_open(text)) + ended_within
+
+    # An escaped line end changes nothing but that a quote after it doesn't open.
+    escaped = F.when(F.col("text").startswith('"'), after_block(AFTER_BACKSLASH))
+    step = F.array("usual", after_block(IN_QUOTES), escaped.otherwise(F.col("usual")))
+    return blocks.withColumn("usual", after_block(BETWEEN_RECORDS)).select(
+        "file_name", "position", step.alias("step")
     )
 
 
-def _after_group(cursor: Column) -> Column:
-    return F.aggregate("members.step", cursor, _advance)
+def _as_items(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_id", "line").toDF("file_name", "position", "text")
 
 
-def _advance(cursor: Column, step: Column) -> Column:
-    state = cursor % _RECORD
-    return cursor - state + F.get(step, state.cast("int"))
+def _piece_of_record(cursor: Column, text: Column) -> Column:
+    return F.struct(scan.records_of(cursor).alias("record_no"), text.alias("text"))
 
 
-def _is_between_records(cursor: Column) -> Column:
-    return F.equal_null(cursor % _RECORD, F.lit(_BETWEEN_RECORDS))
+def _joined_text() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")

@@ -1,91 +1,94 @@
-"""Read CSV files of any size from their lines, so that many tasks share each file.
+"""Read CSV files of any size in blocks of lines, so that many tasks share each file.
 
-Lines end at LF only, so a CR stays in its line and joining the lines restores the text. Both
-readers give the columns of ``csv_files.read_rows``, from tables that they write to a work folder.
+Both readers give the columns of ``csv_files.read_rows``, from tables that they write to a work
+folder. ``row_no`` counts a file's rows only if the dialect quarantines rows, which are reported by
+their number. Otherwise it is merely not null, which saves a pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.charsets import UTF_8
 from ringledger.functions.csv_syntax import cut_lines, first_line, pieces_before_comment
-from ringledger.operators.records import count_step, join_lines, number_records, syntax_step
+from ringledger.operators.records import into_blocks, split_blocks, with_records_before
 from ringledger.operators.skew import lookup
 from ringledger.sources.csv_files import LAYOUT_COLUMNS, with_cells, with_layout
-from ringledger.sources.dialects import Dialect
+from ringledger.sources.dialects import LOCAL, Dialect
 from ringledger.storage import materialize
 
 
-def read_raw_lines(raw_lines: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
-    """The rows of files whose lines are still bytes, as a landing zone fetches them."""
+def read_lines(lines: DataFrame, work_folder: str) -> DataFrame:
+    """The rows, in the local dialect, of files given as ``file_name``, ``line_id`` and ``line``."""
+    blocks = materialize(into_blocks(lines), f"{work_folder}/blocks")
+    files = blocks.select("file_name").distinct().withColumn("encoding", F.lit(UTF_8))
+    return _rows(blocks, files, LOCAL, work_folder)
+
+
+def read_raw_blocks(raw_blocks: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    """The rows of files given as blocks of bytes, as a landing zone fetches them."""
     if any("\n".encode(name) != b"\n" for name in dialect.encodings):
         raise ValueError(f"a file in {dialect.declared_charset} cannot be split into lines")
+    raw_blocks = raw_blocks.withColumnRenamed("path", "file_name")
     content, offset = F.col("content"), F.col("offset")
-    all_lines_suit = (
+    all_blocks_suit = (
         F.when(F.bool_and(content.isNotNull() & dialect.suits(name, content, offset)), name)
         for name in dialect.encodings
     )
-    encodings = raw_lines.groupBy("path").agg(F.coalesce(*all_lines_suit).alias("encoding"))
+    encodings = raw_blocks.groupBy("file_name").agg(F.coalesce(*all_blocks_suit).alias("encoding"))
 
     text = dialect.decode(F.col("encoding"), content, offset)
-    files = encodings.join(raw_lines.where(offset == 0), "path").select(
-        "path", "encoding", pieces_before_comment(first_line(text)).alias("pieces")
+    files = encodings.join(raw_blocks.where(offset == 0), "file_name").select(
+        "file_name", "encoding", pieces_before_comment(first_line(text)).alias("pieces")
     )
     files = materialize(files, f"{work_folder}/files")
 
     if dialect.comments == "cut":
         text = cut_lines(text, F.col("pieces"))
-    line = F.regexp_replace(F.coalesce(text, F.lit("")), r"\n\z", "")
-    lines = lookup(raw_lines, files, "path", spread_by=["line_id"]).select(
-        F.col("path").alias("file_name"), "line_id", line.alias("line")
+    length_without_lf = F.length("text") - F.col("text").endswith("\n").cast("int")
+    blocks = (
+        lookup(raw_blocks, files, "file_name", spread_by=["position"])
+        .withColumn("text", F.coalesce(text, F.lit("")))
+        .select("file_name", "position", F.left("text", length_without_lf).alias("text"))
     )
-    return read_lines(lines, files.select("path", "encoding"), dialect, work_folder)
-
+    return _rows(blocks, files.drop("pieces"), dialect, work_folder)
 
-def read_lines(lines: DataFrame, files: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
-    """The rows of files whose lines are text: ``file_name``, ``line_id`` and ``line``.
 
-    ``files`` has each ``file_name`` as ``path``, with its ``encoding``. Unless the dialect
-    quarantines rows, which are reported by their number, ``row_no`` only rises within a file.
-    """
-    records = materialize(_records(lines, dialect, work_folder), f"{work_folder}/records")
-
-    record = F.col("record")
-    place = F.when(record.isNotNull(), F.struct("record_no", "part"))
-    headers = records.groupBy("path").agg(
-        F.min(place).alias("header_place"), F.min_by(record, place).alias("header")
+def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    runs = split_blocks(blocks, dialect.syntax, work_folder)
+    layouts = materialize(_layouts(runs, files, dialect), f"{work_folder}/layouts")
+    if dialect.overlong == "quarantine":
+        runs = with_records_before(runs, work_folder)
+    else:
+        runs = runs.withColumn("records_before", F.col("position"))
+    records = lookup(runs, layouts, "file_name", spread_by=["position"]).select(
+        "*", F.posexplode_outer("records").alias("index", "record")
     )
-    layouts = with_layout(headers.join(files, "path"), dialect)
-    layouts = layouts.select("path", "header_place", "encoding", *LAYOUT_COLUMNS)
-    layouts = materialize(layouts, f"{work_folder}/layouts")
 
-    is_row = place > F.col("header_place")
+    record, index = F.col("record"), F.col("index")
+    is_row = (F.col("position") > F.col("header_position")) | (index > 0)
     is_dropped = F.lit(False)
     if dialect.overlong == "drop":
         is_dropped = is_row & dialect.syntax.is_overlong(record, F.col("header_width"))
-    rows = lookup(records, layouts, "path", spread_by=["record_no"]).select(
-        "path",
+    rows = records.select(
+        F.col("file_name").alias("path"),
         "encoding",
         *LAYOUT_COLUMNS,
-        F.when(is_row & ~is_dropped, F.col("record_no") + F.col("part") - 1).alias("row_no"),
+        F.when(is_row & ~is_dropped, F.col("records_before") + index).alias("row_no"),
         F.when(is_row & ~is_dropped, record).alias("record"),
         F.when(is_dropped, 1).otherwise(0).alias("dropped_rows"),
     )
     return with_cells(rows, dialect)
 
 
-def _records(lines: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
-    """Each file's records, in the order of ``record_no`` and, if only CRs part them, ``part``."""
-    numbered = number_records(lines, syntax_step(F.col("line"), dialect.syntax), work_folder)
-    # One open quote would make the rest of a file a single record. First lines show the fault too.
-    needed = numbered.where(F.col("file_is_closed") | F.col("starts_record"))
-    runs = join_lines(needed).select(
-        "file_name", "record_no", dialect.syntax.records(F.col("record")).alias("records")
-    )
-    if dialect.overlong == "quarantine":
-        runs = materialize(runs.withColumnRenamed("record_no", "line_id"), f"{work_folder}/runs")
-        runs = number_records(runs, count_step(F.size("records")), f"{work_folder}/renumbered")
-    return runs.select(
-        F.col("file_name").alias("path"),
-        "record_no",
-        F.posexplode_outer("records").alias("part", "record"),
+def _layouts(runs: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
+    headers = (
+        runs.select("file_name", "position", F.get("records", 0).alias("record"))
+        .dropna()
+        .groupBy("file_name")
+        .agg(
+            F.min("position").alias("header_position"),
+            F.min_by("record", "position").alias("header"),
+        )
     )
+    layouts = with_layout(files.join(headers, "file_name", "left"), dialect)
+    return layouts.select("file_name", "header_position", "encoding", *LAYOUT_COLUMNS)

@@ -22,13 +22,20 @@ from ringledger.storage import materialize
 
 _MEGABYTE = 1024 * 1024
 
+# A large file is read in ranges, each by one task, and a range is handed on in blocks.
+_RANGE_BYTES = 16 * _MEGABYTE
+_BLOCK_BYTES = _MEGABYTE
+_MOST_BLOCKS_PER_RANGE = _RANGE_BYTES // _BLOCK_BYTES + 1
+
+_TASK_BYTES = 64 * _MEGABYTE
+
 # Rows are handed to Spark whenever either of these has gathered.
 _BATCH_BYTES = 32 * _MEGABYTE
 _BATCH_ROWS = 50_000
 
 
 class FolderZone:
-    """Reads files of up to ``split_bytes`` whole, and larger ones in ranges of that size.
+    """Reads files of up to ``split_bytes`` whole, and has many tasks share larger ones.
 
     A file's channel is that of the request for it, if requests have one, and else ``local``.
     Modification times are in UTC, like those in the ledger.
@@ -52,18 +59,23 @@ class FolderZone:
         wanted = paths.groupBy("path").agg(F.max(channel).alias("channel"))
         found = materialize(_visit(wanted, _measure, "size bigint"), f"{work_folder}/found")
 
-        size, start, split = F.col("size"), F.col("start"), self._split_bytes
-        total_bytes, large_files = found.agg(F.sum(size), F.count_if(size > split)).first()
-        tasks = (total_bytes or 0) // max(split, _BATCH_BYTES)
-        files = _visit(found.where(size <= split).drop("size"), _read_file, "content binary", tasks)
+        size = F.col("size")
+        is_large = size > self._split_bytes
+        total_bytes, large_files = found.agg(F.sum(size), F.count_if(is_large)).first()
+        tasks = (total_bytes or 0) // _TASK_BYTES
+        files = _visit(found.where(~is_large).drop("size"), _read_file, "content binary", tasks)
         if not large_files:
             return Fetched(files)
 
-        starts = F.explode(F.sequence(F.lit(0), size, F.lit(split)))
-        ranges = found.where(size > split).withColumn("start", starts)
-        ranges = ranges.select("path", "channel", start, (start + split).alias("end"))
-        lines = _visit(ranges, _read_range, "line_id bigint, offset bigint, content binary", tasks)
-        return Fetched(files, materialize(lines.drop("start", "end"), f"{work_folder}/lines"))
+        length = min(self._split_bytes, _RANGE_BYTES)
+        numbers = F.explode(F.sequence(F.lit(0), F.floor(size / length))).alias("range")
+        blocks = _visit(
+            found.where(is_large).select("path", "channel", numbers),
+            partial(_read_range, length=length),
+            "position bigint, offset bigint, content binary",
+            tasks,
+        )
+        return Fetched(files, materialize(blocks.drop("range"), f"{work_folder}/blocks"))
 
 
 def _visit(
@@ -124,20 +136,21 @@ def _read_file(place: dict) -> Iterator[dict]:
         yield {"content": None}
 
 
-def _read_range(place: dict) -> Iterator[dict]:
-    """The lines that start within a range of bytes. An empty one follows a file's final LF."""
-    line_id = start = place["start"]
+def _read_range(place: dict, length: int) -> Iterator[dict]:
+    """Blocks of the lines that start within a range. An empty one follows a file's final LF."""
+    start, end = place["range"] * length, (place["range"] + 1) * length
+    position, offset = place["range"] * _MOST_BLOCKS_PER_RANGE, start
     try:
-        with io.BufferedReader(_open(place["path"]), _MEGABYTE) as stream:
+        with io.BufferedReader(_open(place["path"]), _BLOCK_BYTES) as stream:
             stream.seek(max(start - 1, 0))
-            line = stream.readline(place["end"] - start) if start else b"\n"
+            block = stream.readline(length) if start else b"\n"
             offset = stream.tell()
-            while line.endswith(b"\n") and offset < place["end"]:
-                line = stream.readline()
-                yield {"line_id": line_id, "offset": offset, "content": line}
-                line_id, offset = line_id + 1, offset + len(line)
+            while block.endswith(b"\n") and offset < end:
+                block = stream.read(min(_BLOCK_BYTES, end - offset) - 1) + stream.readline()
+                yield {"position": position, "offset": offset, "content": block}
+                position, offset = position + 1, offset + len(block)
     except OSError:
-        yield {"line_id": line_id, "offset": line_id, "content": None}
+        yield {"position": position, "offset": offset, "content": None}
 
 
 def _open(path: str) -> pa.NativeFile:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.paths import folder_of
-from ringledger.sources.bulk_files import read_raw_lines
+from ringledger.sources.bulk_files import read_raw_blocks
 from ringledger.sources.csv_files import read_rows
 from ringledger.sources.dialects import AnyDialect, reads_in
 from ringledger.storage import literal_path
@@ -22,23 +22,23 @@ class Fetched:
     """The bytes of some files; null where they cannot be read, as while a sender locks a file.
 
     ``files`` has ``path``, ``channel`` and the whole ``content``. Files too large for one task
-    are in ``lines`` instead, where ``content`` is one line with its LF, ``offset`` its first
-    byte's place in the file, and ``line_id`` a number that rises from line to line.
+    are in ``blocks`` instead, where ``content`` is some whole lines with their LFs, ``offset`` its
+    first byte's place in the file, and ``position`` a number that rises from block to block.
     """
 
     files: DataFrame
-    lines: DataFrame | None = None
+    blocks: DataFrame | None = None
 
     def rows(self, dialect: AnyDialect, work_folder: str) -> DataFrame:
         """What ``csv_files.read_rows`` gives, however the files were divided."""
         rows = read_rows(self.files, dialect)
-        if self.lines is None:
+        if self.blocks is None:
             return rows
         for number, one in enumerate(dialect.variants):
-            lines = self.lines.where(reads_in(dialect, one))
-            example = lines.select("channel").first()
+            blocks = self.blocks.where(reads_in(dialect, one))
+            example = blocks.select("channel").first()
             if example:
-                more = read_raw_lines(lines, one, f"{work_folder}/large-{number}")
+                more = read_raw_blocks(blocks, one, f"{work_folder}/large-{number}")
                 rows = rows.unionByName(more.withColumn("channel", F.lit(example.channel)))
         return rows
 

@@ -78,11 +78,11 @@ def test_ranges_give_every_line_once(spark, tmp_path, split_bytes):
 
     fetched = FolderZone(split_bytes).fetch(paths, str(tmp_path / "work"))
 
-    lines = tuples(fetched.lines.orderBy("line_id").select("path", "offset", "content"))
+    blocks = tuples(fetched.blocks.orderBy("position").select("path", "offset", "content"))
     for name, content in contents.items():
-        own = [(offset, line) for path, offset, line in lines if path.endswith(name)]
-        assert [line.removesuffix(b"\n") for _, line in own] == content.split(b"\n")
-        assert all(content.startswith(line, offset) for offset, line in own)
+        own = [(offset, block) for path, offset, block in blocks if path.endswith(name)]
+        assert b"\n".join(block.removesuffix(b"\n") for _, block in own) == content
+        assert all(content.startswith(block, offset) for offset, block in own)
 
 
 @pytest.mark.parametrize(
