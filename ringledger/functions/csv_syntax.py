@@ -7,6 +7,8 @@ are possessive, so they take linear time and constant stack on fields of any len
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -161,5 +163,6 @@ def _csv_field(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         quote = F.lit('"')
         quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-        return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+        needs_quotes = reduce(or_, map(value.contains, ',"\r\n'))
+        return F.when(needs_quotes, quoted).otherwise(value)
     return value.cast("string")

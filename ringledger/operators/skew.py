@@ -16,6 +16,10 @@ _HOT_SHARE = 0.002
 _FEWEST_SALTS = 256
 _SALT = "_salt"
 
+# Gathered rows come in parts small enough to even out among tasks, but not in tiny ones.
+_PARTS_PER_TASK = 4
+_FEWEST_ROWS_PER_PART = 10_000
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ()
@@ -35,8 +39,7 @@ def lookup(
     key_hash = F.xxhash64(key)
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot_hashes), _salt_count(rows)).otherwise(1).cast("bigint")
-    spread = F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
-    salted = rows.withColumn(_SALT, F.pmod(spread, salts))
+    salted = rows.withColumn(_SALT, F.pmod(_spread(rows, spread_by), salts))
     copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [key, _SALT], how).drop(_SALT)
 
@@ -59,9 +62,32 @@ def with_group_min(
     return salted.join(minima, [key, _SALT]).drop(_SALT)
 
 
+def gather(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows so that those of a small key meet in one task, while many share a large key.
+
+    ``sizes`` is a stored table with the ``row_count`` of each key. Rows of other keys are left out.
+    """
+    tasks = _shuffle_tasks(rows)
+    total = sizes.agg(F.sum("row_count")).first()[0] or 0
+    rows_per_part = max(total // (tasks * _PARTS_PER_TASK), _FEWEST_ROWS_PER_PART)
+    parts = sizes.select(key, F.ceil(F.col("row_count") / rows_per_part).alias("_parts"))
+    # A key's parts go to consecutive tasks; hashed, some would land in the same one.
+    task = F.pmod(F.hash(key) + F.pmod(_spread(rows), "_parts"), F.lit(tasks)).cast("int")
+    placed = lookup(rows, parts, key).select(*rows.columns, task.alias("_task"))
+    return placed.repartitionById(tasks, "_task").drop("_task")
+
+
+def _spread(rows: DataFrame, spread_by: Sequence[str] = ()) -> Column:
+    return F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
+
+
 def _salt_count(rows: DataFrame) -> int:
     """Enough for one key to reach every task of a shuffle."""
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+    return max(_shuffle_tasks(rows), _FEWEST_SALTS)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fits_broadcast(facts: DataFrame) -> bool:

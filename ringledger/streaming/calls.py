@@ -16,6 +16,7 @@ from ringledger.jobs.export import write_daily_exports
 from ringledger.operators.cleaning import clean_and_count_faults, to_calls
 from ringledger.operators.slices import reporting_view
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, COMMENT_COLUMN, RAW_CALL_SCHEMA
+from ringledger.storage import materialize, scratch_folder
 from ringledger.streaming.runner import StreamingJob
 
 _SORTED_ROW_SCHEMA = StructType(
@@ -83,19 +84,18 @@ class DailyExports(StreamingJob):
         )
 
     def export_batch(self, raw_calls: DataFrame, batch_id: int) -> None:
-        calls = to_calls(raw_calls, "received_at").withColumn("batch", F.lit(batch_id)).persist()
-        try:
-            rows = calls.select(*CALL_COLUMNS, "batch")
-            write_daily_exports(rows, f"{self.folder}/exports", subfolders=["batch"])
-            dated = reporting_view(calls).where(F.isnotnull("call_day"))
-            days = dated.groupBy("batch", "call_day").agg(
-                F.count("*").alias("row_count"),
-                F.max("datetime_appel").alias("last_call"),
-                F.max("received_at").alias("last_received"),
-            )
+        calls = to_calls(raw_calls, "received_at").withColumn("batch", F.lit(batch_id))
+        dated = reporting_view(calls).where(F.isnotnull("call_day"))
+        days = dated.groupBy("batch", "call_day").agg(
+            F.count("*").alias("row_count"),
+            F.max("datetime_appel").alias("last_call"),
+            F.max("received_at").alias("last_received"),
+        )
+        with scratch_folder(self.spark) as scratch:
+            days = materialize(days, f"{scratch}/days")
+            rows = calls.drop("received_at")
+            write_daily_exports(rows, days, f"{self.folder}/exports", subfolders=["batch"])
             self._write_batch(days, "days")
-        finally:
-            calls.unpersist()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.export_batch)
