@@ -1,9 +1,9 @@
 """Read many CSV files, each by its own charset and header, in one scan.
 
 The input has one row per file, with ``path`` and ``content``. A file is decoded and cut into
-records where it was read; its header becomes the positions of the call columns. The records are
-then dealt out over the cluster, so that splitting, cleaning and writing a very long file is not
-the work of one task.
+records where it was read; its header becomes the positions of the call columns. Unless the files
+are known to be balanced among tasks, the records are then dealt out over the cluster, so that
+splitting, cleaning and writing a very long file is not the work of one task.
 """
 
 from functools import cache
@@ -22,7 +22,7 @@ LAYOUT_COLUMNS = ("header_width", "header_fault", "missing_columns", "positions"
 _ROWS_PER_RUN = 1024
 
 
-def read_rows(files: DataFrame, dialect: AnyDialect = LOCAL) -> DataFrame:
+def read_rows(files: DataFrame, dialect: AnyDialect = LOCAL, balanced: bool = False) -> DataFrame:
     """One row per row of each file, and one with a null ``row_no`` for a file without rows.
 
     Besides the input's columns but ``content``, a row has
@@ -30,7 +30,8 @@ def read_rows(files: DataFrame, dialect: AnyDialect = LOCAL) -> DataFrame:
     - of its own: ``row_no`` (from 1) and what ``with_cells`` adds;
     - ``dropped_rows``, whose sum over a file is the number of over-long rows that were left out.
     """
-    return _rows_of(_as_text(files, dialect), dialect)
+    records = _records_of(_as_text(files, dialect), dialect)
+    return with_cells(records if balanced else _dealt_out(records), dialect)
 
 
 def read_intact_rows(files: DataFrame, dialect: AnyDialect = LOCAL) -> DataFrame:
@@ -38,7 +39,8 @@ def read_intact_rows(files: DataFrame, dialect: AnyDialect = LOCAL) -> DataFrame
     texts = _as_text(files, dialect)
     # A filter would be pushed below the decoding and repeat it for each use of the text.
     intact = F.when(dialect.column(_is_intact), F.array("text"))
-    return _rows_of(texts.withColumn("text", F.explode(intact)), dialect)
+    records = _records_of(texts.withColumn("text", F.explode(intact)), dialect)
+    return with_cells(_dealt_out(records), dialect)
 
 
 def read_headers(files: DataFrame, dialect: Dialect = LOCAL) -> DataFrame:
@@ -92,12 +94,12 @@ def _as_text(files: DataFrame, dialect: AnyDialect) -> DataFrame:
     return texts.drop("content", "pieces")
 
 
-def _rows_of(texts: DataFrame, dialect: AnyDialect) -> DataFrame:
+def _records_of(texts: DataFrame, dialect: AnyDialect) -> DataFrame:
     carried = [*(name for name in texts.columns if name != "text"), *LAYOUT_COLUMNS]
     cut_up = texts.withColumn("records", dialect.column(_records))
     laid_out = with_layout(cut_up.withColumn("header", F.get("records", 0)), dialect)
     index = F.col("index")
-    records = (
+    return (
         laid_out.withColumn("kept", dialect.column(_kept_records))
         .withColumn("dropped", F.array_size("records") - 1 - F.array_size("kept"))
         .select(*carried, "dropped", F.posexplode_outer("kept").alias("index", "record"))
@@ -105,13 +107,15 @@ def _rows_of(texts: DataFrame, dialect: AnyDialect) -> DataFrame:
             {
                 "row_no": index.cast("bigint") + 1,
                 "dropped_rows": F.when(index > 0, 0).otherwise(F.greatest("dropped", F.lit(0))),
-                "run": F.floor(index / _ROWS_PER_RUN),
             }
         )
-        .hint("rebalance", "path", "run")
-        .drop("index", "dropped", "run")
+        .drop("index", "dropped")
     )
-    return with_cells(records, dialect)
+
+
+def _dealt_out(records: DataFrame) -> DataFrame:
+    in_runs = records.withColumn("run", F.floor(F.col("row_no") / _ROWS_PER_RUN))
+    return in_runs.hint("rebalance", "path", "run").drop("run")
 
 
 # Each step below is cached per dialect: building its expression takes many calls into the JVM.

@@ -27,6 +27,7 @@ _RANGE_BYTES = 16 * _MEGABYTE
 _BLOCK_BYTES = _MEGABYTE
 _MOST_BLOCKS_PER_RANGE = _RANGE_BYTES // _BLOCK_BYTES + 1
 
+# About this many bytes go to one task.
 _TASK_BYTES = 64 * _MEGABYTE
 
 # Rows are handed to Spark whenever either of these has gathered.
@@ -41,7 +42,7 @@ class FolderZone:
     Modification times are in UTC, like those in the ledger.
     """
 
-    def __init__(self, split_bytes: int = 64 * _MEGABYTE):
+    def __init__(self, split_bytes: int = _TASK_BYTES):
         self._split_bytes = split_bytes
 
     def list_folders(self, folders: DataFrame, recursive: bool = False) -> DataFrame:
@@ -65,7 +66,7 @@ class FolderZone:
         tasks = (total_bytes or 0) // _TASK_BYTES
         files = _visit(found.where(~is_large).drop("size"), _read_file, "content binary", tasks)
         if not large_files:
-            return Fetched(files)
+            return Fetched(files, balanced=True)
 
         length = min(self._split_bytes, _RANGE_BYTES)
         numbers = F.explode(F.sequence(F.lit(0), F.floor(size / length))).alias("range")
@@ -75,7 +76,8 @@ class FolderZone:
             "position bigint, offset bigint, content binary",
             tasks,
         )
-        return Fetched(files, materialize(blocks.drop("range"), f"{work_folder}/blocks"))
+        blocks = materialize(blocks.drop("range"), f"{work_folder}/blocks")
+        return Fetched(files, blocks, balanced=True)
 
 
 def _visit(

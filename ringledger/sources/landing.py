@@ -24,14 +24,18 @@ class Fetched:
     ``files`` has ``path``, ``channel`` and the whole ``content``. Files too large for one task
     are in ``blocks`` instead, where ``content`` is some whole lines with their LFs, ``offset`` its
     first byte's place in the file, and ``position`` a number that rises from block to block.
+
+    ``balanced`` files are not shuffled. One task takes each from its bytes to its staged rows, so a
+    task that runs again cannot mix two versions of a file that has changed meanwhile.
     """
 
     files: DataFrame
     blocks: DataFrame | None = None
+    balanced: bool = False
 
     def rows(self, dialect: AnyDialect, work_folder: str) -> DataFrame:
         """What ``csv_files.read_rows`` gives, however the files were divided."""
-        rows = read_rows(self.files, dialect)
+        rows = read_rows(self.files, dialect, self.balanced)
         if self.blocks is None:
             return rows
         for number, one in enumerate(dialect.variants):

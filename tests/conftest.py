@@ -8,9 +8,6 @@ from ringledger.session import build_session
 from ringledger.sinks.warehouse import Warehouse
 from tests.odd_tables import write_with_odd_rows
 
-# Jobs this small are over before the optimising compiler pays off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -32,7 +29,7 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone, so this one has an offset and summer time.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

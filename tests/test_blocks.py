@@ -11,7 +11,7 @@ from ringledger.operators.records import split_blocks
 from tests import model
 from tests.support import frame, tuples
 
-# Made-up scraps of CSV, from which sound and damaged texts are drawn. A bar is an LF between blocks.
+# Made-up scraps of CSV that give sound and damaged texts. A bar is an LF between two blocks.
 SCRAPS = ["a", " ", ",", '"', ',"', '",', '""', "\\", "\r", "\n", "|", "|", "|"]
 
 
@@ -19,11 +19,10 @@ SCRAPS = ["a", " ", ",", '"', ',"', '",', '""', "\\", "\r", "\n", "|", "|", "|"]
 def test_blocks_give_the_records_of_the_whole_text(spark, tmp_path, syntax, remote):
     random = Random(5)
     texts = {"".join(random.choices(SCRAPS, k=random.randrange(16))) for _ in range(20_000)}
-    blocks = [(text, *block) for text in texts for block in enumerate(text.split("|"))]
+    rows = [(text, *block) for text in texts for block in enumerate(text.split("|"))]
+    blocks = frame(spark, "file_name string, position bigint, text string", rows)
 
-    runs = split_blocks(
-        frame(spark, "file_name string, position bigint, text string", blocks), syntax, str(tmp_path)
-    )
+    runs = split_blocks(blocks, syntax, str(tmp_path))
     fields = F.transform("records", lambda one: F.when(~syntax.is_broken(one), syntax.fields(one)))
     in_order = sorted(tuples(runs.select("file_name", "position", fields)))
 

@@ -13,10 +13,12 @@ from ringledger.jobs import export
 from ringledger.operators.components import connected_components
 from ringledger.operators.file_audits import sanitize_headers, validate_files
 from ringledger.operators.records import assemble_records
-from ringledger.operators.skew import BROADCAST_LIMIT_SETTING, lookup
+from ringledger.operators.skew import BROADCAST_LIMIT_SETTING, gather, lookup
 from ringledger.plans import call_table, deliveries, exports, loads, raw_rows
 from ringledger.plans.defaults import new_warehouse
 from ringledger.plans.sql import statement
+from ringledger.sources.dialects import BY_CHANNEL
+from ringledger.sources.folders import FolderZone
 from tests.support import assert_same_rows, frame, run_sql, setting, tuples
 
 
@@ -52,6 +54,17 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed):
     assert max(sizes.values()) < 0.35 * sum(sizes.values())
 
 
+def test_gathering_keeps_small_keys_whole_and_splits_a_hot_one(spark):
+    row = F.col("id")
+    rows = spark.range(400_000).withColumn("key", F.when(row % 2 == 0, 0).otherwise(row % 100))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("row_count"))
+
+    gathered = gather(rows, sizes, "key").withColumn("task", F.spark_partition_id())
+
+    shares = gathered.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert_same_rows(shares, [(0, 200_000, 4), *((key, 4000, 1) for key in range(1, 100, 2))])
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -94,6 +107,14 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_d
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_the_rows_of_small_files_on_disk_are_not_shuffled(spark, tmp_path, capsys):
+    paths = frame(spark, "path string", [(f"{tmp_path}/a.csv",)])
+    rows = FolderZone().fetch(paths, str(tmp_path)).rows(BY_CHANNEL, str(tmp_path))
+
+    after_reading, _ = explained(rows, capsys, "simple").split("MapInArrow")
+    assert "Exchange" not in after_reading
+
+
 def test_a_long_file_takes_linear_time(spark):
     content = b"agent,indice,COMMENTAIRE\n" + b'A,1,"a comment, with a comma"\n' * 100_000
     files = [(channel, channel, content) for channel in ("local", "remote")]
