@@ -76,7 +76,7 @@ class Warehouse:
         They are read where they lie, neither copied nor changed.
         """
         tables = {"calls": calls, "ledger": ledger}
-        paths = {name: Location(spark, path).absolute() for name, path in tables.items()}
+        paths = {name: Location(spark, path).qualified() for name, path in tables.items()}
         Location(spark, f"{root}/{_ADOPTED}").create(json.dumps(paths))
         return cls(spark, root)
 

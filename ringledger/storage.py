@@ -34,8 +34,13 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def qualified(self) -> str:
+        """The path with its file system, so that it means the same in any session."""
+        return self._files.makeQualified(self._path).toString()
+
     def absolute(self) -> str:
-        return self._files.makeQualified(self._path).toString().removeprefix("file:")
+        """The path as people write it."""
+        return self.qualified().removeprefix("file:")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
