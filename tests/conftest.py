@@ -20,6 +20,11 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     library = Path(ringledger.__file__).parent.parent
     os.environ["PYTHONPATH"] = os.pathsep.join([str(library), os.environ.get("PYTHONPATH", "")])
+    jvm_options = [
+        "-XX:+UseParallelGC",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+    ]
     session = build_session(
         "local[4]",
         {
@@ -29,7 +34,7 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone, so this one has an offset and summer time.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(jvm_options),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -70,6 +70,17 @@ def test_a_redelivery_replaces_its_rows_once(spark, warehouse, tmp_path):
     assert warehouse.ledger().count() == 4
 
 
+def test_a_file_that_cannot_be_opened_stops_no_other(spark, tmp_path):
+    write_files(tmp_path, {"fine.csv": "agent\nA\n", "withdrawn.csv": "agent\nW\n"})
+    paths = [f"{tmp_path}/{name}.csv" for name in ("fine", "withdrawn", "absent")]
+
+    fetched = FolderZone().fetch(frame(spark, "path string", zip(paths)), str(tmp_path))
+    (tmp_path / "withdrawn.csv").unlink()
+    verdicts = judge_files(check_rows(fetched.rows(dialects.REMOTE, str(tmp_path))))
+
+    assert_same_rows(verdicts.select("path", "verdict"), zip(paths, ["sound", "unreadable"]))
+
+
 @pytest.mark.parametrize("split_bytes", [1, 2, 3, 7])
 def test_ranges_give_every_line_once(spark, tmp_path, split_bytes):
     contents = {"ended": b"\nab\n\ncdefghijk\r\nl\nmn\n", "open": b"abc\nd\n\nefghi"}
