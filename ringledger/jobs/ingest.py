@@ -48,7 +48,7 @@ def ingest_paths(
     """Load each target: the CSV files directly in a folder, or one file of any suffix."""
     requests = _as_table(warehouse.spark, requests)
     listing = _list_targets(requests, zone)
-    in_folders = listing.where(is_csv("path")).join(requests, "target").select("request_id", "path")
+    in_folders = _requested(listing.where(is_csv("path")), requests)
     single = requests.join(listing.select("target").distinct(), "target", "left_anti")
     attempts = in_folders.union(single.select("request_id", "target"))
     return _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
@@ -66,12 +66,8 @@ def ingest_month_folders(
     """
     requests = _as_table(warehouse.spark, requests)
     name = file_name("path")
-    attempts = (
-        _list_targets(requests, zone)
-        .where(name.endswith(".csv") & ~name.startswith("."))
-        .join(requests, "target")
-        .select("request_id", "path")
-    )
+    listing = _list_targets(requests, zone)
+    attempts = _requested(listing.where(name.endswith(".csv") & ~name.startswith(".")), requests)
     outcomes = _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
     unserved = requests.join(outcomes.select("request_id").distinct(), "request_id", "left_anti")
     empty = unserved.select(
@@ -293,14 +289,15 @@ def _as_table(spark: SparkSession, requests: Requests) -> DataFrame:
 
 
 def _list_targets(requests: DataFrame, zone: LandingZone) -> DataFrame:
-    """Every ``path`` in each ``target`` that is a folder.
-
-    Join it with an inner join, in which adaptive execution can split a crowded folder's files.
-    """
+    """Every ``path`` in each ``target`` that is a folder."""
     listing = zone.list_folders(requests.select(F.col("target").alias("folder")))
     return listing.withColumnRenamed("folder", "target")
 
 
+def _requested(listing: DataFrame, requests: DataFrame) -> DataFrame:
+    return lookup(listing, requests, "target", spread_by=["path"]).select("request_id", "path")
+
+
 def _absent_is_error(outcomes: DataFrame) -> DataFrame:
     return outcomes.replace("not_found", "error", subset=["status"])
 
