@@ -11,37 +11,67 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a value costs in a hash table besides its text.
 _BYTES_PER_VALUE = 32
 
-# A key is hot if it holds this share of the rows, so there are 500 hot keys at most.
-_HOT_SHARE = 0.002
+# A task takes this many parts of a hot key, so that the parts even out among tasks.
+_PARTS_PER_TASK = 4
+# The driver learns this many keys at most. Each of the others holds under 0.2% of the rows.
+_MOST_HOT_KEYS = 500
 _FEWEST_SALTS = 256
 _SALT = "_salt"
 
-# Gathered rows come in parts small enough to even out among tasks, but not in tiny ones.
-_PARTS_PER_TASK = 4
 _FEWEST_ROWS_PER_PART = 10_000
 
 
 def lookup(
-    rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to the few facts of their key (``inner``, ``left``, semi or anti).
 
     The facts are measured first, so pass a stored table. Small ones are broadcast, unless the
-    session has turned broadcast joins off, and the rows stay where they are.
-
-    Otherwise the rows of hot keys are dealt out, and only those keys' facts are copied to meet
-    them. Rows are dealt by a hash of ``spread_by``, or else of all their columns and the partition
-    that they come from. That parts even identical copies, but keeps later filters from the scan.
+    session has turned broadcast joins off, and the rows stay where they are. Otherwise this is a
+    ``spread_join``.
     """
-    if _fits_broadcast(facts):
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
+    return spread_join(rows, facts.hint("merge"), key, how, spread_by, sizes)
+
+
+def spread_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to facts, dealing out the rows of hot keys and copying only those keys' facts.
+
+    A key is split in proportion to its share of the rows. Shares come from ``sizes``, a table of
+    the key and its ``row_count``, or else from a pass over the rows' keys.
+
+    Rows are dealt by a hash of ``spread_by``, or else of all their columns and the partition that
+    they come from. That parts even identical copies, but keeps later filters from the scan.
+    """
+    sizes = rows.select(key, F.lit(1).alias("row_count")) if sizes is None else sizes
+    parts = _parts_of_hot_keys(sizes, key)
+    if not parts:
+        return rows.join(facts, key, how)
 
     key_hash = F.xxhash64(key)
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), _salt_count(rows)).otherwise(1).cast("bigint")
+    by_hash = F.expr(f"map({', '.join(f'{hashed}L, {count}L' for hashed, count in parts.items())})")
+    salts = F.when(key_hash.isin(list(parts)), by_hash[key_hash]).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(_spread(rows, spread_by), salts))
     copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.hint("merge"), [key, _SALT], how).drop(_SALT)
+    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its measured size allows."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def with_group_min(
@@ -77,6 +107,21 @@ def gather(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     return placed.repartitionById(tasks, "_task").drop("_task")
 
 
+def _parts_of_hot_keys(sizes: DataFrame, key: str) -> dict[int, int]:
+    """Into how many parts to split each key that needs it, by the key's hash."""
+    # The rollup's grand total has no hash and sorts first, so one pass gives it as well.
+    largest = (
+        sizes.rollup(F.xxhash64(key).alias("hash"))
+        .agg(F.sum("row_count").alias("rows"))
+        .where(F.col("rows") > 1)
+        .orderBy(F.desc("rows"), "hash")
+        .take(_MOST_HOT_KEYS + 1)
+    )
+    in_all = max(_shuffle_tasks(sizes) * _PARTS_PER_TASK, _FEWEST_SALTS)
+    parts = {hashed: min(rows * in_all // largest[0].rows, rows) for hashed, rows in largest[1:]}
+    return {hashed: count for hashed, count in parts.items() if count > 1}
+
+
 def _spread(rows: DataFrame, spread_by: Sequence[str] = ()) -> Column:
     return F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
 
@@ -90,7 +135,8 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(facts: DataFrame) -> bool:
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Whether a table's measured size is within the limit, and the session allows broadcasts."""
     settings = facts.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
