@@ -49,11 +49,11 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a new small file; fails if there is one already."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
