@@ -7,7 +7,7 @@ is needed and a bad byte affects only its own file.
 
 import codecs
 from functools import cache
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +16,16 @@ UTF_8 = "utf-8"
 WINDOWS_1252 = "windows-1252"
 LATIN_1 = "iso-8859-1"
 
+# What senders use, as they spell it.
+SENDER_CHARSETS = (UTF_8, WINDOWS_1252, "ibm850", "macintosh", "utf-16le")
+
+# In no charset does a character go on for more bytes than this after its first.
+LONGEST_TAIL = 3
+
 InvalidBytes = Literal["replace", "ignore"]
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+_BOM = "\N{BYTE ORDER MARK}"
 
 # In hex, the first one, two or three bytes of a longer UTF-8 character.
 _UNFINISHED_CHARACTER = (
@@ -27,10 +34,23 @@ _UNFINISHED_CHARACTER = (
     r"|(?:F0[9AB].|F[1-3][89AB].|F48.)(?:[89AB].)?)\z"
 )
 
-# Well-formed UTF-16 seen as Latin-1: whole code units, and surrogates only in pairs.
+
+class _Utf16(NamedTuple):
+    """One byte order: Spark's name for it, and its kinds of code unit when seen as Latin-1."""
+
+    name: str
+    plain: str
+    high_surrogate: str
+    low_surrogate: str
+
+    @property
+    def valid(self) -> str:
+        return f"(?:{self.plain}|{self.high_surrogate}{self.low_surrogate})*+"
+
+
 _UTF_16 = {
-    "utf-16-le": ("UTF-16LE", r"(?s)\A(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+\z"),
-    "utf-16-be": ("UTF-16BE", r"(?s)\A(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+\z"),
+    "utf-16-le": _Utf16("UTF-16LE", r".[^\xd8-\xdf]", r".[\xd8-\xdb]", r".[\xdc-\xdf]"),
+    "utf-16-be": _Utf16("UTF-16BE", r"[^\xd8-\xdf].", r"[\xd8-\xdb].", r"[\xdc-\xdf]."),
 }
 
 
@@ -39,9 +59,20 @@ def byte_characters(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
-def has_bom(content: Column) -> Column:
-    """Whether the bytes start with UTF-8's byte-order mark."""
-    return F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
+def has_bom(content: Column, charset: str = UTF_8) -> Column:
+    """Whether the bytes start with the charset's byte-order mark."""
+    mark = _BOM.encode(charset)
+    return F.substring(content, 1, len(mark)) == F.lit(mark)
+
+
+def character_tail(content: Column, charset: str) -> Column:
+    """How many of the first bytes, cut from a file at an even offset, end an earlier character."""
+    codec = codecs.lookup(charset).name
+    if codec != UTF_8 and codec not in _UTF_16:
+        return F.lit(0)
+    tail = _UTF_16[codec].low_surrogate if codec in _UTF_16 else r"[\x80-\xbf]+"
+    first_bytes = byte_characters(F.substring(content, 1, LONGEST_TAIL))
+    return F.length(F.regexp_extract(first_bytes, rf"(?s)\A{tail}", 0))
 
 
 def is_utf8(content: Column, sample_bytes: Column | int | None = None) -> Column:
@@ -73,7 +104,7 @@ def fits(content: Column, charset: str) -> Column:
     if codec == UTF_8:
         return is_utf8(content)
     if codec in _UTF_16:
-        return byte_characters(content).rlike(_UTF_16[codec][1])
+        return byte_characters(content).rlike(rf"(?s)\A{_UTF_16[codec].valid}\z")
     unassigned = "".join(
         rf"\x{byte:02x}" for byte, char in enumerate(_code_page(charset)) if char == _REPLACEMENT
     )
@@ -103,6 +134,15 @@ def decode_utf8(content: Column, invalid: InvalidBytes) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
+def decode_utf16(content: Column, charset: str, invalid: InvalidBytes) -> Column:
+    """Read as UTF-16; a lone surrogate or a last odd byte becomes U+FFFD or is dropped."""
+    units = _UTF_16[codecs.lookup(charset).name]
+    next_fault = rf"(?s)\G({units.valid})(?:{units.high_surrogate}.\z|..?)"
+    repair = _REPLACEMENT.encode(charset).decode(LATIN_1) if invalid == "replace" else ""
+    repaired = F.regexp_replace(byte_characters(content), next_fault, f"$1{repair}")
+    return F.decode(F.encode(repaired, "ISO-8859-1"), units.name)
+
+
 def decode_single_byte(content: Column, charset: str, invalid: InvalidBytes) -> Column:
     """Read in a charset of one byte per character; unassigned bytes become U+FFFD or vanish."""
     changed = {
@@ -125,17 +165,16 @@ def decode_file(
 ) -> Column:
     """A file's bytes as text in its own charset, which is one of ``candidates``.
 
-    UTF-8's byte-order mark is left out if the bytes are those at the start of the file.
+    A byte-order mark is left out if the bytes are those at the start of the file.
     """
 
     def decode(name: str) -> Column:
         codec = codecs.lookup(name).name
-        if codec == UTF_8:
-            skipped = F.when(has_bom(content) & starts_file, len(codecs.BOM_UTF8)).otherwise(0)
-            return decode_utf8(F.substr(content, skipped + 1), invalid)
-        if codec in _UTF_16:
-            return F.decode(content, _UTF_16[codec][0])
-        return decode_single_byte(content, name, invalid)
+        if codec != UTF_8 and codec not in _UTF_16:
+            return decode_single_byte(content, name, invalid)
+        skipped = F.when(has_bom(content, name) & starts_file, len(_BOM.encode(name))).otherwise(0)
+        rest = F.substr(content, skipped + 1)
+        return decode_utf8(rest, invalid) if codec == UTF_8 else decode_utf16(rest, name, invalid)
 
     return F.coalesce(*(F.when(charset == name, decode(name)) for name in candidates))
 

@@ -146,6 +146,12 @@ def cut_lines(text: Column, pieces: Column) -> Column:
     return F.array_join(F.when(pieces.isNull(), lines).otherwise(cut), "\n")
 
 
+def line_end_pattern(any_line_break: bool) -> str:
+    """Matches what surely ends a line in a part of a text. A last CR might be half a CRLF."""
+    breaks = _LINE_BREAKS if any_line_break else r"\r\n"
+    return rf"[{breaks}](?:(?<!\r)|(?=[^\n]))"
+
+
 def first_line(text: Column) -> Column:
     """The text up to its first Unicode line break."""
     return F.regexp_extract(F.substring_index(text, "\n", 1), rf"\A[^{_LINE_BREAKS}]*+", 0)

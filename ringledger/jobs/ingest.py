@@ -8,24 +8,26 @@ other, and running a job again loads only what has not been loaded.
 import logging
 import time
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.dates import since_year_one
+from ringledger.functions.dates import since_year_one, wall_clock
 from ringledger.functions.paths import file_name, is_csv
-from ringledger.jobs.loading import load_files, stage_rows, store, store_rows
+from ringledger.jobs.loading import file_reader, load_files, named, stage_rows, store, store_rows
 from ringledger.operators.feeds import due_files
-from ringledger.operators.skew import lookup
-from ringledger.operators.validation import check_rows, judge_files
+from ringledger.operators.locks import retries_until_free
+from ringledger.operators.skew import lookup, with_facts
+from ringledger.operators.validation import check_rows, judge_files, message_for
 from ringledger.schema import COMMENT_COLUMN, EXPECTED_COLUMNS
 from ringledger.sinks.warehouse import Warehouse, new_load_id
+from ringledger.sources.archive import ArchiveZone
 from ringledger.sources.bulk_files import read_lines
 from ringledger.sources.dialects import BY_CHANNEL, LOCAL, REMOTE, AnyDialect
-from ringledger.sources.folders import FolderZone
-from ringledger.sources.landing import LandingZone
+from ringledger.sources.folders import FolderZone, list_tree
+from ringledger.sources.landing import FileSource, LandingZone
 from ringledger.storage import materialize, new_work_folder, read_parquet, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -46,12 +48,8 @@ def ingest_paths(
     dialect: AnyDialect = LOCAL,
 ) -> DataFrame:
     """Load each target: the CSV files directly in a folder, or one file of any suffix."""
-    requests = _as_table(warehouse.spark, requests)
-    listing = _list_targets(requests, zone)
-    in_folders = _requested(listing.where(is_csv("path")), requests)
-    single = requests.join(listing.select("target").distinct(), "target", "left_anti")
-    attempts = in_folders.union(single.select("request_id", "target"))
-    return _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
+    attempts = by_file_or_folder(warehouse.spark, requests, zone)
+    return absent_is_error(load_files(warehouse, attempts, zone, dialect))
 
 
 def ingest_month_folders(
@@ -67,8 +65,9 @@ def ingest_month_folders(
     requests = _as_table(warehouse.spark, requests)
     name = file_name("path")
     listing = _list_targets(requests, zone)
-    attempts = _requested(listing.where(name.endswith(".csv") & ~name.startswith(".")), requests)
-    outcomes = _absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
+    matches = name.endswith(".csv") & ~name.startswith(".")
+    attempts = _requested(listing.where(matches | F.col("is_unlistable")), requests)
+    outcomes = absent_is_error(load_files(warehouse, _by_request(attempts), zone, dialect))
     unserved = requests.join(outcomes.select("request_id").distinct(), "request_id", "left_anti")
     empty = unserved.select(
         "request_id", F.col("target").alias("path"), F.lit("empty").alias("status")
@@ -77,11 +76,14 @@ def ingest_month_folders(
 
 
 def ingest_remote_paths(
-    warehouse: Warehouse, requests: Requests, zone: LandingZone = REAL_FOLDERS
+    warehouse: Warehouse,
+    requests: Requests,
+    zone: LandingZone = REAL_FOLDERS,
+    dialect: AnyDialect = REMOTE,
 ) -> DataFrame:
     """Load each target as one file in the remote dialect, which cuts lines at the comment."""
     attempts = by_target(warehouse.spark, requests)
-    return _absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
+    return absent_is_error(load_files(warehouse, attempts, zone, dialect))
 
 
 def ingest_uploads(
@@ -97,19 +99,27 @@ def ingest_uploads(
     """
     if isinstance(uploads, str):
         uploads = list_tree(warehouse.spark, uploads)
-    return _absent_is_error(load_files(warehouse, by_arrival(uploads), zone, dialect))
+    return absent_is_error(load_files(warehouse, by_arrival(uploads), zone, dialect))
 
 
 def ingest_pending(
     warehouse: Warehouse,
     files: DataFrame,
-    zone: LandingZone = REAL_FOLDERS,
+    zone: FileSource = REAL_FOLDERS,
     dialect: AnyDialect = BY_CHANNEL,
 ) -> DataFrame:
     """Sweep a listing: of each new name, load the sound CSV file with the smallest path."""
     return load_files(warehouse, csv_files_by_path(files), zone, dialect)
 
 
+def ingest_archive(
+    warehouse: Warehouse, archive: ArchiveZone, dialect: AnyDialect = BY_CHANNEL
+) -> DataFrame:
+    """Of each new name in an archive, load the sound file with the smallest path, of any suffix."""
+    attempts = archive.files().withColumn("turn", F.col("path"))
+    return load_files(warehouse, attempts, archive, dialect)
+
+
 def ingest_local_yesterday(
     warehouse: Warehouse, feeds: DataFrame, run_date: date, zone: LandingZone = REAL_FOLDERS
 ) -> DataFrame:
@@ -118,7 +128,8 @@ def ingest_local_yesterday(
     is_skipped = F.col("status") == "skipped"
     present = zone.locate(outcomes.where(is_skipped)).withColumn("is_present", F.lit(True))
     status = F.when(is_skipped & F.isnull("is_present"), "not_found").otherwise(F.col("status"))
-    return outcomes.join(present, "path", "left").withColumn("status", status).drop("is_present")
+    located = with_facts(outcomes, present, "path", "feed_id")
+    return located.withColumn("status", status).drop("is_present")
 
 
 def ingest_remote_yesterday(
@@ -126,7 +137,7 @@ def ingest_remote_yesterday(
 ) -> DataFrame:
     """Load each remote feed's file of the day before. Failed ones stay open for the next run."""
     attempts = due_yesterday(feeds, "remote", run_date)
-    return _absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
+    return absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
 
 
 def backfill_days(
@@ -144,21 +155,21 @@ def retry_locked_files(
     warehouse: Warehouse,
     attempts: DataFrame,
     zone: LandingZone = REAL_FOLDERS,
-    max_tries: int | None = None,
+    dialect: AnyDialect = REMOTE,
     interval: timedelta = RETRY_INTERVAL,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Load remote files, and try those that cannot be read again after each interval.
+    """Load remote files, and try the locked ones again after each interval until none is left.
 
-    Other failures would not mend by waiting and are final. Runs until no file is locked, or
-    ``max_tries`` times. The outcomes tell how many ``tries`` each file took.
+    A file is locked while permission to read it is denied. Other failures would not mend by waiting
+    and are final. The outcomes tell how many ``tries`` each file took.
     """
     spark = warehouse.spark
     report = new_work_folder(spark, "retries")
     waiting = attempts.withColumn("first_turn", F.col("turn"))
     for tries in count(1):
-        outcomes = _absent_is_error(load_files(warehouse, waiting, zone, REMOTE))
-        goes_on = F.equal_null("verdict", F.lit("unreadable")) & F.lit(tries != max_tries)
+        outcomes = absent_is_error(load_files(warehouse, waiting, zone, dialect))
+        goes_on = F.equal_null("verdict", F.lit("locked"))
         final = outcomes.where(~goes_on).drop("first_turn").withColumn("tries", F.lit(tries))
         final.write.parquet(report, mode="append")
 
@@ -171,6 +182,37 @@ def retry_locked_files(
         sleep(interval.total_seconds())
 
 
+def retry_by_lock_log(
+    warehouse: Warehouse,
+    attempts: DataFrame,
+    locks: DataFrame,
+    start: datetime,
+    zone: FileSource,
+    interval: timedelta = RETRY_INTERVAL,
+) -> DataFrame:
+    """What ``retry_locked_files`` loads from ``start`` on, in one load, where the locks are known.
+
+    Adds the number of ``tries`` and the time of the ``last_try``. A name in the ledger takes no
+    try. A file that every try would find locked is ``waiting``, and stays out of the ledger.
+    """
+    was_loaded = warehouse.loaded_names().withColumn("was_loaded", F.lit(True))
+    timed = with_facts(named(attempts), retries_until_free(locks, start, interval), "path", "turn")
+    timed = with_facts(timed, was_loaded, "file_name", "turn")
+    timed = materialize(timed.fillna({"retries": 0, "is_never_free": False, "was_loaded": False}))
+
+    waits, retries = F.col("is_never_free") & ~F.col("was_loaded"), F.col("retries")
+    in_order = timed.where(~waits).withColumn("turn", F.struct(retries, "turn"))
+    tried = absent_is_error(load_files(warehouse, in_order, zone, REMOTE)).withColumns(
+        {
+            "tries": F.when(F.col("was_loaded"), 0).otherwise(retries + 1),
+            "last_try": F.when(~F.col("was_loaded"), wall_clock(start) + retries * F.lit(interval)),
+        }
+    )
+    waiting = timed.where(waits).withColumn("status", F.lit("waiting"))
+    outcomes = tried.unionByName(waiting, allowMissingColumns=True)
+    return outcomes.drop("turn", "retries", "is_never_free", "was_loaded")
+
+
 def ingest_staged_calls(warehouse: Warehouse, raw_calls: DataFrame) -> DataFrame:
     """Load rows that are split into cells already, each ``file_name`` whole or not at all."""
     no_text = F.lit(None).cast("string")
@@ -205,7 +247,7 @@ def ingest_bulk_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def reload_redelivered(
     warehouse: Warehouse,
     files: DataFrame,
-    zone: LandingZone = REAL_FOLDERS,
+    zone: FileSource = REAL_FOLDERS,
     dialect: AnyDialect = BY_CHANNEL,
 ) -> DataFrame:
     """Replace the rows of each loaded name whose file has come again since it was loaded.
@@ -218,30 +260,49 @@ def reload_redelivered(
     rows_before = F.coalesce("count", F.lit(0))
     with scratch_folder(warehouse.spark) as scratch:
         latest = materialize(_latest_redeliveries(files, warehouse.ledger()), f"{scratch}/latest")
-        rows = stage_rows(zone.fetch(latest, scratch).rows(dialect, scratch), dialect, scratch)
+        rows = file_reader(zone, dialect)(latest, scratch)
         stored = warehouse.calls().groupBy(F.col("ingest_file").alias("file_name")).count()
-        outcomes = materialize(
-            latest.join(judge_files(rows), "path", "left")
+        outcomes = (
+            latest.join(judge_files(rows, "encoding"), "path", "left")
             .join(stored, "file_name", "left")
             .select(
                 *latest.columns,
                 "verdict",
                 F.when(is_sound, "replaced").otherwise("error").alias("status"),
+                message_for(F.coalesce("verdict", F.lit("absent"))).alias("message"),
+                *(F.when(is_sound, F.col(name)).alias(name) for name in ("row_count", "encoding")),
                 rows_before.alias("rows_before"),
                 F.when(is_sound, F.col("row_count")).otherwise(rows_before).alias("rows_after"),
             )
         )
+        outcomes = warehouse.append_outcomes(outcomes, load_id)
         replaced = outcomes.where(is_sound)
         store_rows(warehouse, rows, replaced, load_id)
     warehouse.supersede(replaced.withColumnRenamed("modified_at", "imported_at"), load_id)
     return outcomes
 
 
-def list_tree(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
-    """A listing (``path``, ``channel``, ``modified_at``) of all files under a real folder."""
-    root = spark.range(1).select(F.lit(folder.rstrip("/")).alias("folder"))
-    files = REAL_FOLDERS.list_folders(root, recursive=True).dropna()
-    return files.select("path", F.lit(channel).alias("channel"), "modified_at")
+def validate_tree(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
+    """The ``verdict`` that a load would reach on each CSV file under a real folder, of any size."""
+    with scratch_folder(spark) as scratch:
+        fetched = REAL_FOLDERS.fetch(csv_files(list_tree(spark, folder, channel)), scratch)
+        return materialize(judge_files(check_rows(fetched.rows(BY_CHANNEL, scratch))))
+
+
+def csv_files(listing: DataFrame) -> DataFrame:
+    """A listing's CSV files, and any folders that it could not list, so that those are reported."""
+    is_unlistable = F.col("is_unlistable") if "is_unlistable" in listing.columns else F.lit(False)
+    return listing.where(is_csv("path") | is_unlistable).drop("is_unlistable")
+
+
+def by_file_or_folder(spark: SparkSession, requests: Requests, zone: LandingZone) -> DataFrame:
+    """Attempts at the CSV files directly in each target that is a folder, and at other targets."""
+    requests = _as_table(spark, requests)
+    listing = _list_targets(requests, zone)
+    folders = listing.select("target", F.lit(True).alias("is_folder")).distinct()
+    single = with_facts(requests, folders, "target", "request_id").where(F.isnull("is_folder"))
+    in_folders = _requested(csv_files(listing), requests)
+    return _by_request(in_folders.union(single.select("request_id", "target")))
 
 
 def by_target(spark: SparkSession, requests: Requests) -> DataFrame:
@@ -256,7 +317,7 @@ def by_arrival(files: DataFrame) -> DataFrame:
 
 def csv_files_by_path(files: DataFrame) -> DataFrame:
     """Attempts at a listing's CSV files in the order of their paths."""
-    return files.where(is_csv("path")).drop("content").withColumn("turn", F.col("path"))
+    return csv_files(files).drop("content").withColumn("turn", F.col("path"))
 
 
 def by_day(feeds: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -272,6 +333,10 @@ def due_yesterday(feeds: DataFrame, channel: str, run_date: date) -> DataFrame:
     return by_day(feeds.where(F.col("channel") == channel), day, day)
 
 
+def absent_is_error(outcomes: DataFrame) -> DataFrame:
+    return outcomes.replace("not_found", "error", subset=["status"])
+
+
 def _by_request(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("turn", F.struct("request_id", "path"))
 
@@ -298,10 +363,6 @@ def _requested(listing: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(listing, requests, "target", spread_by=["path"]).select("request_id", "path")
 
 
-def _absent_is_error(outcomes: DataFrame) -> DataFrame:
-    return outcomes.replace("not_found", "error", subset=["status"])
-
-
 def _latest_redeliveries(files: DataFrame, ledger: DataFrame) -> DataFrame:
     listing = files.drop("content")
     arrival = F.col("modified_at")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.dates import wall_clock
 from ringledger.functions.paths import file_name
-from ringledger.operators.skew import lookup
+from ringledger.operators.skew import lookup, with_facts
 from ringledger.operators.validation import check_rows, judge_files, settle_attempts
 from ringledger.schema import CALL_COLUMNS, CALL_IDENTITY
 from ringledger.sinks.warehouse import Warehouse, new_load_id
 from ringledger.sources.dialects import AnyDialect
-from ringledger.sources.landing import LandingZone
+from ringledger.sources.landing import FileSource
 from ringledger.storage import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -30,53 +30,81 @@ RowReader = Callable[[DataFrame, str], DataFrame]
 
 @dataclass(frozen=True)
 class StoredLoad:
-    """A load whose rows are stored, but which readers don't see until it is committed."""
+    """A load whose rows are stored, but which readers don't see until it is committed.
+
+    ``seen_version`` is the version of the ledger that it consulted, where that is still known.
+    """
 
     warehouse: Warehouse
     load_id: str
     outcomes: DataFrame
+    seen_version: int | None = None
 
     def commit(self) -> DataFrame:
-        """Enter the loaded names in the ledger and return the outcomes. May be repeated."""
-        loaded = self.outcomes.where(F.col("status") == "success")
-        self.warehouse.enter(loaded, datetime.now(UTC), self.load_id)
-        self.warehouse.mark(self.load_id, "entered")
-        return self.outcomes
+        """Enter the loaded names in the ledger and return the outcomes. May be repeated.
+
+        A name that another load has entered meanwhile stays with that load, and is ``skipped``.
+        """
+        version = self.warehouse.enter(successes(self.outcomes), datetime.now(UTC), self.load_id)
+        if version - 1 == self.seen_version:
+            return self.outcomes
+        own = self.outcomes.withColumn("load_id", F.lit(self.load_id))
+        return self.warehouse.confirmed(own).select(*self.outcomes.columns)
 
 
 def load_files(
-    warehouse: Warehouse, attempts: DataFrame, zone: LandingZone, dialect: AnyDialect
+    warehouse: Warehouse, attempts: DataFrame, zone: FileSource, dialect: AnyDialect
 ) -> DataFrame:
     """Load the first sound file of each new name; returns what ``settle_attempts`` describes."""
     return store_files(warehouse, attempts, zone, dialect).commit()
 
 
 def store_files(
-    warehouse: Warehouse, attempts: DataFrame, zone: LandingZone, dialect: AnyDialect
+    warehouse: Warehouse, attempts: DataFrame, zone: FileSource, dialect: AnyDialect
 ) -> StoredLoad:
     """``load_files`` without its last step."""
-
-    def read(pending: DataFrame, scratch: str) -> DataFrame:
-        return stage_rows(zone.fetch(pending, scratch).rows(dialect, scratch), dialect, scratch)
-
-    load = store(warehouse, attempts.withColumn("file_name", file_name("path")), read)
-    if any(one.overlong == "drop" for one in dialect.variants):
-        _warn_of_dropped_rows(load.outcomes)
+    load = store(warehouse, named(attempts), file_reader(zone, dialect))
+    warn_of_dropped_rows(load.outcomes, dialect)
     return load
 
 
 def store(warehouse: Warehouse, attempts: DataFrame, read: RowReader) -> StoredLoad:
     """Settle attempts that also have a ``file_name``, and store the rows of those that succeed."""
-    load_id = new_load_id()
+    load_id, version = new_load_id(), warehouse.version()
     with scratch_folder(warehouse.spark) as scratch:
-        attempts = materialize(_mark_loaded(attempts, warehouse), f"{scratch}/attempts")
-        rows = read(attempts.where(~F.col("in_ledger")), scratch)
-        verdicts = materialize(judge_files(rows, "encoding"), f"{scratch}/verdicts")
-        outcomes = warehouse.append_outcomes(settle_attempts(attempts, verdicts), load_id)
-        store_rows(warehouse, rows, outcomes.where(F.col("status") == "success"), load_id)
-    warehouse.mark(load_id, "stored")
+        outcomes, rows = settle(attempts, warehouse.loaded_names(), read, scratch)
+        outcomes = warehouse.append_outcomes(outcomes, load_id)
+        store_rows(warehouse, rows, successes(outcomes), load_id)
+    warehouse.mark_stored(load_id)
     logger.info("stored load %s in %s", load_id, warehouse.root)
-    return StoredLoad(warehouse, load_id, outcomes)
+    return StoredLoad(warehouse, load_id, outcomes, version)
+
+
+def settle(
+    attempts: DataFrame, loaded_names: DataFrame, read: RowReader, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of attempts against a ledger's names, and the checked rows of the files read."""
+    known = loaded_names.select("file_name", F.lit(True).alias("in_ledger"))
+    marked = with_facts(attempts, known, "file_name", "turn").fillna({"in_ledger": False})
+    attempts = materialize(marked, f"{scratch}/attempts")
+    rows = read(attempts.where(~F.col("in_ledger")), scratch)
+    verdicts = materialize(judge_files(rows, "encoding"), f"{scratch}/verdicts")
+    return settle_attempts(attempts, verdicts), rows
+
+
+def named(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("file_name", file_name("path"))
+
+
+def successes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("status") == "success")
+
+
+def file_reader(zone: FileSource, dialect: AnyDialect) -> RowReader:
+    def read(pending: DataFrame, scratch: str) -> DataFrame:
+        return stage_rows(zone.fetch(pending, scratch).rows(dialect, scratch), dialect, scratch)
+
+    return read
 
 
 def resume(warehouse: Warehouse) -> list[str]:
@@ -105,10 +133,16 @@ def stage_rows(rows: DataFrame, dialect: AnyDialect, scratch: str) -> DataFrame:
     return materialize(checked, f"{scratch}/rows")
 
 
-def store_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, load_id: str) -> None:
-    """Append the checked rows of the given files (``path``, ``file_name``) to the warehouse."""
+def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The checked rows of some outcomes' files, with the file's name as ``ingest_file``."""
     names = files.select("path", F.col("file_name").alias("ingest_file"))
-    chosen = lookup(rows.where(F.isnotnull("row_no")), names, "path", spread_by=["row_no"])
+    rows = rows.where(F.isnotnull("row_no"))
+    return lookup(rows, names, "path", spread_by=["row_no"], sizes=files)
+
+
+def store_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, load_id: str) -> None:
+    """Append the ``rows_of`` some files to the warehouse."""
+    chosen = rows_of(files, rows)
     warehouse.append_calls(chosen.select(*CALL_COLUMNS), load_id)
     if "line" in rows.columns:
         run_at = wall_clock(datetime.now(UTC)).alias("run_at")
@@ -116,15 +150,10 @@ def store_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, load_id:
         warehouse.append_quarantine(lines, load_id)
 
 
-def _warn_of_dropped_rows(outcomes: DataFrame) -> None:
+def warn_of_dropped_rows(outcomes: DataFrame, dialect: AnyDialect) -> None:
+    if all(one.overlong != "drop" for one in dialect.variants):
+        return
     affected = outcomes.where(F.col("dropped_rows") > 0)
     rows, files, example = affected.agg(F.sum("dropped_rows"), F.count("*"), F.min("path")).first()
     if files:
         logger.warning("skipped %d over-long rows in %d files, such as %s", rows, files, example)
-
-
-def _mark_loaded(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    names = warehouse.loaded_names()
-    known = attempts.join(names, "file_name", "left_semi").withColumn("in_ledger", F.lit(True))
-    new = attempts.join(names, "file_name", "left_anti").withColumn("in_ledger", F.lit(False))
-    return known.unionByName(new)

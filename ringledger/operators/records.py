@@ -1,8 +1,8 @@
 """Work on CSV files that are too large for one task, as lines or as blocks of lines.
 
 *Lines* have a ``file_name``, a ``line_id`` that rises within it, with any gaps, and a ``line``.
-*Blocks* have a ``file_name``, a rising ``position`` and ``text``. Either, joined by LF, restore the
-file's text.
+Joined by LF, they restore the file's text. *Blocks* have a ``file_name``, a rising ``position``,
+``text`` and the ``line_end`` that parts them from the next block.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("position").alias("first_line_id"),
             F.count("*").alias("line_count"),
-            _joined_text().alias("record"),
+            _joined_text("\n").alias("record"),
             F.bool_or("ends_record").alias("is_closed"),
         )
     )
@@ -65,7 +65,50 @@ def into_blocks(lines: DataFrame) -> DataFrame:
     """Join neighbouring lines, so that the further steps pay their overhead once for many."""
     return scan.grouped(_as_items(lines), _LINE_BITS).select(
         "file_name", "position", F.array_join("members.text", "\n").alias("text")
+    ).withColumn("line_end", F.lit("\n"))
+
+
+def align_to_lines(parts: DataFrame, line_end: str, work_folder: str) -> DataFrame:
+    """Make blocks from parts (``file_name``, ``position``, ``text``) that were cut anywhere.
+
+    The whole lines of a part stay where they are. Only what lies before its first and after its
+    last match of the pattern ``line_end`` is shuffled, to meet the rest of that line.
+    """
+    text, head, tail, position = map(F.col, ("text", "head", "tail", "position"))
+    has_end = head != ""
+    body = F.substr(text, F.length(head) + 1, F.length(text) - F.length(head) - F.length(tail))
+    cut = parts.withColumns(
+        {
+            "head": F.regexp_extract(text, rf"(?s)\A.*?{line_end}", 0),
+            "tail": F.regexp_extract(text, rf"(?s)\A.*{line_end}(.*)", 1),
+        }
+    ).select(
+        "file_name",
+        (position * 3).alias("position"),
+        F.when(has_end, _ended(head)).otherwise(_unended(text)).alias("head"),
+        F.when(has_end, body).alias("body"),
+        F.when(has_end, _unended(tail)).alias("tail"),
     )
+    cut = materialize(cut, f"{work_folder}/cut")
+
+    ends = tail.isNotNull().cast("int")
+    edges = _with_total_before(cut.drop("body"), ends, "line", f"{work_folder}/ends").select(
+        "file_name", "position", "line", F.posexplode(F.array_compact(F.array(head, tail)))
+    )
+    seams = (
+        edges.withColumns({"position": position + 2 * F.col("pos"), "text": F.col("col.text")})
+        .groupBy("file_name", (F.col("line") + F.col("pos")).alias("line"))
+        .agg(
+            F.min("position").alias("position"),
+            _joined_text("").alias("text"),
+            F.max("col.line_end").alias("line_end"),
+        )
+    )
+    bodies = cut.where(F.col("body") != "").select(
+        "file_name", (position + 1).alias("position"), _ended(F.col("body")).alias("block")
+    )
+    seams = materialize(seams.drop("line"), f"{work_folder}/seams")
+    return bodies.select("file_name", "position", "block.*").unionByName(seams)
 
 
 def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> DataFrame:
@@ -86,12 +129,15 @@ def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> Data
         F.when(is_sound, before).otherwise(0).alias("before"),
         F.when(is_sound, scan.advance(before, F.col("step"))).otherwise(0).alias("after"),
         syntax.records(text).alias("pieces"),
+        "line_end",
     )
 
     heads, tails = ((scan.state_of(one) != BETWEEN_RECORDS).cast("int") for one in (before, after))
     whole_count = F.size(pieces) - heads - tails
-    head = _piece_of_record(before, F.substr(pieces[0], F.length(lead_in) + 1))
-    tail = _piece_of_record(after, F.element_at(pieces, -1))
+    # A record that goes on into the next block holds the line end between them.
+    if_unfinished = F.when(whole_count < 0, F.col("line_end")).otherwise("")
+    head = _piece_of_record(before, F.substr(pieces[0], F.length(lead_in) + 1), if_unfinished)
+    tail = _piece_of_record(after, F.element_at(pieces, -1), F.col("line_end"))
     edges = F.array(F.when(heads > 0, head), F.when((tails > 0) & (whole_count >= 0), tail))
     sorted_out = cut_up.select(
         "file_name",
@@ -104,7 +150,7 @@ def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> Data
     crossing = (
         sorted_out.select("file_name", "position", F.inline("edges"))
         .groupBy("file_name", "record_no")
-        .agg((F.min("position") + 1).alias("position"), _joined_text().alias("text"))
+        .agg((F.min("position") + 1).alias("position"), _joined_text("").alias("text"))
         .select("file_name", "position", syntax.records(F.col("text")).alias("records"))
     )
     return sorted_out.drop("edges").unionByName(crossing)
@@ -112,12 +158,17 @@ def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> Data
 
 def with_records_before(runs: DataFrame, work_folder: str) -> DataFrame:
     """Add to each array of ``records`` how many ``records_before`` it its file has."""
-    step = F.array(F.size("records").cast("bigint") * RECORD).alias("step")
-    counts = materialize(runs.select("file_name", "position", step), f"{work_folder}/counts")
-    totals = scan.with_cursors(counts).select(
-        "file_name", "position", scan.records_of(F.col("before")).alias("records_before")
+    return _with_total_before(runs, F.size("records"), "records_before", f"{work_folder}/counts")
+
+
+def _with_total_before(items: DataFrame, amount: Column, name: str, table: str) -> DataFrame:
+    """Add the sum of ``amount`` over the items before each one in its file."""
+    step = F.array(amount.cast("bigint") * RECORD).alias("step")
+    amounts = materialize(items.select("file_name", "position", step), table)
+    totals = scan.with_cursors(amounts).select(
+        "file_name", "position", scan.records_of(F.col("before")).alias(name)
     )
-    return runs.join(totals, ["file_name", "position"])
+    return items.join(totals, ["file_name", "position"])
 
 
 def _number_by_quote_count(lines: DataFrame) -> DataFrame:
@@ -159,9 +210,19 @@ def _as_items(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_id", "line").toDF("file_name", "position", "text")
 
 
-def _piece_of_record(cursor: Column, text: Column) -> Column:
-    return F.struct(scan.records_of(cursor).alias("record_no"), text.alias("text"))
+def _piece_of_record(cursor: Column, *text: Column) -> Column:
+    return F.struct(scan.records_of(cursor).alias("record_no"), F.concat(*text).alias("text"))
+
+
+def _ended(lines: Column) -> Column:
+    text, line_end = F.left(lines, F.length(lines) - 1), F.right(lines, F.lit(1))
+    return F.struct(text.alias("text"), line_end.alias("line_end"))
+
+
+def _unended(text: Column) -> Column:
+    return F.struct(text.alias("text"), F.lit("").alias("line_end"))
 
 
-def _joined_text() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
+def _joined_text(separator: str) -> Column:
+    pieces = F.sort_array(F.collect_list(F.struct("position", "text")))
+    return F.array_join(pieces["text"], separator)

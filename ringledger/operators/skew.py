@@ -20,6 +20,9 @@ _SALT = "_salt"
 
 _FEWEST_ROWS_PER_PART = 10_000
 
+# A sieve has at most this many words of 64 bits: 32 MB as rows, with their numbers.
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -74,6 +77,31 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the wanted ones, and a few others. No row is shuffled.
+
+    The keys are hashed into a bitmap whose size has a fixed bound, so it can always be broadcast.
+    Of the unwanted rows, 1% pass for a million keys and 7% for ten million.
+    """
+    key_hash = F.xxhash64(key)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join narrow rows to the distinct facts of their key, without measuring either side.
+
+    The facts meet each key once per salt, and the rows meet the result by key and salt. The salt
+    comes from ``spread_by``, in which the rows of a key must differ.
+    """
+    salted = _salted(rows, spread_by)
+    found = salted.select(key, _SALT).distinct().join(facts, key).distinct()
+    return salted.join(found, [key, _SALT], "left").drop(_SALT)
+
+
 def with_group_min(
     rows: DataFrame, key: str, value: Column, name: str, spread_by: str
 ) -> DataFrame:
@@ -83,7 +111,7 @@ def with_group_min(
     partial minimum per salt, and the rows meet the result by key and salt. The salt comes from
     ``spread_by``, in which the rows of a key must differ.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))))
+    salted = _salted(rows, spread_by)
     minima = (
         salted.groupBy(key, _SALT)
         .agg(F.min(value).alias(name))
@@ -126,9 +154,10 @@ def _spread(rows: DataFrame, spread_by: Sequence[str] = ()) -> Column:
     return F.xxhash64(*(spread_by or [F.spark_partition_id(), *rows.columns]))
 
 
-def _salt_count(rows: DataFrame) -> int:
-    """Enough for one key to reach every task of a shuffle."""
-    return max(_shuffle_tasks(rows), _FEWEST_SALTS)
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add one of enough salts for a single key to reach every task of a shuffle."""
+    salts = max(_shuffle_tasks(rows), _FEWEST_SALTS)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """The reporting view, and the slices of it that exports ask for."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from ringledger.storage import materialize
 
 FULL_EXPORT_NAME = "all_data.csv"
 
-_WEEKS = range(1, 54)
+ISO_WEEKS = range(1, 54)
 
 
 def reporting_view(calls: DataFrame) -> DataFrame:
@@ -19,32 +20,48 @@ def reporting_view(calls: DataFrame) -> DataFrame:
 
     A plain projection, so filters on it reach the scan of the call table.
     """
-    day = F.col("date_appel").cast("date")
-    return calls.withColumns(
-        {"call_day": day, "iso_year": iso_year(day), "week_text": F.col("semaine").cast("string")}
-    )
+    day = _call_day()
+    keys = {"call_day": day, "iso_year": iso_year(day), "week_text": _week_text()}
+    return calls.withColumns(keys)
+
+
+@dataclass(frozen=True)
+class Days:
+    """The calls from the first to the last day, both wholly included."""
 
+    first: date
+    last: date
 
-def in_days(first_day: date, last_day: date) -> Column:
-    """The view's rows from the first to the last day, both wholly included."""
-    return F.col("call_day").between(first_day, last_day)
+    @classmethod
+    def of_iso_weeks(cls, first: tuple[int, int], last: tuple[int, int]) -> "Days":
+        """From one (ISO year, week) to another, in calendar order."""
+        return cls(date.fromisocalendar(*first, 1), date.fromisocalendar(*last, 7))
 
+    def condition(self) -> Column:
+        return _call_day().between(self.first, self.last)
 
-def in_weeks(first_week: str, last_week: str) -> Column:
-    """The view's rows whose week number, compared as text and in any year, is within the bounds.
 
-    So ``'1'`` to ``'2'`` takes in weeks 10 to 19. Parquet cannot skip data by that comparison, so
-    it is also given the week numbers that can match.
+@dataclass(frozen=True)
+class Weeks:
+    """The calls whose week number, compared as text and in any year, is within the bounds.
+
+    So ``'1'`` to ``'2'`` takes in weeks 10 to 19.
     """
-    week = F.col("semaine")
-    matching = [number for number in _WEEKS if first_week <= str(number) <= last_week]
-    can_match = week.isin(matching) | (week < _WEEKS[0]) | (week > _WEEKS[-1])
-    return can_match & F.col("week_text").between(first_week, last_week)
 
+    first: str
+    last: str
+
+    def numbers(self) -> list[int]:
+        """The ISO weeks that match, by which Parquet or an index can skip data."""
+        return [number for number in ISO_WEEKS if self.first <= str(number) <= self.last]
+
+    def condition(self) -> Column:
+        week = F.col("semaine")
+        can_match = week.isin(self.numbers()) | (week < ISO_WEEKS[0]) | (week > ISO_WEEKS[-1])
+        return can_match & _week_text().between(self.first, self.last)
 
-def in_iso_weeks(first_week: tuple[int, int], last_week: tuple[int, int]) -> Column:
-    """The view's rows from one (ISO year, week) to another, in calendar order."""
-    return in_days(date.fromisocalendar(*first_week, 1), date.fromisocalendar(*last_week, 7))
+
+Slice = Days | Weeks
 
 
 def slot() -> Column:
@@ -130,5 +147,13 @@ def stale_exports(requests: DataFrame, calls: DataFrame, ledger: DataFrame) -> D
     )
 
 
+def _call_day() -> Column:
+    return F.col("date_appel").cast("date")
+
+
+def _week_text() -> Column:
+    return F.col("semaine").cast("string")
+
+
 def _initial(text: Column) -> Column:
     return F.substring(text, 1, 1)

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.cleaning import clean_and_count_faults
-from ringledger.operators.skew import with_group_min
+from ringledger.operators.skew import with_facts, with_group_min
 from ringledger.schema import RAW_COLUMNS
 
 _MESSAGES = {
     "absent": "there is no such file",
+    "locked": "permission to read the file is denied",
     "unreadable": "the file cannot be read",
     "broken_quoting": "the file's quoting is broken",
     "no_header": "the file has no header",
@@ -46,6 +47,12 @@ def verdict() -> Column:
     )
 
 
+def message_for(found: Column) -> Column:
+    """A verdict in words; null for a sound file."""
+    messages = F.map_from_arrays(F.lit(list(_MESSAGES)), F.lit(list(_MESSAGES.values())))
+    return F.try_element_at(messages, found)
+
+
 def settle_attempts(attempts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give each attempt the outcome it would have if attempts were served one by one.
 
@@ -57,7 +64,7 @@ def settle_attempts(attempts: DataFrame, verdicts: DataFrame) -> DataFrame:
     failures, ``fault_count``, and ``row_count``, ``encoding`` and ``dropped_rows`` of successes.
     """
     turn, found, status = F.col("turn"), F.col("verdict"), F.col("status")
-    judged = attempts.join(verdicts, "path", "left").fillna({"verdict": "absent"})
+    judged = with_facts(attempts, verdicts, "path", "turn").fillna({"verdict": "absent"})
     ranked = with_group_min(judged, "file_name", F.when(found == "sound", turn), "winner", "turn")
     winner = F.col("winner")
     settled = ranked.withColumn(
@@ -68,12 +75,11 @@ def settle_attempts(attempts: DataFrame, verdicts: DataFrame) -> DataFrame:
         .otherwise("error"),
     )
 
-    messages = F.map_from_arrays(F.lit(list(_MESSAGES)), F.lit(list(_MESSAGES.values())))
     was_tried, succeeded = status != "skipped", status == "success"
     return settled.withColumns(
         {
             "verdict": F.when(was_tried, found),
-            "message": F.when(was_tried, F.try_element_at(messages, found)),
+            "message": F.when(was_tried, message_for(found)),
             "fault_count": F.when(was_tried, F.col("fault_count")),
             "row_count": F.when(succeeded, F.col("row_count")),
             "encoding": F.when(succeeded, F.col("encoding")),

@@ -1,12 +1,16 @@
 """Plans that load deliveries into a warehouse."""
 
-from datetime import date, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.charsets import SENDER_CHARSETS
 from ringledger.jobs import export, ingest
-from ringledger.jobs.loading import resume, store_files
+from ringledger.jobs.loading import StoredLoad, resume, store_files, successes
+from ringledger.operators.charset_model import CharsetDetector
+from ringledger.operators.skew import lookup
 from ringledger.plans.defaults import (
     FIRST_OPEN_DAY,
     LAST_OPEN_DAY,
@@ -15,8 +19,10 @@ from ringledger.plans.defaults import (
     export_folder,
     new_warehouse,
 )
+from ringledger.schema import CALL_COLUMNS, CALL_SPREAD
 from ringledger.sinks.warehouse import Warehouse
-from ringledger.sources.dialects import BY_CHANNEL, LOCAL_WITH_COMMENTS, QUARANTINING
+from ringledger.sources.archive import ArchiveZone
+from ringledger.sources.dialects import BY_CHANNEL, LOCAL_WITH_COMMENTS, QUARANTINING, Stated
 from ringledger.sources.landing import TableZone
 from ringledger.sources.tables import read_table
 
@@ -59,7 +65,7 @@ def ingest_local_yesterday(
     """The daily run over local feeds: load yesterday's files and report those that didn't come."""
     feeds = read_table(spark, data_dir, "feeds")
     outcomes = ingest.ingest_local_yesterday(
-        new_warehouse(spark, data_dir), feeds, run_date, _zone(spark, data_dir)
+        new_warehouse(spark, data_dir), feeds, run_date, _due_zone(spark, data_dir, run_date)
     )
     return outcomes.select("feed_id", "path", "status", "row_count")
 
@@ -70,11 +76,24 @@ def ingest_remote_yesterday(
     """The daily run over remote feeds: load yesterday's files and report why any failed."""
     feeds = read_table(spark, data_dir, "feeds")
     outcomes = ingest.ingest_remote_yesterday(
-        new_warehouse(spark, data_dir), feeds, run_date, _zone(spark, data_dir)
+        new_warehouse(spark, data_dir), feeds, run_date, _due_zone(spark, data_dir, run_date)
     )
     return outcomes.select("feed_id", "file_name", "status", "row_count", "encoding", "message")
 
 
+def retry_locked_files(spark: SparkSession, data_dir: str, start: datetime = RUN_TIME) -> DataFrame:
+    """The daily run over remote feeds, trying every 20 minutes for as long as a file is locked."""
+    attempts = ingest.due_yesterday(read_table(spark, data_dir, "feeds"), "remote", start.date())
+    outcomes = ingest.retry_by_lock_log(
+        new_warehouse(spark, data_dir),
+        attempts,
+        read_table(spark, data_dir, "file_locks"),
+        start,
+        _due_zone(spark, data_dir, start.date()),
+    )
+    return outcomes.select("feed_id", "status", "tries", "last_try", "row_count")
+
+
 def backfill_missed_days(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +137,57 @@ def ingest_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.loaded_calls()
 
 
+def ingest_oversized_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive's files from their blocks, in the charsets stated; returns the new calls."""
+    warehouse, archive = new_warehouse(spark, data_dir), _archive(spark, data_dir)
+    ingest.ingest_archive(warehouse, archive, BY_CHANNEL.with_charsets(Stated()))
+    return warehouse.loaded_calls()
+
+
+def ingest_detected_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive's files in the charsets that a freshly fitted detector finds.
+
+    Returns the new calls, each with its file's ``encoding``.
+    """
+    samples = read_table(spark, data_dir, "charset_samples")
+    is_training = ~F.col("held_out") & F.col("charset").isin(*SENDER_CHARSETS)
+    dialect = BY_CHANNEL.with_charsets(CharsetDetector.fit(samples.where(is_training)))
+    warehouse = new_warehouse(spark, data_dir)
+    loaded = successes(ingest.ingest_archive(warehouse, _archive(spark, data_dir), dialect))
+    files = loaded.select(F.col("file_name").alias("ingest_file"), "encoding", "row_count")
+    calls = warehouse.loaded_calls()
+    calls = lookup(calls, files, "ingest_file", spread_by=CALL_SPREAD, sizes=files)
+    return calls.select(*CALL_COLUMNS, "encoding")
+
+
+def ingest_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: two loads of all pending files both store their rows, then race for the ledger.
+
+    They share nothing but the warehouse's folder. Returns each entry of the final ledger, with the
+    number of loads that reported success for its name and the number of its rows.
+    """
+    root, files = new_warehouse(spark, data_dir).root, _landing(spark, data_dir)
+
+    def store(_: int) -> StoredLoad:
+        attempts = ingest.csv_files_by_path(files)
+        return store_files(Warehouse(spark, root), attempts, TableZone(files), BY_CHANNEL)
+
+    with ThreadPoolExecutor(2) as threads:
+        stored = list(threads.map(store, range(2)))
+        first, second = threads.map(StoredLoad.commit, stored)
+
+    warehouse = Warehouse(spark, root)
+    wins = successes(first.unionByName(second)).groupBy("file_name").count()
+    rows = warehouse.calls().groupBy("ingest_file").count()
+    return (
+        warehouse.ledger()
+        .join(wins.toDF("file_name", "success_count"), "file_name", "left")
+        .join(rows.toDF("file_name", "row_count"), "file_name", "left")
+        .select("file_name", "import_id", "success_count", "row_count")
+        .fillna(0)
+    )
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before its ledger entries, then start again.
 
@@ -139,7 +209,7 @@ def ingest_then_export_week(
     """From delivered bytes to report: load all pending files and export one week's calls."""
     warehouse, files = new_warehouse(spark, data_dir), _landing(spark, data_dir)
     ingest.ingest_pending(warehouse, files, TableZone(files))
-    return export.export_week(warehouse.calls(), week, export_folder(spark, output_dir)).rows
+    return export.export_week(warehouse.calls, week, export_folder(spark, output_dir)).rows
 
 
 def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +219,14 @@ def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("file_name", "path", "status", "rows_before", "rows_after")
 
 
+def compact_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the redelivered files and compact the table; returns every row still stored."""
+    warehouse, files = new_warehouse(spark, data_dir), _landing(spark, data_dir)
+    ingest.reload_redelivered(warehouse, files, TableZone(files))
+    warehouse.compact()
+    return warehouse.stored_calls()
+
+
 def ledger_insert_if_absent(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -169,5 +247,15 @@ def _zone(spark: SparkSession, data_dir: str) -> TableZone:
     return TableZone(_landing(spark, data_dir))
 
 
+def _due_zone(spark: SparkSession, data_dir: str, run_date: date) -> TableZone:
+    """A daily path names its day, and Parquet can skip the other days' files by that."""
+    is_due = F.col("path").contains(f"/{run_date - timedelta(days=1)}")
+    return TableZone(_landing(spark, data_dir).where(is_due))
+
+
+def _archive(spark: SparkSession, data_dir: str) -> ArchiveZone:
+    return ArchiveZone(read_table(spark, data_dir, "file_blocks"))
+
+
 def _requests(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_requests").where(F.col("route") == route)

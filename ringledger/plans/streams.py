@@ -34,11 +34,9 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark) as inbox:
         arrivals = _arrivals(spark, data_dir, inbox, waves=3)
         _run(FileIngest(Warehouse(spark, root), folder), arrivals)
-        try:
-            _run(_StoppingFileIngest(Warehouse(spark, root), folder), arrivals)
-        except StreamingQueryException as failure:
-            if _PlannedStop.__name__ not in str(failure):
-                raise
+        # With too few different arrival times a wave is empty, and there is no batch to stop.
+        if arrivals.deliver_next():
+            _run_until_stopped(_StoppingFileIngest(Warehouse(spark, root), folder), arrivals)
         _run(FileIngest(Warehouse(spark, root), folder), arrivals)
     return Warehouse(spark, root).loaded_calls()
 
@@ -77,6 +75,16 @@ def _run(job: StreamingJob, replay: Replay, waves: int = 1) -> None:
         job.catch_up(replay.stream())
 
 
+def _run_until_stopped(job: _StoppingFileIngest, replay: Replay) -> None:
+    try:
+        job.catch_up(replay.stream())
+    except StreamingQueryException as failure:
+        if _PlannedStop.__name__ not in str(failure):
+            raise
+    else:
+        raise RuntimeError("the drill's planned stop did not happen")
+
+
 def _arrivals(spark: SparkSession, data_dir: str, inbox: str, waves: int) -> Replay:
     arrival_second = since_year_one(F.col("modified_at")).cast("bigint")
     return Replay(read_table(spark, data_dir, "landing_files"), arrival_second, inbox, waves)

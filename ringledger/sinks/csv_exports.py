@@ -1,26 +1,35 @@
 """CSV exports: UTF-8, a header, doubled quotes, empty cells for nulls.
 
-An export is a folder of part files, each with the header, written by all executors at once. An
-earlier export of the same name is replaced through Spark's overwrite mode; anything else that
-lies at its path is left alone and the export is refused.
+An export is a folder of part files, each with the header, written by all executors at once. It is
+written beside its place and then renamed, so a failed export leaves the earlier one as it was. That
+earlier one is never deleted, but moved to ``_replaced`` in the same folder. Anything else that lies
+in an export's place is left alone, and the export is refused.
 """
 
+import csv
+import hashlib
+import io
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringledger.storage import Location, literal_path
+from ringledger.storage import Location, literal_path, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 # Marks a folder as an export, which the next export of its name may replace.
 _MARKER = "_EXPORT"
+_REPLACED = "_replaced"
 
-# Where Spark keeps the part files of a job that has not finished.
-_UNFINISHED = "_temporary"
+_LONGEST_NAME = 255
+_MOVES_AT_ONCE, _NAMES_AT_ONCE = 8, 10_000
 
 _FORMAT = {
     "header": "true",
@@ -55,47 +64,100 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def is_export(spark: SparkSession, path: str) -> bool:
-    """Whether the path is an export, or nothing but what one that was killed left behind."""
-    if Location(spark, f"{path}/{_MARKER}").exists():
-        return True
-    is_unfinished = Location(spark, f"{path}/{_UNFINISHED}").exists()
-    return is_unfinished and Location(spark, path).names() == [_UNFINISHED]
+    return Location(spark, f"{path}/{_MARKER}").exists()
 
 
 def write_export(rows: DataFrame, path: str) -> str:
     """Write one export, with its header even if there are no rows; returns its absolute path."""
     spark = rows.sparkSession
-    target = Location(spark, path)
-    if not is_export(spark, path) and target.names():
-        raise FileExistsError(f"{path} exists and is not an earlier export")
-    _writer(rows).csv(path, mode="overwrite")
-    Location(spark, f"{path}/{_MARKER}").create()
-    logger.info("exported to %s", target.absolute())
-    return target.absolute()
+    path = Location(spark, path).absolute()
+    folder, _, name = path.rpartition("/")
+    _require_replaceable(spark, path)
+    with scratch_folder(spark, inside=folder) as scratch:
+        write_csv(rows, f"{scratch}/export")
+        _put_in_place(spark, f"{scratch}/export", folder, name, _new_stamp())
+    logger.info("exported to %s", path)
+    return path
 
 
-def write_exports(rows: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Write many exports in one job: each row goes to ``<folder>/export_name=<its export_name>``.
+def write_exports(rows: DataFrame, names: DataFrame, folder: str) -> None:
+    """Write an export for each ``export_name`` of ``names`` from the rows that bear it, in one job.
 
-    Exports that get no rows are left alone. With ``subfolders``, the same holds for each part of
-    an export that those columns name. Every task writes a file for each export that it has rows of.
+    Every task writes a file for each export that it has rows of.
     """
-    _by_name(_writer(rows), subfolders).csv(folder)
+    spark, stamp, header = rows.sparkSession, _new_stamp(), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.drop("export_name").columns)
+    with scratch_folder(spark, inside=folder) as scratch:
 
+        def publish(name: str) -> None:
+            staged = _staged(f"{scratch}/exports", name)
+            if not Location(spark, staged).exists():
+                Location(spark, f"{staged}/part-00000.csv").create(header.getvalue())
+            _put_in_place(spark, staged, folder, name, stamp)
 
-def write_empty_exports(names: DataFrame, columns: Sequence[str], folder: str) -> None:
-    """Write an export of nothing but the header for each ``export_name``, beside the others."""
-    headers = names.select("export_name", *(F.lit(name).alias(name) for name in columns))
-    _by_name(_writer(headers)).csv(folder, header=False)
+        stage_exports(rows, f"{scratch}/exports")
+        _for_each_name(names, publish)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_FORMAT, **_WRITING)
+def stage_exports(rows: DataFrame, staging: str) -> None:
+    """Write rows into a new folder, sorted out by their ``export_name``."""
+    keyed = rows.withColumn("export_name", F.sha2("export_name", 256))
+    _writer(keyed).partitionBy("export_name").csv(staging)
+
+
+def extend_exports(staging: str, names: DataFrame, folder: str) -> None:
+    """Move staged files into the exports of their names. After a stop, this moves the rest."""
+    spark = names.sparkSession
+
+    def extend(name: str) -> None:
+        staged, export = _staged(staging, name), f"{folder}/{name}"
+        if not is_export(spark, export):
+            _require_replaceable(spark, export)
+            Location(spark, f"{export}/{_MARKER}").create()
+        for part in Location(spark, staged).names():
+            Location(spark, f"{staged}/{part}").move_to(Location(spark, f"{export}/{part}"))
+
+    _for_each_name(names, extend)
+
+
+def stored_name(spark: SparkSession, name: Column, folder: str) -> Column:
+    """A name as it is, unless the folder's file system would refuse it; then its hash."""
+    is_mounted = Location(spark, folder).qualified().startswith("file:")
+    is_refused = name.rlike(r"[/\x00]" if is_mounted else r"[/:\x00]")
+    hashed = F.concat(F.lit("export_"), F.sha2(name, 256), F.lit(".csv"))
+    return F.when(is_refused | (F.octet_length(name) > _LONGEST_NAME), hashed).otherwise(name)
+
+
+def _put_in_place(spark: SparkSession, staged: str, folder: str, name: str, stamp: str) -> None:
+    Location(spark, f"{staged}/{_MARKER}").create()
+    new, place = Location(spark, staged), Location(spark, f"{folder}/{name}")
+    if new.move_to(place):
+        return
+    _require_replaceable(spark, f"{folder}/{name}")
+    aside = Location(spark, f"{folder}/{_REPLACED}/{stamp}/{name}")
+    if not (place.move_to(aside) and new.move_to(place)):
+        raise FileExistsError(f"another job is writing {folder}/{name}")
 
 
-def _by_name(writer: DataFrameWriter, subfolders: Sequence[str] = ()) -> DataFrameWriter:
-    return (
-        writer.partitionBy("export_name", *subfolders)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-    )
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if not is_export(spark, path) and Location(spark, path).names():
+        raise FileExistsError(f"{path} exists and is not an earlier export")
+
+
+def _for_each_name(names: DataFrame, step: Callable[[str], None]) -> None:
+    waiting = (name for (name,) in names.select("export_name").toLocalIterator())
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        while some := list(islice(waiting, _NAMES_AT_ONCE)):
+            list(pool.map(step, some))
+
+
+def _staged(staging: str, name: str) -> str:
+    return f"{staging}/export_name={hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _new_stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_FORMAT, **_WRITING)

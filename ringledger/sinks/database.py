@@ -1,25 +1,46 @@
-"""Append calls to, and read them from, a SQL database over JDBC."""
+"""A SQL database over JDBC: its connection, its tables and the few ways in which its SQL differs.
+
+JDBC drivers pass timestamps through the JVM's time zone, which shifts those that fall in a gap of
+summer time. So none is ever sent or fetched as such: they go in as text and come out as numbers.
+"""
 
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
-from datetime import date, timedelta
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from ringledger.operators.cleaning import ColumnMismatch
-from ringledger.storage import materialize, scratch_folder
 
 URL_SETTING = "spark.ringledger.jdbc.url"
 
 _OPTIONS = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
 
+# Names must be comparable, which the type that Spark picks for text need not be.
+_NAME_COLUMNS, _NAME_TYPE = ("ingest_file", "file_name"), "VARCHAR(2000)"
+
+
+@dataclass(frozen=True)
+class SqlFlavour:
+    """Templates for SQL that is not the same everywhere."""
+
+    timestamp: str = "CAST({text} AS TIMESTAMP)"
+    extract: str = "EXTRACT({part} FROM {column})"
+    unique_name: str = "UNIQUE (file_name)"
+
+
+# Derby's casts go through the JVM's time zone, and its comparisons ignore trailing spaces.
+_DERBY = SqlFlavour(
+    timestamp="TIMESTAMP({text})",
+    extract="{part}({column})",
+    unique_name=(
+        "name_length GENERATED ALWAYS AS (LENGTH(file_name)), UNIQUE (file_name, name_length)"
+    ),
+)
+
 
 class Database:
     """A JDBC URL with its connection properties, such as ``user`` and ``password``.
@@ -35,56 +56,52 @@ class Database:
         max_connections: int = 32,
     ):
         self.spark = spark
+        self.flavour = _DERBY if url.startswith("jdbc:derby:") else SqlFlavour()
+        self.connections = min(max_connections, spark.sparkContext.defaultParallelism)
         self._url = url
         self._properties = dict(properties or {})
         self._options = {**_OPTIONS, **self._properties}
-        self._max_connections = max_connections
-
-    def columns(self, table: str) -> list[str]:
-        return _lower_case(self._read(table)).columns
-
-    def create_table(self, table: str, like: DataFrame) -> None:
-        """Unless the table exists, create it with a frame's columns, in types that Spark picks."""
-        self._write(like.limit(0), table, "ignore")
-
-    def append(self, tables: Mapping[str, DataFrame], key: str | None = None) -> None:
-        """Append rows to each table by column name: exactly once, and all in one transaction.
-
-        Columns that are not sent take the table's default, and one that the table lacks is refused
-        before anything is written. ``key`` may name a unique column, which is not sent; without
-        one, the rows are first written down with a number.
-        """
-        sent = {table: rows.drop(key) if key else rows for table, rows in tables.items()}
-        inserts = [self._insert_into(table, rows.columns) for table, rows in sent.items()]
-        with ExitStack() as stack:
-            queries = [stack.enter_context(self._staged(rows, key)) for rows in tables.values()]
-            self.execute(*(f"{insert} {query}" for insert, query in zip(inserts, queries)))
-
-    def read(self, table: str) -> DataFrame:
-        """A whole table or view, read in parallel."""
-        return self._read_in_parts(table, "1 = 1")
-
-    def read_days(self, view: str, first_day: date, last_day: date) -> DataFrame:
-        """The calls of an inclusive range of days, which the database selects."""
-        start, end = (f"{{ts '{day} 00:00:00'}}" for day in (first_day, last_day + timedelta(1)))
-        return self._read_in_parts(view, f"date_appel >= {start} AND date_appel < {end}")
-
-    def execute(self, *statements: str) -> None:
-        """Run SQL statements that return no rows, as one transaction."""
+
+    def has_table(self, table: str) -> bool:
         with self._connection() as connection:
-            connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
+                connection.createStatement().execute(f"SELECT 1 FROM {checked(table)} WHERE 1 = 0")
             except Py4JJavaError:
-                connection.rollback()
-                raise
+                return False
+        return True
+
+    def columns(self, table: str) -> dict[str, str]:
+        """A table's columns in lower case, and how SQL spells each."""
+        return {name.lower(): self.quoted(name) for name in self.read(checked(table)).columns}
+
+    def create_table(
+        self, table: str, like: DataFrame, types: Mapping[str, str] | None = None
+    ) -> None:
+        """Unless the table exists, create it with a frame's columns, in these or Spark's types."""
+        names = {name: _NAME_TYPE for name in like.columns if name in _NAME_COLUMNS}
+        types = {**names, **(types or {})}
+        declared = ", ".join(f"{self._fold(name)} {kind}" for name, kind in types.items())
+        options = {"createTableColumnTypes": declared} if types else {}
+        self.write(like.limit(0), table, "ignore", options)
+
+    def create_ledger(self, table: str, first_id: int = 1) -> None:
+        """Unless it exists, create a table of unique file names with a serial id and a time."""
+        if not self.has_table(table):
+            self.execute(
+                f"CREATE TABLE {table} ("
+                f"import_id BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {first_id:d}),"
+                f" file_name {_NAME_TYPE} NOT NULL,"
+                " imported_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,"
+                f" {self.flavour.unique_name}, PRIMARY KEY (import_id))"
+            )
+
+    def create_index(self, table: str, column: str) -> None:
+        self.execute(f"CREATE INDEX {new_table_name()} ON {checked(table)} ({checked(column)})")
 
     @contextmanager
     def scratch_table(self, like: DataFrame) -> Iterator[str]:
         """A new, empty table with a frame's columns that is dropped at the end of the block."""
-        table = _new_name()
+        table = new_table_name()
         self.create_table(table, like)
         try:
             yield table
@@ -92,89 +109,58 @@ class Database:
             self.execute(f"DROP TABLE {table}")
 
     @contextmanager
-    def scratch_view(self, rows: DataFrame) -> Iterator[str]:
-        """A new view that shows the rows, and is dropped at the end of the block."""
-        view, columns = _new_name(), ", ".join(map(_checked, rows.columns))
-        with self._staged(rows) as query:
-            self.execute(f"CREATE VIEW {view} ({columns}) AS {query}")
+    def scratch_view(self, view: str, table: str) -> Iterator[None]:
+        """A new view of a whole table that is dropped at the end of the block."""
+        self.execute(f"CREATE VIEW {checked(view)} AS SELECT * FROM {checked(table)}")
+        try:
+            yield
+        finally:
+            self.execute(f"DROP VIEW {view}")
+
+    def execute(self, *statements: str, only_if: str | None = None) -> None:
+        """Run statements as one transaction; none of them if ``only_if`` first changes no row."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
             try:
-                yield view
-            finally:
-                self.execute(f"DROP VIEW {view}")
+                if only_if is None or connection.createStatement().executeUpdate(only_if):
+                    for statement in statements:
+                        connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, key: str | None = None) -> Iterator[str]:
-        """Have the executors fill a scratch table; gives a query that returns each row once.
-
-        An executor that is lost just after its commit has its task run again. So every row is sent
-        with a key, and with a mark that differs between runs, by which one copy can be chosen.
-        """
-        sent = [name for name in rows.columns if name != key]
-        values = [f"value_{number}" for number in range(len(sent))]
-        # Unlike uuid(), this differs between two runs of a task.
-        copy_id = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
-        with scratch_folder(self.spark) as scratch:
-            if key is None:
-                key = "_row_key"
-                numbered = rows.withColumn(key, F.monotonically_increasing_id())
-                rows = materialize(numbered, f"{scratch}/numbered")
-            staged = rows.select(key, copy_id, *sent).toDF("row_key", "copy_id", *values)
-            with self.scratch_table(staged) as table:
-                self._write(staged, table, "append")
-                query = f"SELECT {', '.join(values)} FROM {table}"
-                if self._count(table) > rows.count():
-                    query += (
-                        f" JOIN (SELECT row_key AS kept_key, MIN(copy_id) AS kept_id FROM {table}"
-                        " GROUP BY row_key) kept ON row_key = kept_key AND copy_id = kept_id"
-                    )
-                yield query
-
-    def _insert_into(self, table: str, columns: list[str]) -> str:
-        stored = {name.lower(): self._quoted(name) for name in self._read(table).columns}
-        unknown = [name for name in columns if name.lower() not in stored]
-        if unknown:
-            raise ColumnMismatch(f"{table} has no column named {unknown}")
-        return f"INSERT INTO {table} ({', '.join(stored[name.lower()] for name in columns)})"
-
-    def _read_in_parts(self, table: str, condition: str) -> DataFrame:
-        """Rows go to tasks by all their integers; by date, one busy day would fill one task."""
-        parts = min(self._max_connections, self.spark.sparkContext.defaultParallelism)
-        remainders = " + ".join(
-            f"MOD(COALESCE({self._quoted(field.name)}, 0), {parts})"
-            for field in self._read(table).schema
-            if isinstance(field.dataType, IntegralType)
+    def query(self, select: str) -> list[tuple]:
+        """The rows of a query that gives few."""
+        return [tuple(row) for row in self.read(f"({select}) answer").collect()]
+
+    def read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table or a subquery as JDBC gives it, with a task for each predicate."""
+        reader = self.spark.read
+        return reader.jdbc(self._url, source, predicates=predicates, properties=self._options)
+
+    def write(
+        self, rows: DataFrame, table: str, mode: str, options: Mapping[str, str] | None = None
+    ) -> None:
+        """Spark's own JDBC write, in which a task that runs twice writes twice."""
+        writer = rows.toDF(*map(self._fold, rows.columns)).write
+        writer.options(numPartitions=self.connections, **(options or {})).jdbc(
+            self._url, checked(table), mode, self._options
         )
-        share = f"ABS(MOD({remainders or 0}, {parts}))"
-        predicates = [f"{condition} AND {share} = {part}" for part in range(parts)]
-        return _lower_case(self._read(table, predicates))
-
-    def _quoted(self, name: str) -> str:
-        return self._quote + name.replace(self._quote, self._quote * 2) + self._quote
-
-    @cached_property
-    def _quote(self) -> str:
-        with self._connection() as connection:
-            return connection.getMetaData().getIdentifierQuoteString()
 
-    def _count(self, table: str) -> int:
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+    def quoted(self, name: str) -> str:
+        quote, _ = self._spelling
+        return quote + name.replace(quote, quote * 2) + quote
 
-    def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(
-            self._url, _checked(table), predicates=predicates, properties=self._options
-        )
+    def _fold(self, name: str) -> str:
+        """Spark quotes column names, so plain SQL finds them only in the database's own case."""
+        return name.upper() if self._spelling[1] else name.lower()
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        # Spark quotes column names, so plain SQL finds them only in the database's own case.
+    @cached_property
+    def _spelling(self) -> tuple[str, bool]:
         with self._connection() as connection:
-            fold = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str.lower
-        writer = rows.toDF(*map(fold, rows.columns)).write
-        writer.option("numPartitions", self._max_connections).jdbc(
-            self._url, _checked(table), mode, self._options
-        )
+            facts = connection.getMetaData()
+            return facts.getIdentifierQuoteString(), facts.storesUpperCaseIdentifiers()
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -205,6 +191,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     with tempfile.TemporaryDirectory(prefix="ringledger-derby-") as folder:
         settings = spark._jvm.java.lang.System.getProperties()
         settings.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+        settings.putIfAbsent("derby.storage.pageCacheSize", "4000")
         try:
             yield Database(spark, f"jdbc:derby:{folder}/calls;create=true")
         finally:
@@ -213,15 +200,12 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
                 Database(spark, f"jdbc:derby:{folder}/calls;shutdown=true").execute()
 
 
-def _new_name() -> str:
+def new_table_name() -> str:
     return f"ringledger_{uuid.uuid4().hex[:16]}"
 
 
-def _checked(name: str) -> str:
+def checked(name: str) -> str:
+    """A name that may stand in SQL as it is."""
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", name):
         raise ValueError(f"not a plain SQL name: {name!r}")
     return name
-
-
-def _lower_case(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*map(str.lower, rows.columns))

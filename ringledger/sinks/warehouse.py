@@ -1,65 +1,70 @@
 """The call table, its ledger of loaded file names and its quarantine, as Parquet folders.
 
-    <root>/calls/load_id=<id>/        the rows of one load, of any number of files
-    <root>/quarantine/load_id=<id>/   its over-long lines
-    <root>/outcomes/load_id=<id>/     what became of each file that it tried
-    <root>/progress/<id>.<step>       empty files that mark a load as stored and as entered
-    <root>/ledger/                    file name, import id, time and load id
-
-Everything is append-only. A load stores its rows first and enters its names last, and a row counts
-only if the ledger's latest entry for its file names the row's load. So a load that stops halfway
-shows nothing, loading a name again replaces its rows at once, and no load rewrites what is there:
-its cost depends on the delivery, not on the size of the table.
+    <root>/calls/load_id=<id>/call_month=<day>/   the rows of one load, of any number of files
+    <root>/quarantine/load_id=<id>/               its over-long lines
+    <root>/outcomes/load_id=<id>/                 what became of each file that it tried
+    <root>/stored/<id>                            marks that all its rows are there
+    <root>/ledger/commit=<n>/                     file name, import id, time, load id and rows
+    <root>/compacted/<n>                          marks a commit that restates the whole ledger
+    <root>/retired/                               folded loads, which nothing reads any more
+
+A load stores its rows first and enters its names last, and a row counts only if the ledger's latest
+entry for its file names the row's load. So a load that stops halfway shows nothing, loading a name
+again replaces its rows at once, and no load rewrites what is there: its cost depends on the
+delivery, not on the size of the table. The ledger is a ``CommitLog``, so any number of jobs may
+write at once, and each name is entered by only one of them.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from ringledger.functions.dates import wall_clock
 from ringledger.operators.cleaning import align_by_name
 from ringledger.operators.skew import lookup
+from ringledger.operators.slices import Days, Slice
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, CALL_SPREAD, LEDGER_SCHEMA
+from ringledger.sinks.commit_log import CommitLog
 from ringledger.sinks.csv_exports import read_csv, write_csv
-from ringledger.storage import Location, empty_table, materialize, read_parquet
+from ringledger.storage import Location, OwnFolder, empty_table, materialize, read_parquet
 
-Step = Literal["stored", "entered"]
 
-_ADOPTED = "adopted.json"
+def _schema(*fields: StructField, **more: DataType) -> StructType:
+    return StructType([*fields, *(StructField(name, kind) for name, kind in more.items())])
 
-_QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("ingest_file", StringType()),
-        StructField("row_no", LongType()),
-        StructField("line", StringType()),
-        StructField("run_at", TimestampNTZType()),
-    ]
-)
 
+_TEXT, _NUMBER = StringType(), LongType()
+_ADOPTED = "adopted.json"
+# Ends the id of a load that only holds the rows of earlier ones.
+_COMPACTION = "-compaction"
 
-OUTCOME_SCHEMA = StructType(
-    [
-        *(StructField(name, StringType()) for name in ("path", "file_name", "status")),
-        StructField("row_count", LongType()),
-        *(StructField(name, StringType()) for name in ("encoding", "message")),
-    ]
+OUTCOME_SCHEMA = _schema(
+    path=_TEXT, file_name=_TEXT, status=_TEXT, row_count=_NUMBER, encoding=_TEXT, message=_TEXT
+)
+_QUARANTINE_SCHEMA = _schema(
+    ingest_file=_TEXT, row_no=_NUMBER, line=_TEXT, run_at=TimestampNTZType()
 )
+# Besides its entries, a commit has a row without a name, which says that its load has finished.
+_ENTRY_SCHEMA = _schema(*LEDGER_SCHEMA, load_id=_TEXT, row_count=_NUMBER)
 
 
 def new_load_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
-def _with_load_id(schema: StructType) -> StructType:
-    return StructType([*schema, StructField("load_id", StringType())])
-
-
 class Warehouse:
     """The warehouse under a root folder. Its tables come into being with the first load."""
 
@@ -68,67 +73,93 @@ class Warehouse:
         self.root = root.rstrip("/")
         note = Location(spark, f"{self.root}/{_ADOPTED}")
         self._adopted = json.loads(note.read_text()) if note.exists() else {}
+        self._log = CommitLog(spark, f"{self.root}/ledger", _ENTRY_SCHEMA)
+        self._written: dict[str, OwnFolder] = {}
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, calls: str, ledger: str) -> "Warehouse":
         """Start a warehouse with the content of an existing Parquet call table and ledger.
 
-        They are read where they lie, neither copied nor changed.
+        They are read where they lie, neither copied nor changed, until the first compaction.
         """
         tables = {"calls": calls, "ledger": ledger}
         paths = {name: Location(spark, path).qualified() for name, path in tables.items()}
         Location(spark, f"{root}/{_ADOPTED}").create(json.dumps(paths))
         return cls(spark, root)
 
+    def version(self) -> int:
+        """A number that rises by one with every change of the ledger."""
+        return self._log.version()
+
     def loaded_names(self) -> DataFrame:
         """Every ``file_name`` in the ledger, reloaded ones repeatedly: for semi and anti joins."""
-        return self._all("ledger", LEDGER_SCHEMA).select("file_name")
+        return self._entries().select("file_name")
 
     def ledger(self) -> DataFrame:
         """One row per loaded name: ``import_id``, ``file_name`` and ``imported_at``."""
-        return _latest(self._all("ledger", LEDGER_SCHEMA)).select(*LEDGER_SCHEMA.names)
+        return _latest(self._entries()).select(*LEDGER_SCHEMA.names)
 
-    def calls(self) -> DataFrame:
-        """The call table, with adopted rows of stopped loads that no later load has replaced."""
-        entries = _latest(self._own("ledger", LEDGER_SCHEMA))
-        return _current(self._all("calls", CALL_SCHEMA), entries, "left").select(*CALL_COLUMNS)
+    def committed_calls(self, within: Slice | None = None) -> DataFrame:
+        """The call table as readers should see it: only the files that are in the ledger.
 
-    def committed_calls(self) -> DataFrame:
-        """The call table as readers should see it: only the files that are in the ledger."""
-        entries = _latest(self._all("ledger", LEDGER_SCHEMA))
-        return _current(self._all("calls", CALL_SCHEMA), entries, "inner").select(*CALL_COLUMNS)
+        A slice is taken before the ledger is consulted, and a slice of days opens only its months.
+        """
+        return self._visible("inner", within)
+
+    def calls(self, within: Slice | None = None) -> DataFrame:
+        """``committed_calls`` plus the adopted rows of stopped loads that nothing has replaced."""
+        return self._visible("left", within)
 
     def loaded_calls(self) -> DataFrame:
-        """The part of the call table that was loaded here, as opposed to adopted."""
-        entries = _latest(self._own("ledger", LEDGER_SCHEMA))
-        return _current(self._own("calls", CALL_SCHEMA), entries, "inner").select(*CALL_COLUMNS)
+        """The part of the call table that was written here, as opposed to adopted."""
+        entries = _latest(self._entries(adopted=False))
+        rows = self._own("calls", _schema(*CALL_SCHEMA, call_month=DateType()))
+        return _current(rows, entries, "inner", sizes=_sizes(entries)).select(*CALL_COLUMNS)
+
+    def stored_calls(self) -> DataFrame:
+        """Every row that the call table's storage holds, whether it counts or not."""
+        return self._rows().select(*CALL_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The over-long rows of loaded files: ``ingest_file``, ``row_no``, ``line``, ``run_at``."""
         folder = f"{self.root}/quarantine"
         if not Location(self.spark, folder).exists():
             return empty_table(self.spark, _QUARANTINE_SCHEMA)
-        lines = read_csv(self.spark, folder, _with_load_id(_QUARANTINE_SCHEMA))
-        entries = _latest(self._own("ledger", LEDGER_SCHEMA))
+        lines = read_csv(self.spark, folder, _schema(*_QUARANTINE_SCHEMA, load_id=_TEXT))
+        entries = _latest(self._history().where(F.isnotnull("file_name") & ~_is_compaction()))
         return _current(lines, entries, "inner", ["row_no"]).select(*_QUARANTINE_SCHEMA.names)
 
     def outcomes(self) -> DataFrame:
         """What became of every attempt at a file, with its ``load_id``, in all finished loads."""
-        parts = Location(self.spark, f"{self.root}/outcomes").names()
-        unfinished = {part.removeprefix("load_id=") for part in parts} - self._marked("entered")
-        return self._own("outcomes", OUTCOME_SCHEMA).where(~F.col("load_id").isin(unfinished))
+        return self.confirmed(self.of_finished_loads(self._own("outcomes", OUTCOME_SCHEMA)))
+
+    def of_finished_loads(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``load_id`` has reached the ledger."""
+        finished = self._finished(self._history())
+        return lookup(rows, finished, "load_id", "left_semi").select(*rows.columns)
+
+    def confirmed(self, outcomes: DataFrame) -> DataFrame:
+        """Outcomes with a ``load_id``, in which a success that another load beat is ``skipped``."""
+        claimed, keys = F.col("status") == "success", ["file_name", "load_id"]
+        entered = self._history().select(*keys, F.lit(True).alias("_entered"))
+        details = {"row_count", "encoding", "verdict", "fault_count", "dropped_rows"}
+        checked = outcomes.where(claimed).join(entered, keys, "left").withColumns(
+            {name: F.when(F.col("_entered"), F.col(name)) for name in details & {*outcomes.columns}}
+            | {"status": F.when(F.col("_entered"), "success").otherwise("skipped")}
+        )
+        return outcomes.where(~claimed).unionByName(checked.drop("_entered"))
 
     def outcomes_of(self, load_id: str) -> DataFrame:
         return read_parquet(self.spark, self._part("outcomes", load_id), OUTCOME_SCHEMA)
 
     def stopped_loads(self) -> list[str]:
         """The loads that stored all their rows but did not enter their names, oldest first."""
-        return sorted(self._marked("stored") - self._marked("entered"))
+        begun = self._own("outcomes", OUTCOME_SCHEMA).select("load_id").distinct()
+        unfinished = begun.join(self._finished(self._history()), "load_id", "left_anti").collect()
+        return sorted(load_id for (load_id,) in unfinished if self._stored_mark(load_id).exists())
 
-    def mark(self, load_id: str, step: Step) -> None:
-        mark = Location(self.spark, f"{self.root}/progress/{load_id}.{step}")
-        if not mark.exists():
-            mark.create()
+    def mark_stored(self, load_id: str) -> None:
+        self._stored_mark(load_id).create()
 
     def append_outcomes(self, outcomes: DataFrame, load_id: str) -> DataFrame:
         """Log a load's outcomes, and return them as logged, with all their columns."""
@@ -139,64 +170,167 @@ class Warehouse:
 
         Each part file is in date order, so that exports of days and weeks skip most of its pages.
         """
-        in_order = align_by_name(calls, CALL_SCHEMA).sortWithinPartitions("date_appel")
-        in_order.write.parquet(self._part("calls", load_id))
+        month = F.trunc("date_appel", "month")
+        rows = align_by_name(calls, CALL_SCHEMA).withColumn("call_month", month)
+        folder = self._written[load_id] = OwnFolder(self.spark, self._part("calls", load_id))
+        in_order = rows.sortWithinPartitions("call_month", "date_appel")
+        in_order.write.partitionBy("call_month").parquet(folder.path, mode="append")
 
     def append_quarantine(self, lines: DataFrame, load_id: str) -> None:
         """Store a load's over-long lines as UTF-8 CSV, so that their senders can be shown them."""
         write_csv(align_by_name(lines, _QUARANTINE_SCHEMA), self._part("quarantine", load_id))
 
-    def enter(self, names: DataFrame, imported_at: datetime, load_id: str | None = None) -> None:
-        """Enter each ``file_name`` that the ledger lacks, once, creating the ledger if missing.
+    def enter(self, names: DataFrame, imported_at: datetime, load_id: str | None = None) -> int:
+        """Enter each ``file_name`` that the ledger lacks, once; returns the ledger's new version.
 
-        Import ids rise from load to load, with gaps. Without a load id, the entries vouch for the
-        adopted rows of their names.
+        A ``row_count`` is entered too, if given. Import ids rise from load to load, with gaps.
+        Without a load id, the entries vouch for the adopted rows of their names.
+        """
+        row_count = F.col("row_count") if "row_count" in names.columns else F.lit(None)
+        names = names.groupBy("file_name").agg(F.max(row_count.cast(_NUMBER)).alias("row_count"))
+
+        def new_entries(entries: DataFrame) -> DataFrame:
+            last_id = entries.agg(F.coalesce(F.max("import_id"), F.lit(0))).scalar()
+            return names.join(entries, "file_name", "left_anti").withColumns(
+                {
+                    "import_id": last_id + 1 + F.monotonically_increasing_id(),
+                    "imported_at": wall_clock(imported_at),
+                    "load_id": F.lit(load_id).cast(_TEXT),
+                }
+            )
+
+        return self._commit(new_entries, load_id)
+
+    def supersede(self, files: DataFrame, load_id: str) -> None:
+        """Give each ``file_name`` a new ``imported_at``, if later, with its rows and load."""
+
+        def newer_entries(entries: DataFrame) -> DataFrame:
+            known = _latest(entries).selectExpr("file_name", "import_id", "imported_at AS was")
+            newer = files.select("file_name", "imported_at", "row_count").join(known, "file_name")
+            newer = newer.where(F.col("imported_at") > F.col("was")).drop("was")
+            return newer.withColumn("load_id", F.lit(load_id))
+
+        self._commit(newer_entries, load_id)
+
+    def compact(self) -> None:
+        """Fold all loads into one in date order, without the rows that no longer count.
+
+        One commit switches readers over, after the new rows are complete, so a stop at any point
+        changes nothing that they see. Names that are loaded or reloaded meanwhile keep their newer
+        rows. Folded loads then leave the table: those that this object wrote are deleted, and all
+        others are moved to ``retired``.
         """
-        entries = self._all("ledger", LEDGER_SCHEMA)
-        last_id = entries.agg(F.coalesce(F.max("import_id"), F.lit(0))).scalar()
-        new_names = names.select("file_name").distinct().join(entries, "file_name", "left_anti")
-        new_entries = new_names.withColumns(
-            {
-                "import_id": last_id + 1 + F.monotonically_increasing_id(),
-                "imported_at": wall_clock(imported_at),
-            }
+        load_id, version = new_load_id() + _COMPACTION, self.version()
+        calls = self._visible("inner", version=version)
+        self.append_calls(calls.repartitionByRange("date_appel", F.hash(*CALL_COLUMNS)), load_id)
+        stored = read_parquet(self.spark, self._part("calls", load_id), "ingest_file string")
+        sizes = stored.groupBy(F.col("ingest_file").alias("file_name")).count()
+
+        def all_entries(entries: DataFrame) -> DataFrame:
+            is_folded = F.col("commit") <= version
+            return _latest(entries).join(sizes, "file_name", "left").select(
+                *LEDGER_SCHEMA.names,
+                F.when(is_folded, load_id).otherwise(F.col("load_id")).alias("load_id"),
+                F.when(is_folded, F.col("count")).otherwise(F.col("row_count")).alias("row_count"),
+            )
+
+        Location(self.spark, f"{self.root}/compacted/{self._commit(all_entries, load_id)}").create()
+        present = self._rows().select("load_id").distinct()
+        folded = present.join(self._finished(self._log.read(1, version)), "load_id", "left_semi")
+        for (folded_id,) in folded.toLocalIterator():
+            self._retire(folded_id)
+
+    def _retire(self, load_id: str) -> None:
+        if load_id in self._written:
+            self._written.pop(load_id).delete()
+        else:
+            rows, aside = (self._part(table, load_id) for table in ("calls", "retired"))
+            Location(self.spark, rows).move_to(Location(self.spark, aside))
+
+    def _commit(self, change: Callable[[DataFrame], DataFrame], load_id: str | None) -> int:
+        finished = self.spark.range(0, 1, 1, 1).select(F.lit(load_id).cast(_TEXT).alias("load_id"))
+        return self._log.commit(
+            lambda version: change(self._entries(version)).unionByName(finished, True)
         )
-        self.supersede(new_entries, load_id)
 
-    def supersede(self, entries: DataFrame, load_id: str | None) -> None:
-        """Append whole ledger entries; each overrides those of its name with an earlier time."""
-        rows = entries.select(*LEDGER_SCHEMA.names, F.lit(load_id).cast("string").alias("load_id"))
-        rows.write.parquet(f"{self.root}/ledger", mode="append")
-
-    def _marked(self, step: Step) -> set[str]:
-        marks = Location(self.spark, f"{self.root}/progress").names()
-        return {mark.removesuffix(f".{step}") for mark in marks if mark.endswith(f".{step}")}
+    def _visible(
+        self, how: str, within: Slice | None = None, version: int | None = None
+    ) -> DataFrame:
+        # The ledger is read first, so the rows of every load that it names are listed.
+        compaction = self._last_compaction()
+        entries = _latest(self._entries(version, adopted=how == "inner"))
+        rows, sizes = self._rows(within), None
+        if self._last_compaction() != compaction:
+            return self._visible(how, within, version)
+        if within is None:
+            adopted = rows.where(F.isnull("load_id")).select("ingest_file", F.lit(1))
+            sizes = _sizes(entries).union(adopted)
+        return _current(rows, entries, how, sizes=sizes).select(*CALL_COLUMNS)
+
+    def _rows(self, within: Slice | None = None) -> DataFrame:
+        rows = self._own("calls", _schema(*CALL_SCHEMA, call_month=DateType()))
+        if isinstance(within, Days):
+            rows = rows.where(F.col("call_month").between(within.first.replace(day=1), within.last))
+        if self._adopted and not self._last_compaction():
+            adopted = read_parquet(self.spark, self._adopted["calls"], CALL_SCHEMA)
+            rows = rows.unionByName(adopted, allowMissingColumns=True)
+        return rows.where(within.condition()) if within else rows
+
+    def _entries(self, version: int | None = None, adopted: bool = True) -> DataFrame:
+        """The entries that may still count, with their ``commit``."""
+        version = self.version() if version is None else version
+        first = self._last_compaction(version)
+        entries = self._log.read(first, version).where(F.isnotnull("file_name"))
+        if not (adopted and self._adopted) or first:
+            return entries
+        older = read_parquet(self.spark, self._adopted["ledger"], LEDGER_SCHEMA)
+        return entries.unionByName(older.withColumn("commit", F.lit(0)), allowMissingColumns=True)
+
+    def _history(self) -> DataFrame:
+        return self._log.read(1, self.version())
+
+    def _last_compaction(self, up_to: int | None = None) -> int:
+        commits = map(int, Location(self.spark, f"{self.root}/compacted").names())
+        return max((commit for commit in commits if up_to is None or commit <= up_to), default=0)
+
+    @staticmethod
+    def _finished(commits: DataFrame) -> DataFrame:
+        return commits.where(F.isnull("file_name")).select("load_id")
+
+    def _stored_mark(self, load_id: str) -> Location:
+        return Location(self.spark, f"{self.root}/stored/{load_id}")
 
     def _part(self, table: str, load_id: str) -> str:
         return f"{self.root}/{table}/load_id={load_id}"
 
     def _own(self, table: str, schema: StructType) -> DataFrame:
-        folder = f"{self.root}/{table}"
+        folder, schema = f"{self.root}/{table}", _schema(*schema, load_id=_TEXT)
         if Location(self.spark, folder).exists():
-            return read_parquet(self.spark, folder, _with_load_id(schema))
-        return empty_table(self.spark, _with_load_id(schema))
+            return read_parquet(self.spark, folder, schema)
+        return empty_table(self.spark, schema)
+
 
-    def _all(self, table: str, schema: StructType) -> DataFrame:
-        own = self._own(table, schema)
-        if table not in self._adopted:
-            return own
-        adopted = read_parquet(self.spark, self._adopted[table], schema)
-        return own.unionByName(adopted, allowMissingColumns=True)
+def _is_compaction() -> Column:
+    return F.coalesce(F.col("load_id").endswith(_COMPACTION), F.lit(False))
 
 
 def _latest(entries: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("imported_at", "load_id", "import_id")).alias("latest")
-    return entries.groupBy("file_name").agg(latest).select("file_name", "latest.*")
+    latest = F.max(F.struct("commit", "imported_at", "load_id", "import_id", "row_count"))
+    return entries.groupBy("file_name").agg(latest.alias("latest")).select("file_name", "latest.*")
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("file_name").alias("ingest_file"), "row_count")
 
 
 def _current(
-    rows: DataFrame, entries: DataFrame, how: str, spread_by: Sequence[str] = CALL_SPREAD
+    rows: DataFrame,
+    entries: DataFrame,
+    how: str,
+    spread_by: Sequence[str] = CALL_SPREAD,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that belong to the load which their file's entry names; adopted ones have none."""
     loads = entries.select(F.col("file_name").alias("ingest_file"), F.col("load_id").alias("due"))
-    return lookup(rows, loads, "ingest_file", how, spread_by).where(F.equal_null("load_id", "due"))
+    joined = lookup(rows, loads, "ingest_file", how, spread_by, sizes)
+    return joined.where(F.equal_null("load_id", "due"))

@@ -5,12 +5,22 @@ folder. ``row_no`` counts a file's rows only if the dialect quarantines rows, wh
 their number. Otherwise it is merely not null, which saves a pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.charsets import UTF_8
-from ringledger.functions.csv_syntax import cut_lines, first_line, pieces_before_comment
-from ringledger.operators.records import into_blocks, split_blocks, with_records_before
+from ringledger.functions.charsets import UTF_8, character_tail
+from ringledger.functions.csv_syntax import (
+    cut_lines,
+    first_line,
+    line_end_pattern,
+    pieces_before_comment,
+)
+from ringledger.operators.records import (
+    align_to_lines,
+    into_blocks,
+    split_blocks,
+    with_records_before,
+)
 from ringledger.operators.skew import lookup
 from ringledger.sources.csv_files import LAYOUT_COLUMNS, with_cells, with_layout
 from ringledger.sources.dialects import LOCAL, Dialect
@@ -24,33 +34,69 @@ def read_lines(lines: DataFrame, work_folder: str) -> DataFrame:
     return _rows(blocks, files, LOCAL, work_folder)
 
 
-def read_raw_blocks(raw_blocks: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
-    """The rows of files given as blocks of bytes, as a landing zone fetches them."""
-    if any("\n".encode(name) != b"\n" for name in dialect.encodings):
-        raise ValueError(f"a file in {dialect.declared_charset} cannot be split into lines")
-    raw_blocks = raw_blocks.withColumnRenamed("path", "file_name")
-    content, offset = F.col("content"), F.col("offset")
-    all_blocks_suit = (
-        F.when(F.bool_and(content.isNotNull() & dialect.suits(name, content, offset)), name)
-        for name in dialect.encodings
+def read_ranges(ranges: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+    """The rows of files given as ranges of bytes, as a landing zone fetches them.
+
+    The ranges are moved to whole characters, then to whole lines and then to whole records.
+    """
+    ranges = ranges.withColumnRenamed("path", "file_name")
+    files = materialize(_with_encodings(ranges, dialect), f"{work_folder}/files")
+    text = dialect.decode(F.col("encoding"), _whole_characters, starts_file=F.col("offset") == 0)
+    parts = lookup(ranges, files.drop("is_locked"), "file_name", spread_by=["position"]).select(
+        "file_name", "position", F.coalesce(text, F.lit("")).alias("text")
     )
-    encodings = raw_blocks.groupBy("file_name").agg(F.coalesce(*all_blocks_suit).alias("encoding"))
+    blocks = align_to_lines(parts, line_end_pattern(dialect.comments == "cut"), work_folder)
+    if dialect.comments == "cut":
+        blocks = _cut_at_comment(blocks, work_folder)
+    return _rows(blocks, files, dialect, work_folder)
+
+
+def _with_encodings(ranges: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each file's ``encoding``, null if any bytes are missing, and whether it ``is_locked``."""
+    content, offset = F.col("content"), F.col("offset")
+
+    def suits_all(name: str) -> Column:
+        return F.bool_and(dialect.suits(name, _whole_characters(name), offset + _skipped(name)))
 
-    text = dialect.decode(F.col("encoding"), content, offset)
-    files = encodings.join(raw_blocks.where(offset == 0), "file_name").select(
-        "file_name", "encoding", pieces_before_comment(first_line(text)).alias("pieces")
+    has_no_gap = F.sum(F.length(content)) == F.max(offset + F.length(content))
+    judged = F.coalesce(*(F.when(suits_all(name), name) for name in dialect.encodings))
+    files = ranges.groupBy("file_name").agg(
+        F.when(F.bool_and(content.isNotNull()) & has_no_gap, judged).alias("encoding"),
+        F.bool_or("is_locked").alias("is_locked"),
     )
-    files = materialize(files, f"{work_folder}/files")
+    source = dialect.charset_source
+    if source is None:
+        return files
+    findings = F.explode_outer(source.evidence(dialect.judged(F.concat(content, "ahead"), offset)))
+    evidence = ranges.select("file_name", findings.alias("finding")).groupBy("file_name")
+    told = source.decide(evidence.agg(F.collect_set("finding").alias("evidence")))
+    encoding = F.when(F.isnotnull("encoding"), F.coalesce("charset", "encoding"))
+    return files.join(told, "file_name").withColumn("encoding", encoding).drop("charset")
 
-    if dialect.comments == "cut":
-        text = cut_lines(text, F.col("pieces"))
-    length_without_lf = F.length("text") - F.col("text").endswith("\n").cast("int")
-    blocks = (
-        lookup(raw_blocks, files, "file_name", spread_by=["position"])
-        .withColumn("text", F.coalesce(text, F.lit("")))
-        .select("file_name", "position", F.left("text", length_without_lf).alias("text"))
+
+def _whole_characters(charset: str) -> Column:
+    """The bytes of the characters that start within a range."""
+    ahead = F.col("ahead")
+    own = F.substr("content", _skipped(charset) + 1)
+    return F.concat(own, F.substring(ahead, 1, character_tail(ahead, charset)))
+
+
+def _skipped(charset: str) -> Column:
+    return F.when(F.col("offset") > 0, character_tail(F.col("content"), charset)).otherwise(0)
+
+
+def _cut_at_comment(blocks: DataFrame, work_folder: str) -> DataFrame:
+    pieces = pieces_before_comment(first_line(F.col("text"))).alias("pieces")
+    cuts = blocks.where(F.col("position") == 0).select("file_name", pieces)
+    cuts = materialize(cuts, f"{work_folder}/cuts")
+    # The line end is cut along with the text, so that a CRLF counts once.
+    cut = cut_lines(F.concat("text", "line_end"), F.col("pieces"))
+    text = F.left("cut", F.length("cut") - F.length("line_end"))
+    return (
+        lookup(blocks, cuts, "file_name", "left", spread_by=["position"])
+        .withColumn("cut", cut)
+        .select("file_name", "position", text.alias("text"), F.lit("\n").alias("line_end"))
     )
-    return _rows(blocks, files.drop("pieces"), dialect, work_folder)
 
 
 def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
@@ -71,7 +117,7 @@ def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: st
         is_dropped = is_row & dialect.syntax.is_overlong(record, F.col("header_width"))
     rows = records.select(
         F.col("file_name").alias("path"),
-        "encoding",
+        *files.drop("file_name").columns,
         *LAYOUT_COLUMNS,
         F.when(is_row & ~is_dropped, F.col("records_before") + index).alias("row_no"),
         F.when(is_row & ~is_dropped, record).alias("record"),
@@ -91,4 +137,4 @@ def _layouts(runs: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
         )
     )
     layouts = with_layout(files.join(headers, "file_name", "left"), dialect)
-    return layouts.select("file_name", "header_position", "encoding", *LAYOUT_COLUMNS)
+    return layouts.select(*files.columns, "header_position", *LAYOUT_COLUMNS)

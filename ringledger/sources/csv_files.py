@@ -86,7 +86,12 @@ def with_cells(records: DataFrame, dialect: AnyDialect) -> DataFrame:
 
 def _as_text(files: DataFrame, dialect: AnyDialect) -> DataFrame:
     """Replace ``content`` by its ``encoding`` and the ``text`` that is to be parsed."""
-    texts = files.withColumn("encoding", dialect.column(_encoding))
+    encoding = dialect.column(_encoding)
+    if source := dialect.charset_source:
+        judged = dialect.column(lambda one: one.judged(F.col("content"), F.lit(0)))
+        files = source.decide(files.withColumn("evidence", source.evidence(judged)))
+        encoding = F.when(F.isnotnull("content"), F.coalesce("charset", encoding))
+    texts = files.withColumn("encoding", encoding).drop("charset")
     texts = texts.withColumn("text", dialect.column(_decoded_text))
     if any(one.comments == "cut" for one in dialect.variants):
         texts = texts.withColumn("pieces", dialect.column(_pieces))
@@ -131,7 +136,7 @@ def _encoding(dialect: Dialect) -> Column:
 
 @cache
 def _decoded_text(dialect: Dialect) -> Column:
-    return dialect.decode(F.col("encoding"), F.col("content"), offset=F.lit(0))
+    return dialect.decode(F.col("encoding"), lambda _: F.col("content"), starts_file=True)
 
 
 @cache

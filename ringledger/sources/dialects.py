@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Literal
+from typing import Literal, Protocol
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import charsets
@@ -12,6 +12,39 @@ from ringledger.functions.csv_syntax import BACKSLASH_SYNTAX, LENIENT_SYNTAX, Cs
 from ringledger.functions.text import LOCAL_NULL_MARKERS, REMOTE_NULL_MARKERS
 
 
+class CharsetSource(Protocol):
+    """Tells each file's charset from evidence, which the parts of a large file can gather apart."""
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The charsets that it may tell."""
+
+    def evidence(self, judged: Column) -> Column:
+        """An array of distinct findings, given the bytes that the dialect judges."""
+
+    def decide(self, files: DataFrame) -> DataFrame:
+        """Replace ``evidence`` by the ``charset``, which is null where there is no telling."""
+
+
+@dataclass(frozen=True)
+class Stated:
+    """Takes the sender's word: one ``charset`` for all files, or each one's ``stated_charset``."""
+
+    charset: str | None = None
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (self.charset,) if self.charset else charsets.SENDER_CHARSETS
+
+    def evidence(self, judged: Column) -> Column:
+        return F.array(F.lit(self.charset) if self.charset else F.col("stated_charset"))
+
+    def decide(self, files: DataFrame) -> DataFrame:
+        stated = F.get("evidence", 0)
+        charset = F.when(stated.isin(*self.names), stated)
+        return files.withColumn("charset", charset).drop("evidence")
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How bytes become rows. Derive variants with ``dataclasses.replace``.
@@ -25,6 +58,7 @@ class Dialect:
 
     ``sample_bytes``: how many bytes decide between UTF-8 and Windows-1252; all if ``None``. A
     ``declared_charset`` is tried instead, and UTF-8 and then Latin-1 if the bytes don't fit it.
+    What a ``charset_source`` tells, such as ``Stated`` or a fitted detector, overrides both.
     """
 
     syntax: CsvSyntax = BACKSLASH_SYNTAX
@@ -34,6 +68,7 @@ class Dialect:
     sample_bytes: int | None = None
     declared_charset: str | None = None
     invalid_bytes: charsets.InvalidBytes = "replace"
+    charset_source: CharsetSource | None = None
 
     @property
     def variants(self) -> tuple["Dialect", ...]:
@@ -43,9 +78,12 @@ class Dialect:
         """One step of reading, built for this dialect."""
         return build(self)
 
+    def with_charsets(self, source: CharsetSource | None) -> "Dialect":
+        return replace(self, charset_source=source)
+
     @property
     def encodings(self) -> tuple[str, ...]:
-        """The charsets that a file may turn out to have. The last one takes any file."""
+        """The charsets that a file's bytes are tried in. The last one takes any file."""
         if self.declared_charset:
             return charsets.fallback_chain(self.declared_charset)
         return charsets.UTF_8, charsets.WINDOWS_1252
@@ -58,14 +96,29 @@ class Dialect:
             return content.isNotNull()
         if self.sample_bytes is None:
             return charsets.is_utf8(content)
-        rest_of_sample = F.greatest(self.sample_bytes - offset, F.lit(0)).cast("int")
-        return charsets.is_utf8(content, rest_of_sample)
+        return charsets.is_utf8(content, self._rest_of_sample(offset))
 
-    def decode(self, encoding: Column, content: Column, offset: Column) -> Column:
-        """The text of bytes found at an offset in a file of that encoding."""
-        return charsets.decode_file(
-            content, encoding, self.encodings, self.invalid_bytes, starts_file=offset == 0
+    def judged(self, content: Column, offset: Column) -> Column:
+        """Those of the bytes found at an offset that have a say in their file's charset."""
+        if self.sample_bytes is None:
+            return content
+        return F.substring(content, 1, self._rest_of_sample(offset))
+
+    def decode(
+        self, encoding: Column, content_in: Callable[[str], Column], starts_file: Column | bool
+    ) -> Column:
+        """The text in a file's encoding; ``content_in`` gives the bytes to read in each charset."""
+        told = self.charset_source.names if self.charset_source else ()
+        readings = (
+            charsets.decode_file(
+                content_in(name), encoding, (name,), self.invalid_bytes, starts_file
+            )
+            for name in dict.fromkeys((*self.encodings, *told))
         )
+        return F.coalesce(*readings)
+
+    def _rest_of_sample(self, offset: Column) -> Column:
+        return F.greatest(self.sample_bytes - offset, F.lit(0)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -75,6 +128,18 @@ class DialectByChannel:
     remote: Dialect
     otherwise: Dialect
 
+    def __post_init__(self):
+        if self.remote.charset_source != self.otherwise.charset_source:
+            raise ValueError("both dialects must take their charsets from the same source")
+
+    @property
+    def charset_source(self) -> CharsetSource | None:
+        return self.otherwise.charset_source
+
+    def with_charsets(self, source: CharsetSource | None) -> "DialectByChannel":
+        both = self.remote, self.otherwise
+        return DialectByChannel(*(one.with_charsets(source) for one in both))
+
     @property
     def variants(self) -> tuple[Dialect, ...]:
         return tuple(dict.fromkeys((self.remote, self.otherwise)))

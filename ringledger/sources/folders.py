@@ -1,59 +1,76 @@
 """Real folders as a landing zone, listed and read by the executors.
 
-Spark's ``binaryFile`` source would read every file before a join could spare it, hides names that
-start with a dot or an underscore, fails the scan on one locked file and cannot split a large one.
-So paths travel as rows, and tasks open them with Arrow: mounted paths or any URI that Arrow knows.
+Spark's ``binaryFile`` source would read every file before a join could spare it, hides empty files
+and names that start with a dot or an underscore, fails the scan on one locked file and cannot split
+a large one. So paths travel as rows, and tasks open them with Arrow: mounted paths or any URI that
+Arrow knows.
 """
 
-import io
+import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ringledger.sources.landing import Fetched
-from ringledger.storage import materialize
+from ringledger.functions.charsets import LONGEST_TAIL
+from ringledger.shipping import ship_package
+from ringledger.sources.landing import RANGE_BYTES, Fetched
+from ringledger.storage import materialize, new_work_folder
 
 _MEGABYTE = 1024 * 1024
 
-# A large file is read in ranges, each by one task, and a range is handed on in blocks.
-_RANGE_BYTES = 16 * _MEGABYTE
-_BLOCK_BYTES = _MEGABYTE
-_MOST_BLOCKS_PER_RANGE = _RANGE_BYTES // _BLOCK_BYTES + 1
-
 # About this many bytes go to one task.
 _TASK_BYTES = 64 * _MEGABYTE
+# A large file is opened once for this many of its ranges.
+_RANGES_PER_READ = 16
 
 # Rows are handed to Spark whenever either of these has gathered.
 _BATCH_BYTES = 32 * _MEGABYTE
 _BATCH_ROWS = 50_000
 
+_ENTRY = "path string, modified_at timestamp_ntz, is_folder boolean, is_unlistable boolean"
+_CONTENT = "content binary, is_locked boolean"
+# Arrow refuses a malformed path or URI with a ValueError.
+_FAILURES = (OSError, ValueError)
+
 
 class FolderZone:
     """Reads files of up to ``split_bytes`` whole, and has many tasks share larger ones.
 
-    A file's channel is that of the request for it, if requests have one, and else ``local``.
-    Modification times are in UTC, like those in the ledger.
+    Both ways give the same rows. A file's channel is that of the request for it, if requests have
+    one, and else ``local``. Modification times are in UTC, like those in the ledger.
     """
 
     def __init__(self, split_bytes: int = _TASK_BYTES):
         self._split_bytes = split_bytes
+        self._range_bytes = min(max(split_bytes - split_bytes % 2, 4), RANGE_BYTES)
 
-    def list_folders(self, folders: DataFrame, recursive: bool = False) -> DataFrame:
-        return _visit(
-            folders.select("folder").distinct(),
-            partial(_list_folder, recursive=recursive),
-            "path string, modified_at timestamp_ntz",
-        )
+    def list_folders(self, folders: DataFrame) -> DataFrame:
+        entries = _entries(folders.select("folder").distinct())
+        return entries.where("NOT is_folder").drop("is_folder")
+
+    def list_trees(self, folders: DataFrame, work_folder: str) -> DataFrame:
+        """The files and unlistable folders anywhere under each ``folder``, with its other columns.
+
+        Trees are walked level by level, and the folders of a level are dealt out over the cluster.
+        """
+        levels = []
+        while not levels or not folders.isEmpty():
+            levels.append(_entries(folders, f"{work_folder}/level-{len(levels)}"))
+            deeper = levels[-1].where("is_folder").withColumn("folder", F.col("path"))
+            folders = deeper.select(*folders.columns)
+        found = reduce(DataFrame.union, levels).where("path IS NOT NULL AND NOT is_folder")
+        return found.drop("folder", "is_folder")
 
     def locate(self, paths: DataFrame) -> DataFrame:
-        return _visit(paths.select("path").distinct(), _measure, "size bigint").select("path")
+        found = _visit(paths.select("path").distinct(), _measure, "size bigint")
+        return materialize(found.select("path"))
 
     def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
         channel = F.col("channel") if "channel" in paths.columns else F.lit("local")
@@ -64,26 +81,55 @@ class FolderZone:
         is_large = size > self._split_bytes
         total_bytes, large_files = found.agg(F.sum(size), F.count_if(is_large)).first()
         tasks = (total_bytes or 0) // _TASK_BYTES
-        files = _visit(found.where(~is_large).drop("size"), _read_file, "content binary", tasks)
+        files = _visit(found.where(~is_large).drop("size"), _read_file, _CONTENT, tasks)
         if not large_files:
             return Fetched(files, balanced=True)
 
-        length = min(self._split_bytes, _RANGE_BYTES)
-        numbers = F.explode(F.sequence(F.lit(0), F.floor(size / length))).alias("range")
-        blocks = _visit(
-            found.where(is_large).select("path", "channel", numbers),
-            partial(_read_range, length=length),
-            "position bigint, offset bigint, content binary",
+        stride = self._range_bytes * _RANGES_PER_READ
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(stride))).alias("start")
+        ranges = _visit(
+            found.where(is_large).select("*", starts),
+            partial(_read_ranges, length=self._range_bytes),
+            f"position bigint, offset bigint, ahead binary, {_CONTENT}",
             tasks,
         )
-        blocks = materialize(blocks.drop("range"), f"{work_folder}/blocks")
-        return Fetched(files, blocks, balanced=True)
+        ranges = materialize(ranges.drop("size", "start"), f"{work_folder}/ranges")
+        return Fetched(files, ranges, balanced=True)
+
+
+def list_tree(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
+    """``channel``, ``path``, ``modified_at`` and ``is_unlistable`` of all under a real folder."""
+    root = {"folder": F.lit(folder.rstrip("/")), "channel": F.lit(channel)}
+    roots = spark.range(1).withColumns(root).drop("id")
+    return FolderZone().list_trees(roots, new_work_folder(spark, "listing"))
+
+
+def read_landing_folder(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
+    """A folder tree as a table of files, for the audits that need each file whole."""
+    files = list_tree(spark, folder, channel).select("path", "channel", "modified_at")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _visit(files, _read_file, _CONTENT, tasks).drop("is_locked")
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it, taken literally."""
+    remote = re.fullmatch(r"(?s)((?!file:)[a-z][a-z0-9+]*://[^/]*)(.*)", path)
+    if not remote:
+        return fs.LocalFileSystem(), re.sub(r"\Afile:(//)?", "", path)
+    system, root = _connect(remote[1])
+    return system, root.rstrip("/") + remote[2]
+
+
+def _entries(folders: DataFrame, table: str | None = None) -> DataFrame:
+    """Listings are stored, so that all steps of a job see the folders in one state."""
+    return materialize(_visit(folders, _list_folder, _ENTRY), table)
 
 
 def _visit(
     places: DataFrame, visit: Callable[[dict], Iterator[dict]], added_columns: str, tasks: int = 0
 ) -> DataFrame:
     """Each row once for every dict that ``visit`` yields for it, with that dict's columns added."""
+    ship_package(places.sparkSession)
     schema = StructType([*places.schema, *StructType.fromDDL(added_columns)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -103,70 +149,97 @@ def _visit(
     return places.repartition(tasks, *places.columns).mapInArrow(visit_batches, schema)
 
 
-def _list_folder(place: dict, recursive: bool) -> Iterator[dict]:
-    system, inner_path = _resolve(place["folder"])
-    if system.get_file_info(inner_path).type != fs.FileType.Directory:
+def _list_folder(place: dict) -> Iterator[dict]:
+    plain = {"is_folder": False, "is_unlistable": False}
+    is_folder = has_files = False
+    try:
+        system, inner_path = file_system(place["folder"])
+        is_folder = system.get_file_info(inner_path).type == fs.FileType.Directory
+        for entry in _children(system, inner_path) if is_folder else ():
+            found = plain | {"path": f"{place['folder']}/{entry.base_name}"}
+            if entry.type == fs.FileType.Directory:
+                yield found | {"is_folder": True}
+            else:
+                has_files = True
+                yield found | {"modified_at": (entry.mtime_ns or 0) // 1000}
+    except _FAILURES:
+        if is_folder:
+            yield plain | {"path": place["folder"], "modified_at": 0, "is_unlistable": True}
+    else:
+        if is_folder and not has_files:
+            yield plain
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Links to folders might lead in circles."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
         return
-    files = [
-        {
-            "path": place["folder"] + entry.path.removeprefix(inner_path),
-            "modified_at": entry.mtime_ns // 1000,
-        }
-        for entry in system.get_file_info(fs.FileSelector(inner_path, recursive=recursive))
-        if entry.is_file
-    ]
-    yield from files or [{"path": None}]
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            name = entry.name.encode(errors="replace").decode()
+            try:
+                if entry.is_dir(follow_symlinks=False):
+                    yield fs.FileInfo(name, fs.FileType.Directory)
+                elif entry.is_file():
+                    yield fs.FileInfo(name, fs.FileType.File, mtime_ns=entry.stat().st_mtime_ns)
+            except OSError:
+                yield fs.FileInfo(name, fs.FileType.Unknown)
 
 
 def _measure(place: dict) -> Iterator[dict]:
-    system, inner_path = _resolve(place["path"])
+    """Whatever is there but is no plain file counts as one, which then proves unreadable."""
     try:
+        system, inner_path = file_system(place["path"])
         info = system.get_file_info(inner_path)
-    except OSError:
-        # There may be a file; reading it will tell, and report it as unreadable.
+    except _FAILURES:
         yield {"size": 0}
     else:
-        if info.is_file:
-            yield {"size": info.size}
+        if info.type != fs.FileType.NotFound:
+            yield {"size": info.size or 0}
 
 
 def _read_file(place: dict) -> Iterator[dict]:
     try:
         with _open(place["path"]) as stream:
-            yield {"content": stream.read()}
-    except OSError:
-        yield {"content": None}
+            content = stream.read()
+    except _FAILURES as failure:
+        yield _unread(failure)
+    else:
+        yield {"content": content, "is_locked": False}
 
 
-def _read_range(place: dict, length: int) -> Iterator[dict]:
-    """Blocks of the lines that start within a range. An empty one follows a file's final LF."""
-    start, end = place["range"] * length, (place["range"] + 1) * length
-    position, offset = place["range"] * _MOST_BLOCKS_PER_RANGE, start
+def _read_ranges(place: dict, length: int) -> Iterator[dict]:
+    start = place["start"]
+    stop = min(start + length * _RANGES_PER_READ, place["size"])
     try:
-        with io.BufferedReader(_open(place["path"]), _BLOCK_BYTES) as stream:
-            stream.seek(max(start - 1, 0))
-            block = stream.readline(length) if start else b"\n"
-            offset = stream.tell()
-            while block.endswith(b"\n") and offset < end:
-                block = stream.read(min(_BLOCK_BYTES, end - offset) - 1) + stream.readline()
-                yield {"position": position, "offset": offset, "content": block}
-                position, offset = position + 1, offset + len(block)
-    except OSError:
-        yield {"position": position, "offset": offset, "content": None}
+        with _open(place["path"]) as stream:
+            if stream.size() != place["size"]:
+                raise OSError("the file is changing")
+            content = stream.read_at(min(stop + LONGEST_TAIL, place["size"]) - start, start)
+    except _FAILURES as failure:
+        yield {"position": start // length, "offset": start} | _unread(failure)
+        return
+    for at in range(0, stop - start, length):
+        yield {
+            "position": (start + at) // length,
+            "offset": start + at,
+            "content": content[at : at + length],
+            "ahead": content[at + length : at + length + LONGEST_TAIL],
+            "is_locked": False,
+        }
 
 
-def _open(path: str) -> pa.NativeFile:
-    system, inner_path = _resolve(path)
-    return system.open_input_file(inner_path)
+def _unread(failure: Exception) -> dict:
+    return {"content": None, "is_locked": isinstance(failure, PermissionError)}
 
 
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it, taken literally."""
-    remote = re.fullmatch(r"(?s)((?!file:)[a-z][a-z0-9+]*://[^/]*)(.*)", path)
-    if not remote:
-        return fs.LocalFileSystem(), re.sub(r"\Afile:(//)?", "", path)
-    system, root = _connect(remote[1])
-    return system, root.rstrip("/") + remote[2]
+def _open(path: str) -> pa.NativeFile:
+    system, inner_path = file_system(path)
+    # Opening a pipe would wait for ever.
+    if isinstance(system, fs.LocalFileSystem) and not system.get_file_info(inner_path).is_file:
+        raise OSError(f"{path} is not a file")
+    return system.open_input_file(inner_path)
 
 
 @cache

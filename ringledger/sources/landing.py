@@ -1,65 +1,73 @@
 """Landing zones: where delivered files wait to be loaded.
 
 Jobs first decide from names and the ledger which files they need, and only then ask for bytes.
-``TableZone`` answers from a table of files, and ``folders.FolderZone`` from real folders.
+``TableZone`` answers from a table of files, ``archive.ArchiveZone`` from a table of byte ranges and
+``folders.FolderZone`` from real folders.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.paths import folder_of
-from ringledger.sources.bulk_files import read_raw_blocks
+from ringledger.operators.skew import sieve
+from ringledger.sources.bulk_files import read_ranges
 from ringledger.sources.csv_files import read_rows
 from ringledger.sources.dialects import AnyDialect, reads_in
-from ringledger.storage import literal_path
+
+# Files that are too large for one task are shared in ranges of this size, which must be even.
+RANGE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Fetched:
-    """The bytes of some files; null where they cannot be read, as while a sender locks a file.
+    """The bytes of some files, with their ``path`` and ``channel``.
 
-    ``files`` has ``path``, ``channel`` and the whole ``content``. Files too large for one task
-    are in ``blocks`` instead, where ``content`` is some whole lines with their LFs, ``offset`` its
-    first byte's place in the file, and ``position`` a number that rises from block to block.
+    ``content`` is null where it cannot be read, and ``is_locked`` tells if permission was denied.
+    ``files`` holds whole files. ``ranges`` holds those that are too large for one task, each range
+    with its ``position`` in the file, its byte ``offset`` and the few bytes ``ahead`` of it.
 
     ``balanced`` files are not shuffled. One task takes each from its bytes to its staged rows, so a
     task that runs again cannot mix two versions of a file that has changed meanwhile.
     """
 
-    files: DataFrame
-    blocks: DataFrame | None = None
+    files: DataFrame | None = None
+    ranges: DataFrame | None = None
     balanced: bool = False
 
     def rows(self, dialect: AnyDialect, work_folder: str) -> DataFrame:
         """What ``csv_files.read_rows`` gives, however the files were divided."""
-        rows = read_rows(self.files, dialect, self.balanced)
-        if self.blocks is None:
-            return rows
-        for number, one in enumerate(dialect.variants):
-            blocks = self.blocks.where(reads_in(dialect, one))
-            example = blocks.select("channel").first()
-            if example:
-                more = read_raw_blocks(blocks, one, f"{work_folder}/large-{number}")
-                rows = rows.unionByName(more.withColumn("channel", F.lit(example.channel)))
-        return rows
-
-
-class LandingZone(Protocol):
+        parts = [] if self.files is None else [read_rows(self.files, dialect, self.balanced)]
+        for number, one in enumerate(() if self.ranges is None else dialect.variants):
+            ranges = self.ranges.where(reads_in(dialect, one))
+            example = ranges.select("channel").first()
+            if example or not parts:
+                rows = read_ranges(ranges, one, f"{work_folder}/large-{number}")
+                channel = F.lit(example and example.channel).cast("string")
+                parts.append(rows.withColumn("channel", channel))
+        fault = F.when(F.col("is_locked"), "locked").otherwise(F.col("header_fault"))
+        return reduce(DataFrame.unionByName, parts).withColumn("header_fault", fault)
+
+
+class FileSource(Protocol):
+    def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
+        """Each file at a ``path`` of the input once, and maybe others. May keep work tables."""
+
+
+class LandingZone(FileSource, Protocol):
     def list_folders(self, folders: DataFrame) -> DataFrame:
         """``folder``, ``path`` and ``modified_at`` of at least the files in each given ``folder``.
 
-        A folder that exists but directly holds no file gives one row with a null path.
+        A folder that exists but directly holds no file gives one row with a null path. One that
+        cannot be listed gives one row with its own path, for which ``is_unlistable`` is true.
         """
 
     def locate(self, paths: DataFrame) -> DataFrame:
         """Each ``path`` of the input at which there is a file, once."""
 
-    def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
-        """Each file at a ``path`` of the input, once. May keep tables in the work folder."""
-
 
 class TableZone:
     """A zone given as a table with one row per ``path``, its ``channel`` and its ``content``."""
@@ -68,30 +76,13 @@ class TableZone:
         self._files = files
 
     def list_folders(self, folders: DataFrame) -> DataFrame:
-        return self._files.select(folder_of("path").alias("folder"), "path", "modified_at")
+        listing = self._files.select(folder_of("path").alias("folder"), "path", "modified_at")
+        return listing.withColumn("is_unlistable", F.lit(False))
 
     def locate(self, paths: DataFrame) -> DataFrame:
-        return self._at(paths).select("path")
+        return self._files.select("path").join(paths.select("path").distinct(), "path", "left_semi")
 
     def fetch(self, paths: DataFrame, work_folder: str) -> Fetched:
-        return Fetched(self._at(paths).select("path", "channel", "content"))
-
-    def _at(self, paths: DataFrame) -> DataFrame:
-        return self._files.join(paths.select("path").distinct(), "path", "left_semi")
-
-
-def read_landing_folder(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
-    """A whole folder tree as a table of files, for audits that look at every file's bytes.
-
-    As everywhere in Spark, names that start with a dot or an underscore are not listed.
-    """
-    files = spark.read.format("binaryFile").load(literal_path(folder), recursiveFileLookup=True)
-    return as_landing_table(files, channel)
-
-
-def as_landing_table(binary_files: DataFrame, channel: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or streaming, as a table of files."""
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
-    return binary_files.select(
-        "path", F.lit(channel).alias("channel"), in_utc.alias("modified_at"), "content"
-    )
+        """A join would shuffle every file's bytes. The few extra files of a sieve load nothing."""
+        files = sieve(self._files.select("path", "channel", "content"), paths, "path")
+        return Fetched(files.withColumn("is_locked", F.lit(False)))

@@ -18,6 +18,13 @@ SCHEMAS = {
         "requested_at timestamp_ntz"
     ),
     "charset_samples": "sample_id bigint, content binary, charset string, held_out boolean",
+    "file_blocks": (
+        "block_id bigint, path string, channel string, stated_charset string, "
+        "byte_offset bigint, content binary"
+    ),
+    "file_locks": (
+        "lock_id bigint, path string, locked_from timestamp_ntz, locked_until timestamp_ntz"
+    ),
 }
 
 

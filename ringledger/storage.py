@@ -4,6 +4,8 @@ Intermediate results are written as Parquet under ``spark.checkpoint.dir``. They
 executor, and reading them back prunes columns and tells the planner their true size.
 """
 
+import errno
+import os
 import re
 import tempfile
 import uuid
@@ -11,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +23,8 @@ class Location:
     """A path on any file system that the session's Hadoop configuration knows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -57,6 +61,26 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> bool:
+        """Rename in one step; false if the target exists. Of racing folders, one gets there."""
+        if self.qualified().startswith("file:"):
+            # Hadoop's local file system falls back on copying, which is not atomic.
+            return _rename_locally(self.absolute(), target.absolute())
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        self._files.mkdirs(target._path.getParent())
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        no_overwriting = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            context.rename(self._path, target._path, no_overwriting)
+        except Py4JJavaError:
+            if target.exists() and self.exists():
+                return False
+            raise
+        return True
+
 
 def literal_path(path: str) -> str:
     """A path for Spark's readers, which would take some of its characters for wildcards."""
@@ -68,16 +92,32 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A new folder under a name that this run made up. The library deletes no other kind."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._location = Location(spark, path)
+        if self._location.exists():
+            raise FileExistsError(path)
+        self._location.make_folder()
+
+    def delete(self) -> None:
+        self._location._files.delete(self._location._path, True)
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new work folder that is removed again at the end of the block."""
-    folder = new_work_folder(spark, "scratch")
-    location = Location(spark, folder)
-    location._files.mkdirs(location._path)
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """A new work folder that is removed again at the end of the block.
+
+    To rename what is written there, put it ``inside`` a folder on the target's file system.
+    """
+    hidden = inside and f"{inside}/_scratch-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, hidden or new_work_folder(spark, "scratch"))
     try:
-        yield folder
+        yield folder.path
     finally:
-        location._files.delete(location._path, True)
+        folder.delete()
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
@@ -88,7 +128,7 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return read_parquet(spark, path, frame.schema)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a known schema, which spares Spark the job that would infer it."""
     return spark.read.schema(schema).parquet(literal_path(path))
 
@@ -99,6 +139,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _rename_locally(source: str, target: str) -> bool:
+    if os.path.isfile(target):
+        return False
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    try:
+        os.rename(source, target)
+    except OSError as failure:
+        if failure.errno in (errno.EEXIST, errno.ENOTEMPTY):
+            return False
+        raise
+    return True
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,5 +1,7 @@
 """Streaming jobs on raw rows. They keep no state per key, so no row is ever too late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,11 +14,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from ringledger.jobs.export import write_daily_exports
+from ringledger.jobs.export import by_daily_export, daily_export_name
 from ringledger.operators.cleaning import clean_and_count_faults, to_calls
 from ringledger.operators.slices import reporting_view
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, COMMENT_COLUMN, RAW_CALL_SCHEMA
-from ringledger.storage import materialize, scratch_folder
+from ringledger.sinks.csv_exports import extend_exports, stage_exports
+from ringledger.storage import materialize, read_parquet, scratch_folder
 from ringledger.streaming.runner import StreamingJob
 
 _SORTED_ROW_SCHEMA = StructType(
@@ -71,8 +74,8 @@ class CallCleaning(StreamingJob):
 class DailyExports(StreamingJob):
     """Keeps a CSV export per call day under ``<folder>/exports``.
 
-    Each batch adds a sub-folder to the exports of the days that it touches. A late call thus costs
-    one small file, not a rewrite of its day, and a replayed batch replaces only its own files.
+    Each batch adds files to the exports of the days that it touches, so a late call costs one small
+    file and not a rewrite of its day. They are staged first, and a replay moves only what is left.
     """
 
     def summary(self) -> DataFrame:
@@ -84,18 +87,18 @@ class DailyExports(StreamingJob):
         )
 
     def export_batch(self, raw_calls: DataFrame, batch_id: int) -> None:
-        calls = to_calls(raw_calls, "received_at").withColumn("batch", F.lit(batch_id))
-        dated = reporting_view(calls).where(F.isnotnull("call_day"))
-        days = dated.groupBy("batch", "call_day").agg(
-            F.count("*").alias("row_count"),
-            F.max("datetime_appel").alias("last_call"),
-            F.max("received_at").alias("last_received"),
-        )
         with scratch_folder(self.spark) as scratch:
-            days = materialize(days, f"{scratch}/days")
-            rows = calls.drop("received_at")
-            write_daily_exports(rows, days, f"{self.folder}/exports", subfolders=["batch"])
-            self._write_batch(days, "days")
+            calls = materialize(to_calls(raw_calls, "received_at"), f"{scratch}/calls")
+            days = reporting_view(calls).where(F.isnotnull("call_day")).groupBy("call_day").agg(
+                F.count("*").alias("row_count"),
+                F.max("datetime_appel").alias("last_call"),
+                F.max("received_at").alias("last_received"),
+            )
+            noted = self._once("days", batch_id, days.write.parquet)
+            days = read_parquet(calls.sparkSession, noted, _DAY_SCHEMA)
+            rows = by_daily_export(calls.drop("received_at"), days)
+            staging = self._once("staged", batch_id, partial(stage_exports, rows))
+        extend_exports(staging, days.select(daily_export_name()), f"{self.folder}/exports")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.export_batch)

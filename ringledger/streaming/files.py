@@ -3,46 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from ringledger.functions.paths import is_csv
-from ringledger.jobs.ingest import by_arrival
+from ringledger.jobs.ingest import REAL_FOLDERS, by_arrival, csv_files
 from ringledger.jobs.loading import StoredLoad, store_files
 from ringledger.sinks.warehouse import OUTCOME_SCHEMA, Warehouse
 from ringledger.sources.dialects import BY_CHANNEL, AnyDialect
-from ringledger.sources.folders import FolderZone
-from ringledger.sources.landing import TableZone, as_landing_table
-from ringledger.storage import literal_path
+from ringledger.sources.landing import TableZone
+from ringledger.storage import materialize, scratch_folder
 from ringledger.streaming.runner import StreamingJob
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_OUTCOME_SCHEMA = StructType(
+    [
+        *OUTCOME_SCHEMA,
+        StructField("verdict", StringType()),
+        StructField("modified_at", TimestampNTZType()),
+        StructField("load_id", StringType()),
+    ]
+)
 
-_OUTCOME_SCHEMA = StructType([*OUTCOME_SCHEMA, StructField("load_id", StringType())])
+# What makes an arrival. A file that is mended in its place arrives again.
+_ARRIVAL = ["path", "modified_at"]
+# These may pass without the file changing.
+_PASSING_FAULTS = ("locked", "unreadable")
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, channel: str = "local", files_per_batch: int = 100_000
-) -> DataFrame:
-    """The files that appear under a real folder, as a stream of notices without their bytes.
+def watch_folder(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
+    """A stream that has ``FileIngest`` look through a real folder tree once for each trigger.
 
-    Senders must finish a file under a hidden name or another suffix and then rename it.
+    Spark's own file source would miss empty, hidden, mended and unlocked files. Senders must finish
+    a file under another suffix and then rename it.
     """
-    notices = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # By default, Spark passes over files that are a week older than the newest.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(folder))
-    )
-    return as_landing_table(notices, channel).drop("content")
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return ticks.select(F.lit(folder.rstrip("/")).alias("folder"), F.lit(channel).alias("channel"))
 
 
 class FileIngest(StreamingJob):
     """Runs the batch load on each micro-batch of arrivals: ``path``, ``channel``, ``modified_at``.
 
-    Arrivals bring their ``content`` or have it read from their path. The ledger is the only state,
-    so no file is too late and batch jobs can load into the same warehouse between runs.
+    Arrivals bring their ``content`` or have it read from their path. A row that names a ``folder``
+    instead stands for the files under it that have no lasting outcome yet. Only the ledger says
+    what is loaded, so no file is too late and other jobs can load into the warehouse at any time.
 
     A batch stores its rows, then records its outcomes, then enters its names. Replayed after a
     stop, it starts over if no outcomes were recorded, and otherwise only repeats the entry.
@@ -54,26 +55,37 @@ class FileIngest(StreamingJob):
         self.dialect = dialect
 
     def outcomes(self) -> DataFrame:
-        """One row for every CSV file that has arrived."""
-        return self._read("outcomes", _OUTCOME_SCHEMA)
+        """The latest outcome of every arrival of a CSV file."""
+        finished = self.warehouse.of_finished_loads(self._read("outcomes", _OUTCOME_SCHEMA))
+        latest = F.max_by(F.struct(*_OUTCOME_SCHEMA.names), "load_id").alias("latest")
+        return self.warehouse.confirmed(finished).groupBy(*_ARRIVAL).agg(latest).select("latest.*")
 
     def load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        self.store_batch(arrivals, batch_id).commit()
+        if load := self.store_batch(arrivals, batch_id):
+            load.commit()
 
-    def store_batch(self, arrivals: DataFrame, batch_id: int) -> StoredLoad:
+    def store_batch(self, arrivals: DataFrame, batch_id: int) -> StoredLoad | None:
         recorded = self._read(f"outcomes/batch={batch_id}", _OUTCOME_SCHEMA)
         earlier_run = recorded.select("load_id").first()
         if earlier_run:
             return StoredLoad(self.warehouse, earlier_run.load_id, recorded)
 
-        zone = TableZone(arrivals) if "content" in arrivals.columns else FolderZone()
-        attempts = by_arrival(arrivals.where(is_csv("path")))
-        load = store_files(self.warehouse, attempts, zone, self.dialect)
+        zone = TableZone(arrivals) if "content" in arrivals.columns else REAL_FOLDERS
+        with scratch_folder(self.spark) as scratch:
+            if "folder" not in arrivals.columns:
+                arrivals = csv_files(arrivals)
+            elif (arrivals := self._new_under(arrivals, scratch)).isEmpty():
+                return None
+            load = store_files(self.warehouse, by_arrival(arrivals), zone, self.dialect)
         outcomes = load.outcomes.withColumn("load_id", F.lit(load.load_id))
-        self._write_batch(
-            outcomes.select(*_OUTCOME_SCHEMA.names, F.lit(batch_id).alias("batch")), "outcomes"
-        )
+        self._once("outcomes", batch_id, outcomes.select(*_OUTCOME_SCHEMA.names).write.parquet)
         return load
 
+    def _new_under(self, folders: DataFrame, scratch: str) -> DataFrame:
+        may_pass = F.coalesce(F.col("verdict").isin(*_PASSING_FAULTS), F.lit(False))
+        settled = self._read("outcomes", _OUTCOME_SCHEMA).where(~may_pass)
+        present = csv_files(REAL_FOLDERS.list_trees(folders, scratch))
+        return materialize(present.join(settled, _ARRIVAL, "left_anti"), f"{scratch}/new")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.load_batch)

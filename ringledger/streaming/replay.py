@@ -3,33 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.storage import literal_path
+from ringledger.storage import Location, literal_path
 
 
 class Replay:
-    """Copies a table, unchanged, into an inbox folder in waves of about equal size.
+    """Delivers a table, unchanged, into an inbox under ``folder`` in waves of about equal size.
 
-    ``order`` is numeric; rows that are equal in it share a wave. Run the job between deliveries, so
-    that it never sees half a wave.
+    ``order`` is numeric; rows that are equal in it share a wave. All waves are written in one pass,
+    and each is delivered by a rename, so the job never sees half of one.
     """
 
-    def __init__(self, table: DataFrame, order: Column, inbox: str, waves: int):
+    def __init__(self, table: DataFrame, order: Column, folder: str, waves: int):
         if waves < 1:
             raise ValueError("a replay needs at least one wave")
-        self._table = table
-        self._inbox = inbox
+        self._spark, self._schema = table.sparkSession, table.schema
+        self._folder = folder
         self._delivered = 0
         position = order.cast("double")
         shares = [wave / waves for wave in range(1, waves)]
         cuts = table.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-        self._wave = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        wave = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        table.withColumn("_wave", wave).write.partitionBy("_wave").parquet(f"{folder}/waiting")
+        Location(self._spark, f"{folder}/inbox").make_folder()
 
-    def deliver_next(self) -> None:
-        wave = self._table.where(self._wave == self._delivered)
-        wave.write.parquet(self._inbox, mode="append")
+    def deliver_next(self) -> bool:
+        """Deliver a wave, and tell whether it had any rows."""
+        wave = Location(self._spark, f"{self._folder}/waiting/_wave={self._delivered}")
         self._delivered += 1
+        target = Location(self._spark, f"{self._folder}/inbox/{self._delivered}")
+        return wave.exists() and wave.move_to(target)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream, with the table's schema."""
-        reader = self._table.sparkSession.readStream.schema(self._table.schema)
-        return reader.parquet(literal_path(self._inbox))
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(literal_path(f"{self._folder}/inbox"))

@@ -1,12 +1,13 @@
 """What the streaming jobs share: a folder for their progress, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ringledger.storage import Location, empty_table, read_parquet
+from ringledger.storage import Location, empty_table, read_parquet, scratch_folder
 
 
 class StreamingJob(ABC):
@@ -37,7 +38,11 @@ class StreamingJob(ABC):
             return read_parquet(self.spark, path, schema).select(*schema.names)
         return empty_table(self.spark, schema)
 
-    def _write_batch(self, rows: DataFrame, table: str) -> None:
-        """Make rows with a ``batch`` column that batch's part of a table, all at once."""
-        writer = rows.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.folder}/{table}", mode="overwrite")
+    def _once(self, table: str, batch_id: int, write: Callable[[str], None]) -> str:
+        """The folder of a batch's part of a table. ``write`` fills it if no earlier try has."""
+        path = f"{self.folder}/{table}/batch={batch_id}"
+        if not Location(self.spark, path).exists():
+            with scratch_folder(self.spark, inside=self.folder) as scratch:
+                write(f"{scratch}/part")
+                Location(self.spark, f"{scratch}/part").move_to(Location(self.spark, path))
+        return path

@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pytest
 
-import ringledger
 from ringledger.session import build_session
 from ringledger.sinks.warehouse import Warehouse
 from tests.odd_tables import write_with_odd_rows
 
+# No result may depend on the time zone, so this one has an offset and summer time.
+ZONE = "Europe/Paris"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -18,11 +20,10 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    library = Path(ringledger.__file__).parent.parent
-    os.environ["PYTHONPATH"] = os.pathsep.join([str(library), os.environ.get("PYTHONPATH", "")])
     jvm_options = [
         "-XX:+UseParallelGC",
         "-XX:ReservedCodeCacheSize=512m",
+        f"-Duser.timezone={ZONE}",
         f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
     ]
     session = build_session(
@@ -31,8 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # No result may depend on the time zone, so this one has an offset and summer time.
-            "spark.sql.session.timeZone": "Europe/Paris",
+            "spark.sql.session.timeZone": ZONE,
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(jvm_options),
         },
@@ -44,6 +44,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pandas.io.parsers.readers import STR_NA_VALUES
 
+from ringledger.functions.charsets import SENDER_CHARSETS
 from ringledger.schema import CALL_IDENTITY, INTEGER_COLUMNS, RAW_COLUMNS
 
 
@@ -64,7 +65,8 @@ def fits(content: bytes, charset: str) -> bool:
 
 
 def decode(content: bytes, charset: str, errors: str = "strict") -> str:
-    return codecs.decode(content, "utf-8-sig" if charset == "utf-8" else charset, errors)
+    mark = "\ufeff".encode(charset) if charset.startswith("utf") else b""
+    return codecs.decode(content.removeprefix(mark), charset, errors)
 
 
 def parse(text: str, remote: bool = False) -> tuple[list[list[str]], bool]:
@@ -163,10 +165,10 @@ class Reading:
         return [clean(row) for row in self.rows]
 
 
-def read(content: bytes | None, form: Form) -> Reading:
+def read(content: bytes | None, form: Form, charset: str | None = None) -> Reading:
     if content is None:
         return Reading("unreadable")
-    charset = charset_of(content, form.sample)
+    charset = charset or charset_of(content, form.sample)
     text = decode(content, charset, "ignore" if form.remote else "replace")
     records, is_broken = parse(cut_at_comment(text) if form.remote else text, form.remote)
     if is_broken or not records:
@@ -197,6 +199,25 @@ def _cells(header: list[str], record: list[str], form: Form) -> dict[str, str |
     return {name: cells.get(name) for name in RAW_COLUMNS}
 
 
+@dataclass
+class ArchivedFile:
+    path: str
+    channel: str
+    charset: str | None
+    content: bytes | None = b""
+
+
+def archived_files(blocks) -> list[ArchivedFile]:
+    """The files that blocks add up to, by path, each with its stated charset if that is known."""
+    files = {}
+    for block in sorted(blocks, key=lambda one: (one.path, one.byte_offset, one.block_id)):
+        stated = block.stated_charset if block.stated_charset in SENDER_CHARSETS else None
+        file = files.setdefault(block.path, ArchivedFile(block.path, block.channel, stated))
+        fits_on = file.content is not None and block.byte_offset == len(file.content)
+        file.content = file.content + block.content if fits_on else None
+    return list(files.values())
+
+
 @dataclass(frozen=True)
 class Outcome:
     status: str
@@ -218,7 +239,8 @@ class Loader:
             return Outcome("skipped")
         if path not in self.files:
             return Outcome(if_absent)
-        reading = read(self.files[path].content, form or own_form(self.files[path]))
+        file = self.files[path]
+        reading = read(file.content, form or own_form(file), getattr(file, "charset", None))
         if reading.verdict != "sound":
             return Outcome("error")
         self.loaded[name] = reading

@@ -1,12 +1,14 @@
 """Awkward rows to add to a folder of tables. All names, numbers and damaged texts are made up."""
 
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ringledger.functions.charsets import SENDER_CHARSETS
 from ringledger.schema import CALL_IDENTITY, INTEGER_COLUMNS, RAW_COLUMNS
 
 MARKERS = ["", " ", "NA", " NA", "NULL", "null", "#N/A", "\u3000nan\x1f", "\u200b"]
@@ -84,6 +86,8 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         ],
         "export_requests": _export_requests(),
         "charset_samples": [{"content": b"", "held_out": held_out} for held_out in (True, False)],
+        "file_blocks": _file_blocks(Random(2)),
+        "file_locks": _file_locks(),
     }
     for name, rows in added.items():
         table = pq.read_table(source / f"{name}.parquet")
@@ -194,3 +198,48 @@ def _export_requests() -> list[dict]:
         {"kind": kind, "lower_bound": lower, "upper_bound": upper, "requested_at": MOMENTS[1]}
         for kind, lower, upper in requests
     ]
+
+
+def _file_blocks(random: Random) -> list[dict]:
+    files = [(content, None) for content in CONTENTS[1:]]
+    for charset in (*SENDER_CHARSETS, "UTF-8"):
+        text = random_file(random).decode("utf-8", "ignore")
+        files.append((text.encode(charset, "replace") + random.choice([b"", b"\x81"]), charset))
+    blocks = []
+    for number, (content, charset) in enumerate(files * 2):
+        cuts = sorted(random.choices(range(len(content) + 1), k=4))
+        channel = ("local", "remote")[number >= len(files)]
+        file = {"path": f"/odd/blocks/{number}", "channel": channel, "stated_charset": charset}
+        blocks += [
+            {**file, "byte_offset": start, "content": content[start:stop]}
+            for start, stop in pairwise([0, *cuts, len(content)])
+        ]
+    misfits = {"gap": (0, 7), "overlap": (0, 5), "repeat": (0, 0), "late": (1, 7), "early": (-6, 0)}
+    return blocks + [
+        {"path": f"/odd/{name}", "channel": "local", "byte_offset": offset, "content": b"agent\n"}
+        for name, offsets in misfits.items()
+        for offset in offsets
+    ]
+
+
+def _file_locks() -> list[dict]:
+    start, minute, instant = datetime(2027, 1, 5, 7, 42), timedelta(minutes=1), timedelta.resolution
+    periods = [
+        (0, start, start + 20 * minute),
+        (1, start - minute, start + 20 * minute + instant),
+        (1, start + 25 * minute, start + 45 * minute),
+        (1, start + 80 * minute, None),
+        (2, start + instant, None),
+        (2, start + minute, start - minute),
+        (3, start, start + minute),
+        (3, start + 20 * minute, None),
+        (4, datetime(1900, 1, 1), datetime(2027, 3, 28, 2, 10)),
+    ]
+    return [
+        {
+            "path": f"{FOLDERS[folder]}/2027-01-04_odd.csv",
+            "locked_from": since,
+            "locked_until": until,
+        }
+        for folder, since, until in periods * 2
+    ]

@@ -11,18 +11,19 @@ from ringledger.operators.records import split_blocks
 from tests import model
 from tests.support import frame, tuples
 
-# Made-up scraps of CSV that give sound and damaged texts. A bar is an LF between two blocks.
+# Made-up scraps of CSV that give sound and damaged texts. A bar is the line end between two blocks.
 SCRAPS = ["a", " ", ",", '"', ',"', '",', '""', "\\", "\r", "\n", "|", "|", "|"]
 
 
 @pytest.mark.parametrize(("syntax", "remote"), [(BACKSLASH_SYNTAX, False), (LENIENT_SYNTAX, True)])
-def test_blocks_give_the_records_of_the_whole_text(spark, tmp_path, syntax, remote):
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_blocks_give_the_records_of_the_whole_text(spark, tmp_path, syntax, remote, line_end):
     random = Random(5)
     texts = {"".join(random.choices(SCRAPS, k=random.randrange(16))) for _ in range(20_000)}
     rows = [(text, *block) for text in texts for block in enumerate(text.split("|"))]
     blocks = frame(spark, "file_name string, position bigint, text string", rows)
 
-    runs = split_blocks(blocks, syntax, str(tmp_path))
+    runs = split_blocks(blocks.withColumn("line_end", F.lit(line_end)), syntax, str(tmp_path))
     fields = F.transform("records", lambda one: F.when(~syntax.is_broken(one), syntax.fields(one)))
     in_order = sorted(tuples(runs.select("file_name", "position", fields)))
 
@@ -31,5 +32,5 @@ def test_blocks_give_the_records_of_the_whole_text(spark, tmp_path, syntax, remo
         for text, own in groupby(in_order, lambda run: run[0])
     }
     for text in texts:
-        records, is_broken = model.parse(text.replace("|", "\n"), remote)
+        records, is_broken = model.parse(text.replace("|", line_end), remote)
         assert None in found[text] if is_broken else found[text] == records, repr(text)

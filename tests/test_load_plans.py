@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.plans import loads, streams
+from ringledger.jobs.ingest import RETRY_INTERVAL
+from ringledger.plans import exports, loads, streams
 from ringledger.plans.defaults import FIRST_OPEN_DAY, LAST_OPEN_DAY, RUN_TIME
 from ringledger.schema import CALL_COLUMNS
 from tests import model
@@ -110,6 +111,23 @@ def test_ingest_remote_yesterday(spark, data_dir, loader):
     assert_same_rows(without_messages(loads.ingest_remote_yesterday(spark, data_dir)), expected)
 
 
+def test_retry_locked_files(spark, data_dir, loader):
+    locks = table_rows(data_dir, "file_locks")
+    last_release = max(lock.locked_until or RUN_TIME for lock in locks)
+    feeds = daily_paths(data_dir, LAST_OPEN_DAY, "remote")
+    waiting = {feed: path for feed, path in feeds if name_of(path) not in loader.known_names}
+    expected = [(feed, "skipped", 0, None, None) for feed, _ in feeds if feed not in waiting]
+    for retries in range((last_release - RUN_TIME) // RETRY_INTERVAL + 2):
+        now = RUN_TIME + retries * RETRY_INTERVAL
+        held = (one for one in locks if one.locked_from <= now < (one.locked_until or now.max))
+        locked = {one.path for one in held}
+        for feed in [feed for feed, path in waiting.items() if path not in locked]:
+            outcome = loader.attempt(waiting.pop(feed), REMOTE)
+            expected.append((feed, outcome.status, retries + 1, now, outcome.row_count))
+    expected += [(feed, "waiting", None, None, None) for feed in waiting]
+    assert_same_rows(loads.retry_locked_files(spark, data_dir), expected)
+
+
 def test_backfill_missed_days(spark, data_dir, loader):
     expected = []
     for offset in range((LAST_OPEN_DAY - FIRST_OPEN_DAY).days + 1):
@@ -149,6 +167,71 @@ def test_ingest_bulk_files(spark, data_dir, loader):
     assert_same_rows(loads.ingest_bulk_files(spark, data_dir), expected)
 
 
+def archive_loader(data_dir):
+    archived = model.archived_files(table_rows(data_dir, "file_blocks"))
+    loader = model.Loader(archived, table_rows(data_dir, "imported_files"))
+    for file in archived:
+        loader.attempt(file.path)
+    return loader
+
+
+def test_ingest_oversized_files(spark, data_dir):
+    expected = archive_loader(data_dir).calls()
+    assert_same_rows(loads.ingest_oversized_files(spark, data_dir), expected)
+
+
+def test_ingest_detected_charsets(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    loader, found = archive_loader(data_dir), {}
+    for name, *call, encoding in tuples(loads.ingest_detected_charsets(spark, data_dir)):
+        found.setdefault((name, encoding), Counter())[tuple(call)] += 1
+
+    for (name, encoding), calls in found.items():
+        namesakes = (file for file in loader.files.values() if name_of(file.path) == name)
+        readings = (model.read(one.content, model.own_form(one), encoding) for one in namesakes)
+        assert calls == Counter(next(one for one in readings if one.verdict == "sound").calls)
+    stated = {name_of(file.path) for file in loader.files.values() if file.charset}
+    stated &= loader.loaded.keys()
+    by_name = {name: calls for (name, _), calls in found.items()}
+    right = [by_name.get(name, {}) == Counter(loader.loaded[name].calls) for name in stated]
+    assert sum(right) >= 0.8 * len(right) > 0
+
+
+def test_ingest_concurrent_loads(spark, data_dir, files, loader, stored_calls):
+    loader.sweep(files)
+    rows_of = Counter(call[0] for call in stored_calls)
+    ledger = tuples(loads.ingest_concurrent_loads(spark, data_dir))
+
+    ids = {name: import_id for name, import_id, _, _ in ledger}
+    assert len(set(ids.values())) == len(ledger)
+    old = table_rows(data_dir, "imported_files")
+    expected = [(entry.file_name, entry.import_id, 0, rows_of[entry.file_name]) for entry in old]
+    expected += [(name, ids[name], 1, len(one.rows)) for name, one in loader.loaded.items()]
+    assert_same_rows(ledger, expected)
+
+
+def test_ingest_into_database(spark, data_dir, files, loader, stored_calls):
+    loader.sweep(files)
+    kept = [call for call in stored_calls if call[0] not in loader.loaded]
+    expected = [(*call, call[0] in loader.known_names) for call in kept]
+    expected += [(*call, True) for call in loader.calls()]
+    assert_same_rows(exports.ingest_into_database(spark, data_dir), expected)
+
+
+def test_compact_call_table(spark, data_dir, files, stored_calls):
+    expected = []
+    for entry in table_rows(data_dir, "imported_files"):
+        namesakes = [file for file in files if name_of(file.path) == entry.file_name]
+        latest = max(namesakes, key=lambda file: file.modified_at, default=None)
+        is_new = latest and latest.modified_at > entry.imported_at
+        reading = is_new and model.read(latest.content, model.own_form(latest))
+        if reading and reading.verdict == "sound":
+            expected += [(entry.file_name, *call) for call in reading.calls]
+        else:
+            expected += [call for call in stored_calls if call[0] == entry.file_name]
+    assert_same_rows(loads.compact_call_table(spark, data_dir), expected)
+
+
 def test_ingest_restart(spark, data_dir, files, loader, stored_calls):
     loader.sweep(files)
     committed = [call for call in stored_calls if call[0] in loader.known_names]

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from ringledger.jobs import ingest
 from ringledger.operators.validation import check_rows, judge_files
 from ringledger.schema import RAW_COLUMNS
-from ringledger.sources import dialects
-from ringledger.sources.folders import FolderZone
+from ringledger.sinks.warehouse import Warehouse
+from ringledger.sources import dialects, folders
+from ringledger.sources.archive import ArchiveZone
+from ringledger.sources.folders import FolderZone, list_tree, read_landing_folder
+from ringledger.sources.tables import SCHEMAS
 from ringledger.storage import materialize
+from ringledger.streaming.files import FileIngest, watch_folder
 from tests import model, odd_tables
 from tests.support import assert_same_rows, frame, tuples, write_files
 
@@ -62,12 +66,56 @@ def test_a_redelivery_replaces_its_rows_once(spark, warehouse, tmp_path):
         os.utime(folder / name, (later, later))
 
     def reload():
-        return statuses(ingest.reload_redelivered(warehouse, ingest.list_tree(spark, str(folder))))
+        return statuses(ingest.reload_redelivered(warehouse, list_tree(spark, str(folder))))
 
     assert reload() == {"a.csv": "replaced", "b.csv": "replaced", "c.csv": "error"}
     assert reload() == {"c.csv": "error"}
     assert agents(warehouse) == [("a.csv", "new"), ("c.csv", "old"), ("d.csv", "old")]
     assert warehouse.ledger().count() == 4
+    logged = warehouse.outcomes().groupBy("status").count()
+    assert_same_rows(logged, [("success", 4), ("replaced", 2), ("error", 2)])
+
+
+def test_a_bad_target_gives_one_outcome_and_stops_no_other(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"fine.csv": "agent\nA\n"})
+    targets = [f"{folder}/{'x' * 300}", "nowhere://host/a.csv", f"{folder}/nul\0", folder]
+    requests = frame(spark, "request_id bigint, target string", enumerate(targets))
+
+    outcomes = ingest.ingest_paths(warehouse, requests).select("request_id", "status")
+
+    assert_same_rows(outcomes, enumerate(["error", "error", "error", "success"]))
+
+
+def test_a_folder_that_cannot_be_listed_is_an_error(spark, warehouse, tmp_path, monkeypatch):
+    def refuse(folder):
+        raise PermissionError(folder)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(os, "scandir", refuse)
+        [found] = folders._list_folder({"folder": str(tmp_path)})
+
+    class Refusing(FolderZone):
+        def list_folders(self, wanted):
+            return wanted.withColumns({name: F.lit(value) for name, value in found.items()})
+
+    outcomes = ingest.ingest_month_folders(warehouse, str(tmp_path), Refusing())
+    assert_same_rows(outcomes.select("path", "verdict"), [(str(tmp_path), "unreadable")])
+
+
+def test_loads_and_audits_see_the_same_files(spark, warehouse, tmp_path):
+    sound = ["_a.csv", ".a.csv", "_in/.deep/er/c.csv", "a:b.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(sound, "agent\nA\n") | {"e.csv": ""})
+    os.symlink(folder, f"{folder}/loop")
+    expected = [(f"{folder}/{name}", "sound") for name in sound]
+    expected.append((f"{folder}/e.csv", "no_header"))
+    watcher = FileIngest(Warehouse(spark, f"{tmp_path}/watched"), f"{tmp_path}/state")
+    watcher.catch_up(watch_folder(spark, folder))
+
+    validated = ingest.validate_tree(spark, folder)
+    uploaded = ingest.ingest_uploads(warehouse, folder)
+    for found in (watcher.outcomes(), validated, uploaded):
+        assert_same_rows(found.select("path", "verdict"), expected)
+    assert read_landing_folder(spark, folder).where(F.isnotnull("content")).count() == len(expected)
 
 
 def test_a_file_that_cannot_be_opened_stops_no_other(spark, tmp_path):
@@ -81,19 +129,48 @@ def test_a_file_that_cannot_be_opened_stops_no_other(spark, tmp_path):
     assert_same_rows(verdicts.select("path", "verdict"), zip(paths, ["sound", "unreadable"]))
 
 
-@pytest.mark.parametrize("split_bytes", [1, 2, 3, 7])
-def test_ranges_give_every_line_once(spark, tmp_path, split_bytes):
-    contents = {"ended": b"\nab\n\ncdefghijk\r\nl\nmn\n", "open": b"abc\nd\n\nefghi"}
-    folder = write_files(tmp_path / "in", contents)
-    paths = frame(spark, "path string", [(f"{folder}/{name}",) for name in [*contents, "absent"]])
+@pytest.mark.parametrize("size", [4, 6])
+def test_ranges_give_every_byte_once_and_a_look_ahead(spark, tmp_path, size):
+    contents = {f"{tmp_path}/in/{length}": bytes(range(length)) for length in (7, 12, 64, 200)}
+    write_files(tmp_path, contents)
+    paths = frame(spark, "path string", zip([*contents, f"{tmp_path}/absent"]))
+    pieces = [(path, at, data[at : at + 5]) for path, data in contents.items() for at in data[::5]]
+    blocks = [(n, path, "local", None, at, data) for n, (path, at, data) in enumerate(pieces)]
+    zones = [FolderZone(size), ArchiveZone(frame(spark, SCHEMAS["file_blocks"], blocks), size)]
+
+    expected = [
+        (path, at // size, at, data[at : at + size], data[at + size : at + size + 3])
+        for path, data in contents.items()
+        for at in range(0, len(data), size)
+    ]
+    for number, zone in enumerate(zones):
+        ranges = zone.fetch(paths, f"{tmp_path}/work{number}").ranges
+        assert_same_rows(ranges.select("path", "position", "offset", "content", "ahead"), expected)
+
 
-    fetched = FolderZone(split_bytes).fetch(paths, str(tmp_path / "work"))
+@pytest.mark.parametrize(
+    ("dialect", "form"), [(dialects.LOCAL, model.LOCAL), (dialects.REMOTE, model.REMOTE)]
+)
+def test_utf16_with_any_line_ends_reads_alike_at_every_size(spark, tmp_path, dialect, form):
+    rows = ["﻿agent,campagne", "Zoé,🙂🙂", '"a\rb\r\nc",਍ഊ', "", "x,y"]
+    contents = [end.join(rows + rows[1:] * 20).encode("utf-16le") for end in ("\r", "\r\n", "\n")]
+    contents += [contents[0] + end for end in (b"\x00", b"\x00\xd8", b"\x00\xdcA\x00\x00\xd8A")]
+    files = {f"{tmp_path}/in/{number}": content for number, content in enumerate(contents)}
+    write_files(tmp_path, files)
+    expected = [
+        (path, row["agent"], row["campagne"])
+        for path, content in files.items()
+        for row in model.read(content, form, "utf-16le").rows
+    ]
 
-    blocks = tuples(fetched.blocks.orderBy("position").select("path", "offset", "content"))
-    for name, content in contents.items():
-        own = [(offset, block) for path, offset, block in blocks if path.endswith(name)]
-        assert b"\n".join(block.removesuffix(b"\n") for _, block in own) == content
-        assert all(content.startswith(block, offset) for offset, block in own)
+    for size in (10, 10_000):
+        work = f"{tmp_path}/work{size}"
+        fetched = FolderZone(size).fetch(frame(spark, "path string", zip(files)), work)
+        found = fetched.rows(dialect.with_charsets(dialects.Stated("utf-16le")), work)
+        found = found.dropna(subset="row_no")
+        assert_same_rows(found.select("path", "agent", "campagne"), expected)
+    runs = spark.read.parquet(f"{tmp_path}/work10/large-0/records")
+    assert runs.agg(F.max(F.size("records"))).first()[0] <= 2
 
 
 @pytest.mark.parametrize(
@@ -108,6 +185,7 @@ def test_a_file_that_is_split_among_tasks_reads_as_if_whole(spark, tmp_path, dia
     random = Random(2)
     contents = odd_tables.CONTENTS[1:] + [odd_tables.random_file(random, 20) for _ in range(20)]
     contents += [b"agent\n\xef\xbb\xbfA\\\n", b'agent\r\n"A\r\n\r\nB"\r\n\r\nC\rD\n']
+    contents += [b"agent\rABCDEF\\\r", b"agent\nA\x80\x80\x80\x80\x80\xf0\x9f\x98\x80" * 3]
     files = {
         (f"{tmp_path}/in/{channel}{number}.csv", channel): content
         for number, content in enumerate(contents)

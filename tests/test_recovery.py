@@ -1,17 +1,19 @@
 """Loads that stop, wait or are run again."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from ringledger.functions.dates import wall_clock
 from ringledger.jobs import ingest
-from ringledger.jobs.compaction import compact
 from ringledger.jobs.loading import resume, store_files
 from ringledger.schema import CALL_SCHEMA, LANDING_SCHEMA, LEDGER_SCHEMA, RAW_CALL_SCHEMA
 from ringledger.sinks.warehouse import Warehouse
 from ringledger.sources.dialects import LOCAL
 from ringledger.sources.landing import TableZone
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, write_files
 
 MORNING = datetime(2027, 1, 5, 7)
 
@@ -60,9 +62,62 @@ def test_rerunning_resuming_and_compacting_keep_each_row_once(spark, adopted, fi
     resume(adopted)
     assert agents(adopted.committed_calls()) == ["new half", "old done"]
 
-    compacted = compact(adopted, f"{tmp_path}/compacted")
-    assert agents(compacted.calls()) == ["new half", "old done"]
-    assert_same_rows(compacted.ledger(), adopted.ledger())
+    ledger = tuples(adopted.ledger())
+    compacted = Warehouse(spark, adopted.root)
+    for _ in range(2):
+        compacted.compact()
+        assert agents(compacted.stored_calls()) == ["new half", "old done"]
+    assert_same_rows(compacted.ledger(), ledger)
+    assert len(list(Path(adopted.root, "retired").iterdir())) == 2
+    assert spark.read.parquet(f"{tmp_path}/calls").count() == 3
+
+
+def test_a_compaction_that_stops_or_is_overtaken_loses_nothing(spark, adopted, files, monkeypatch):
+    other = Warehouse(spark, adopted.root)
+    later = files.withColumn("modified_at", wall_clock(datetime(2100, 1, 1)))
+
+    def compact_with(interruption):
+        def write_then_interrupt(calls, load_id):
+            Warehouse.append_calls(adopted, calls, load_id)
+            interruption()
+
+        monkeypatch.setattr(adopted, "append_calls", write_then_interrupt)
+        adopted.compact()
+
+    with pytest.raises(ZeroDivisionError):
+        compact_with(lambda: 1 / 0)
+    assert agents(other.committed_calls()) == ["old done"]
+
+    compact_with(lambda: ingest.reload_redelivered(other, later, TableZone(later)))
+    ingest.ingest_pending(other, files, TableZone(files))
+    assert agents(other.calls()) == ["new done", "new half"]
+
+
+def test_of_two_overlapping_loads_one_succeeds_for_each_name(spark, adopted, files):
+    more = landing(spark, {"/b/half.csv": b"agent\nother half", "/b/own.csv": b"agent\nown"})
+    first, second = (
+        store_files(
+            Warehouse(spark, adopted.root), ingest.csv_files_by_path(one), TableZone(one), LOCAL
+        )
+        for one in (files, more)
+    )
+    first.commit()
+
+    beaten = second.commit().select("file_name", "status", "row_count")
+    assert_same_rows(beaten, [("half.csv", "skipped", None), ("own.csv", "success", 1)])
+    assert agents(adopted.committed_calls()) == ["new half", "old done", "own"]
+    assert adopted.outcomes().where("status = 'success'").count() == 2
+
+
+def test_racing_writers_get_distinct_ids(spark, warehouse):
+    def enter(number):
+        names = frame(spark, "file_name string", [("shared",), (str(number),)])
+        return Warehouse(spark, warehouse.root).enter(names, MORNING)
+
+    with ThreadPoolExecutor(4) as threads:
+        assert sorted(threads.map(enter, range(4))) == [1, 2, 3, 4]
+    assert warehouse.loaded_names().count() == 5
+    assert warehouse.ledger().select("import_id").distinct().count() == 5
 
 
 def test_entering_names_again_changes_no_entry(spark, warehouse):
@@ -88,24 +143,28 @@ def test_staged_files_are_stored_whole_and_without_comments(spark, adopted):
     )
 
 
-def test_only_locked_files_are_tried_again(spark, warehouse):
-    contents = {"/free.csv": b"agent\nA", "/locked.csv": None, "/faulty.csv": b"team\nB"}
-    waits = []
-
-    class ChangingZone:
-        def fetch(self, paths, work_folder):
-            return TableZone(landing(spark, contents)).fetch(paths, work_folder)
+def test_only_locked_files_are_tried_again_for_as_long_as_it_takes(spark, warehouse, tmp_path):
+    folder = tmp_path / "in"
+    write_files(folder, {"free.csv": "agent\nA", "faulty.csv": "team\nB", "folder.csv/x": ""})
+    locked, waits = folder / "locked.csv", []
+    # Linux denies reading this write-only setting to everyone, the superuser included.
+    locked.symlink_to("/proc/sys/vm/drop_caches")
 
     def wait(seconds):
         waits.append(seconds)
-        contents.update({"/locked.csv": b"agent\nL", "/faulty.csv": b"agent\nB"})
+        assert agents(warehouse.committed_calls()) == ["A"]
+        if len(waits) == 4:
+            locked.unlink()
+            write_files(folder, {"locked.csv": "agent\nL", "faulty.csv": "agent\nB"})
 
-    attempts = ingest.csv_files_by_path(landing(spark, contents))
-    outcomes = ingest.retry_locked_files(warehouse, attempts, ChangingZone(), sleep=wait)
+    paths = frame(spark, "path string", [(str(path),) for path in folder.iterdir()])
+    attempts = ingest.csv_files_by_path(paths)
+    outcomes = ingest.retry_locked_files(warehouse, attempts, sleep=wait)
 
-    assert waits == [20 * 60]
+    assert waits == [20 * 60] * 4
     assert_same_rows(
         outcomes.select("file_name", "status", "tries"),
-        [("free.csv", "success", 1), ("locked.csv", "success", 2), ("faulty.csv", "error", 1)],
+        [("free.csv", "success", 1), ("locked.csv", "success", 5)]
+        + [("faulty.csv", "error", 1), ("folder.csv", "error", 1)],
     )
     assert agents(warehouse.committed_calls()) == ["A", "L"]

@@ -4,6 +4,9 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ringledger.schema import RAW_CALL_SCHEMA
 from ringledger.streaming.calls import CallCleaning, DailyExports
 from ringledger.streaming.files import FileIngest, watch_folder
@@ -45,6 +48,43 @@ def test_a_watched_folder_loads_each_name_once(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.committed_calls().select("agent"), [("A",), ("B",)])
 
 
+def test_a_watch_takes_up_mended_and_unlocked_files(spark, warehouse, tmp_path):
+    landing, job = tmp_path / "landing", FileIngest(warehouse, str(tmp_path / "state"))
+    write_files(landing, {"mended.csv": "team\nT\n"})
+    locked = landing / "locked.csv"
+    # Linux denies reading this write-only setting to everyone, the superuser included.
+    locked.symlink_to("/proc/sys/vm/drop_caches")
+    arrival = locked.stat().st_mtime_ns
+    job.catch_up(watch_folder(spark, str(landing)))
+    assert_same_rows(job.outcomes().select("verdict"), [("unknown_column",), ("locked",)])
+
+    locked.unlink()
+    write_files(landing, {"mended.csv": "agent\nM\n", "locked.csv": "agent\nL\n"})
+    os.utime(locked, ns=(arrival, arrival))
+    for _ in range(2):
+        job.catch_up(watch_folder(spark, str(landing)))
+
+    outcomes = [("mended.csv", "error"), ("mended.csv", "success"), ("locked.csv", "success")]
+    assert_same_rows(job.outcomes().select("file_name", "status"), outcomes)
+    assert warehouse.version() == 2, "a look that finds nothing new must not load"
+
+
+def test_a_stream_that_stops_before_recording_outcomes_stores_rows_once(spark, warehouse, tmp_path):
+    class Stopping(FileIngest):
+        def _once(self, table, batch_id, write):
+            raise RuntimeError("stopped for the test")
+
+    landing, state = write_files(tmp_path / "in", {"a.csv": "agent\nA\nA\n"}), f"{tmp_path}/state"
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        Stopping(warehouse, state).catch_up(watch_folder(spark, landing))
+    assert (warehouse.stored_calls().count(), warehouse.committed_calls().count()) == (2, 0)
+
+    job = FileIngest(warehouse, state)
+    job.catch_up(watch_folder(spark, landing))
+    assert_same_rows(job.outcomes().select("status", "row_count"), [("success", 2)])
+    assert_same_rows(warehouse.committed_calls().select("agent"), [("A",), ("A",)])
+
+
 def test_each_raw_row_is_cleaned_or_set_aside_once(spark, tmp_path):
     inbox, state = tmp_path / "inbox", tmp_path / "state"
     faulty = {"row_id": 2, "indice": " 1.5", "commentaire": "NA"}
@@ -65,6 +105,6 @@ def test_a_late_call_joins_the_export_of_its_day(spark, tmp_path):
     job = DailyExports(spark, str(state))
     job.catch_up(deliver(spark, inbox, {"date_appel": "2026-1-1", "agent": "late"}))
 
-    assert exported_agents(state / "exports/export_name=export_2026-01-01.csv") == ["A", "late"]
-    assert exported_agents(state / "exports/export_name=export_2027-01-04.csv") == ["B"]
+    assert exported_agents(state / "exports/export_2026-01-01.csv") == ["A", "late"]
+    assert exported_agents(state / "exports/export_2027-01-04.csv") == ["B"]
     assert_same_rows(job.summary().select("row_count"), [(2,), (1,)])
