@@ -34,8 +34,15 @@ def is_plain(cell: Column) -> Column:
 def exact_integer(cell: Column) -> Column:
     """The cell's value if it is a whole number within 64 bits, else null. Padding is ignored.
 
-    A number equals the integer nearest to it exactly when both have the same significant digits.
+    The rare cell that is not plain is read in a lambda. Spark generates no code for that, which
+    keeps the method for a row of many such cells short enough for the JVM to compile.
     """
+    unusual = F.transform(F.array(cell), _unusual_integer)[0]
+    return F.when(is_plain(cell), cell.cast("bigint")).when(cell.isNotNull(), unusual)
+
+
+def _unusual_integer(cell: Column) -> Column:
+    """A number equals its nearest integer exactly when both have the same significant digits."""
     number = F.btrim(cell, F.lit(WHITE_SPACE))
     edges = F.lit("+-0")
     digits = F.btrim(F.regexp_replace(number, r"\.|[eE].*", ""), edges)
@@ -43,9 +50,7 @@ def exact_integer(cell: Column) -> Column:
     # Rounding 1e-999999999 as a decimal would take minutes, so the magnitude is checked first.
     may_fit = F.abs(number.cast("double")).between(1, 1e19)
     is_exact = may_fit & (digits == F.btrim(nearest.cast("string"), edges))
-    return F.when(is_plain(cell), cell.cast("bigint")).when(
-        cell.rlike(_NUMBER), F.when(digits == "", 0).when(is_exact, nearest)
-    )
+    return F.when(cell.rlike(_NUMBER), F.when(digits == "", 0).when(is_exact, nearest))
 
 
 def is_integer_fault(cell: Column, value: Column) -> Column:

@@ -14,7 +14,6 @@ from ringledger.functions.integers import exact_integer, is_integer_fault
 from ringledger.functions.text import LOCAL_NULL_MARKERS, clean_text, phone_digits
 from ringledger.schema import CALL_COLUMNS, INTEGER_COLUMNS
 
-_INTEGERS = "_integers"
 _FAULTS = "_faults"
 
 
@@ -82,26 +81,21 @@ def _clean(raw: DataFrame, keep: Sequence[str], markers: tuple[str, ...]) -> Dat
         if "heure_appel" in cells:
             derived["datetime_appel"] = at_time_of_day(day, F.col("heure_appel"))
         typed = typed.withColumns(derived)
-    return typed.drop(_INTEGERS)
+    return typed.drop(*map(_value_of, INTEGER_COLUMNS))
 
 
 @cache
 def _readings(cells: tuple[str, ...], markers: tuple[str, ...]) -> dict[str, Column]:
-    """Each text cell cleaned, and the values of all integer cells as one array.
-
-    One lambda reads them all. A copy of it per column would make Spark generate a method too long
-    for the JVM to compile, and loads would run at half their speed.
-    """
+    """Each text cell cleaned, and each integer cell's value beside it."""
     integers = [name for name in cells if name in INTEGER_COLUMNS]
     readings = {name: clean_text(F.col(name), markers) for name in cells if name not in integers}
-    readings[_INTEGERS] = F.transform(F.array(*integers).cast("array<string>"), exact_integer)
-    return readings
+    return readings | {_value_of(name): exact_integer(F.col(name)) for name in integers}
 
 
 @cache
 def _typed_columns(cells: tuple[str, ...]) -> dict[str, Column]:
     integers = [name for name in cells if name in INTEGER_COLUMNS]
-    typed = {name: F.col(_INTEGERS)[index] for index, name in enumerate(integers)}
+    typed = {name: F.col(_value_of(name)) for name in integers}
     faults = (is_integer_fault(F.col(name), typed[name]).cast("int") for name in integers)
     typed[_FAULTS] = sum(faults, F.lit(0))
     if "date_appel" in cells:
@@ -109,3 +103,7 @@ def _typed_columns(cells: tuple[str, ...]) -> dict[str, Column]:
     if "numero_telephone" in cells:
         typed["numero_telephone_clean"] = phone_digits(F.col("numero_telephone"))
     return typed
+
+
+def _value_of(integer_column: str) -> str:
+    return f"_{integer_column}_value"

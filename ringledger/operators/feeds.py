@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.dates import parse_padded_day
 from ringledger.functions.paths import daily_path, file_name
 from ringledger.functions.text import column_name
+from ringledger.operators.skew import sieve
 from ringledger.sources.csv_files import read_headers
 
 _DAY_LENGTH = len("yyyy-MM-dd")
@@ -52,7 +53,9 @@ def header_drift(feeds: DataFrame, files: DataFrame) -> DataFrame:
     Files without an intact header are passed over. A feed has one file a day at most, so the
     calendar bounds the window.
     """
-    headers = read_headers(files.select("path", "content"))
+    dated = _as_daily_files(files.select("path"))
+    daily = dated.join(feeds, ["folder", "file_suffix"], "left_semi")
+    headers = read_headers(sieve(files.select("path", "content"), daily, "path"))
     # Unlike a filter, this drops unreadable headers without reading each file's bytes twice.
     intact = F.explode(F.array_compact(F.array(F.transform("header_cells", column_name))))
     layouts = _as_daily_files(headers.select("path", intact.alias("layout")))
@@ -79,7 +82,7 @@ def _as_daily_files(files: DataFrame) -> DataFrame:
         .where((F.col("depth") > 0) & F.isnotnull("file_day"))
         .withColumn("folder", folder)
         .withColumn("file_suffix", F.substr("path", F.length("folder") + _DAY_LENGTH + 2))
-        .drop("path", "depth", "segment")
+        .drop("depth", "segment")
     )
 
 

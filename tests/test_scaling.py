@@ -2,7 +2,7 @@
 
 import re
 import time
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 from random import Random
 
@@ -13,13 +13,15 @@ from ringledger.jobs import export
 from ringledger.operators.components import connected_components
 from ringledger.operators.file_audits import sanitize_headers, validate_files
 from ringledger.operators.records import assemble_records
-from ringledger.operators.skew import BROADCAST_LIMIT_SETTING, gather, lookup
+from ringledger.operators.skew import BROADCAST_LIMIT_SETTING, gather, lookup, sieve, with_facts
 from ringledger.plans import call_table, deliveries, exports, loads, raw_rows
 from ringledger.plans.defaults import new_warehouse
 from ringledger.plans.sql import statement
 from ringledger.sources.dialects import BY_CHANNEL
 from ringledger.sources.folders import FolderZone
-from tests.support import assert_same_rows, frame, run_sql, setting, tuples
+from ringledger.sources.landing import TableZone
+from ringledger.sources.tables import read_table
+from tests.support import assert_same_rows, exported_agents, frame, run_sql, setting, tuples
 
 
 def explained(rows, capsys, mode="formatted"):
@@ -54,6 +56,57 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed):
     assert max(sizes.values()) < 0.35 * sum(sizes.values())
 
 
+def test_only_keys_that_are_hot_are_copied(spark, skewed, capsys):
+    with setting(spark, BROADCAST_LIMIT_SETTING, 0):
+        even = lookup(skewed.where("key > 0"), spark.range(997).toDF("key"), "key")
+    assert "Generate" not in explained(even, capsys)
+
+
+def test_a_name_with_half_the_attempts_is_spread_over_all_tasks(spark, skewed):
+    facts = spark.range(900).select((F.col("id") % 450).alias("key"), F.lit(True).alias("known"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        marked = with_facts(skewed, facts, "key", "id")
+        sizes = dict(tuples(marked.groupBy(F.spark_partition_id()).agg(F.count("known"))))
+    assert max(sizes.values()) < 0.35 * sum(sizes.values())
+    assert_same_rows(marked, skewed.join(facts.distinct(), "key", "left"))
+
+
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
+    passed = sieve(spark.range(300_000), spark.range(0, 300_000, 3), "id")
+    is_wanted = F.col("id") % 3 == 0
+    wanted, others = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 100_000 and others < 1000
+
+
+def test_the_bytes_of_files_in_a_table_cross_one_exchange(spark, data_dir, tmp_path, capsys):
+    files = read_table(spark, data_dir, "landing_files")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        fetched = TableZone(files).fetch(files.select("path"), str(tmp_path))
+        plan = explained(fetched.rows(BY_CHANNEL, str(tmp_path)), capsys)
+
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan)
+    assert not any("content" in columns for columns in shuffled)
+    assert sum("record" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**8])
+def test_the_export_of_a_day_opens_no_other_month(spark, warehouse, tmp_path, broadcast_limit):
+    rows = [("a.csv", datetime(2026, month, 27), f"month {month}") for month in (11, 12)]
+    calls = frame(spark, "ingest_file string, date_appel timestamp_ntz, agent string", rows)
+    warehouse.append_calls(calls, "one")
+    warehouse.enter(calls.toDF("file_name", "day", "agent"), datetime(2027, 1, 5), "one")
+    # Made-up damage, which fails any job that opens November's files.
+    [november] = tmp_path.glob("warehouse/calls/*/call_month=2026-11-01/*.parquet")
+    november.write_bytes(b"damaged")
+
+    with setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        written = export.export_day(warehouse.committed_calls, date(2026, 12, 27), str(tmp_path))
+    assert exported_agents(written.path) == ["month 12"]
+
+
 def test_gathering_keeps_small_keys_whole_and_splits_a_hot_one(spark):
     row = F.col("id")
     rows = spark.range(400_000).withColumn("key", F.when(row % 2 == 0, 0).otherwise(row % 100))
@@ -95,7 +148,14 @@ def test_day_and_week_filters_reach_parquet(spark, data_dir, tmp_path, capsys, b
 def test_cleaning_needs_no_shuffle_and_reads_only_what_is_used(spark, data_dir, capsys):
     cleaning = explained(raw_rows.clean_calls(spark, data_dir), capsys)
     assert not re.search("Exchange|Python", cleaning)
-    assert "commentaire" not in explained(raw_rows.daily_call_summary(spark, data_dir), capsys)
+    summary = explained(raw_rows.daily_call_summary(spark, data_dir), capsys)
+    assert not re.search("commentaire|indice|raccrochage", summary)
+
+
+def test_header_drift_decodes_only_daily_files(spark, data_dir, capsys):
+    plan = explained(deliveries.header_drift(spark, data_dir), capsys, "simple")
+    above, below = plan.split("[_word#", 1)
+    assert "ISO-8859-1" in above and "ISO-8859-1" not in below
 
 
 @pytest.mark.parametrize(
