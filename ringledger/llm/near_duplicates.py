@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.batches import text_function
-from ringledger.llm.columns import whole_text
+from ringledger.llm.columns import long_size, whole_text
 from ringledger.llm.linking import components
 from ringledger.llm.minhash import SKETCH, CirculantMinHash
 from ringledger.operators.skew import broadcast_if_small, spread_join, with_group_min
@@ -27,6 +27,9 @@ from ringledger.storage import materialize, scratch_folder
 
 _Store = Callable[[DataFrame], DataFrame]
 
+# A set's parities fill this many words of 64 bits, chosen by the top three bits of each shingle.
+_PARITY_WORDS = 8
+
 
 def find_near_duplicates(
     docs: DataFrame, minhash: CirculantMinHash = CirculantMinHash()
@@ -34,8 +37,8 @@ def find_near_duplicates(
     """For each row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets are as similar as ``minhash`` asks. ``component_id`` is the
-    smallest id that links reach, and ``kept`` is true for one row of each component, with that id. A
-    text that is null or has no words is linked with nothing. Repeated rows are copies like any
+    smallest id that links reach, and ``kept`` is true for one row of each component, with that id.
+    A text that is null or has no words is linked with nothing. Repeated rows are copies like any
     others. Rows without an id are linked too, but kept only where no row has one.
     """
     spark = docs.sparkSession
@@ -54,7 +57,8 @@ def find_near_duplicates(
         members = store(_shared_buckets(rows, store))
         sets = store(_full_sets(texts, rows, members, minhash, store))
 
-        links = store(_confirmed(store(_star_pairs(members, minhash.percent)), sets, minhash.percent))
+        stars = store(_star_pairs(members, minhash.percent))
+        links = store(_confirmed(stars, sets, minhash.percent))
         roots = components(links, store)
         postings = store(_prefixes(_unsettled(members, roots, store), sets, minhash.percent, store))
         pairs = store(_prefix_pairs(postings, minhash.percent, store))
@@ -67,7 +71,8 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: CirculantMinHash = CirculantMinHash()
 ) -> DataFrame:
     """The one row of each component that ``find_near_duplicates`` keeps, with its own columns."""
-    verdicts = find_near_duplicates(docs, minhash).groupBy(F.struct("doc_id", "text_hash").alias("key"))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    verdicts = find_near_duplicates(docs, minhash).groupBy(key)
     fates = verdicts.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
     copies = materialize(fates.where(~F.col("all_stay")))
     rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
@@ -93,7 +98,8 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("digest", F.when(is_empty, own_digest).otherwise(F.col("digest")))
     rows = with_group_min(rows, "digest", F.col("row"), "node", spread_by="row")
     bands = F.when((F.col("node") == F.col("row")) & ~is_empty, F.col("bands"))
-    return rows.select("key", "row", "node", F.col("n_shingles").alias("size"), bands.alias("bands"))
+    size = F.col("n_shingles").alias("size")
+    return rows.select("key", "row", "node", size, bands.alias("bands"))
 
 
 def _shared_buckets(rows: DataFrame, store: _Store) -> DataFrame:
@@ -135,9 +141,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, store: _Store) -> DataFrame:
-    """The nodes, with their ``root``, of buckets in which an uncompared pair is not yet connected."""
+    """The nodes, with their ``root``, of buckets where an uncompared pair is not yet connected."""
     crowded = members.where(F.col("row_count") > 2).join(roots, "node", "left")
-    crowded = crowded.select("bucket", "node", "typicality", F.coalesce("root", "node").alias("root"))
+    root = F.coalesce("root", "node").alias("root")
+    crowded = crowded.select("bucket", "node", "typicality", root)
     mixed = store(_counted(crowded, "bucket", _is_mixed()).where("is_mixed"))
     nodes = spread_join(crowded, mixed, "bucket", "left_semi", ["node"], sizes=mixed)
     return nodes.drop("bucket").distinct()
@@ -146,10 +153,11 @@ def _unsettled(members: DataFrame, roots: DataFrame, store: _Store) -> DataFrame
 def _prefixes(nodes: DataFrame, sets: DataFrame, percent: int, store: _Store) -> DataFrame:
     """Each node's rarest shared shingles, among which any linked pair has its first in common.
 
-    From a shingle on, a set has only so many left to share. ``reach`` is the size of the largest set
-    that those suffice for.
+    From a shingle on, a set has only so many left to share. ``reach`` is the size of the largest
+    set that those suffice for.
     """
-    chosen = store(sets.join(nodes, "node").withColumn("size", F.size("shingles").cast("bigint")))
+    summary = {"size": long_size("shingles"), "parities": _parities(F.col("shingles"))}
+    chosen = store(sets.join(nodes, "node").withColumns(summary))
     postings = chosen.select("node", F.explode("shingles").alias("shingle"))
     shared = store(_counted(postings, "shingle").where(F.col("row_count") > 1))
     postings = spread_join(postings, shared, "shingle", spread_by=["node"], sizes=shared)
@@ -161,19 +169,20 @@ def _prefixes(nodes: DataFrame, sets: DataFrame, percent: int, store: _Store) ->
         postings.withColumn("left", F.row_number().over(commonest_first))
         .join(chosen.drop("shingles"), "node")
         .where(100 * left >= percent * F.col("size"))
-        .select("shingle", "node", "root", "typicality", "size", reach.alias("reach"))
+        .select("shingle", "node", "root", "typicality", "size", "parities", reach.alias("reach"))
     )
 
 
 def _prefix_pairs(postings: DataFrame, percent: int, store: _Store) -> DataFrame:
-    """Pairs from different components that share a prefix shingle and are within each other's reach.
+    """Pairs from different components that share a prefix shingle and can reach each other.
 
     Under each shingle the component of the most typical node only waits to be found, and the others
     ask only for the sizes that they can reach. So a large group is never paired with itself, nor
     with the many documents that merely resemble it.
     """
     leader = F.max_by("root", F.struct("typicality", "node")).alias("leader")
-    contested = _counted(postings, "shingle", _is_mixed(), leader, F.collect_set("size").alias("sizes"))
+    sizes = F.collect_set("size").alias("sizes")
+    contested = _counted(postings, "shingle", _is_mixed(), leader, sizes)
     contested = store(contested.where("is_mixed"))
 
     def within_reach(size: Column) -> Column:
@@ -183,18 +192,40 @@ def _prefix_pairs(postings: DataFrame, percent: int, store: _Store) -> DataFrame
         spread_join(postings, contested, "shingle", spread_by=["node"], sizes=contested)
         .where(F.col("root") != F.col("leader"))
         .withColumn("sought", F.explode(F.filter("sizes", within_reach)))
-        .select(F.array("shingle", "sought").alias("slot"), "node", "root", "size")
-        .toDF("slot", "other", "other_root", "other_size")
+        .select(F.array("shingle", "sought").alias("slot"), "node", "root", "size", "parities")
+        .toDF("slot", "other", "other_root", "other_size", "other_parities")
     )
     slots = postings.withColumn("slot", F.array("shingle", "size"))
     return (
         spread_join(slots, seekers, "slot", spread_by=["node"])
         .where((F.col("root") != F.col("other_root")) & (F.col("other_size") <= F.col("reach")))
+        .where(_parities_allow(percent))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
     )
 
 
+def _parities(shingles: Column) -> Column:
+    """A bit for each of 512 classes of shingles: whether the set has an odd number of them."""
+
+    def word(number: Column) -> Column:
+        def flip(bits: Column, shingle: Column) -> Column:
+            is_here = (F.shiftrightunsigned(shingle, 61) == number).cast("bigint")
+            place = F.shiftrightunsigned(shingle, 55).bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, place))
+
+        return F.aggregate(shingles, F.lit(0).cast("bigint"), flip)
+
+    return F.transform(F.lit(list(range(_PARITY_WORDS))), word)
+
+
+def _parities_allow(percent: int) -> Column:
+    """Two sets differ in at least as many shingles as parities; this rules out most near misses."""
+    own, other = F.col("parities"), F.col("other_parities")
+    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(_PARITY_WORDS))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size"))
+
+
 def _verdicts(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rows = spread_join(rows.drop("bands"), roots, "node", "left", spread_by=["row"])
     rows = rows.select("key.*", "row", "size", F.coalesce("root", "node").alias("root"))
