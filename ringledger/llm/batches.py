@@ -37,7 +37,7 @@ def text_function(
 
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive rows whose sizes add up to ``limit`` at most. A larger row is a chunk by itself."""
+    """Consecutive rows whose sizes add up to ``limit`` at most. A larger row stands alone."""
     ends = bounds_of(sizes)
     start = 0
     while start < len(sizes):
@@ -135,7 +135,7 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 
 class Memo:
-    """Remembers a costly function from words to bytes, and starts afresh when it grows too large."""
+    """Remembers a costly function from words to bytes, and starts afresh when it is full."""
 
     _BYTES_PER_ENTRY = 130
 

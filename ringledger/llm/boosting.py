@@ -1,8 +1,8 @@
 """Gradient-boosted trees for a yes-or-no label, trained by aggregations and applied as SQL.
 
-Trees grow level by level from histograms, with Newton steps on the logistic loss (Chen and Guestrin,
-"XGBoost", 2016). For each level Spark sums gradients by node, feature and bin. Only those sums reach
-the driver, which picks the splits.
+Trees grow level by level from histograms, with Newton steps on the logistic loss (Chen and
+Guestrin, "XGBoost", 2016). For each level Spark sums gradients by node, feature and bin. Only those
+sums reach the driver, which picks the splits.
 """
 
 from collections import defaultdict
@@ -35,7 +35,7 @@ class Boosting:
 
 @dataclass
 class Tree:
-    """Node ``n`` sends rows whose feature is at most a threshold to ``2n``, the rest to ``2n + 1``."""
+    """Node ``n`` sends rows up to its feature's threshold to ``2n``, the rest to ``2n + 1``."""
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=lambda: {_ROOT: 0.0})

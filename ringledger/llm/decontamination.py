@@ -44,16 +44,16 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and the ``spans`` that were hit.
 
-    ``benchmark`` has an ``item_id`` and ``text_columns``, such as a question and an answer. A window
-    is ``window`` consecutive words of one such text, or all of a shorter one. Spans are the maximal
-    runs of words inside occurrences. They count words and characters of the original text from 0,
-    and exclude their ends.
+    ``benchmark`` has an ``item_id`` and ``text_columns``, such as a question and an answer. A
+    window is ``window`` consecutive words of one such text, or all of a shorter one. Spans are the
+    maximal runs of words inside occurrences. They count words and characters of the original text
+    from 0, and exclude their ends.
 
     Null texts have no words. An item without an id causes hits but is not listed, and repeated
     items count once. Documents are scanned whole and alone, so repeated rows give repeated results.
 
-    The windows are measured before they are broadcast. If they exceed ``automaton_bytes``, the items
-    are shared among several automata that scan in turn, with the same result.
+    The windows are measured before they are broadcast. If they exceed ``automaton_bytes``, the
+    items are shared among several automata that scan in turn, with the same result.
     """
     ship_package(docs.sparkSession)
     texts = benchmark.select(
@@ -75,7 +75,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their own columns."""
-    found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    found = find_contamination(packed, benchmark, **options)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
@@ -120,7 +121,8 @@ def _search(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None)
     spaced = text.translate(_NORMALISED)
     words = spaced.split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
-    ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
+    known_spans = earlier["spans"] if earlier else []
+    ranges = [(span["first_word"], span["end_word"]) for span in known_spans]
     item_sets = {frozenset(earlier["item_ids"] if earlier else ())}
 
     scanned = words_passed = 0
@@ -150,7 +152,7 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def _located(ranges: list[list[int]], spaced: bytes) -> Iterator[dict]:
-    """Map ranges of words to the original's characters. ``spaced`` has its bytes in their places."""
+    """Map ranges of words to the original's characters, whose places ``spaced`` still has."""
     data = np.frombuffer(spaced, np.uint8)
     in_word = data[(data & 0xC0) != 0x80] != ord(" ")
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T

@@ -5,9 +5,9 @@ Tokens are the words of a text, with A to Z lower-cased, and then an end token.
 byte. Within a class, words share its probability by their counts plus one, and one more share is
 left for unknown words. So probabilities add up to one over the whole, unbounded vocabulary.
 
-Spark counts every word. The counts of a bounded number of frequent words are broadcast, and the rest
-are joined, which no single word can skew. Training is iterative parameter mixing (McDonald, Hall and
-Mann, 2010): tasks train copies on their own texts, and Spark averages the copies.
+Spark counts every word. The counts of a bounded number of frequent words are broadcast, and the
+rest are joined, which no single word can skew. Training is iterative parameter mixing (McDonald,
+Hall and Mann, 2010): tasks train copies on their own texts, and Spark averages the copies.
 """
 
 import hashlib
@@ -58,7 +58,7 @@ class FrequentWords:
     masses: np.ndarray
 
     def shortlisted(self) -> "FrequentWords":
-        """Only the words with symbols of their own, which come first. They give the same symbols."""
+        """Only the words with symbols of their own, which come first and suffice for training."""
         some = slice(len(self.masses) - _FIRST_WORD)
         return FrequentWords(self.words[some], self.counts[some], self.symbols[some], self.masses)
 
@@ -93,10 +93,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every token of the texts for which ``held_out`` is not true.
 
-    The ``shortlist`` commonest words are symbols of their own, and at most ``frequent_words`` counts
-    are broadcast. Held-out texts only help to choose the latter, which changes no count. The texts
-    are dealt into ``mixing_steps`` shares, and the tasks' copies are averaged after each. The network
-    thus depends a little on how the corpus is partitioned; the counts do not.
+    The ``shortlist`` commonest words are symbols of their own, and at most ``frequent_words``
+    counts are broadcast. Held-out texts only help to choose the latter, which changes no count. The
+    texts are dealt into ``mixing_steps`` shares, and the tasks' copies are averaged after each. The
+    network thus depends a little on how the corpus is partitioned; the counts do not.
 
     A null text is empty, so it is the end token alone. Repeated rows count as often as they occur.
     Without training texts the model is the untrained network.
@@ -109,7 +109,7 @@ def fit_language_model(
     counts = materialize(texts.mapInArrow(_count_words, _COUNTS).groupBy("word").agg(*sums))
 
     is_frequent = _among_largest(counts, "in_all", frequent_words)
-    is_frequent |= _among_largest(counts, "in_training", 2 * shortlist)
+    is_frequent |= _among_largest(counts, "in_training", shortlist)
     ends = texts.where("trains").count()
     frequent, words, distinct = _frequent_words(counts, is_frequent, shortlist, ends)
     rare = counts.where(~is_frequent & (F.col("in_training") > 0)).select("word", "in_training")
@@ -126,8 +126,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: tuple = ("*",)) ->
     """The ``carry`` columns of each row, with ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an
-    add-one unigram model, to compare it with. Known tokens occur in training. A null text is the end
-    token alone, and repeated rows get the same scores. Carried columns are stored and shuffled.
+    add-one unigram model, to compare it with. Known tokens occur in training. A null text is the
+    end token alone, and repeated rows get the same scores. Carried columns are stored and shuffled.
     """
     network, parameters, frequent = model.network, model.parameters, model.frequent
 
@@ -137,7 +137,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: tuple = ("*",)) ->
     sums = text_function(docs.sparkSession, _SUMS, sum_up, _SCORED_BYTES)(whole_text())
     rows = docs.select(F.struct(*carry).alias("row"), sums.alias("sums"))
     # Storing the rows fixes their numbers, whatever is recomputed later.
-    rows = materialize(rows.select("row", "sums.*", F.monotonically_increasing_id().alias("number")))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(rows.select("row", "sums.*", number))
 
     rare_words = rows.select("number", F.explode("rare").alias("word"))
     rare_sums = rare_words.join(model.rare_counts, "word").groupBy("number").agg(
@@ -177,7 +178,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
         in_all = np.bincount(words.codes)
         in_training = np.bincount(words.codes[trains], minlength=len(in_all))
-        yield pa.record_batch({"word": words.vocabulary, "in_training": in_training, "in_all": in_all})
+        counts = {"in_training": in_training, "in_all": in_all}
+        yield pa.record_batch({"word": words.vocabulary, **counts})
 
 
 def _among_largest(counts: DataFrame, column: str, most: int) -> Column:
@@ -215,7 +217,9 @@ def _frequent_words(
     return frequent, sum(row[1] for row in classes), sum(row[2] for row in classes)
 
 
-def _network(network: Network, frequent: FrequentWords, parameters: np.ndarray | None) -> LogBilinear:
+def _network(
+    network: Network, frequent: FrequentWords, parameters: np.ndarray | None
+) -> LogBilinear:
     return LogBilinear(network, frequent.masses / frequent.masses.sum(), parameters)
 
 
@@ -240,7 +244,9 @@ def _trained(model: LanguageModel, texts: DataFrame, step: int) -> LanguageModel
             remaining = -(-remaining // _COPIES_PER_TASK)
             copies = copies.repartition(remaining).mapInArrow(_average, _COPY)
         mixed = copies.first()
-    return replace(model, parameters=np.frombuffer(mixed.parameters, np.float32)) if mixed else model
+    if mixed is None:
+        return model
+    return replace(model, parameters=np.frombuffer(mixed.parameters, np.float32))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,13 @@
 """Find licence notices with a positional index of their rarest words, in Spark expressions.
 
 The index holds, for the words of each template that have the highest inverse document frequency, a
-posting: the template and the word's offset in it. A file's occurrences of those words each propose a
-template and a start. Postings that agree on both are intersected, and their weights give the place
-a score. Places that score well count only if the template's key phrases stand there word for word.
+posting: the template and the word's offset in it. A file's occurrences of those words each propose
+a template and a start. Postings that agree on both are intersected, and their weights give the
+place a score. Places that score well count only if the template's key phrases stand there word for
+word.
 
-So a notice is found even if other words were changed, while a text that merely shares its vocabulary
-is not. Files are scanned where they lie, without a shuffle.
+So a notice is found even if other words were changed, while a text that merely shares its
+vocabulary is not. Files are scanned where they lie, without a shuffle.
 """
 
 import re
@@ -41,7 +42,7 @@ _TEMPLATES = """array<struct<
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's notice and the phrases that it must hold. Without any, it is a name to match whole."""
+    """A notice and the phrases that it must hold. Without any, it is a name to match whole."""
 
     label: str
     text: str
@@ -145,7 +146,8 @@ class LicenceIndex:
         chosen = rarest[: min((len(words) + 1) // 2, _MOST_POSTINGS)]
         total = sum(self.idf[words[at]] for at in chosen)
         return [
-            {"word": words[at], "offset": at, "weight": self.idf[words[at]] / total} for at in chosen
+            {"word": words[at], "offset": at, "weight": self.idf[words[at]] / total}
+            for at in chosen
         ]
 
 
@@ -158,7 +160,8 @@ def index_licences(
     vocabulary = sorted({word for template in templates for word in _terms(template.text)})
     present = F.array_distinct(F.filter(terms_of(whole_text()), lambda word: word.isin(vocabulary)))
     # Every document also counts under the empty word, which gives their number.
-    counts = docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count()
+    counted = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+    counts = counted.groupBy("word").count()
     found = defaultdict(int, counts.collect())
     idf = {word: 1 + log((1 + found[""]) / (1 + found[word])) for word in vocabulary}
     return LicenceIndex(tuple(templates), idf)
@@ -167,9 +170,9 @@ def index_licences(
 def scan_licences(docs: DataFrame, index: LicenceIndex, least_score: float = 0.45) -> DataFrame:
     """Add ``n_words`` and the ``licences`` found in each whole text, ordered by place.
 
-    Each has its ``first_word``, counted from 0, a ``label``, whether it ``is_name`` or a notice, and
-    a ``score``: the weighted share of the template's rare words that stand in place. Every place of
-    a name is found. A null text has no words, and repeated rows give repeated results.
+    Each has its ``first_word``, counted from 0, a ``label``, whether it ``is_name`` or a notice,
+    and a ``score``: the weighted share of the template's rare words that stand in place. Every
+    place of a name is found. A null text has no words, and repeated rows give repeated results.
     """
     templates, postings = [], defaultdict(list)
     for number, template in enumerate(index.templates):

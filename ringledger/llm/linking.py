@@ -30,7 +30,8 @@ def components(
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"], batch["other"]]) for batch in batches]
-    nodes, (one, other) = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    ends = np.hstack([np.empty((2, 0), np.int64), *ends])
+    nodes, (one, other) = np.unique(ends, return_inverse=True)
     roots = np.arange(len(nodes))
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

@@ -1,10 +1,10 @@
 """A log-bilinear language model over numbered symbols, trained by noise-contrastive estimation.
 
-Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models" (2012).
-The vectors of the preceding symbols, weighted by their distance, add up to a predicted vector. A
-symbol's score is its product with that vector, plus a bias. Training only teaches the model to tell
-the real symbol from a few drawn from the unigram distribution, so it never sums over all symbols.
-Scoring does, as one matrix product for each batch of distinct contexts.
+Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models"
+(2012). The vectors of the preceding symbols, weighted by their distance, add up to a predicted
+vector. A symbol's score is its product with that vector, plus a bias. Training only teaches the
+model to tell the real symbol from a few drawn from the unigram distribution, so it never sums over
+all symbols. Scoring does, as one matrix product for each batch of distinct contexts.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,8 @@ class Network:
 class LogBilinear:
     """All weights are views of one vector of ``parameters``, so that copies are easy to average.
 
-    Scores are offsets from the log of the ``unigram`` probabilities, which is where learning starts.
+    Scores are offsets from the log of the ``unigram`` probabilities, which is where learning
+    starts.
     """
 
     def __init__(self, network: Network, unigram: np.ndarray, parameters: np.ndarray | None = None):
@@ -52,7 +53,8 @@ class LogBilinear:
             self._distances[:] = 1 / np.arange(1, network.context + 1)[:, None]
         else:
             self.parameters[:] = parameters
-        self._squares = {name: np.ones(symbols, np.float32) for name in ("inputs", "outputs", "bias")}
+        by_symbol = ("inputs", "outputs", "bias")
+        self._squares = {name: np.ones(symbols, np.float32) for name in by_symbol}
         self._squares["distances"] = np.ones(network.context, np.float32)
 
     def train(self, symbols: np.ndarray, random: np.random.Generator) -> None:
@@ -76,7 +78,7 @@ class LogBilinear:
 
         found = np.log(priors)[symbols] - np.log(totals)[which]
         for tokens in _slices(len(symbols), _TOKENS_AT_ONCE):
-            pairs = predicted.take(which[tokens], axis=0), self._outputs.take(symbols[tokens], axis=0)
+            pairs = predicted.take(which[tokens], 0), self._outputs.take(symbols[tokens], 0)
             found[tokens] += np.einsum("td,td->t", *pairs)
         return found
 
@@ -134,7 +136,8 @@ def _distinct_columns(contexts: np.ndarray, symbols: int) -> tuple[np.ndarray, n
     """The distinct contexts, and which of them each token has."""
     which = np.zeros(contexts.shape[1], np.int64)
     for row in contexts:
-        which = pa.array(which * symbols + row).dictionary_encode().indices.to_numpy().astype(np.int64)
+        encoded = pa.array(which * symbols + row).dictionary_encode()
+        which = encoded.indices.to_numpy().astype(np.int64)
     distinct = np.empty((len(contexts), which.max(initial=-1) + 1), contexts.dtype)
     distinct[:, which] = contexts
     return distinct, which

@@ -3,9 +3,10 @@
 A source's weight is its share of the tokens raised to an exponent, then normalised: 1 keeps the
 natural shares and 0 makes all sources equal. The exponent is found by bisection.
 
-Each source is hashed into blocks, and every epoch visits its blocks in another permutation. A source
-gives as many whole epochs as its quota holds, and then the start of one more. All that a document
-needs to know for this is its source's row of the plan, so texts are neither sorted nor numbered.
+Each source is hashed into blocks, and every epoch visits its blocks in another permutation. A
+source gives as many whole epochs as its quota holds, and then the start of one more. All that a
+document needs to know for this is its source's row of the plan, so texts are neither sorted nor
+numbered.
 """
 
 from collections.abc import Callable, Mapping
@@ -30,7 +31,7 @@ _DEFAULT_EVENING = 0.75
 
 @dataclass(frozen=True)
 class Mix:
-    """A plan. ``sources`` gives each ``source`` its ``tokens``, ``weight``, ``quota``, ``epochs``."""
+    """A plan. In ``sources`` each has its ``tokens``, ``weight``, ``quota`` and ``epochs``."""
 
     sources: DataFrame
     exponent: float
@@ -56,7 +57,9 @@ def plan_mix(
     tokens gets no weight. Rows that share an id and a source are drawn together.
     """
     documents = counted.select("doc_id", _source_key(), F.greatest("n_tokens", F.lit(0)).alias("n"))
-    totals = documents.groupBy("key").agg(F.sum("n").alias("tokens"), F.count("*").alias("row_count"))
+    totals = documents.groupBy("key").agg(
+        F.sum("n").alias("tokens"), F.count("*").alias("row_count")
+    )
     with scratch_folder(counted.sparkSession) as scratch:
         totals = materialize(totals.where(F.col("tokens") > 0), f"{scratch}/totals")
         # However many sources there are, N tokens allow only the root of 2N different sizes.
@@ -78,7 +81,7 @@ def plan_mix(
 
 
 def draw_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row as often as it is drawn, with its source's ``weight``, ``epoch``, ``block``, ``progress``.
+    """Each row as often as it is drawn, with a ``weight``, ``epoch``, ``block`` and ``progress``.
 
     No source exceeds its quota, and each falls short by less than its next document. ``progress``
     runs from 0 to 1 within every source, so sorting by it interleaves the sources' blocks evenly.
@@ -147,7 +150,8 @@ def _cutoffs(documents: DataFrame, sources: DataFrame, seed: int, scratch: str)
     """For each source, the first turn of its last epoch that its quota no longer covers.
 
     This is a radix selection. Each pass sums tokens by the next digit of the turn and descends into
-    the digit where the quota runs out, so a source's window has 256 rows at most, whatever its size.
+    the digit where the quota runs out, so a source's window has 256 rows at most, whatever its
+    size.
     """
     pool = lookup(documents, sources, "key", spread_by=["doc_id"], sizes=sources).select(
         "key",

@@ -121,7 +121,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(read_corpus_table(spark, data_dir), benchmark).select(
         "doc_id",

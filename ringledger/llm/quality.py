@@ -83,7 +83,8 @@ def judge_quality(
     Texts are measured once and stored with the carried columns, so carry only what is needed. A
     null or empty text has no words and fails. Repeated rows all count and get the same verdict.
     """
-    measured = docs.select(F.struct(*carry).alias("row"), text_signals(whole_text()).alias("signals"))
+    signals = text_signals(whole_text()).alias("signals")
+    measured = docs.select(F.struct(*carry).alias("row"), signals)
     stored = materialize(measured)
     votes = F.array(*(rule.vote() for rule in rules))
     model = fit_label_model(stored.select("signals.*"), votes, len(rules))
@@ -118,7 +119,7 @@ def text_signals(text: Column) -> Column:
     - ``n_odd_words`` that hold a symbol or no letter, and ``n_short_words`` of up to three letters;
     - ``n_doubled_words`` that equal the word before, ``n_fresh_words`` that equal neither of the
       two before, and ``n_repeat_words`` in five-word windows that occur more than once;
-    - ``n_lines`` with a word, of which ``n_dup_lines`` equal an earlier one and ``n_open_lines`` end
+    - ``n_lines`` with a word; ``n_dup_lines`` of them equal an earlier one, ``n_open_lines`` end
       without closing punctuation.
     """
 

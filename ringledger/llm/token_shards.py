@@ -4,7 +4,6 @@ A folder holds ``shards/*.wavelet`` and a Parquet ``manifest``, which is written
 which shards count. What a lost or repeated task leaves behind is thus never read.
 """
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from ringledger.llm.columns import whole_text
 from ringledger.llm.tokenizing import ID_TYPE, encoder
 from ringledger.llm.wavelet import DOCUMENT, WaveletMatrix, encode_shard
 from ringledger.shipping import ship_package
+from ringledger.sources.folders import file_system
 from ringledger.storage import Location, materialize, read_parquet, scratch_folder
 
 _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint"
@@ -49,7 +48,7 @@ def write_token_shards(
     ship_package(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         files.create_dir(f"{root}/shards")
         task, start = TaskContext.get().partitionId(), 0
         for shard in _cut_shards(_encoded(batches, tokenizer, end_id), shard_tokens):
@@ -131,7 +130,7 @@ class TokenShards:
         folder = Location(self.spark, self.folder).absolute()
 
         def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = _file_system(folder)
+            files, root = file_system(folder)
             for batch in batches:
                 for entry in batch.to_pylist():
                     with files.open_input_file(f"{root}/{entry['file']}") as file:
@@ -185,9 +184,3 @@ def _with_global_starts(written: DataFrame) -> DataFrame:
     shifted = written.join(totals.select("task", before.alias("before")), "task")
     start = (F.col("before") + F.col("start")).alias("start")
     return shifted.select("file", start, "n_tokens", "n_documents")
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if os.path.isabs(folder):
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

@@ -34,7 +34,9 @@ _PLAIN_LETTERS, _CLOSING = "a-zß-öø-ÿ", ".,;:!?"
 _PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 # Shows whether a tokenizer ignores white space and ASCII case, cuts off closing punctuation, and
 # hands plain words to its model as they are.
-_PROBE = " The cat's HAT, it is: 12.50 €!\n\nÉté\tdéjà;  we'll\r\nsee...\x0b(why?) Größe? Yes.\x0cno! "
+_PROBE = (
+    " The cat's HAT, it is: 12.50 €!\n\nÉté\tdéjà;  we'll\r\nsee...\x0b(why?) Größe? Yes.\x0cno! "
+)
 
 
 def tokenizer_path(name: str) -> str:
@@ -85,7 +87,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
-        data, bounds = raw_bytes((self._word_by_word if self.by_word else self._text_by_text)(texts))
+        encode = self._word_by_word if self.by_word else self._text_by_text
+        data, bounds = raw_bytes(encode(texts))
         return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
     def _text_by_text(self, texts: pa.Array) -> pa.Array:
@@ -118,5 +121,8 @@ def _plain_spellings(words: pa.Array) -> pa.Array:
     stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING)), words)
     is_cut = pc.less(pc.binary_length(stems), pc.binary_length(words))
     return pc.binary_join_element_wise(
-        stems, pc.if_else(is_cut, pc.utf8_slice_codeunits(words, -1), None), " ", null_handling="skip"
+        stems,
+        pc.if_else(is_cut, pc.utf8_slice_codeunits(words, -1), None),
+        " ",
+        null_handling="skip",
     )

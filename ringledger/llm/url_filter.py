@@ -59,7 +59,7 @@ def path_of(url: Column) -> Column:
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Seed labels, for want of reviewed ones: a ``url`` is ``blocked`` if its host has such a word."""
+    """Seed labels, until people give better: ``blocked`` if a ``url``'s host has such a word."""
     host_words = F.split(host_of(F.col("url")), "[^a-z]+")
     return pages.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 

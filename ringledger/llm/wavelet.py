@@ -112,7 +112,7 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
     def _descend(self, token: int, start: int, stop: int | None) -> tuple[int, int]:
-        """The range below the last plane that holds a token's occurrences in a range of the text."""
+        """The range below the last plane that holds a token's occurrences in part of the text."""
         ends = np.clip([start, self.length if stop is None else stop], 0, self.length)
         if not 0 <= token < 2**self._planes or ends[0] >= ends[1]:
             return 0, 0

@@ -108,7 +108,8 @@ def benchmark_hits(docs: Documents, items: Documents) -> list[tuple]:
                 if window in patterns:
                     hit.update(range(start, start + width))
                     ids |= patterns[window]
-        rows.append((doc_id, len(found), len(hit), len(ids), sha256(",".join(sorted(ids))), bool(hit)))
+        digest = sha256(",".join(sorted(ids)))
+        rows.append((doc_id, len(found), len(hit), len(ids), digest, bool(hit)))
     return rows
 
 

@@ -30,7 +30,7 @@ def corpus_dir(test_data, tmp_path_factory) -> str:
         "pages": [{"page_id": -n, "url": url} for n, url in enumerate(ODD_URLS, 1)],
         "benchmark": [
             {"item_id": item_id, "text": text}
-            for item_id, text in [(100, None), (101, "?!"), (102, "ONE"), (99, "one"), (99, "cc by")]
+            for item_id, text in [(100, None), (101, "?"), (102, "ONE"), (99, "one"), (99, "cc by")]
         ],
     }
     folder = tmp_path_factory.mktemp("corpus")

@@ -16,7 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Ünïcode İ K ΟΔΟΣ ß J\u030c e\u0301 日本語 🙂 no\u00a0break\u2003wide\x1cgroup\x85next\x00nul",
-    "we're  it's 'll\n\n'VE ''s x'r  \n 12,345.6 <|endoftext|> a <|endoftext|><|endoftext|>\t\tend  ",
+    "we're  it's 'll\n\n'VE ''s x'r  \n 12,345.6",
+    "6 <|endoftext|> a <|endoftext|><|endoftext|>\t\tend  ",
     "<|ENDOFTEXT|> <|startoftext|>A. <|endoftext|>, a",
     "word " * 300,
     "x" * 700,

@@ -49,7 +49,9 @@ def test_skewed_ids_take_less_room_than_their_bits_and_damage_is_noticed():
         WaveletMatrix(pa.BufferReader(bytes(file))).decode()
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
     tokenizer = load_tokenizer(tokenizer_path(name))
     encoder = Encoder(tokenizer)
@@ -69,7 +71,7 @@ def test_shards_are_read_and_searched_as_one_stream(spark, tmp_path, word_tokeni
     rows = [(None, "no id"), (-5, None), (3, prose(3, 900)), *[(4, "the same")] * 3]
     rows += [(doc_id, prose(doc_id, 40)) for doc_id in range(5, 30)]
     tokenizer = load_tokenizer(word_tokenizer)
-    stream = [(doc_id, token) for doc_id, text in rows for token in [*token_ids(tokenizer, text), 1]]
+    stream = [(n, token) for n, text in rows for token in [*token_ids(tokenizer, text), 1]]
     docs = frame(spark, f"{DOCUMENTS}, origin string, start int", rows[::-1]).repartition(3)
 
     write_token_shards(docs, str(tmp_path), word_tokenizer, end_id=1, shard_tokens=300)
@@ -89,7 +91,7 @@ def test_shards_are_read_and_searched_as_one_stream(spark, tmp_path, word_tokeni
     assert_same_rows(shards.tokens_between(2, 3000), [(at, stream[at][1]) for at in range(2, 3000)])
 
 
-def test_an_empty_table_gives_no_shards_and_a_used_folder_is_refused(spark, tmp_path, word_tokenizer):
+def test_no_rows_give_no_shards_and_a_used_folder_is_refused(spark, tmp_path, word_tokenizer):
     nothing = frame(spark, DOCUMENTS, [])
     assert write_token_shards(nothing, str(tmp_path), word_tokenizer, 1).documents().count() == 0
     with pytest.raises(FileExistsError):
