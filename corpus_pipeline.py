@@ -37,7 +37,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones. A null source is one of its own."""
+    """Thin out large sources and repeat documents of small ones. Null is a source too."""
     mix = plan_mix(plans.count_tokens(docs))
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
     return draw_mix(packed, mix).select("document.*")
