@@ -59,11 +59,16 @@ class LogBilinear:
 
     def train(self, symbols: np.ndarray, random: np.random.Generator) -> None:
         """One pass, in random order, over documents that lie end to end, each closed by ``END``."""
-        contexts, order = self._contexts(symbols), random.permutation(len(symbols))
-        batches = np.array_split(order, -(-len(order) // self._network.batch_tokens))
-        shape = (len(batches), self._network.noise_samples)
-        for batch, noise in zip(batches, random.choice(len(self._unigram), shape, p=self._unigram)):
-            self._step(contexts[:, batch], symbols[batch], noise)
+        width = self._network.noise_samples
+        # As many tokens share their noise as it has samples. Sharing it more widely would draw rare
+        # symbols too seldom to hold their scores down.
+        groups = np.resize(random.permutation(len(symbols)), (-(-len(symbols) // width), width))
+        drawn = random.multinomial(groups.size, self._unigram)
+        noise = random.permutation(np.arange(len(drawn), dtype=symbols.dtype).repeat(drawn))
+        contexts, noise = self._contexts(symbols), noise.reshape(groups.shape)
+        for some in _slices(len(groups), -(-self._network.batch_tokens // width)):
+            batch = groups[some].ravel()
+            self._step(contexts[:, batch], symbols[batch], noise[some])
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability after those before it in its document."""
@@ -94,22 +99,24 @@ class LogBilinear:
         return np.einsum("ctd,cd->td", vectors, self._distances)
 
     def _step(self, contexts: np.ndarray, real: np.ndarray, noise: np.ndarray) -> None:
-        """Climb the likelihood that real symbols are told from noise, which the batch shares."""
+        """Climb the likelihood that real symbols are told from noise: a row for each group."""
         vectors = self._inputs.take(contexts, axis=0)
         targets, decoys = self._outputs.take(real, axis=0), self._outputs.take(noise, axis=0)
         predicted = self._predict(vectors)
         # The unigram term of a score cancels against the noise's own probability.
         odds = self._bias - np.float32(np.log(len(noise)))
         pull = _sigmoid(-np.einsum("td,td->t", predicted, targets) - odds[real])
-        push = _sigmoid(predicted @ decoys.T + odds[noise])
+        grouped = predicted.reshape(decoys.shape)
+        push = _sigmoid(decoys @ grouped.mT + odds[noise][:, :, None])
 
-        towards = pull[:, None] * targets - push @ decoys
-        scored = np.append(real, noise.astype(real.dtype))
-        for_outputs = np.vstack([pull[:, None] * predicted, -push.T @ predicted])
+        towards = pull[:, None] * targets - (push.mT @ decoys).reshape(targets.shape)
+        scored = np.append(real, noise)
+        for_decoys = -(push @ grouped).reshape(targets.shape)
+        for_outputs = np.vstack([pull[:, None] * predicted, for_decoys])
         for_inputs = (towards * self._distances[:, None]).reshape(-1, towards.shape[1])
         for_distances = np.einsum("ctd,td->cd", vectors, towards)
         self._climb("outputs", self._outputs, scored, for_outputs)
-        self._climb("bias", self._bias[:, None], scored, np.append(pull, -push.sum(0))[:, None])
+        self._climb("bias", self._bias[:, None], scored, np.append(pull, -push.sum(2))[:, None])
         self._climb("inputs", self._inputs, contexts.ravel(), for_inputs)
         self._climb("distances", self._distances, np.arange(len(contexts)), for_distances)
 
