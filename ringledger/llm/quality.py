@@ -51,7 +51,7 @@ class Rule:
 PROSE_RULES = (
     Rule("symbols", "n_symbols", "n_words", keep_at=0.02, reject_at=0.1),
     Rule("few_letters", "n_non_letters", "word_chars", keep_at=0.08, reject_at=0.25, needs=200),
-    Rule("odd_words", "n_odd_words", "n_words", keep_at=0.1, reject_at=0.3),
+    Rule("odd_words", "n_odd_words", "n_words", keep_at=0.1, reject_at=0.3, needs=30),
     Rule("capitals", "n_capitals", "word_chars", keep_at=0.1, reject_at=0.4),
     Rule("long_words", "word_chars", "n_words", keep_at=7, reject_at=12),
     Rule("few_short_words", "n_short_words", "n_words", keep_at=0.12, reject_at=0.06, needs=30),
@@ -59,7 +59,7 @@ PROSE_RULES = (
     Rule("few_distinct_words", "n_fresh_words", "n_words", keep_at=0.75, reject_at=0.6),
     Rule("repeated_passages", "n_repeat_words", "n_words", keep_at=0.05, reject_at=0.2),
     Rule("repeated_lines", "n_dup_lines", "n_lines", keep_at=0.05, reject_at=0.35, needs=4),
-    Rule("unfinished_lines", "n_open_lines", "n_lines", keep_at=0.1, reject_at=0.7),
+    Rule("unfinished_lines", "n_open_lines", "n_lines", keep_at=0.1, reject_at=0.7, needs=3),
 )
 
 
