@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ringledger.llm.columns import TERM, let, terms_of, unused_name, whole_text, with_fields
+from ringledger.operators.skew import lookup
 from ringledger.shipping import ship_package
 from ringledger.storage import materialize
 
@@ -64,13 +65,16 @@ def find_contamination(
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")))).first()[0]
     scans = ceil((size or 1) / automaton_bytes)
 
-    found = unused_name(docs, "found")
-    docs = docs.withColumn(found, F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
+    found, key = unused_name(docs, "found"), unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.sha2(whole_text(), 256))
+    rows = keyed.withColumn(found, F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
     for scan in range(scans):
+        if scan:
+            hits = materialize(rows.where(F.col(found).n_hit > 0).select(key, found).distinct())
+            rows = lookup(keyed, hits, key, "left", spread_by=["doc_id"])
         share = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(scans)) == scan)
-        docs = materialize(docs) if scan else docs
-        docs = docs.withColumn(found, _scan(share, whole_text(), F.col(found)))
-    return with_fields(docs, F.col(found)).drop(found)
+        rows = rows.withColumn(found, _scan(share, whole_text(), F.col(found)))
+    return with_fields(rows.drop(key), F.col(found)).drop(found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
