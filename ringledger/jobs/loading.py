@@ -49,7 +49,7 @@ class StoredLoad:
         if version - 1 == self.seen_version:
             return self.outcomes
         own = self.outcomes.withColumn("load_id", F.lit(self.load_id))
-        return self.warehouse.confirmed(own).select(*self.outcomes.columns)
+        return self.warehouse.confirmed(own, self.seen_version or 0).select(*self.outcomes.columns)
 
 
 def load_files(

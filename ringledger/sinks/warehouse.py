@@ -138,10 +138,14 @@ class Warehouse:
         finished = self._finished(self._history())
         return lookup(rows, finished, "load_id", "left_semi").select(*rows.columns)
 
-    def confirmed(self, outcomes: DataFrame) -> DataFrame:
-        """Outcomes with a ``load_id``, in which a success that another load beat is ``skipped``."""
+    def confirmed(self, outcomes: DataFrame, after_version: int = 0) -> DataFrame:
+        """Outcomes with a ``load_id``, in which a success that another load beat is ``skipped``.
+
+        Their loads must have been entered ``after_version``, which spares reading older commits.
+        """
         claimed, keys = F.col("status") == "success", ["file_name", "load_id"]
-        entered = self._history().select(*keys, F.lit(True).alias("_entered"))
+        commits = self._log.read(after_version + 1, self.version())
+        entered = commits.select(*keys, F.lit(True).alias("_entered"))
         details = {"row_count", "encoding", "verdict", "fault_count", "dropped_rows"}
         checked = outcomes.where(claimed).join(entered, keys, "left").withColumns(
             {name: F.when(F.col("_entered"), F.col(name)) for name in details & {*outcomes.columns}}

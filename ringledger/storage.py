@@ -112,8 +112,8 @@ def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[s
 
     To rename what is written there, put it ``inside`` a folder on the target's file system.
     """
-    hidden = inside and f"{inside}/_scratch-{uuid.uuid4().hex}"
-    folder = OwnFolder(spark, hidden or new_work_folder(spark, "scratch"))
+    hidden = f"{inside}/_scratch-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, new_work_folder(spark, "scratch") if inside is None else hidden)
     try:
         yield folder.path
     finally:
@@ -140,7 +140,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _rename_locally(source: str, target: str) -> bool:
-    if os.path.isfile(target):
+    if os.path.lexists(target):
         return False
     os.makedirs(os.path.dirname(target), exist_ok=True)
     try:

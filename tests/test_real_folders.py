@@ -152,7 +152,7 @@ def test_ranges_give_every_byte_once_and_a_look_ahead(spark, tmp_path, size):
     ("dialect", "form"), [(dialects.LOCAL, model.LOCAL), (dialects.REMOTE, model.REMOTE)]
 )
 def test_utf16_with_any_line_ends_reads_alike_at_every_size(spark, tmp_path, dialect, form):
-    rows = ["﻿agent,campagne", "Zoé,🙂🙂", '"a\rb\r\nc",਍ഊ', "", "x,y"]
+    rows = ["\ufeffagent,campagne", "Zoé,🙂🙂", '"a\rb\r\nc",\u0a0d\u0d0a', "", "x,y"]
     contents = [end.join(rows + rows[1:] * 20).encode("utf-16le") for end in ("\r", "\r\n", "\n")]
     contents += [contents[0] + end for end in (b"\x00", b"\x00\xd8", b"\x00\xdcA\x00\x00\xd8A")]
     files = {f"{tmp_path}/in/{number}": content for number, content in enumerate(contents)}
