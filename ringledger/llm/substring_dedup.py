@@ -2,9 +2,10 @@
 
 1. Tasks hash every window. A window that repeats one in the same chunk of text is settled at once,
    so a passage that fills the corpus travels once for each chunk, not once for each occurrence.
-2. Spark shuffles the others to buckets, packed at about ten bytes each. Each bucket finds the hashes
+2. Spark shuffles the others to buckets, packed at about ten bytes each. A bucket finds the hashes
    that it holds more than once, and reports all occurrences but the first.
-3. The repeated windows of a document merge into maximal intervals, which are cut from its text.
+3. A second packed shuffle takes the repeats to their documents. There they merge into maximal
+   intervals, which are cut from the text.
 
 A second, independent hash chooses the bucket, and buckets stay the same size as the corpus grows.
 So the chance that a window is mistaken for another stays near 1e-13, whatever that size.
@@ -26,6 +27,7 @@ from ringledger.llm.batches import (
     places_in_runs,
     rolling_hashes,
     split_words,
+    struct_of,
     word_hashes,
 )
 from ringledger.llm.columns import SPACE, WORD, let, unpacked, whole_text
@@ -35,8 +37,8 @@ from ringledger.storage import materialize
 
 _WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 _PACKED = "bucket int, settled boolean, windows binary"
-_REPEATS = "id bigint, variant bigint, starts array<int>"
 _INTERVALS = "array<struct<first_word: int, end_word: int>>"
+_REMOVED = f"id bigint, variant bigint, removed {_INTERVALS}"
 _LAST_ID = 2**63 - 1
 # Modulo 2**64, polynomial hashes of longer windows have collisions that hold for every base.
 _WIDEST_WINDOW = 255
@@ -65,15 +67,14 @@ def remove_repeated_passages(
     windows = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     buckets = max(ceil(windows / bucket_windows), spark.sparkContext.defaultParallelism)
 
-    repeats = (
+    limit = 2 * bucket_windows
+    intervals = (
         texts.mapInArrow(partial(_hash_windows, width=window, buckets=buckets), _PACKED)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_find_repeats, limit=2 * bucket_windows), _REPEATS)
+        .mapInArrow(partial(_find_repeats, owners=ceil(buckets / 2), limit=limit), _PACKED)
+        .repartitionById(ceil(buckets / 2), "bucket")
+        .mapInArrow(partial(_merge_repeats, width=window, limit=limit), _REMOVED)
     )
-    starts = F.sort_array(F.flatten(F.collect_set("starts")))
-    merged = let(starts, partial(_merged, width=window))
-    intervals = repeats.groupBy("id", "variant").agg(merged.alias("removed"))
-
     found = keyed.join(broadcast_if_small(materialize(intervals)), ["id", "variant"], "left")
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     lengths = F.transform(removed, lambda cut: cut.end_word - cut.first_word)
@@ -117,33 +118,40 @@ def _hash_windows(
             windows[name] = batch[name].to_numpy()[rows]
 
         is_first, is_repeat = _judge(windows)
-        bucket = (second_hash >> 32) * buckets >> 32
+        bucket = _bucket_of(second_hash, buckets)
         yield _packed(windows, np.flatnonzero(is_first), bucket, settled=False)
-        # Settled windows need no hash, and only pass through a bucket on their way out.
-        windows["hash"] = 0
-        yield _packed(windows, np.flatnonzero(is_repeat), windows["id"] % buckets, settled=True)
-
-
-def _find_repeats(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Report a bucket's repeats, holding only first occurrences and ``limit`` new windows."""
-    held, unjudged = [np.empty(0, _WINDOW)], 0
-    for settled, windows in _unpacked(batches):
-        if settled:
-            yield _by_document(windows)
-            continue
-        held.append(windows)
-        unjudged += len(windows)
-        if unjudged > limit:
-            windows = np.concatenate(held)
-            is_first, is_repeat = _judge(windows)
-            yield _by_document(windows.compress(is_repeat))
-            held, unjudged = [windows.compress(is_first)], 0
-    windows = np.concatenate(held)
-    yield _by_document(windows.compress(_judge(windows)[1]))
+        yield _for_owners(windows.compress(is_repeat), buckets)
+
+
+def _find_repeats(
+    batches: Iterator[pa.RecordBatch], owners: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Pass on a bucket's repeats, holding only first occurrences and ``limit`` new windows."""
+    firsts = np.empty(0, _WINDOW)
+    for unsettled, settled in _unpacked(batches, limit):
+        windows = np.concatenate([firsts, unsettled])
+        is_first, is_repeat = _judge(windows)
+        firsts = windows.compress(is_first)
+        yield _for_owners(np.concatenate([settled, windows.compress(is_repeat)]), owners)
+
+
+def _merge_repeats(
+    batches: Iterator[pa.RecordBatch], width: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """The maximal intervals that the repeated windows of each document cover."""
+    repeats = np.empty(0, _WINDOW)
+    for _, settled in _unpacked(batches, limit):
+        repeats = _in_reading_order(np.concatenate([repeats, settled]))
+    starts, opens_document = repeats["start"], _opens_run(repeats[["id", "variant"]])
+    opens = opens_document | (np.diff(starts, prepend=0) > width)
+    intervals = struct_of(first_word=starts[opens], end_word=starts[np.roll(opens, -1)] + width)
+    bounds = np.append(np.flatnonzero(opens_document[opens]), len(intervals)).astype(np.int32)
+    keys = {name: repeats[name][opens_document] for name in ("id", "variant")}
+    yield pa.record_batch({**keys, "removed": pa.ListArray.from_arrays(bounds, intervals)})
 
 
 def _judge(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows are the first of their hash, and which come later. A first's twin is neither."""
+    """Which windows are the first of their hash, and which are later. A first's twin is neither."""
     hashes = windows["hash"].copy()
     by_hash = np.argsort(hashes)
     opens = _opens_run(hashes[by_hash])
@@ -178,23 +186,38 @@ def _packed(
     return pa.record_batch(columns)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray]]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for row in batch.to_pylist():
-            planes = np.frombuffer(decompress(row["windows"]), np.uint8)
-            table = planes.reshape(_WINDOW.itemsize, -1).T.tobytes()
-            yield row["settled"], np.frombuffer(table, _WINDOW)
+def _for_owners(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Repeats are settled, so they need no hash, and go by their document."""
+    repeats["hash"] = 0
+    repeats = _in_reading_order(repeats)
+    documents = (repeats["id"] ^ repeats["variant"]).view(np.uint64) * HASH_BASES[0]
+    return _packed(repeats, np.arange(len(repeats)), _bucket_of(documents, buckets), settled=True)
 
 
-def _by_document(repeats: np.ndarray) -> pa.RecordBatch:
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], limit: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The unsettled and the settled windows of packed rows, about ``limit`` at a time."""
+    decompress, nothing = zstandard.ZstdDecompressor().decompress, np.empty(0, _WINDOW)
+    held, count = ([nothing], [nothing]), 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        planes = np.frombuffer(decompress(row["windows"]), np.uint8).reshape(_WINDOW.itemsize, -1)
+        held[row["settled"]].append(np.frombuffer(planes.T.tobytes(), _WINDOW))
+        count += planes.shape[1]
+        if count > limit:
+            yield tuple(map(np.concatenate, held))
+            held, count = ([nothing], [nothing]), 0
+    yield tuple(map(np.concatenate, held))
+
+
+def _in_reading_order(repeats: np.ndarray) -> np.ndarray:
     repeats = repeats.take(np.lexsort([repeats[name] for name in ("start", "variant", "id")]))
-    repeats = repeats.compress(_opens_run(repeats[["id", "variant", "start"]]))
-    opens = np.flatnonzero(_opens_run(repeats[["id", "variant"]]))
-    bounds = np.append(opens, len(repeats)).astype(np.int32)
-    starts = pa.ListArray.from_arrays(bounds, repeats["start"].copy())
-    keys = {name: repeats[name][opens] for name in ("id", "variant")}
-    return pa.record_batch({**keys, "starts": starts})
+    return repeats.compress(_opens_run(repeats))
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """By the high bits, which are a polynomial hash's best."""
+    return (hashes >> 32) * buckets >> 32
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:
@@ -203,17 +226,6 @@ def _opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
-def _merged(starts: Column, width: int) -> Column:
-    """The maximal intervals that windows with these sorted starts cover."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > width, F.lit(True))
-
-    firsts = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
-    lasts = F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1)))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a, b + width)).cast(_INTERVALS)
-
-
 def _without(text: Column, removed: Column) -> Column:
     def rest_of(words: Column) -> Column:
         firsts = F.array_prepend(removed.end_word, 0)
