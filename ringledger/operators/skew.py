@@ -13,7 +13,7 @@ _BYTES_PER_VALUE = 32
 
 # A task takes this many parts of a hot key, so that the parts even out among tasks.
 _PARTS_PER_TASK = 4
-# The driver learns this many keys at most. Each of the others holds under 0.2% of the rows.
+# At most this many keys are split. Each of the others holds under 0.2% of the rows.
 _MOST_HOT_KEYS = 500
 _FEWEST_SALTS = 256
 _SALT = "_salt"

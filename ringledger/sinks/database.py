@@ -1,6 +1,6 @@
 """A SQL database over JDBC: its connection, its tables and the few ways in which its SQL differs.
 
-JDBC drivers pass timestamps through the JVM's time zone, which shifts those that fall in a gap of
+JDBC passes timestamps through the JVM's time zone, which shifts those that fall in a gap of
 summer time. So none is ever sent or fetched as such: they go in as text and come out as numbers.
 """
 

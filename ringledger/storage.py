@@ -33,6 +33,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a small folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in a small folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
