@@ -1,6 +1,7 @@
 """Helpers that build inputs and compare results."""
 
 import csv
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,6 +62,14 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def make_locked(path: Path) -> None:
+    """Link to a write-only setting of Linux, which even the superuser is denied to read."""
+    write_only = "/proc/sys/vm/drop_caches"
+    if not os.path.isfile(write_only) or os.access(write_only, os.R_OK):
+        pytest.skip("this system has no file that nobody may read")
+    path.symlink_to(write_only)
+
+
 def exported_agents(folder: str | Path, header: tuple[str, ...] = CALL_COLUMNS) -> list[str]:
     """The ``agent`` of every row in an export, each of whose part files must have the header."""
     parts = list(Path(folder).rglob("part-*.csv"))

@@ -13,7 +13,7 @@ from ringledger.schema import CALL_SCHEMA, LANDING_SCHEMA, LEDGER_SCHEMA, RAW_CA
 from ringledger.sinks.warehouse import Warehouse
 from ringledger.sources.dialects import LOCAL
 from ringledger.sources.landing import TableZone
-from tests.support import assert_same_rows, frame, tuples, write_files
+from tests.support import assert_same_rows, frame, make_locked, tuples, write_files
 
 MORNING = datetime(2027, 1, 5, 7)
 
@@ -147,8 +147,7 @@ def test_only_locked_files_are_tried_again_for_as_long_as_it_takes(spark, wareho
     folder = tmp_path / "in"
     write_files(folder, {"free.csv": "agent\nA", "faulty.csv": "team\nB", "folder.csv/x": ""})
     locked, waits = folder / "locked.csv", []
-    # Linux denies reading this write-only setting to everyone, the superuser included.
-    locked.symlink_to("/proc/sys/vm/drop_caches")
+    make_locked(locked)
 
     def wait(seconds):
         waits.append(seconds)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ringledger.schema import RAW_CALL_SCHEMA
 from ringledger.streaming.calls import CallCleaning, DailyExports
 from ringledger.streaming.files import FileIngest, watch_folder
-from tests.support import assert_same_rows, exported_agents, frame, write_files
+from tests.support import assert_same_rows, exported_agents, frame, make_locked, write_files
 
 ARRIVAL = datetime(2027, 1, 5)
 
@@ -52,8 +52,7 @@ def test_a_watch_takes_up_mended_and_unlocked_files(spark, warehouse, tmp_path):
     landing, job = tmp_path / "landing", FileIngest(warehouse, str(tmp_path / "state"))
     write_files(landing, {"mended.csv": "team\nT\n"})
     locked = landing / "locked.csv"
-    # Linux denies reading this write-only setting to everyone, the superuser included.
-    locked.symlink_to("/proc/sys/vm/drop_caches")
+    make_locked(locked)
     arrival = locked.stat().st_mtime_ns
     job.catch_up(watch_folder(spark, str(landing)))
     assert_same_rows(job.outcomes().select("verdict"), [("unknown_column",), ("locked",)])
