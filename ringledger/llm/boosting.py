@@ -2,7 +2,7 @@
 
 Trees grow level by level from histograms, with Newton steps on the logistic loss (Chen and
 Guestrin, "XGBoost", 2016). For each level Spark sums gradients by node, feature and bin. Only those
-sums reach the driver, which picks the splits.
+sums are collected, to pick the splits.
 """
 
 from collections import defaultdict

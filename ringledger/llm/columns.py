@@ -16,7 +16,8 @@ TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def whole_text(column: str | Column = "text") -> Column:
     """A text as all operators read it: null is empty, and invalid UTF-8 reads U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def lower_ascii(text: Column) -> Column:

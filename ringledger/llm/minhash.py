@@ -2,7 +2,7 @@
 
 Li and Li, "C-MinHash: improving minwise hashing with circulant permutation" (2022). A first
 permutation scatters a set over a ring of places. A second gives each place a rank, and shifted
-round the ring by ``k`` places it stands in for the ``k``-th permutation of ordinary MinHash. All of
+along the ring by ``k`` places it stands in for the ``k``-th permutation of ordinary MinHash. All of
 a shingle's ranks are thus neighbours in one table, and are fetched with one read.
 """
 

@@ -19,7 +19,7 @@ from ringledger.llm.token_shards import TokenShards, write_token_shards
 from ringledger.llm.tokenizing import ID_TYPE, token_count, tokenizer_path
 from ringledger.llm.url_filter import ALLOW, BLOCK, UrlRule
 from ringledger.sources.tables import table_path
-from ringledger.storage import literal_path, materialize, new_work_folder
+from ringledger.storage import Location, literal_path, materialize, new_work_folder
 
 TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
@@ -30,27 +30,40 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# Parquet files up to this size are often one row group, which only one task can read.
+_ROW_GROUP_MEGABYTES = 128
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few small files would keep a few cores busy for long, so their rows are dealt out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    megabytes = Location(spark, table_path(data_dir, "documents")).size() >> 20
+    return docs.repartition(cores) if 2 <= megabytes < _ROW_GROUP_MEGABYTES else docs
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each draw of a document, in a mix with as many tokens as the corpus has."""
-    counted = count_tokens(read_corpus_table(spark, data_dir))
+    counted = count_tokens(read_documents(spark, data_dir))
     mix = mixing.plan_mix(counted)
     return mixing.draw_mix(counted, mix).withColumn("exponent", F.lit(mix.exponent))
 
 
 def wavelet_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token shards, and describe each document as read back from them."""
-    return describe_shards(store_tokens(read_corpus_table(spark, data_dir)))
+    return describe_shards(store_tokens(read_documents(spark, data_dir)))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of the six sevenths that are not held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    docs = read_corpus_table(spark, data_dir).withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_language_model(docs, F.col("held_out"))
     return score_texts(docs, model, carry=("doc_id", "held_out")).select(
         "doc_id",
@@ -73,7 +86,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many of its characters fit within the limit."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     counts = F.col("prefix_tokens")
     return prefix_counts.with_prefix_counts(docs, tokenizer_path(COUNTING_TOKENIZER)).select(
         "doc_id",
@@ -86,7 +99,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is kept, how likely it is to be good, and which rules object."""
-    return judge_quality(read_corpus_table(spark, data_dir), carry=["doc_id"]).rows.select(
+    return judge_quality(read_documents(spark, data_dir), carry=["doc_id"]).rows.select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split(),
         "quality",
         F.array_join("rejected_by", ",").alias("rejected_by"),
@@ -95,8 +108,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where links need a similarity of 85%."""
-    groups = find_near_duplicates(read_corpus_table(spark, data_dir), CirculantMinHash(percent=85))
-    return groups.drop("text_hash")
+    groups = find_near_duplicates(read_documents(spark, data_dir), CirculantMinHash(percent=85))
+    # Identical rows can't be told apart here, so all that bear their group's id count as kept.
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), "kept")
+    return groups.withColumn("kept", kept).drop("text_hash")
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +120,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(found: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(found.label)), ",")
 
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = F.col("licences")
     names = F.filter(found, lambda licence: licence.is_name)
     return licences.scan_licences(docs, licences.index_licences(docs)).select(
@@ -123,7 +138,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(read_corpus_table(spark, data_dir), benchmark).select(
+    return find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -137,7 +152,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier twenty-word windows; a digest of the rest."""
-    cut = remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    cut = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     return with_fields(cut, F.struct(words_of(F.col("kept_text")).alias("kept"))).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
