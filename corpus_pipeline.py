@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and describe the stored tokens."""
-    docs = plans.read_corpus_table(spark, sf_dir)
+    docs = plans.read_documents(spark, sf_dir)
     *preparation, (_, output) = STAGES
     for _, stage in preparation:
         docs = materialize(stage(spark, docs, sf_dir))
