@@ -241,7 +241,9 @@ class Warehouse:
         Location(self.spark, f"{self.root}/compacted/{self._commit(all_entries, load_id)}").create()
         present = self._rows().select("load_id").distinct()
         folded = present.join(self._finished(self._log.read(1, version)), "load_id", "left_semi")
-        for (folded_id,) in folded.toLocalIterator():
+        # An overlapping compaction may have restated entries, which then keep their load.
+        in_use = self._entries().select("load_id").distinct()
+        for (folded_id,) in folded.join(in_use, "load_id", "left_anti").toLocalIterator():
             self._retire(folded_id)
 
     def _retire(self, load_id: str) -> None:

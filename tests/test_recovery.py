@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -93,6 +94,30 @@ def test_a_compaction_that_stops_or_is_overtaken_loses_nothing(spark, adopted, f
     assert agents(other.calls()) == ["new done", "new half"]
 
 
+def test_overlapping_compactions_keep_a_load_that_came_between_them(spark, adopted, files):
+    class Pausing(Warehouse):
+        def __init__(self):
+            super().__init__(spark, adopted.root)
+            self.has_written, self.may_commit = Event(), Event()
+
+        def append_calls(self, calls, load_id):
+            super().append_calls(calls, load_id)
+            self.has_written.set()
+            assert self.may_commit.wait(120)
+
+    early, late = Pausing(), Pausing()
+    with ThreadPoolExecutor(2) as threads:
+        first = threads.submit(early.compact)
+        assert early.has_written.wait(120)
+        ingest.ingest_pending(adopted, files, TableZone(files))
+        second = threads.submit(late.compact)
+        assert late.has_written.wait(120)
+        for warehouse, compaction in ((early, first), (late, second)):
+            warehouse.may_commit.set()
+            compaction.result()
+    assert agents(adopted.committed_calls()) == ["new half", "old done"]
+
+
 def test_of_two_overlapping_loads_one_succeeds_for_each_name(spark, adopted, files):
     more = landing(spark, {"/b/half.csv": b"agent\nother half", "/b/own.csv": b"agent\nown"})
     first, second = (
