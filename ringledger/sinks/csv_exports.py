@@ -135,8 +135,13 @@ def _put_in_place(spark: SparkSession, staged: str, folder: str, name: str, stam
         return
     _require_replaceable(spark, f"{folder}/{name}")
     aside = Location(spark, f"{folder}/{_REPLACED}/{stamp}/{name}")
-    if not (place.move_to(aside) and new.move_to(place)):
-        raise FileExistsError(f"another job is writing {folder}/{name}")
+    place.move_to(aside)
+    try:
+        if not new.move_to(place):
+            raise FileExistsError(f"another job is writing {folder}/{name}")
+    except BaseException:
+        aside.move_to(place)
+        raise
 
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
