@@ -11,7 +11,7 @@ Hall and Mann, 2010): tasks train copies on their own texts, and Spark averages
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import log10
 
@@ -35,16 +35,15 @@ from ringledger.llm.batches import (
 from ringledger.llm.columns import unpacked, whole_text
 from ringledger.llm.log_bilinear import END, LogBilinear, Network
 from ringledger.shipping import ship_package
-from ringledger.storage import materialize, scratch_folder
+from ringledger.storage import materialize
 
 _FIRST_CLASS, _FIRST_WORD = 1, 257
 _LONGEST_SPELLING = 64
 # The more text is taken at once, the fewer distinct words and contexts there are to handle.
 _COUNTED_BYTES, _SCORED_BYTES = 16 * 1024 * 1024, 8 * 1024 * 1024
-_COPIES_PER_TASK = 64
 
 _COUNTS = "word binary, in_training bigint, in_all bigint"
-_COPY = "tokens bigint, parameters binary"
+_COPY = "place int, value float, tokens bigint"
 _SUMS = "n_tokens bigint, n_known bigint, log_counts double, log_rest double, rare array<binary>"
 
 
@@ -122,7 +121,7 @@ def fit_language_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, carry: tuple = ("*",)) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("*",)) -> DataFrame:
     """The ``carry`` columns of each row, with ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an
@@ -234,33 +233,14 @@ def _trained(model: LanguageModel, texts: DataFrame, step: int) -> LanguageModel
             _, _, symbols = frequent.value.shortlisted().read(batch["text"])
             copy.train(symbols, random)
             tokens += len(symbols)
-        if tokens:
-            yield _as_copy(tokens, copy.parameters)
-
-    with scratch_folder(texts.sparkSession) as scratch:
-        copies = materialize(texts.select("text").mapInArrow(train, _COPY), f"{scratch}/copies")
-        remaining = copies.count()
-        while remaining > 1:
-            remaining = -(-remaining // _COPIES_PER_TASK)
-            copies = copies.repartition(remaining).mapInArrow(_average, _COPY)
-        mixed = copies.first()
-    if mixed is None:
-        return model
-    return replace(model, parameters=np.frombuffer(mixed.parameters, np.float32))
-
-
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, tokens = 0.0, 0
-    for batch in batches:
-        for weight, copy in zip(batch["tokens"].to_pylist(), batch["parameters"]):
-            total = total + np.frombuffer(copy.as_buffer(), np.float32) * np.float64(weight)
-            tokens += weight
-    if tokens:
-        yield _as_copy(tokens, total / tokens)
-
-
-def _as_copy(tokens: int, parameters: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tokens": [tokens], "parameters": [np.float32(parameters).tobytes()]})
+        places = np.arange(len(copy.parameters) if tokens else 0, dtype=np.int32)
+        values, weights = copy.parameters[places], np.full(len(places), tokens)
+        yield pa.record_batch({"place": places, "value": values, "tokens": weights})
+
+    copies = texts.select("text").mapInArrow(train, _COPY)
+    average = (F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).cast("float")
+    mixed = copies.groupBy("place").agg(average.alias("value")).toArrow().sort_by("place")
+    return replace(model, parameters=mixed["value"].to_numpy()) if len(mixed) else model
 
 
 def _sum_up(texts: pa.Array, frequent: FrequentWords, network: LogBilinear) -> pa.StructArray:
