@@ -139,7 +139,7 @@ class Memo:
 
     _BYTES_PER_ENTRY = 130
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]], limit: int = 160 * 1024 * 1024):
+    def __init__(self, compute: Callable[[list], Iterable[bytes]], limit: int = 96 * 1024 * 1024):
         self._compute, self._limit = compute, limit
         self._known: dict[str | bytes, bytes] = {}
         self._size = 0

@@ -76,7 +76,7 @@ class PrefixCounter:
     def __init__(self, tokenizer: Tokenizer):
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._kind_of = cache(self._probe_kind)
-        self._counts_of = Memo(_PieceProgramme(tokenizer).counts, limit=96 * 1024 * 1024)
+        self._counts_of = Memo(_PieceProgramme(tokenizer).counts)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
