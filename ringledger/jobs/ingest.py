@@ -121,10 +121,14 @@ def ingest_archive(
 
 
 def ingest_local_yesterday(
-    warehouse: Warehouse, feeds: DataFrame, run_date: date, zone: LandingZone = REAL_FOLDERS
+    warehouse: Warehouse,
+    feeds: DataFrame,
+    run_date: date,
+    zone: LandingZone = REAL_FOLDERS,
+    dialect: AnyDialect = LOCAL,
 ) -> DataFrame:
     """Load each local feed's file of the day before; ``not_found`` whenever it isn't there."""
-    outcomes = load_files(warehouse, due_yesterday(feeds, "local", run_date), zone, LOCAL)
+    outcomes = load_files(warehouse, due_yesterday(feeds, "local", run_date), zone, dialect)
     is_skipped = F.col("status") == "skipped"
     present = zone.locate(outcomes.where(is_skipped)).withColumn("is_present", F.lit(True))
     status = F.when(is_skipped & F.isnull("is_present"), "not_found").otherwise(F.col("status"))
@@ -133,11 +137,15 @@ def ingest_local_yesterday(
 
 
 def ingest_remote_yesterday(
-    warehouse: Warehouse, feeds: DataFrame, run_date: date, zone: LandingZone = REAL_FOLDERS
+    warehouse: Warehouse,
+    feeds: DataFrame,
+    run_date: date,
+    zone: LandingZone = REAL_FOLDERS,
+    dialect: AnyDialect = REMOTE,
 ) -> DataFrame:
     """Load each remote feed's file of the day before. Failed ones stay open for the next run."""
     attempts = due_yesterday(feeds, "remote", run_date)
-    return absent_is_error(load_files(warehouse, attempts, zone, REMOTE))
+    return absent_is_error(load_files(warehouse, attempts, zone, dialect))
 
 
 def backfill_days(
@@ -146,9 +154,10 @@ def backfill_days(
     first_day: date,
     last_day: date,
     zone: LandingZone = REAL_FOLDERS,
+    dialect: AnyDialect = BY_CHANNEL,
 ) -> DataFrame:
     """Load every feed's files for an inclusive range of days, all days in one pass."""
-    return load_files(warehouse, by_day(feeds, first_day, last_day), zone, BY_CHANNEL)
+    return load_files(warehouse, by_day(feeds, first_day, last_day), zone, dialect)
 
 
 def retry_locked_files(
@@ -282,11 +291,13 @@ def reload_redelivered(
     return outcomes
 
 
-def validate_tree(spark: SparkSession, folder: str, channel: str = "local") -> DataFrame:
+def validate_tree(
+    spark: SparkSession, folder: str, channel: str = "local", dialect: AnyDialect = BY_CHANNEL
+) -> DataFrame:
     """The ``verdict`` that a load would reach on each CSV file under a real folder, of any size."""
     with scratch_folder(spark) as scratch:
         fetched = REAL_FOLDERS.fetch(csv_files(list_tree(spark, folder, channel)), scratch)
-        return materialize(judge_files(check_rows(fetched.rows(BY_CHANNEL, scratch))))
+        return materialize(judge_files(check_rows(fetched.rows(dialect, scratch))))
 
 
 def csv_files(listing: DataFrame) -> DataFrame:
