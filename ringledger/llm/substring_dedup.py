@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,18 @@ from ringledger.llm.batches import (
     word_hashes,
 )
 from ringledger.llm.columns import SPACE, WORD, let, unpacked, whole_text
+from ringledger.llm.packed_shuffle import PACKED, PackedShuffle
 from ringledger.operators.skew import broadcast_if_small, lookup
 from ringledger.shipping import ship_package
 from ringledger.storage import materialize
 
-_WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
-_PACKED = "bucket int, settled boolean, windows binary"
+# A settled window is known to be a repeat, and only needs to reach its document.
+_WINDOW = np.dtype(
+    {
+        "names": ["hash", "id", "variant", "start", "bucket", "settled"],
+        "formats": ["<u8", "<i8", "<i8", "<i4", "<i4", "?"],
+    }
+)
 _INTERVALS = "array<struct<first_word: int, end_word: int>>"
 _REMOVED = f"id bigint, variant bigint, removed {_INTERVALS}"
 _LAST_ID = 2**63 - 1
@@ -45,14 +51,15 @@ _WIDEST_WINDOW = 255
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, bucket_windows: int = 1_000_000
+    docs: DataFrame, window: int = 20, bucket_windows: int = 1_000_000, fan_out: int = 16_384
 ) -> DataFrame:
     """Add the intervals ``removed``, their ``n_removed`` words, and the ``kept_text`` without them.
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in a smaller
     ``doc_id``, or further up in the same document. Windows are judged on the input, not on what is
     left. Intervals count words from 0 and exclude their end. Kept words keep the white space after
-    them, and a text without repeats is unchanged. ``bucket_windows`` only sizes the tasks.
+    them, and a text without repeats is unchanged. ``bucket_windows`` only sizes the tasks, and
+    ``fan_out`` is the most buckets that one shuffle serves; neither changes the result.
 
     A null text is empty. Rows without an id come last. Identical rows are one document, so they
     don't repeat each other; different texts under one id are ordered by a hash.
@@ -62,19 +69,22 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     ship_package(spark)
     keyed = _with_keys(docs)
-    texts = keyed.select("id", "variant", "text")
+    # Where a window goes depends on its chunk, so a task that is run again must cut the same ones.
+    texts = keyed.select("id", "variant", "text").sortWithinPartitions("id", "variant")
     # A word and the space after it take about six bytes.
     windows = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     buckets = max(ceil(windows / bucket_windows), spark.sparkContext.defaultParallelism)
 
-    limit = 2 * bucket_windows
-    intervals = (
-        texts.mapInArrow(partial(_hash_windows, width=window, buckets=buckets), _PACKED)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_find_repeats, owners=ceil(buckets / 2), limit=limit), _PACKED)
-        .repartitionById(ceil(buckets / 2), "bucket")
-        .mapInArrow(partial(_merge_repeats, width=window, limit=limit), _REMOVED)
+    by_hash, by_document = (
+        PackedShuffle(_WINDOW, count, fan_out, limit=2 * bucket_windows)
+        for count in (buckets, ceil(buckets / 2))
     )
+    hashed = texts.mapInArrow(partial(_hash_windows, width=window, by_hash=by_hash), PACKED)
+    find = partial(_find_repeats, by_hash=by_hash, by_document=by_document)
+    repeats = by_hash.deliver(hashed).mapInArrow(find, PACKED)
+    merge = partial(_merge_repeats, width=window, by_document=by_document)
+    intervals = by_document.deliver(repeats).mapInArrow(merge, _REMOVED)
+
     found = keyed.join(broadcast_if_small(materialize(intervals)), ["id", "variant"], "left")
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     lengths = F.transform(removed, lambda cut: cut.end_word - cut.first_word)
@@ -102,9 +112,9 @@ def _with_keys(docs: DataFrame) -> DataFrame:
 
 
 def _hash_windows(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, by_hash: PackedShuffle
 ) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches):
+    for via, batch in enumerate(chunked(batches), TaskContext.get().partitionId()):
         words = split_words(batch["text"])
         rows, places = places_in_runs(np.maximum(np.diff(words.bounds) - width + 1, 0))
         starts = words.bounds[rows] + places
@@ -112,36 +122,37 @@ def _hash_windows(
             rolling_hashes(values[words.codes], starts, starts + width, base)
             for values, base in zip(word_hashes(words.vocabulary), HASH_BASES)
         )
-        windows = np.empty(len(rows), _WINDOW)
+        windows = np.zeros(len(rows), _WINDOW)
         windows["hash"], windows["start"] = first_hash, places
+        windows["bucket"] = by_hash.bucket_of(second_hash)
         for name in ("id", "variant"):
             windows[name] = batch[name].to_numpy()[rows]
 
         is_first, is_repeat = _judge(windows)
-        bucket = _bucket_of(second_hash, buckets)
-        yield _packed(windows, np.flatnonzero(is_first), bucket, settled=False)
-        yield _for_owners(windows.compress(is_repeat), buckets)
+        yield by_hash.pack(windows.compress(is_first), via)
+        yield by_hash.pack(_settled(windows.compress(is_repeat), by_hash), via)
 
 
 def _find_repeats(
-    batches: Iterator[pa.RecordBatch], owners: int, limit: int
+    batches: Iterator[pa.RecordBatch], by_hash: PackedShuffle, by_document: PackedShuffle
 ) -> Iterator[pa.RecordBatch]:
-    """Pass on a bucket's repeats, holding only first occurrences and ``limit`` new windows."""
+    """Pass on a bucket's repeats, holding only first occurrences and the latest arrivals."""
     firsts = np.empty(0, _WINDOW)
-    for unsettled, settled in _unpacked(batches, limit):
-        windows = np.concatenate([firsts, unsettled])
+    for arrived in by_hash.unpack(batches):
+        windows = np.concatenate([firsts, arrived.compress(~arrived["settled"])])
         is_first, is_repeat = _judge(windows)
         firsts = windows.compress(is_first)
-        yield _for_owners(np.concatenate([settled, windows.compress(is_repeat)]), owners)
+        repeats = np.append(arrived.compress(arrived["settled"]), windows.compress(is_repeat))
+        yield by_document.pack(_settled(repeats, by_document), TaskContext.get().partitionId())
 
 
 def _merge_repeats(
-    batches: Iterator[pa.RecordBatch], width: int, limit: int
+    batches: Iterator[pa.RecordBatch], width: int, by_document: PackedShuffle
 ) -> Iterator[pa.RecordBatch]:
     """The maximal intervals that the repeated windows of each document cover."""
     repeats = np.empty(0, _WINDOW)
-    for _, settled in _unpacked(batches, limit):
-        repeats = _in_reading_order(np.concatenate([repeats, settled]))
+    for arrived in by_document.unpack(batches):
+        repeats = _in_reading_order(np.concatenate([repeats, arrived]))
     starts, opens_document = repeats["start"], _opens_run(repeats[["id", "variant"]])
     opens = opens_document | (np.diff(starts, prepend=0) > width)
     intervals = struct_of(first_word=starts[opens], end_word=starts[np.roll(opens, -1)] + width)
@@ -158,7 +169,7 @@ def _judge(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shared = by_hash[~(opens & np.roll(opens, -1))]
 
     some = windows.take(shared)
-    order = np.lexsort([some[name] for name in reversed(_WINDOW.names)])
+    order = np.lexsort([some[name] for name in ("start", "variant", "id", "hash")])
     shared, some = shared[order], some.take(order)
     opens = _opens_run(some["hash"])
     firsts = some.compress(opens).take(np.cumsum(opens) - 1)
@@ -168,46 +179,11 @@ def _judge(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_repeat
 
 
-def _packed(
-    windows: np.ndarray, chosen: np.ndarray, buckets: np.ndarray, settled: bool
-) -> pa.RecordBatch:
-    """One row for each bucket. Like bytes lie together, so ids and places compress well."""
-    buckets = buckets[chosen]
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, table = buckets[order], windows.take(chosen[order])
-    starts = np.flatnonzero(_opens_run(buckets))
-    parts = np.split(table.view(np.uint8).reshape(-1, _WINDOW.itemsize), starts)[1:]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    columns = {
-        "bucket": buckets[starts].astype(np.int32),
-        "settled": np.full(len(starts), settled),
-        "windows": pa.array([compress(part.T.tobytes()) for part in parts], pa.binary()),
-    }
-    return pa.record_batch(columns)
-
-
-def _for_owners(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Repeats are settled, so they need no hash, and go by their document."""
-    repeats["hash"] = 0
-    repeats = _in_reading_order(repeats)
+def _settled(repeats: np.ndarray, shuffle: PackedShuffle) -> np.ndarray:
+    """Repeats need no hash any more, and go by their document, so a hot passage is spread out."""
     documents = (repeats["id"] ^ repeats["variant"]).view(np.uint64) * HASH_BASES[0]
-    return _packed(repeats, np.arange(len(repeats)), _bucket_of(documents, buckets), settled=True)
-
-
-def _unpacked(
-    batches: Iterator[pa.RecordBatch], limit: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The unsettled and the settled windows of packed rows, about ``limit`` at a time."""
-    decompress, nothing = zstandard.ZstdDecompressor().decompress, np.empty(0, _WINDOW)
-    held, count = ([nothing], [nothing]), 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        planes = np.frombuffer(decompress(row["windows"]), np.uint8).reshape(_WINDOW.itemsize, -1)
-        held[row["settled"]].append(np.frombuffer(planes.T.tobytes(), _WINDOW))
-        count += planes.shape[1]
-        if count > limit:
-            yield tuple(map(np.concatenate, held))
-            held, count = ([nothing], [nothing]), 0
-    yield tuple(map(np.concatenate, held))
+    repeats["hash"], repeats["bucket"], repeats["settled"] = 0, shuffle.bucket_of(documents), True
+    return _in_reading_order(repeats)
 
 
 def _in_reading_order(repeats: np.ndarray) -> np.ndarray:
@@ -215,11 +191,6 @@ def _in_reading_order(repeats: np.ndarray) -> np.ndarray:
     return repeats.compress(_opens_run(repeats))
 
 
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """By the high bits, which are a polynomial hash's best."""
-    return (hashes >> 32) * buckets >> 32
-
-
 def _opens_run(values: np.ndarray) -> np.ndarray:
     opens = np.ones(len(values), bool)
     opens[1:] = values[1:] != values[:-1]

@@ -2,9 +2,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ringledger.llm.batches import HASH_BASES, rolling_hashes
+from ringledger.llm.packed_shuffle import PackedShuffle
 from ringledger.llm.substring_dedup import remove_repeated_passages
+from ringledger.storage import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents, words
 from tests.support import assert_same_rows, frame, setting, tuples
@@ -20,13 +23,13 @@ def test_a_rolling_hash_is_the_polynomial_of_its_range():
     assert rolling_hashes(values, starts, starts + 20, base).tolist() == expected
 
 
-@pytest.mark.parametrize(("window", "broadcasts"), [(1, "10m"), (6, -1)])
-def test_texts_full_of_overlapping_repeats(spark, window, broadcasts):
+@pytest.mark.parametrize(("window", "broadcasts", "fan_out"), [(1, "10m", 100), (6, -1, 2)])
+def test_texts_full_of_overlapping_repeats(spark, window, broadcasts, fan_out):
     random = Random(window)
     texts = [" ".join(random.choices("abcA", k=random.randrange(60))) for _ in range(80)]
 
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcasts):
-        cut = remove_repeated_passages(documents(spark, texts), window, bucket_windows=100)
+        cut = remove_repeated_passages(documents(spark, texts), window, 100, fan_out)
         rows = tuples(cut.select("doc_id", "kept_text", "removed"))
 
     expected = brute_force.without_repeats(list(enumerate(texts)), window)
@@ -36,6 +39,22 @@ def test_texts_full_of_overlapping_repeats(spark, window, broadcasts):
         assert edges == sorted(set(edges)), "intervals must neither overlap nor touch"
 
 
+def test_a_task_sends_the_same_whatever_order_its_rows_arrive_in(spark, monkeypatch):
+    """After a lost executor, some buckets hold a task's first output and some its second."""
+    docs = frame(spark, DOCUMENTS, [(n, f"{n % 3} a b c d") for n in range(9)]).coalesce(1)
+    sent, deliver = [], PackedShuffle.deliver
+
+    def spy(shuffle, packed):
+        sent.append(packed)
+        return deliver(shuffle, packed)
+
+    monkeypatch.setattr(PackedShuffle, "deliver", spy)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        for order in (F.asc("doc_id"), F.desc("doc_id")):
+            remove_repeated_passages(materialize(docs.sortWithinPartitions(order)), window=3)
+        assert_same_rows(sent[0], sent[2])
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (-7, " a b\tc ", "clash"),
