@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import islice
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _REPLACED = "_replaced"
 
 _LONGEST_NAME = 255
 _MOVES_AT_ONCE, _NAMES_AT_ONCE = 8, 10_000
+_SMALL_FILE_BYTES, _MERGED_FILE_BYTES = 8 * 1024 * 1024, 128 * 1024 * 1024
 
 _FORMAT = {
     "header": "true",
@@ -120,6 +122,31 @@ def extend_exports(staging: str, names: DataFrame, folder: str) -> None:
     _for_each_name(names, extend)
 
 
+def merge_small_files(
+    staging: str, names: DataFrame, folder: str, schema: StructType, spare_files: int
+) -> None:
+    """Rewrite each named export that has over ``spare_files`` more files than its size calls for.
+
+    The larger an export is, the more files it may have, so the more seldom it is rewritten. The
+    merged copy waits whole in ``staging``, where a run after a stop finds it and puts it in place.
+    """
+    spark, stamp = names.sparkSession, _new_stamp()
+
+    def merge(name: str) -> None:
+        staged, export = _staged(staging, name), Location(spark, f"{folder}/{name}")
+        if not Location(spark, staged).exists():
+            size, files = export.size(), sum(one.startswith("part-") for one in export.names())
+            if files <= spare_files + ceil(size / _SMALL_FILE_BYTES):
+                return
+            rows = read_csv(spark, f"{folder}/{name}", schema)
+            with scratch_folder(spark, inside=folder) as scratch:
+                write_csv(rows.coalesce(ceil(size / _MERGED_FILE_BYTES)), f"{scratch}/export")
+                Location(spark, f"{scratch}/export").move_to(Location(spark, staged))
+        _put_in_place(spark, staged, folder, name, stamp)
+
+    _for_each_name(names, merge)
+
+
 def stored_name(spark: SparkSession, name: Column, folder: str) -> Column:
     """A name as it is, unless the folder's file system would refuse it; then its hash."""
     is_mounted = Location(spark, folder).qualified().startswith("file:")
@@ -129,7 +156,8 @@ def stored_name(spark: SparkSession, name: Column, folder: str) -> Column:
 
 
 def _put_in_place(spark: SparkSession, staged: str, folder: str, name: str, stamp: str) -> None:
-    Location(spark, f"{staged}/{_MARKER}").create()
+    if not is_export(spark, staged):
+        Location(spark, f"{staged}/{_MARKER}").create()
     new, place = Location(spark, staged), Location(spark, f"{folder}/{name}")
     if new.move_to(place):
         return

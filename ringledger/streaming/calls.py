@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
@@ -18,7 +18,7 @@ from ringledger.jobs.export import by_daily_export, daily_export_name
 from ringledger.operators.cleaning import clean_and_count_faults, to_calls
 from ringledger.operators.slices import reporting_view
 from ringledger.schema import CALL_COLUMNS, CALL_SCHEMA, COMMENT_COLUMN, RAW_CALL_SCHEMA
-from ringledger.sinks.csv_exports import extend_exports, stage_exports
+from ringledger.sinks.csv_exports import extend_exports, merge_small_files, stage_exports
 from ringledger.storage import materialize, read_parquet, scratch_folder
 from ringledger.streaming.runner import StreamingJob
 
@@ -76,8 +76,13 @@ class DailyExports(StreamingJob):
 
     Each batch adds files to the exports of the days that it touches, so a late call costs one small
     file and not a rewrite of its day. They are staged first, and a replay moves only what is left.
+    A day that has gathered more than ``spare_files`` small files is rewritten into large ones.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, spare_files: int = 64):
+        super().__init__(spark, folder)
+        self.spare_files = spare_files
+
     def summary(self) -> DataFrame:
         """Per day: the rows in its export, its latest call and the latest arrival."""
         return self._read("days", _DAY_SCHEMA).groupBy("call_day").agg(
@@ -98,7 +103,9 @@ class DailyExports(StreamingJob):
             days = read_parquet(calls.sparkSession, noted, _DAY_SCHEMA)
             rows = by_daily_export(calls.drop("received_at"), days)
             staging = self._once("staged", batch_id, partial(stage_exports, rows))
-        extend_exports(staging, days.select(daily_export_name()), f"{self.folder}/exports")
+        names, exports = days.select(daily_export_name()), f"{self.folder}/exports"
+        extend_exports(staging, names, exports)
+        merge_small_files(f"{staging}/merged", names, exports, CALL_SCHEMA, self.spare_files)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.export_batch)

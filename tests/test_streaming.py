@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ringledger.schema import RAW_CALL_SCHEMA
+from ringledger.storage import Location
 from ringledger.streaming.calls import CallCleaning, DailyExports
 from ringledger.streaming.files import FileIngest, watch_folder
 from tests.support import assert_same_rows, exported_agents, frame, make_locked, write_files
@@ -107,3 +108,28 @@ def test_a_late_call_joins_the_export_of_its_day(spark, tmp_path):
     assert exported_agents(state / "exports/export_2026-01-01.csv") == ["A", "late"]
     assert exported_agents(state / "exports/export_2027-01-04.csv") == ["B"]
     assert_same_rows(job.summary().select("row_count"), [(2,), (1,)])
+
+
+def test_small_files_are_merged_even_if_the_job_dies_between_renames(spark, tmp_path, monkeypatch):
+    inbox, state, move_to = tmp_path / "inbox", tmp_path / "state", Location.move_to
+    export, agents = state / "exports/export_2026-01-01.csv", ["A", 'B,"\r\nb', "C"]
+
+    def run(*arriving):
+        rows = [{"date_appel": "2026-01-01", "agent": agent} for agent in arriving]
+        DailyExports(spark, str(state), spare_files=1).catch_up(deliver(spark, inbox, *rows))
+
+    def stopping(source, target):
+        if target.absolute() == str(export) and not export.exists():
+            raise OSError("stopped for the test")
+        return move_to(source, target)
+
+    for agent in agents[:2]:
+        run(agent)
+    assert len(list(export.glob("part-*"))) == 2
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(Location, "move_to", stopping)
+        run(agents[2])
+    assert not export.exists()
+
+    run()
+    assert (exported_agents(export), len(list(export.glob("part-*")))) == (agents, 1)
