@@ -19,26 +19,39 @@ URL_SETTING = "spark.ringledger.jdbc.url"
 
 _OPTIONS = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
 
+# For bulk loads: the log is written in large pieces, and forced to disk only by commits.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": 4000,
+    "derby.storage.fileSyncTransactionLog": "true",
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 1 << 27,
+    "derby.storage.checkpointInterval": 1 << 27,
+}
+
 # Names must be comparable, which the type that Spark picks for text need not be.
 _NAME_COLUMNS, _NAME_TYPE = ("ingest_file", "file_name"), "VARCHAR(2000)"
 
 
 @dataclass(frozen=True)
 class SqlFlavour:
-    """Templates for SQL that is not the same everywhere."""
+    """Templates for SQL that is not the same everywhere, and whether bulk inserts may overlap."""
 
     timestamp: str = "CAST({text} AS TIMESTAMP)"
     extract: str = "EXTRACT({part} FROM {column})"
     unique_name: str = "UNIQUE (file_name)"
+    inserts_in_parallel: bool = True
 
 
 # Derby's casts go through the JVM's time zone, and its comparisons ignore trailing spaces.
+# Its bulk inserts into one table get in each other's way.
 _DERBY = SqlFlavour(
     timestamp="TIMESTAMP({text})",
     extract="{part}({column})",
     unique_name=(
         "name_length GENERATED ALWAYS AS (LENGTH(file_name)), UNIQUE (file_name, name_length)"
     ),
+    inserts_in_parallel=False,
 )
 
 
@@ -190,8 +203,8 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     with tempfile.TemporaryDirectory(prefix="ringledger-derby-") as folder:
         settings = spark._jvm.java.lang.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        settings.putIfAbsent("derby.storage.pageCacheSize", "4000")
+        for name, value in _EMBEDDED_SETTINGS.items():
+            settings.putIfAbsent(name, str(value))
         try:
             yield Database(spark, f"jdbc:derby:{folder}/calls;create=true")
         finally:
