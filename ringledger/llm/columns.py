@@ -53,11 +53,15 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
+def computed_once(value: Column) -> Column:
+    """A value as a generator, whose work the optimiser does not copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     held = unused_name(frame, "fields")
-    # A generator keeps the optimiser from copying the struct's work into later filters.
-    frame = frame.withColumn(held, F.explode(F.array(struct)))
+    frame = frame.withColumn(held, computed_once(struct))
     fields = frame.schema[held].dataType.names
     return frame.drop(*fields).select("*", f"{held}.*").drop(held)
 

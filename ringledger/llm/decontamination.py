@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ringledger.llm.columns import TERM, let, terms_of, unused_name, whole_text, with_fields
-from ringledger.operators.skew import lookup
+from ringledger.llm.columns import TERM, computed_once, let, terms_of, unpacked, whole_text
+from ringledger.llm.joining import join_findings
 from ringledger.shipping import ship_package
 from ringledger.storage import materialize
 
+_WINDOW_WORDS = 10
+_AUTOMATON_BYTES = 8 * 1024 * 1024
+
 _FINDINGS = """
     n_words bigint, n_hit bigint, item_ids array<string>,
     spans array<struct<first_word: bigint, end_word: bigint, first_char: bigint, end_char: bigint>>
@@ -40,8 +43,8 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
-    window: int = 10,
-    automaton_bytes: int = 8 * 1024 * 1024,
+    window: int = _WINDOW_WORDS,
+    automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and the ``spans`` that were hit.
 
@@ -56,6 +59,30 @@ def find_contamination(
     The windows are measured before they are broadcast. If they exceed ``automaton_bytes``, the
     items are shared among several automata that scan in turn, with the same result.
     """
+    rows = _scanned(docs, benchmark, text_columns, window, automaton_bytes)
+    return unpacked(rows, F.col("found"))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_columns: Sequence[str] = ("text",),
+    window: int = _WINDOW_WORDS,
+    automaton_bytes: int = _AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their own columns."""
+    rows = _scanned(docs, benchmark, text_columns, window, automaton_bytes)
+    return rows.where(F.col("found.n_hit") == 0).select("row.*")
+
+
+def _scanned(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_columns: Sequence[str],
+    window: int,
+    automaton_bytes: int,
+) -> DataFrame:
+    """Each document as a ``row``, and what all scans ``found`` in it."""
     ship_package(docs.sparkSession)
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text")
@@ -65,23 +92,16 @@ def find_contamination(
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")))).first()[0]
     scans = ceil((size or 1) / automaton_bytes)
 
-    found, key = unused_name(docs, "found"), unused_name(docs, "key")
-    keyed = docs.withColumn(key, F.sha2(whole_text(), 256))
-    rows = keyed.withColumn(found, F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
+    keyed = docs.select(F.sha2(whole_text(), 256).alias("key"), F.struct("*").alias("row"))
+    rows = keyed.withColumn("found", F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
     for scan in range(scans):
         if scan:
-            hits = materialize(rows.where(F.col(found).n_hit > 0).select(key, found).distinct())
-            rows = lookup(keyed, hits, key, "left", spread_by=["doc_id"])
+            hits = rows.where(F.col("found.n_hit") > 0).select("key", "found").distinct()
+            rows = join_findings(keyed, materialize(hits), "left")
         share = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(scans)) == scan)
-        rows = rows.withColumn(found, _scan(share, whole_text(), F.col(found)))
-    return with_fields(rows.drop(key), F.col(found)).drop(found)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with their own columns."""
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    found = find_contamination(packed, benchmark, **options)
-    return found.where(F.col("n_hit") == 0).select("row.*")
+        found = _scan(share, whole_text("row.text"), F.col("found"))
+        rows = rows.withColumn("found", computed_once(found))
+    return rows
 
 
 def _windows(text: Column, width: int) -> Column:

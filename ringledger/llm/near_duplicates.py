@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.batches import text_function
 from ringledger.llm.columns import long_size, whole_text
+from ringledger.llm.joining import join_findings
 from ringledger.llm.linking import components
 from ringledger.llm.minhash import SKETCH, CirculantMinHash
-from ringledger.operators.skew import broadcast_if_small, spread_join, with_group_min
+from ringledger.operators.skew import spread_join, with_group_min
 from ringledger.storage import materialize, scratch_folder
 
 _Store = Callable[[DataFrame], DataFrame]
@@ -72,16 +73,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row of each component that ``find_near_duplicates`` keeps, with its own columns."""
     key = F.struct("doc_id", "text_hash").alias("key")
-    verdicts = find_near_duplicates(docs, minhash).groupBy(key)
-    fates = verdicts.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
-    copies = materialize(fates.where(~F.col("all_stay")))
+    verdicts = find_near_duplicates(docs, minhash).select(key, "kept")
+    fates = F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    copies = materialize(_counted(verdicts, "key", *fates).where(~F.col("all_stay")))
     rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_small(copies.select("key")), "key", "left_anti")
+    kept = join_findings(rows, copies.select("key"), "left_anti", sizes=copies)
 
     # Rows with the same id and text can't be told apart by their key, so any one of them stays.
     twins = copies.where("one_stays").select("key")
     if not twins.isEmpty():
-        repeated = rows.join(broadcast_if_small(twins), "key", "left_semi")
+        repeated = join_findings(rows, twins, "left_semi", sizes=copies)
         kept = kept.union(repeated.dropDuplicates(["key"]))
     return kept.select("row.*")
 
@@ -116,7 +117,8 @@ def _full_sets(
     """The ``shingles`` of the nodes that share a bucket, from a second pass over the texts."""
     first_rows = rows.where(F.col("node") == F.col("row")).select("key", "node")
     wanted = store(first_rows.join(members.select("node"), "node", "left_semi"))
-    found = texts.join(broadcast_if_small(wanted), "key").select("node", "text")
+    sizes = rows.select("key", F.lit(1).alias("row_count"))
+    found = join_findings(texts, wanted, sizes=sizes).select("node", "text")
     shingles = text_function(texts.sparkSession, "array<bigint>", minhash.packed_sets)
     return found.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles"))
 

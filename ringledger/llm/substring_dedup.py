@@ -31,8 +31,8 @@ from ringledger.llm.batches import (
     word_hashes,
 )
 from ringledger.llm.columns import SPACE, WORD, let, unpacked, whole_text
+from ringledger.llm.joining import join_findings
 from ringledger.llm.packed_shuffle import PACKED, PackedShuffle
-from ringledger.operators.skew import broadcast_if_small, lookup
 from ringledger.shipping import ship_package
 from ringledger.storage import materialize
 
@@ -68,9 +68,9 @@ def remove_repeated_passages(
         raise ValueError(f"a window has 1 to {_WIDEST_WINDOW} words")
     spark = docs.sparkSession
     ship_package(spark)
-    keyed = _with_keys(docs)
+    keyed, text = _with_keys(docs), whole_text("row.text")
     # Where a window goes depends on its chunk, so a task that is run again must cut the same ones.
-    texts = keyed.select("id", "variant", "text").sortWithinPartitions("id", "variant")
+    texts = keyed.select("id", "variant", text.alias("text")).sortWithinPartitions("id", "variant")
     # A word and the space after it take about six bytes.
     windows = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     buckets = max(ceil(windows / bucket_windows), spark.sparkContext.defaultParallelism)
@@ -85,7 +85,9 @@ def remove_repeated_passages(
     merge = partial(_merge_repeats, width=window, by_document=by_document)
     intervals = by_document.deliver(repeats).mapInArrow(merge, _REMOVED)
 
-    found = keyed.join(broadcast_if_small(materialize(intervals)), ["id", "variant"], "left")
+    key = F.struct("id", "variant").alias("key")
+    intervals = materialize(intervals.select(key, "removed"))
+    found = join_findings(keyed.select(key, "row"), intervals, "left").withColumn("text", text)
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     lengths = F.transform(removed, lambda cut: cut.end_word - cut.first_word)
     added = F.struct(
@@ -97,18 +99,19 @@ def remove_repeated_passages(
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Each ``row``, its ``text``, and an ``id`` and ``variant`` that tell documents apart.
+    """Each ``row``, with an ``id`` and ``variant`` that tell documents apart.
 
     The variant is 0, which costs nothing to ship, unless several rows share the id.
     """
     identity = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id")
-    rows = docs.select(identity, whole_text().alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(identity, F.struct("*").alias("row"))
     counts = rows.groupBy("id").agg(F.count("*").alias("row_count"))
     shared = materialize(counts.where(F.col("row_count") > 1))
     if shared.isEmpty():
         return rows.withColumn("variant", F.lit(0).cast("bigint"))
-    rows = lookup(rows, shared, "id", "left", spread_by=["text"], sizes=shared)
-    return rows.withColumn("variant", F.nvl2("row_count", F.xxhash64("text"), F.lit(0)))
+    rows = join_findings(rows, shared, "left", sizes=shared, key="id")
+    text_hash = F.xxhash64(whole_text("row.text"))
+    return rows.withColumn("variant", F.nvl2("row_count", text_hash, F.lit(0)))
 
 
 def _hash_windows(
