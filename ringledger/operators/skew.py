@@ -72,11 +72,6 @@ def spread_join(
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its measured size allows."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among the wanted ones, and a few others. No row is shuffled.
 
