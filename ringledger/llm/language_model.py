@@ -6,7 +6,7 @@ byte. Within a class, words share its probability by their counts plus one, and
 left for unknown words. So probabilities add up to one over the whole, unbounded vocabulary.
 
 Spark counts every word. The counts of a bounded number of frequent words are broadcast, and the
-rest are joined, which no single word can skew. Training is iterative parameter mixing (McDonald,
+rest are joined, with any hot one split up. Training is iterative parameter mixing (McDonald,
 Hall and Mann, 2010): tasks train copies on their own texts, and Spark averages the copies.
 """
 
@@ -34,6 +34,7 @@ from ringledger.llm.batches import (
 )
 from ringledger.llm.columns import unpacked, whole_text
 from ringledger.llm.log_bilinear import END, LogBilinear, Network
+from ringledger.operators.skew import spread_join
 from ringledger.shipping import ship_package
 from ringledger.storage import materialize
 
@@ -41,6 +42,8 @@ _FIRST_CLASS, _FIRST_WORD = 1, 257
 _LONGEST_SPELLING = 64
 # The more text is taken at once, the fewer distinct words and contexts there are to handle.
 _COUNTED_BYTES, _SCORED_BYTES = 16 * 1024 * 1024, 8 * 1024 * 1024
+# This share of the rare words shows which of them to split. It affects no score.
+_PROBED_SHARE = 0.01
 
 _COUNTS = "word binary, in_training bigint, in_all bigint"
 _COPY = "place int, value float, tokens bigint"
@@ -140,7 +143,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("
     rows = materialize(rows.select("row", "sums.*", number))
 
     rare_words = rows.select("number", F.explode("rare").alias("word"))
-    rare_sums = rare_words.join(model.rare_counts, "word").groupBy("number").agg(
+    # A word that was rare where the model learnt may be all over these texts.
+    probed = rare_words.sample(_PROBED_SHARE, seed=0).select("word", F.lit(1).alias("row_count"))
+    counted = spread_join(rare_words, model.rare_counts, "word", spread_by=["number"], sizes=probed)
+    rare_sums = counted.groupBy("number").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("in_training") + 1)).alias("rare_log_counts"),
     )

@@ -1,15 +1,17 @@
 """The plans that a corpus gets once its findings are too many to broadcast."""
 
 from collections import Counter
+from math import log10
 
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.llm import language_model
 from ringledger.llm.decontamination import drop_contaminated, find_contamination
 from ringledger.llm.near_duplicates import drop_near_duplicates
 from ringledger.llm.substring_dedup import remove_repeated_passages
 from ringledger.storage import materialize
-from tests.llm.corpus import DOCUMENTS, prose
+from tests.llm.corpus import DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, frame, setting, tuples
 
 ORIGINALS = [(n, prose(n, 30)) for n in range(10)]
@@ -74,3 +76,19 @@ def test_identical_rows_give_way_to_their_original(docs):
     kept = drop_near_duplicates(docs.union(docs.where("doc_id = 1")))
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), ORIGINALS)
+
+
+def test_a_word_that_was_rare_in_training_is_scored_by_many_tasks(spark, monkeypatch):
+    training = documents(spark, ["a a a b b rare"])
+    model = language_model.fit_language_model(training, shortlist=1, frequent_words=2)
+    joined, spread_join = [], language_model.spread_join
+
+    def spy(*arguments, **options):
+        joined.append(spread_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(language_model, "spread_join", spy)
+    scores = language_model.score_texts(documents(spark, ["rare " * 9] * 500), model)
+
+    assert_same_rows(scores.select("n_known", "base_score"), [(10, 10 * log10(2 / 12))] * 500)
+    assert_spread_out(*joined)
