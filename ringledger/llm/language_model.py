@@ -41,7 +41,7 @@ from ringledger.storage import materialize
 _FIRST_CLASS, _FIRST_WORD = 1, 257
 _LONGEST_SPELLING = 64
 # The more text is taken at once, the fewer distinct words and contexts there are to handle.
-_COUNTED_BYTES, _SCORED_BYTES = 16 * 1024 * 1024, 8 * 1024 * 1024
+_CHUNK_BYTES = 8 * 1024 * 1024
 # This share of the rare words shows which of them to split. It affects no score.
 _PROBED_SHARE = 0.01
 
@@ -136,7 +136,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("
     def sum_up(texts: pa.Array) -> pa.Array:
         return _sum_up(texts, frequent.value, _network(network, frequent.value, parameters))
 
-    sums = text_function(docs.sparkSession, _SUMS, sum_up, _SCORED_BYTES)(whole_text())
+    sums = text_function(docs.sparkSession, _SUMS, sum_up, _CHUNK_BYTES)(whole_text())
     rows = docs.select(F.struct(*carry).alias("row"), sums.alias("sums"))
     # Storing the rows fixes their numbers, whatever is recomputed later.
     number = F.monotonically_increasing_id().alias("number")
@@ -178,7 +178,7 @@ def _classes(words: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches, _COUNTED_BYTES):
+    for batch in chunked(batches, _CHUNK_BYTES):
         words = _tokens(batch["text"])
         trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
         in_all = np.bincount(words.codes)
