@@ -131,10 +131,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("
     add-one unigram model, to compare it with. Known tokens occur in training. A null text is the
     end token alone, and repeated rows get the same scores. Carried columns are stored and shuffled.
     """
-    network, parameters, frequent = model.network, model.parameters, model.frequent
+    frequent, context = model.frequent, docs.sparkSession.sparkContext
+    # A worker keeps a broadcast between tasks, and with it the totals that the network works out.
+    network = context.broadcast(_network(model.network, frequent.value, model.parameters))
 
     def sum_up(texts: pa.Array) -> pa.Array:
-        return _sum_up(texts, frequent.value, _network(network, frequent.value, parameters))
+        return _sum_up(texts, frequent.value, network.value)
 
     sums = text_function(docs.sparkSession, _SUMS, sum_up, _CHUNK_BYTES)(whole_text())
     rows = docs.select(F.struct(*carry).alias("row"), sums.alias("sums"))

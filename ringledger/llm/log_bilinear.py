@@ -4,11 +4,13 @@ Mnih and Teh, "A fast and simple algorithm for training neural probabilistic lan
 (2012). The vectors of the preceding symbols, weighted by their distance, add up to a predicted
 vector. A symbol's score is its product with that vector, plus a bias. Training only teaches the
 model to tell the real symbol from a few drawn from the unigram distribution, so it never sums over
-all symbols. Scoring does, as one matrix product for each batch of distinct contexts.
+all symbols. Scoring does, exactly, by matrix products: one for all contexts of two symbols at once,
+or else one for each batch of distinct contexts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ END = 0
 
 # Batches whose working arrays stay in the processor's cache.
 _CONTEXTS_AT_ONCE, _TOKENS_AT_ONCE = 64, 4096
+# A table of all pairs of this many symbols takes 64 MB.
+_MOST_PAIRED_SYMBOLS = 4096
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,7 @@ class LogBilinear:
 
     def train(self, symbols: np.ndarray, random: np.random.Generator) -> None:
         """One pass, in random order, over documents that lie end to end, each closed by ``END``."""
+        vars(self).pop("_pair_totals", None)
         width = self._network.noise_samples
         # As many tokens share their noise as it has samples. Sharing it more widely would draw rare
         # symbols too seldom to hold their scores down.
@@ -72,20 +77,38 @@ class LogBilinear:
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability after those before it in its document."""
-        contexts, which = _distinct_columns(self._contexts(symbols), len(self._unigram))
-        predicted = self._predict(self._inputs[contexts])
-        priors = (np.exp(self._bias) * self._unigram).astype(np.float32)
-        outputs = self._outputs.T.copy()
+        contexts = self._contexts(symbols)
+        found = np.log(self._priors())[symbols] - np.log(self._totals(contexts), dtype=float)
+        for tokens in _slices(len(symbols), _TOKENS_AT_ONCE):
+            predicted = self._predict(self._inputs.take(contexts[:, tokens], 0))
+            targets = self._outputs.take(symbols[tokens], 0)
+            found[tokens] += np.einsum("td,td->t", predicted, targets)
+        return found
+
+    def _priors(self) -> np.ndarray:
+        return (np.exp(self._bias) * self._unigram).astype(np.float32)
+
+    def _totals(self, contexts: np.ndarray) -> np.ndarray:
+        """For each context, the sum of the unnormalised probabilities of all symbols."""
+        if len(contexts) == 2 and len(self._unigram) <= _MOST_PAIRED_SYMBOLS:
+            return self._pair_totals[contexts[0], contexts[1]]
+        distinct, which = _distinct_columns(contexts, len(self._unigram))
+        predicted = self._predict(self._inputs[distinct])
+        priors, outputs = self._priors(), self._outputs.T.copy()
         totals = np.empty(len(predicted))
         for rows in _slices(len(predicted), _CONTEXTS_AT_ONCE):
             scores = predicted[rows] @ outputs
             totals[rows] = np.exp(scores, out=scores) @ priors
+        return totals[which]
 
-        found = np.log(priors)[symbols] - np.log(totals)[which]
-        for tokens in _slices(len(symbols), _TOKENS_AT_ONCE):
-            pairs = predicted.take(which[tokens], 0), self._outputs.take(symbols[tokens], 0)
-            found[tokens] += np.einsum("td,td->t", *pairs)
-        return found
+    @cached_property
+    def _pair_totals(self) -> np.ndarray:
+        """A score has a term for each preceding symbol, so its exponential has a factor for each.
+
+        Summing the product of two factors over all symbols is a matrix product.
+        """
+        near, far = (np.exp((self._inputs * by) @ self._outputs.T) for by in self._distances)
+        return (near * self._priors()) @ far.T
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """Row ``d`` holds the symbol ``d + 1`` places before each one, or ``END``."""

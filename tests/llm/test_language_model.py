@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.llm import log_bilinear
 from ringledger.llm.language_model import fit_language_model, score_texts
 from ringledger.llm.log_bilinear import END, LogBilinear, Network
 from tests.llm import brute_force
@@ -21,9 +22,10 @@ def patterned(seed):
     return " ".join(WORDS[place % 30] for place in np.cumsum(steps))
 
 
-def test_probabilities_add_up_to_one_after_any_context():
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_probabilities_add_up_to_one_after_any_context(width):
     random = np.random.default_rng(0)
-    model = LogBilinear(Network(context=3), random.dirichlet(np.ones(9)))
+    model = LogBilinear(Network(context=width), random.dirichlet(np.ones(9)))
     model.parameters[:] = random.normal(0, 0.5, len(model.parameters))
 
     for context in ([], [4], [4, END], [1, 2, 3, 4]):
@@ -33,6 +35,19 @@ def test_probabilities_add_up_to_one_after_any_context():
     assert apart == pytest.approx(together[3:], abs=1e-5), "no context may reach across an end"
 
 
+def test_totals_of_all_pairs_equal_those_summed_by_context_as_training_goes_on(monkeypatch):
+    random = np.random.default_rng(1)
+    model = LogBilinear(Network(batch_tokens=64), np.full(40, 1 / 40))
+    symbols = (random.integers(1, 3, 5000).cumsum() % 40).astype(np.uint16)
+
+    for _ in range(2):
+        model.train(symbols, random)
+        by_pair = model.log_probabilities(symbols)
+        with monkeypatch.context() as patch:
+            patch.setattr(log_bilinear, "_MOST_PAIRED_SYMBOLS", 0)
+            assert by_pair == pytest.approx(model.log_probabilities(symbols), abs=1e-4)
+
+
 def test_held_out_texts_are_predicted_far_better_than_by_counts(spark):
     texts = [patterned(seed) for seed in range(1500)]
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
