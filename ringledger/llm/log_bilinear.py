@@ -19,7 +19,7 @@ import pyarrow as pa
 END = 0
 
 # Batches whose working arrays stay in the processor's cache.
-_CONTEXTS_AT_ONCE, _TOKENS_AT_ONCE = 64, 4096
+_CONTEXTS_AT_ONCE, _PAIR_ROWS_AT_ONCE, _TOKENS_AT_ONCE = 64, 256, 4096
 # A table of all pairs of this many symbols takes 64 MB.
 _MOST_PAIRED_SYMBOLS = 4096
 
@@ -107,8 +107,14 @@ class LogBilinear:
 
         Summing the product of two factors over all symbols is a matrix product.
         """
-        near, far = (np.exp((self._inputs * by) @ self._outputs.T) for by in self._distances)
-        return (near * self._priors()) @ far.T
+        near, far = (self._inputs * weights for weights in self._distances)
+        far_factors = self._outputs @ far.T
+        np.exp(far_factors, out=far_factors)
+        far_factors *= self._priors()[:, None]
+        totals = np.empty_like(far_factors)
+        for rows in _slices(len(near), _PAIR_ROWS_AT_ONCE):
+            totals[rows] = np.exp(near[rows] @ self._outputs.T) @ far_factors
+        return totals
 
     def _contexts(self, symbols: np.ndarray) -> np.ndarray:
         """Row ``d`` holds the symbol ``d + 1`` places before each one, or ``END``."""
