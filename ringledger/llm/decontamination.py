@@ -55,6 +55,8 @@ def find_contamination(
 
     Null texts have no words. An item without an id causes hits but is not listed, and repeated
     items count once. Documents are scanned whole and alone, so repeated rows give repeated results.
+    An empty benchmark hits nothing, and an empty corpus gives no rows. Added columns replace any
+    of their names.
 
     The windows are measured before they are broadcast. If they exceed ``automaton_bytes``, the
     items are shared among several automata that scan in turn, with the same result.

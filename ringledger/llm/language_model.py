@@ -130,6 +130,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an
     add-one unigram model, to compare it with. Known tokens occur in training. A null text is the
     end token alone, and repeated rows get the same scores. Carried columns are stored and shuffled.
+    Added ones replace any of their names. Texts of any length are scored whole, and an empty table
+    gives no rows.
     """
     frequent, context = model.frequent, docs.sparkSession.sparkContext
     # A worker keeps a broadcast between tasks, and with it the totals that the network works out.

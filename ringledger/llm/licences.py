@@ -173,6 +173,8 @@ def scan_licences(docs: DataFrame, index: LicenceIndex, least_score: float = 0.4
     Each has its ``first_word``, counted from 0, a ``label``, whether it ``is_name`` or a notice,
     and a ``score``: the weighted share of the template's rare words that stand in place. Every
     place of a name is found. A null text has no words, and repeated rows give repeated results.
+    Findings at one place are ordered by label. An empty table gives no rows, and added columns
+    replace any of their names.
     """
     templates, postings = [], defaultdict(list)
     for number, template in enumerate(index.templates):

@@ -85,6 +85,9 @@ def draw_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     No source exceeds its quota, and each falls short by less than its next document. ``progress``
     runs from 0 to 1 within every source, so sorting by it interleaves the sources' blocks evenly.
+
+    Texts are not read. Rows of a source that the plan lacks are not drawn, an empty table gives no
+    rows, and added columns replace any of their names.
     """
     rows = docs.select("doc_id", _source_key(), F.struct("*").alias("row"))
     rows = lookup(rows, mix.sources, "key", spread_by=["doc_id"], sizes=mix.sources)

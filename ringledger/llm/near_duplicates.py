@@ -40,7 +40,9 @@ def find_near_duplicates(
     Documents are linked if their sets are as similar as ``minhash`` asks. ``component_id`` is the
     smallest id that links reach, and ``kept`` is true for one row of each component, with that id.
     A text that is null or has no words is linked with nothing. Repeated rows are copies like any
-    others. Rows without an id are linked too, but kept only where no row has one.
+    others. Rows without an id are linked too, but kept only where no row has one. Ties of ids go to
+    the smaller ``text_hash``. Texts of any length are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(_key().alias("key"), whole_text().alias("text"))

@@ -34,7 +34,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Counts equal the ``tokenizers`` library's for the file at ``tokenizer``, without added special
     tokens; a special string in a text is one token. A null or empty text gives ``[0]``. Rows are
-    counted alone, whatever their length or id, so repeated rows give repeated results.
+    counted alone, whatever their length or id, so repeated rows give repeated results. An empty
+    table gives no rows, and an earlier ``prefix_tokens`` is replaced.
     """
     _require_byte_level(load_tokenizer(tokenizer))
 

@@ -82,6 +82,8 @@ def judge_quality(
 
     Texts are measured once and stored with the carried columns, so carry only what is needed. A
     null or empty text has no words and fails. Repeated rows all count and get the same verdict.
+    Texts of any length are read whole, an empty table gives no rows, and added columns replace any
+    of their names.
     """
     signals = text_signals(whole_text()).alias("signals")
     measured = docs.select(F.struct(*carry).alias("row"), signals)

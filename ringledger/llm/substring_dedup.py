@@ -62,7 +62,8 @@ def remove_repeated_passages(
     ``fan_out`` is the most buckets that one shuffle serves; neither changes the result.
 
     A null text is empty. Rows without an id come last. Identical rows are one document, so they
-    don't repeat each other; different texts under one id are ordered by a hash.
+    don't repeat each other; different texts under one id are ordered by a hash. Texts of any length
+    are read whole, an empty table gives no rows, and added columns replace any of their names.
     """
     if not 1 <= window <= _WIDEST_WINDOW:
         raise ValueError(f"a window has 1 to {_WIDEST_WINDOW} words")

@@ -97,7 +97,9 @@ def judge_urls(
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one the model
-    decides, also for a null URL, which reads as empty. Repeated rows give repeated results.
+    decides, also for a null URL, which reads as empty. Repeated rows give repeated results. A
+    probability of exactly ``block_above`` allows. URLs of any length are read whole, an empty table
+    gives no rows, and added columns replace any of their names.
     """
     url = F.col("url")
     rows = pages.select(F.struct("*").alias("row"), whole_text(url).alias("url"))
