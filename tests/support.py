@@ -1,9 +1,10 @@
 """Helpers that build inputs and compare results."""
 
 import csv
+import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -92,6 +93,28 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Run a job with an event log in the new ``folder``; gives the metrics of each of its tasks."""
+    folder.mkdir(parents=True)
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def _comparable(value):
     if isinstance(value, tuple | list):
         return tuple(map(_comparable, value))

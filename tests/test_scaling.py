@@ -20,8 +20,16 @@ from ringledger.plans.sql import statement
 from ringledger.sources.dialects import BY_CHANNEL
 from ringledger.sources.folders import FolderZone
 from ringledger.sources.landing import TableZone
-from ringledger.sources.tables import read_table
-from tests.support import assert_same_rows, exported_agents, frame, run_sql, setting, tuples
+from ringledger.sources.tables import SCHEMAS, read_table
+from tests.support import (
+    assert_same_rows,
+    exported_agents,
+    frame,
+    run_sql,
+    setting,
+    task_metrics,
+    tuples,
+)
 
 
 def explained(rows, capsys, mode="formatted"):
@@ -118,6 +126,32 @@ def test_gathering_keeps_small_keys_whole_and_splits_a_hot_one(spark):
     assert_same_rows(shares, [(0, 200_000, 4), *((key, 4000, 1) for key in range(1, 100, 2))])
 
 
+def test_gathering_more_rows_takes_more_tasks_and_not_larger_ones(spark):
+    rows = spark.range(6_000_000).withColumn("key", F.col("id") % 1000)
+    sizes = spark.range(1000).select(F.col("id").alias("key"), F.lit(6000).alias("row_count"))
+
+    shares = dict(tuples(gather(rows, sizes, "key").groupBy(F.spark_partition_id()).count()))
+
+    assert sum(shares.values()) == 6_000_000
+    assert max(shares.values()) < 750_000
+
+
+def test_writing_overlapping_exports_takes_no_more_memory_for_more_calls(spark, tmp_path):
+    asked = [(1, "all"), (2, "week", "52"), (3, "day", "2026-12-27")]
+    requests = frame(spark, SCHEMAS["export_requests"], asked)
+    keys = {"date_appel": F.lit("2026-12-27").cast("timestamp_ntz"), "semaine": F.lit(52)}
+
+    def memory_for(size):
+        calls, folder = spark.range(size, numPartitions=1).withColumns(keys), tmp_path / str(size)
+        tasks = task_metrics(
+            spark, folder, lambda: export.export_requested_slices(calls, requests, str(folder))
+        )
+        [writing] = [one for one in tasks if one["Output Metrics"]["Records Written"] == 3 * size]
+        return writing["Peak Execution Memory"]
+
+    assert memory_for(630_000) <= memory_for(210_000)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
