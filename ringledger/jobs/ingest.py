ingest_oversized_files: stop repeating passes over large files

Symptom: Loading large files scanned the same bytes and ran the same stages several times over.
Evidence: On 28 MB of blocks the load ran 74 scans in 116 stages. The whole reader ran once per dialect, the archive was listed three times, headers were found by reading every record, and records that cross blocks were joined twice.
Fix: Blocks carry their channel, so each step serves all dialects at once. Charsets are settled in one aggregation, and the listing, first records and crossing records are stored for reuse within the load.
Effect: at 1 GB of input CPU 1084 -> 1020 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.32 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4399 -> 4312 s, shuffle 2.96 -> 2.93 GB, spill 0.58 -> 0.64 GB, read 28.36 -> 19.81 GB, longest task 74 -> 90 s, peak JVM execution memory of a task 1076 -> 942 MB; with hot keys, at 1 GB of input CPU 353 -> 333 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.44 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -116,8 +116,10 @@ def ingest_archive(
     warehouse: Warehouse, archive: ArchiveZone, dialect: AnyDialect = BY_CHANNEL
 ) -> DataFrame:
     """Of each new name in an archive, load the sound file with the smallest path, of any suffix."""
-    attempts = archive.files().withColumn("turn", F.col("path"))
-    return load_files(warehouse, attempts, archive, dialect)
+    with scratch_folder(warehouse.spark) as scratch:
+        # A load reads its attempts twice, and a listing takes a pass over the whole archive.
+        files = materialize(archive.files(), f"{scratch}/files")
+        return load_files(warehouse, files.withColumn("turn", F.col("path")), archive, dialect)
 
 
 def ingest_local_yesterday(

@@ -2,13 +2,16 @@
 
 *Lines* have a ``file_name``, a ``line_id`` that rises within it, with any gaps, and a ``line``.
 Joined by LF, they restore the file's text. *Blocks* have a ``file_name``, a rising ``position``,
-``text`` and the ``line_end`` that parts them from the next block.
+``text`` and the ``line_end`` that parts them from the next block. Any other columns of blocks must
+be the same throughout a file, and are passed on.
 """
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.csv_syntax import CsvSyntax, cut_line, pieces_before_comment
+from ringledger.functions.csv_syntax import cut_line, pieces_before_comment
 from ringledger.operators import prefix_scan as scan
 from ringledger.operators.prefix_scan import AFTER_BACKSLASH, BETWEEN_RECORDS, IN_QUOTES, RECORD
 from ringledger.operators.skew import lookup
@@ -21,6 +24,19 @@ _LINE_BITS = 8
 _LEAD_INS = ("", '"x', "x")
 
 
+class RecordSyntax(Protocol):
+    """The part of a ``CsvSyntax`` that tells where records end."""
+
+    def records(self, text: Column) -> Column:
+        """The array of the text's records."""
+
+    def first_record(self, text: Column) -> Column:
+        """The first of ``records``; null if there is none."""
+
+    def left_open(self, text: Column) -> Column:
+        """What the text leaves open: a quote, a backslash or nothing. Null if it is broken."""
+
+
 def cut_lines_at_comment(lines: DataFrame) -> DataFrame:
     """End each line where its file's header has the comment column, ignoring quotes."""
     line, pieces = F.col("line"), F.col("pieces")
@@ -68,23 +84,27 @@ def into_blocks(lines: DataFrame) -> DataFrame:
     ).withColumn("line_end", F.lit("\n"))
 
 
-def align_to_lines(parts: DataFrame, line_end: str, work_folder: str) -> DataFrame:
+def align_to_lines(parts: DataFrame, line_end: Column, work_folder: str) -> DataFrame:
     """Make blocks from parts (``file_name``, ``position``, ``text``) that were cut anywhere.
 
     The whole lines of a part stay where they are. Only what lies before its first and after its
     last match of the pattern ``line_end`` is shuffled, to meet the rest of that line.
     """
     text, head, tail, position = map(F.col, ("text", "head", "tail", "position"))
+    file_columns = parts.drop("position", "text").columns
+
+    def extract(pattern: str, group: int) -> Column:
+        filled_in = F.format_string(pattern, line_end)
+        return F.call_function("regexp_extract", text, filled_in, F.lit(group))
+
     has_end = head != ""
     body = F.substr(text, F.length(head) + 1, F.length(text) - F.length(head) - F.length(tail))
     cut = parts.withColumns(
-        {
-            "head": F.regexp_extract(text, rf"(?s)\A.*?{line_end}", 0),
-            "tail": F.regexp_extract(text, rf"(?s)\A.*{line_end}(.*)", 1),
-        }
+        {"head": extract(r"(?s)\A.*?%s", 0), "tail": extract(r"(?s)\A.*%s(.*)", 1)}
     ).select(
-        "file_name",
-        (position * 3).alias("position"),
+        *file_columns,
+        # This is the body's position, so Parquet skips all bodies when first lines are sought.
+        (position * 3 + 1).alias("position"),
         F.when(has_end, _ended(head)).otherwise(_unended(text)).alias("head"),
         F.when(has_end, body).alias("body"),
         F.when(has_end, _unended(tail)).alias("tail"),
@@ -93,38 +113,39 @@ def align_to_lines(parts: DataFrame, line_end: str, work_folder: str) -> DataFra
 
     ends = tail.isNotNull().cast("int")
     edges = _with_total_before(cut.drop("body"), ends, "line", f"{work_folder}/ends").select(
-        "file_name", "position", "line", F.posexplode(F.array_compact(F.array(head, tail)))
+        *file_columns, "position", "line", F.posexplode(F.array_compact(F.array(head, tail)))
     )
     seams = (
-        edges.withColumns({"position": position + 2 * F.col("pos"), "text": F.col("col.text")})
-        .groupBy("file_name", (F.col("line") + F.col("pos")).alias("line"))
+        edges.withColumns({"position": position - 1 + 2 * F.col("pos"), "text": F.col("col.text")})
+        .groupBy(*file_columns, (F.col("line") + F.col("pos")).alias("line"))
         .agg(
             F.min("position").alias("position"),
             _joined_text("").alias("text"),
             F.max("col.line_end").alias("line_end"),
         )
     )
-    bodies = cut.where(F.col("body") != "").select(
-        "file_name", (position + 1).alias("position"), _ended(F.col("body")).alias("block")
-    )
+    bodies = cut.where(F.col("body") != "").withColumn("block", _ended(F.col("body")))
     seams = materialize(seams.drop("line"), f"{work_folder}/seams")
-    return bodies.select("file_name", "position", "block.*").unionByName(seams)
+    return bodies.select(*file_columns, "position", "block.*").unionByName(seams)
 
 
-def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> DataFrame:
+def split_blocks(blocks: DataFrame, syntax: RecordSyntax, work_folder: str) -> DataFrame:
     """Cut blocks into arrays of whole ``records``, with a ``position`` that rises within a file.
 
     Most records stay with their block. Only the pieces of those that cross a block's edge are
     shuffled, to meet under the number of the record. A file with broken quoting has no records to
     speak of, so each of its blocks becomes a lone open quote.
+
+    Each array's ``first_record`` is stored beside it, so headers are found without reading it.
     """
+    file_columns = blocks.drop("position", "text", "line_end").columns
     steps = materialize(_block_steps(blocks, syntax), f"{work_folder}/steps")
     is_sound = scan.state_of(F.col("at_end")) == BETWEEN_RECORDS
     before, after, pieces = F.col("before"), F.col("after"), F.col("pieces")
     lead_in = F.get(F.lit(list(_LEAD_INS)), scan.state_of(before))
     text = F.when(is_sound, F.concat(lead_in, "text")).otherwise('"')
     cut_up = blocks.join(scan.with_cursors(steps), ["file_name", "position"]).select(
-        "file_name",
+        *file_columns,
         (F.col("position") * 2).alias("position"),
         F.when(is_sound, before).otherwise(0).alias("before"),
         F.when(is_sound, scan.advance(before, F.col("step"))).otherwise(0).alias("after"),
@@ -139,20 +160,22 @@ def split_blocks(blocks: DataFrame, syntax: CsvSyntax, work_folder: str) -> Data
     head = _piece_of_record(before, F.substr(pieces[0], F.length(lead_in) + 1), if_unfinished)
     tail = _piece_of_record(after, F.element_at(pieces, -1), F.col("line_end"))
     edges = F.array(F.when(heads > 0, head), F.when((tails > 0) & (whole_count >= 0), tail))
+    first_record = F.get("records", 0).alias("first_record")
     sorted_out = cut_up.select(
-        "file_name",
+        *file_columns,
         "position",
         F.slice(pieces, heads + 1, F.greatest(whole_count, F.lit(0))).alias("records"),
         F.array_compact(edges).alias("edges"),
     )
-    sorted_out = materialize(sorted_out, f"{work_folder}/records")
+    sorted_out = materialize(sorted_out.select("*", first_record), f"{work_folder}/records")
 
     crossing = (
-        sorted_out.select("file_name", "position", F.inline("edges"))
-        .groupBy("file_name", "record_no")
+        sorted_out.select(*file_columns, "position", F.inline("edges"))
+        .groupBy(*file_columns, "record_no")
         .agg((F.min("position") + 1).alias("position"), _joined_text("").alias("text"))
-        .select("file_name", "position", syntax.records(F.col("text")).alias("records"))
+        .select(*file_columns, "position", syntax.records(F.col("text")).alias("records"))
     )
+    crossing = materialize(crossing.select("*", first_record), f"{work_folder}/crossing")
     return sorted_out.drop("edges").unionByName(crossing)
 
 
@@ -187,7 +210,7 @@ def _number_by_quote_count(lines: DataFrame) -> DataFrame:
     )
 
 
-def _block_steps(blocks: DataFrame, syntax: CsvSyntax) -> DataFrame:
+def _block_steps(blocks: DataFrame, syntax: RecordSyntax) -> DataFrame:
     """These steps count at least one record wherever any ends, which tells crossing ones apart."""
     by_what_is_open = F.map_from_arrays(
         F.lit(["", '"', "\\"]), F.lit([RECORD, IN_QUOTES, AFTER_BACKSLASH])

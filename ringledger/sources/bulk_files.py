@@ -5,6 +5,10 @@ folder. ``row_no`` counts a file's rows only if the dialect quarantines rows, wh
 their number. Otherwise it is merely not null, which saves a pass.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from ringledger.operators.records import (
 )
 from ringledger.operators.skew import lookup
 from ringledger.sources.csv_files import LAYOUT_COLUMNS, with_cells, with_layout
-from ringledger.sources.dialects import LOCAL, Dialect
+from ringledger.sources.dialects import LOCAL, AnyDialect, Dialect, reads_in
 from ringledger.storage import materialize
 
 
@@ -34,44 +38,80 @@ def read_lines(lines: DataFrame, work_folder: str) -> DataFrame:
     return _rows(blocks, files, LOCAL, work_folder)
 
 
-def read_ranges(ranges: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
+def read_ranges(ranges: DataFrame, dialect: AnyDialect, work_folder: str) -> DataFrame:
     """The rows of files given as ranges of bytes, as a landing zone fetches them.
 
-    The ranges are moved to whole characters, then to whole lines and then to whole records.
+    The ranges are moved to whole characters, then to whole lines and then to whole records. Each
+    step is one pass for all channels.
     """
+
+    def decoded(one: Dialect) -> Column:
+        return one.decode(F.col("encoding"), _whole_characters, starts_file=F.col("offset") == 0)
+
     ranges = ranges.withColumnRenamed("path", "file_name")
     files = materialize(_with_encodings(ranges, dialect), f"{work_folder}/files")
-    text = dialect.decode(F.col("encoding"), _whole_characters, starts_file=F.col("offset") == 0)
-    parts = lookup(ranges, files.drop("is_locked"), "file_name", spread_by=["position"]).select(
-        "file_name", "position", F.coalesce(text, F.lit("")).alias("text")
+    encodings = files.select("file_name", "encoding")
+    text = F.coalesce(dialect.column(decoded), F.lit(""))
+    parts = lookup(ranges, encodings, "file_name", spread_by=["position"]).select(
+        "file_name", "channel", "position", text.alias("text")
     )
-    blocks = align_to_lines(parts, line_end_pattern(dialect.comments == "cut"), work_folder)
-    if dialect.comments == "cut":
-        blocks = _cut_at_comment(blocks, work_folder)
+    line_end = dialect.column(lambda one: F.lit(line_end_pattern(one.comments == "cut")))
+    blocks = align_to_lines(parts, line_end, work_folder)
+    if cutting := [reads_in(dialect, one) for one in dialect.variants if one.comments == "cut"]:
+        blocks = _cut_at_comment(blocks, reduce(or_, cutting), work_folder)
     return _rows(blocks, files, dialect, work_folder)
 
 
-def _with_encodings(ranges: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each file's ``encoding``, null if any bytes are missing, and whether it ``is_locked``."""
-    content, offset = F.col("content"), F.col("offset")
+@dataclass(frozen=True)
+class _OwnSyntax:
+    """The ``RecordSyntax`` of whichever variant of a dialect a block's file is read in."""
+
+    dialect: AnyDialect
+
+    def records(self, text: Column) -> Column:
+        return self.dialect.column(lambda one: one.syntax.records(text))
+
+    def first_record(self, text: Column) -> Column:
+        return self.dialect.column(lambda one: one.syntax.first_record(text))
 
-    def suits_all(name: str) -> Column:
-        return F.bool_and(dialect.suits(name, _whole_characters(name), offset + _skipped(name)))
+    def left_open(self, text: Column) -> Column:
+        return self.dialect.column(lambda one: one.syntax.left_open(text))
 
-    has_no_gap = F.sum(F.length(content)) == F.max(offset + F.length(content))
-    judged = F.coalesce(*(F.when(suits_all(name), name) for name in dialect.encodings))
-    files = ranges.groupBy("file_name").agg(
-        F.when(F.bool_and(content.isNotNull()) & has_no_gap, judged).alias("encoding"),
+
+def _with_encodings(ranges: DataFrame, dialect: AnyDialect) -> DataFrame:
+    """Each file's ``encoding``, null if any bytes are missing, and whether it ``is_locked``."""
+    content, offset, source = F.col("content"), F.col("offset"), dialect.charset_source
+    names = dict.fromkeys(name for one in dialect.variants for name in one.encodings)
+    flags = {name: f"suits_{number}" for number, name in enumerate(names)}
+
+    def suits(name: str) -> Column:
+        characters, start = _whole_characters(name), offset + _skipped(name)
+        return dialect.column(lambda one: one.suits(name, characters, start))
+
+    def first_suited(one: Dialect) -> Column:
+        return F.coalesce(*(F.when(F.bool_and(flags[name]), name) for name in one.encodings))
+
+    facts = {flag: suits(name) for name, flag in flags.items()}
+    facts |= {"size": F.length(content), "end": offset + F.length(content)}
+    is_whole = F.bool_and(F.isnotnull("size")) & (F.sum("size") == F.max("end"))
+    totals = [
+        F.when(is_whole, dialect.column(first_suited)).alias("encoding"),
         F.bool_or("is_locked").alias("is_locked"),
-    )
-    source = dialect.charset_source
+    ]
     if source is None:
-        return files
-    findings = F.explode_outer(source.evidence(dialect.judged(F.concat(content, "ahead"), offset)))
-    evidence = ranges.select("file_name", findings.alias("finding")).groupBy("file_name")
-    told = source.decide(evidence.agg(F.collect_set("finding").alias("evidence")))
+        return ranges.withColumns(facts).groupBy("file_name", "channel").agg(*totals)
+
+    judged = dialect.column(lambda one: one.judged(F.concat(content, "ahead"), offset))
+    files = (
+        ranges.withColumns(facts | {"evidence": source.evidence(judged)})
+        .select("*", F.posexplode_outer("evidence").alias("index", "finding"))
+        # A range's bytes count once, however many findings it has.
+        .withColumn("size", F.when(F.col("index") > 0, 0).otherwise(F.col("size")))
+        .groupBy("file_name", "channel")
+        .agg(*totals, F.collect_set("finding").alias("evidence"))
+    )
     encoding = F.when(F.isnotnull("encoding"), F.coalesce("charset", "encoding"))
-    return files.join(told, "file_name").withColumn("encoding", encoding).drop("charset")
+    return source.decide(files).withColumn("encoding", encoding).drop("charset")
 
 
 def _whole_characters(charset: str) -> Column:
@@ -85,24 +125,26 @@ def _skipped(charset: str) -> Column:
     return F.when(F.col("offset") > 0, character_tail(F.col("content"), charset)).otherwise(0)
 
 
-def _cut_at_comment(blocks: DataFrame, work_folder: str) -> DataFrame:
+def _cut_at_comment(blocks: DataFrame, applies: Column, work_folder: str) -> DataFrame:
     pieces = pieces_before_comment(first_line(F.col("text"))).alias("pieces")
-    cuts = blocks.where(F.col("position") == 0).select("file_name", pieces)
+    cuts = blocks.where(applies & (F.col("position") == 0)).select("file_name", pieces)
     cuts = materialize(cuts, f"{work_folder}/cuts")
     # The line end is cut along with the text, so that a CRLF counts once.
     cut = cut_lines(F.concat("text", "line_end"), F.col("pieces"))
     text = F.left("cut", F.length("cut") - F.length("line_end"))
     return (
         lookup(blocks, cuts, "file_name", "left", spread_by=["position"])
-        .withColumn("cut", cut)
-        .select("file_name", "position", text.alias("text"), F.lit("\n").alias("line_end"))
+        .withColumn("cut", F.when(applies, cut))
+        .withColumn("text", F.when(applies, text).otherwise(F.col("text")))
+        .withColumn("line_end", F.when(applies, "\n").otherwise(F.col("line_end")))
+        .drop("pieces", "cut")
     )
 
 
-def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: str) -> DataFrame:
-    runs = split_blocks(blocks, dialect.syntax, work_folder)
+def _rows(blocks: DataFrame, files: DataFrame, dialect: AnyDialect, work_folder: str) -> DataFrame:
+    runs = split_blocks(blocks, _OwnSyntax(dialect), work_folder).drop("channel")
     layouts = materialize(_layouts(runs, files, dialect), f"{work_folder}/layouts")
-    if dialect.overlong == "quarantine":
+    if any(one.overlong == "quarantine" for one in dialect.variants):
         runs = with_records_before(runs, work_folder)
     else:
         runs = runs.withColumn("records_before", F.col("position"))
@@ -112,10 +154,8 @@ def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: st
 
     record, index = F.col("record"), F.col("index")
     is_row = (F.col("position") > F.col("header_position")) | (index > 0)
-    is_dropped = F.lit(False)
-    if dialect.overlong == "drop":
-        is_dropped = is_row & dialect.syntax.is_overlong(record, F.col("header_width"))
-    rows = records.select(
+    is_dropped = F.col("is_dropped")
+    rows = records.withColumn("is_dropped", is_row & dialect.column(_drops_record)).select(
         F.col("file_name").alias("path"),
         *files.drop("file_name").columns,
         *LAYOUT_COLUMNS,
@@ -126,14 +166,20 @@ def _rows(blocks: DataFrame, files: DataFrame, dialect: Dialect, work_folder: st
     return with_cells(rows, dialect)
 
 
-def _layouts(runs: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
+def _drops_record(dialect: Dialect) -> Column:
+    if dialect.overlong != "drop":
+        return F.lit(False)
+    return dialect.syntax.is_overlong(F.col("record"), F.col("header_width"))
+
+
+def _layouts(runs: DataFrame, files: DataFrame, dialect: AnyDialect) -> DataFrame:
     headers = (
-        runs.select("file_name", "position", F.get("records", 0).alias("record"))
+        runs.select("file_name", "position", "first_record")
         .dropna()
         .groupBy("file_name")
         .agg(
             F.min("position").alias("header_position"),
-            F.min_by("record", "position").alias("header"),
+            F.min_by("first_record", "position").alias("header"),
         )
     )
     layouts = with_layout(files.join(headers, "file_name", "left"), dialect)

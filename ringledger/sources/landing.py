@@ -16,7 +16,7 @@ from ringledger.functions.paths import folder_of
 from ringledger.operators.skew import sieve
 from ringledger.sources.bulk_files import read_ranges
 from ringledger.sources.csv_files import read_rows
-from ringledger.sources.dialects import AnyDialect, reads_in
+from ringledger.sources.dialects import AnyDialect
 
 # Files that are too large for one task are shared in ranges of this size, which must be even.
 RANGE_BYTES = 1024 * 1024
@@ -41,13 +41,8 @@ class Fetched:
     def rows(self, dialect: AnyDialect, work_folder: str) -> DataFrame:
         """What ``csv_files.read_rows`` gives, however the files were divided."""
         parts = [] if self.files is None else [read_rows(self.files, dialect, self.balanced)]
-        for number, one in enumerate(() if self.ranges is None else dialect.variants):
-            ranges = self.ranges.where(reads_in(dialect, one))
-            example = ranges.select("channel").first()
-            if example or not parts:
-                rows = read_ranges(ranges, one, f"{work_folder}/large-{number}")
-                channel = F.lit(example and example.channel).cast("string")
-                parts.append(rows.withColumn("channel", channel))
+        if self.ranges is not None:
+            parts.append(read_ranges(self.ranges, dialect, f"{work_folder}/large-0"))
         fault = F.when(F.col("is_locked"), "locked").otherwise(F.col("header_fault"))
         return reduce(DataFrame.unionByName, parts).withColumn("header_fault", fault)
 

@@ -95,6 +95,12 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
     """Run a job with an event log in the new ``folder``; gives the metrics of each of its tasks."""
+    events = logged_events(spark, folder, job)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def logged_events(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Run a job with an event log in the new ``folder``; gives all that Spark logged."""
     folder.mkdir(parents=True)
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf()
@@ -111,8 +117,7 @@ def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -
     finally:
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return list(map(json.loads, (folder / "events").read_bytes().splitlines()))
 
 
 def _comparable(value):
