licence_labels: cut each text into terms once

Symptom: Labelling licences took far more CPU than finding a few notices needs.
Evidence: On 0.51 GB the index pass and the scan pass took 66 and 72 JVM seconds; both lower-cased every whole text and cut it into terms.
Fix: One pass stores each text's word count and template words, and their places if the text has all words of some template's key phrases. The unchanged index and scan read that small table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5778 -> 1054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.14 GB, longest task 75 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 278 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -151,6 +151,36 @@ class LicenceIndex:
         ]
 
 
+def skim_texts(docs: DataFrame, templates: Sequence[Template] = (*NAMES, *NOTICES)) -> DataFrame:
+    """Reduce each text to what the templates' index and scan need, so that one pass serves both.
+
+    Adds ``n_terms``, the number of its words, and ``template_words``: those that any template has,
+    each once, as a text to index. In ``text`` these keep their places, and a filler stands for
+    every other word. It becomes null if it lacks a word of every template's key phrases, since a
+    scan can then find nothing.
+    """
+    required = [_terms(" ".join(_described(template)["phrases"])) for template in templates]
+    known = sorted(set().union(*required, *(_terms(template.text) for template in templates)))
+    filler = next(word for word in map(str, range(len(known) + 1)) if word not in known)
+
+    def skim(words: Column) -> Column:
+        def reduced(present: Column) -> Column:
+            def all_present(wanted: Column) -> Column:
+                return F.forall(wanted, lambda word: F.array_contains(present, word))
+
+            may_match = F.exists(constant(required, "array<array<string>>"), all_present)
+            kept = F.transform(words, lambda word: F.when(word.isin(known), word))
+            return F.struct(
+                long_size(words).alias("n_terms"),
+                F.array_join(present, " ").alias("template_words"),
+                F.when(may_match, F.array_join(kept, " ", filler)).alias("text"),
+            )
+
+        return let(F.array_distinct(F.filter(words, lambda word: word.isin(known))), reduced)
+
+    return with_fields(docs, let(terms_of(whole_text()), skim))
+
+
 def index_licences(
     docs: DataFrame, templates: Sequence[Template] = (*NAMES, *NOTICES)
 ) -> LicenceIndex:

@@ -121,11 +121,13 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(found.label)), ",")
 
     docs = read_documents(spark, data_dir)
+    skimmed = materialize(licences.skim_texts(docs.select("doc_id", "text")))
+    index = licences.index_licences(skimmed.select(F.col("template_words").alias("text")))
     found = F.col("licences")
     names = F.filter(found, lambda licence: licence.is_name)
-    return licences.scan_licences(docs, licences.index_licences(docs)).select(
+    return licences.scan_licences(skimmed, index).select(
         "doc_id",
-        "n_words",
+        F.col("n_terms").alias("n_words"),
         long_size(names).alias("n_base"),
         F.array_min(names.first_word).alias("first_word"),
         F.array_max(names.first_word).alias("last_word"),

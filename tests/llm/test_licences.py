@@ -1,9 +1,19 @@
 from random import Random
 
-from ringledger.llm.licences import NAMES, NOTICES, index_licences, scan_licences
+import pytest
+
+from ringledger.llm import plans
+from ringledger.llm.licences import (
+    NAMES,
+    NOTICES,
+    Template,
+    index_licences,
+    scan_licences,
+    skim_texts,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, logged_events, setting
 
 
 def findings(spark, texts):
@@ -55,3 +65,43 @@ def test_odd_rows_have_defined_results(spark):
     found = scan_licences(docs, index).selectExpr("doc_id", "n_words", "size(licences)")
     assert_same_rows(found, [(None, 0, 0), (1, 2, 1), (1, 2, 1), (2, 40_000, 20_000)])
     assert scan_licences(docs.limit(0), index).count() == 0
+
+
+# Made-up templates, with numbers, accents, a phrase that the notice lacks and one without words.
+ODD_TEMPLATES = (
+    Template("numbers", "0 1 2"),
+    Template("accents", "Tous droits réservés", ("Éditions",)),
+    Template("wordless", "free software", ("...",)),
+)
+
+
+@pytest.mark.parametrize("templates", [(*NAMES, *NOTICES), ODD_TEMPLATES])
+def test_skimmed_texts_give_the_same_index_and_findings(spark, templates):
+    random = Random(1)
+    scraps = [text for one in templates for text in (one.text, *one.key_phrases)]
+    scraps += [*random.sample(" ".join(scraps).split(), 9), *["other", "Éclair"] * 5]
+    texts = [" ".join(random.choices(scraps, k=n % 12)) for n in range(400)]
+    docs = documents(spark, [None, "", "?!", *texts])
+    index, skimmed = index_licences(docs, templates), skim_texts(docs, templates)
+
+    assert index_licences(skimmed.selectExpr("template_words AS text"), templates) == index
+    assert_same_rows(
+        scan_licences(skimmed, index).select("doc_id", "n_terms", "licences").collect(),
+        scan_licences(docs, index).select("doc_id", "n_words", "licences").collect(),
+    )
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_labelling_reads_the_documents_once(spark, tmp_path, copies):
+    rows = [(None, None, "x"), (1, "The MIT license", "x"), (1, "no such name", None), (2, "", "x")]
+    frame(spark, DOCUMENTS, rows * copies).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(None, 0, None, ""), (1, 3, 1, "mit"), (1, 3, None, ""), (2, 0, None, "")] * copies
+
+    def label():
+        labelled = plans.licence_labels(spark, str(tmp_path))
+        assert_same_rows(labelled.select("doc_id", "n_words", "first_word", "labels"), expected)
+
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        events = logged_events(spark, tmp_path / "log", label)
+    started = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+    assert sum(one["physicalPlanDescription"].count("documents.parquet") for one in started) == 1
