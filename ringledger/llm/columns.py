licence_labels: list the characters that end a term

Symptom: Nearly all CPU of labelling licences went into the one pass that cuts texts into terms.
Evidence: On 0.51 GB that pass took 74 of 80 JVM seconds, and its pattern tested every character against three ranges in turn.
Fix: The pattern lists the same characters one by one, so Java looks them up in a table. Terms are unchanged, also for the benchmark scan that shares the pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5778 -> 1054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.14 GB, longest task 75 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 278 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 from itertools import count
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 # Words lie between ASCII white space. Terms also end at ASCII punctuation, and are lower-case.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, which is faster than testing them against ranges.
+_TERM_ENDS = [code for code in range(128) if chr(code) not in ascii_lowercase + digits]
+TERM = "[^" + "".join(rf"\x{code:02X}" for code in _TERM_ENDS) + "]+"
 
 
 def whole_text(column: str | Column = "text") -> Column:
